@@ -1,0 +1,76 @@
+"""The vehicle fleet as a wide table: one row per month, one column per province."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cifrario.operators.keyed import latest_per_key
+from cifrario.operators.reshape import to_wide
+from cifrario.plans.job import Outcome, first_run
+from cifrario.plans.transport.pages import CLASS_YEAR, has_year, monthly_counts, one_row_per_month
+from cifrario.sinks.exports import export_csv
+from cifrario.sinks.policies import upsert_changed, upsert_newer
+from cifrario.sinks.store import Store, Table
+from cifrario.sources import html
+from cifrario.sources.catalog import NATION, PROVINCES, entries
+from cifrario.sources.downloads import of_kind
+from cifrario.sources.inputs import Inputs
+from cifrario.sources.schemas import columns_of
+
+HEADER_ROWS = 2
+COLUMNS = {**{code: f"p{code}" for code in PROVINCES}, NATION: "total"}
+
+# Each column's year remembers its page, so a page updates only the columns that it lists and
+# an old page that is loaded late updates none.
+BY_PROVINCE = Table(
+    "parque_por_provincia",
+    "id_origen bigint, anio int, id_provincia int, cantidades array<bigint>, descarga_id bigint",
+    key=(*CLASS_YEAR, "id_provincia"),
+)
+FLEET = Table(
+    "parque",
+    f"id_origen bigint, fecha date, {columns_of('bigint', COLUMNS.values())}",
+    key=("id_origen", "fecha"),
+)
+
+
+def province_years(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Twelve counts per class, year and province, from the last page and row that list it.
+
+    The 'TOTAL' row is the nation's.
+    """
+    provinces = entries(catalog, "provincia", etiqueta=F.upper("nombre"), id_provincia="codigo")
+    province = F.when(F.col("etiqueta") == "TOTAL", NATION).otherwise(F.col("id_provincia"))
+    rows = (
+        html.page_rows(pages.where(has_year()), *CLASS_YEAR, "descarga_id")
+        .where(F.col("fila") >= HEADER_ROWS)
+        .withColumn("etiqueta", F.get("celdas", 0))
+        .join(provinces.where(F.col("id_provincia").isin(*PROVINCES)), "etiqueta", "left")
+        .withColumns({"id_provincia": province, "cantidades": monthly_counts("celdas")})
+        .where("id_provincia IS NOT NULL")
+        .drop("etiqueta", "celdas")
+    )
+    return latest_per_key(rows, BY_PROVINCE.key, ["descarga_id", "fila"]).drop("fila")
+
+
+def wide_fleet(years: DataFrame) -> DataFrame:
+    """Turn `province_years` into monthly rows with a column per province."""
+    return to_wide(one_row_per_month(years), FLEET.key, "id_provincia", "cantidad", COLUMNS)
+
+
+def load_fleet(inputs: Inputs, store: Store) -> Outcome:
+    """Update the columns and insert the months that the pages bring, and export the table."""
+    pages = of_kind(inputs.table("descargas"), "parque")
+    upsert_newer(store, BY_PROVINCE, province_years(pages, inputs.catalog), ["descarga_id"])
+    # Taken from the pages and not from that load, so a run stopped here is finished by the next.
+    touched = pages.select(*CLASS_YEAR).distinct()
+    years = store.read(BY_PROVINCE).join(touched, CLASS_YEAR, "left_semi")
+    load = upsert_changed(store, FLEET, wide_fleet(years))
+    export_csv(store, FLEET)
+    return Outcome.of(store, load)
+
+
+def vehicle_fleet_wide_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly vehicle fleet with one column per province."""
+    return first_run(load_fleet, spark, data_dir)
