@@ -65,21 +65,14 @@ class LineLayout:
         return F.split(line, re.escape(self.separator))
 
 
-def read_text_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Every UTF-8 file under `folder` as a download of `kind`; see `as_downloads`."""
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    return as_downloads(
-        files.select(
-            F.col("_metadata.file_path").alias("ruta"),
-            F.col("_metadata.file_modification_time").alias("recibido"),
-            F.col("value").alias("contenido"),
-        ),
-        kind,
-    )
+def read_text_reports(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Every UTF-8 `.txt` file under `folder` as a download of `kind`."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt", recursiveFileLookup=True)
+    return as_downloads(files.selectExpr("_metadata.file_path AS ruta", "value AS contenido"), kind)
 
 
 def as_downloads(files: DataFrame, kind: str) -> DataFrame:
-    """Shape independent files (`ruta`, `recibido`, `contenido`) like the downloads table.
+    """Shape independent files (`ruta`, `contenido`) like the table `descargas`.
 
     A file is its own origin, and its id is a hash of its path, the same in every run. `anio`
     is the nearest enclosing folder that is named after a year.
@@ -90,7 +83,7 @@ def as_downloads(files: DataFrame, kind: str) -> DataFrame:
         F.lit(kind).alias("fuente"),
         F.xxhash64("ruta").alias("id_origen"),
         year.alias("anio"),
-        F.col("recibido").cast("timestamp_ntz"),
+        F.localtimestamp().alias("recibido"),
         "ruta",
         "contenido",
     )
