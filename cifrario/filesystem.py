@@ -1,4 +1,4 @@
-"""Listings of the cluster's file system (HDFS, object store or local), through Hadoop."""
+"""A few operations on the cluster's file system (HDFS, object store or local), through Hadoop."""
 
 from __future__ import annotations
 
@@ -24,11 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The files and folders that match `pattern`, sorted by path."""
     system, location = locate(spark, pattern)
-    return [
+    return sorted(
         Entry(status.getPath().toString(), status.getModificationTime())
         for status in system.globStatus(location) or []
-    ]
+    )
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is an error if there is one already."""
+    system, location = locate(spark, path)
+    system.create(location, False).close()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cifrario.functions.text import as_column, fits, without
+from cifrario.functions.text import as_column, fits, replaced, without
 
 # What the sources write in place of a missing, secret or withheld figure.
 MISSING_MARKS = ("///", "...", "s", "S/D", "s/d", "NA", "-99")
@@ -20,13 +20,12 @@ def dot_number(text: Column | str) -> Column:
 
 def comma_number(text: Column | str) -> Column:
     """A number with a comma or a dot as its decimal mark: '-12,5' gives -12.5."""
-    return F.when(fits(text, _COMMA_NUMBER), F.translate(text, ",", ".").try_cast("double"))
+    return F.when(fits(text, _COMMA_NUMBER), _to_double(text))
 
 
 def percent_points(text: Column | str) -> Column:
     """'12,5%' and '12,5' give 12.5."""
-    number = F.translate(text, ",%", ".").try_cast("double")
-    return F.when(fits(text, _COMMA_NUMBER + "%?"), number)
+    return F.when(fits(text, _COMMA_NUMBER + "%?"), _to_double(without(text, "%")))
 
 
 def fraction(text: Column | str) -> Column:
@@ -40,7 +39,7 @@ def fraction_in_thousandths(text: Column | str) -> Column:
     The digits are cut in the text, so no binary rounding can turn '2,9%' into 0.028.
     """
     kept = F.regexp_extract(text, r"^-?[0-9]+(?:[.,][0-9])?", 0)
-    shifted = F.concat(F.translate(kept, ",", "."), F.lit("e-2")).try_cast("double")
+    shifted = _to_double(F.concat(kept, F.lit("e-2")))
     return F.when(fits(text, _COMMA_NUMBER + "%?"), _unsigned_zero(shifted))
 
 
@@ -111,6 +110,10 @@ def floor_decimals(value: Column | str, places: int) -> Column:
     return F.coalesce(F.floor(_as_written(value), places).cast("double"), value)
 
 
+def _to_double(text: Column | str) -> Column:
+    return replaced(text, ",", ".").try_cast("double")
+
+
 def _as_written(value: Column) -> Column:
     # Null from 1e17 on, where a double has no decimals left to cut.
     return value.try_cast("decimal(38,21)")

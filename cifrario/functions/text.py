@@ -36,13 +36,20 @@ def fits(text: Column | str, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def replaced(text: Column | str, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
 def without(text: Column | str, characters: str) -> Column:
-    return F.translate(text, characters, "")
+    # A few byte-wise replacements are several times faster than one `translate`.
+    for character in characters:
+        text = replaced(text, character, "")
+    return text
 
 
 def lines(text: Column | str) -> Column:
     """The text's lines, which end at LF or CRLF."""
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.split(replaced(text, "\r\n", "\n"), "\n")
 
 
 def words(text: Column | str) -> Column:

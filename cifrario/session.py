@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are grouped by province or sector and year: a few thousand groups at most.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams remember every key, which is more than the heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Java's own case mapping covers Spanish and saves every executor loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site per column operation triples the time to build a wide plan.

@@ -2,22 +2,21 @@
 
 Every write is an ordinary Spark write into a folder of its own:
 
-    <root>/<table>/version=000002/load=000001/part-....parquet
+    <root>/<table>/version=00000002/load=00000001/part-....parquet
 
-A folder counts once Spark has put its `_SUCCESS` marker there. Replacing a table starts a new
-version, and the other writes add a load to the current one. Nothing is overwritten or deleted,
-so a reader sees a table as it was before a write or after it, and a load costs what it adds,
-not what the table holds. A table takes one writer at a time.
+A folder counts once an empty `_COMMITTED` file is put there, after the write. Replacing a table
+starts a new version, and the other writes add a load to the current one. Nothing is overwritten
+or deleted, so a reader sees a table as it was before a write or after it, and a load costs what
+it adds, not what the table holds. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +24,7 @@ from cifrario import filesystem
 from cifrario.runtime import scratch_folder
 from cifrario.sinks.formats import PARQUET, FileFormat
 
-_FOLDER_NUMBERS = re.compile(r"/version=(\d+)/load=(\d+)(?:/_SUCCESS)?$")
+_MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -72,12 +71,6 @@ class Load(NamedTuple):
         return self.replaced or self.rows > 0
 
 
-class _Folder(NamedTuple):
-    version: int
-    load: int
-    modified_ms: int
-
-
 class Store:
     """The tables under one root folder of a shared file system."""
 
@@ -91,11 +84,19 @@ class Store:
         return cls(spark, scratch_folder(spark))
 
     def has(self, table: Table) -> bool:
-        return bool(self._current(table))
+        return bool(self._markers(table))
 
     def paths(self, table: Table) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        return [self._path(table, folder.version, folder.load) for folder in self._current(table)]
+        """The folders that make up the table now, oldest first. All its others are obsolete."""
+        return [marker.path.removesuffix(f"/{_MARKER}") for marker in self._markers(table)]
+
+    def is_behind(self, derived: Table, source: Table) -> bool:
+        """Whether `source` has changed since `derived` was last written."""
+
+        def last_change(table: Table) -> int:
+            return max((marker.modified_ms for marker in self._markers(table)), default=0)
+
+        return last_change(derived) <= last_change(source)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes do not alter the returned DataFrame."""
@@ -120,18 +121,13 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> Load:
         """Make `rows` the table's whole content."""
-        begun = self._list(table, "version=*/load=*")
-        version = max((folder.version for folder in begun), default=0) + 1
-        return self._write(table, rows, self._path(table, version, 1))._replace(replaced=True)
+        return self._write(table, rows, self._new_version(table), replaces=True)
 
     def add(self, table: Table, rows: DataFrame) -> Load:
-        """Append `rows`, or upsert them if the table has a key."""
-        current = self._current(table)
-        if not current:
-            return self.replace(table, rows)._replace(replaced=False)
-        version = current[-1].version
-        begun = self._list(table, f"version={version:06}/load=*")
-        return self._write(table, rows, self._path(table, version, begun[-1].load + 1))
+        """Append `rows`, or upsert them if the table has a key. No rows change nothing."""
+        current = self.paths(table)
+        version = current[0].rsplit("/", 1)[0] if current else self._new_version(table)
+        return self._write(table, rows, version, replaces=False)
 
     def report(self, name: str, rows: DataFrame) -> Load:
         """Replace the table `informes/<name>`, which lists input that needs a person's eye."""
@@ -142,39 +138,43 @@ class Store:
 
     def compact(self, table: Table, max_loads: int = 1) -> None:
         """Rewrite a table of more than `max_loads` loads as one, which reads faster."""
-        if len(self._current(table)) > max_loads:
+        if len(self._markers(table)) > max_loads:
             self.replace(table, self.read(table))
 
-    def _write(self, table: Table, rows: DataFrame, path: str) -> Load:
-        written = Observation()
+    def _write(self, table: Table, rows: DataFrame, version: str, replaces: bool) -> Load:
+        path, written = self._next_folder(f"{version}/load="), Observation()
         (
             table.conform(rows)
             .observe(written, F.count(F.lit(1)).alias("rows"))
             .write.format(table.format.name)
             .options(**table.format.write_options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*table.partition_by)
             .save(path)
         )
-        return Load(table, written.get["rows"], path)
+        load = Load(table, written.get["rows"], path, replaces)
+        if load.changed:
+            filesystem.touch(self.spark, f"{path}/{_MARKER}")
+        return load
 
-    def _reader(self, table: Table):
+    def _reader(self, table: Table) -> DataFrameReader:
         reader = self.spark.read.format(table.format.name).options(**table.format.read_options)
         return reader.schema(table.schema) if table.schema else reader
 
-    def _current(self, table: Table) -> list[_Folder]:
-        finished = self._list(table, "version=*/load=*/_SUCCESS")
-        return [folder for folder in finished if folder.version == finished[-1].version]
-
-    def _list(self, table: Table, pattern: str) -> list[_Folder]:
-        entries = filesystem.glob(self.spark, f"{self.root}/{table.name}/{pattern}")
-        return sorted(
-            _Folder(*map(int, _FOLDER_NUMBERS.search(entry.path).groups()), entry.modified_ms)
-            for entry in entries
-        )
-
-    def _path(self, table: Table, version: int, load: int) -> str:
-        return f"{self.root}/{table.name}/version={version:06}/load={load:06}"
+    def _markers(self, table: Table) -> list[filesystem.Entry]:
+        """The markers of the latest version that has any, in the order of its loads."""
+        for version in reversed(filesystem.glob(self.spark, f"{self.root}/{table.name}/version=*")):
+            if markers := filesystem.glob(self.spark, f"{version.path}/load=*/{_MARKER}"):
+                return markers
+        return []
+
+    def _new_version(self, table: Table) -> str:
+        return self._next_folder(f"{self.root}/{table.name}/version=")
+
+    def _next_folder(self, prefix: str) -> str:
+        """`prefix` with a number above all that were begun, whether they were finished or not."""
+        begun = filesystem.glob(self.spark, f"{prefix}*")
+        number = int(begun[-1].path.rsplit("=", 1)[1]) + 1 if begun else 1
+        return f"{prefix}{number:08}"
 
 
 @cache

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cifrario.functions.text import as_column, squeezed
+from cifrario.functions.text import as_column, replaced, squeezed
 
 _INNER_HTML = 1
 
@@ -21,8 +21,7 @@ def text_of(html: Column | str) -> Column:
     """Markup as a reader sees it: no tags, entities for space and '&' read, spacing collapsed."""
     html = as_column(html)
     bare = F.regexp_replace(html, "<[^>]*>", "")
-    spaced = F.replace(bare, F.lit("&nbsp;"), F.lit(" "))
-    cleaned = squeezed(F.replace(spaced, F.lit("&amp;"), F.lit("&")))
+    cleaned = squeezed(replaced(replaced(bare, "&nbsp;", " "), "&amp;", "&"))
     # Most cells are a bare figure, for which one look is enough.
     return F.when(html.rlike(r"[<& \t\r\n]"), cleaned).otherwise(html)
 

@@ -35,6 +35,10 @@ class Inputs:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
 
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with some tables exchanged."""
+        return Inputs(self.spark, self._folder, **{**self._given, **tables})
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The dictionaries, marked for broadcast if their files are small; else Spark decides."""
