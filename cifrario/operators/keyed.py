@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cifrario.operators.reshape import stack
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes last in `order`. Rows that tie in `order` must be copies."""
@@ -18,11 +20,30 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
+def pair_latest(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
+) -> DataFrame:
+    """Each key's last row in `new` beside its last row in `old`, whose columns end in `_anterior`.
+
+    The `order` column of a side is null where that side lacks the key. This is a full outer
+    join of two `latest_per_key`, in one shuffle and without a sort.
+    """
+    columns = [order, *values]
+    renamed = old.select(*keys, *[F.col(name).alias(f"{name}_anterior") for name in columns])
+    latest = [
+        F.max_by(name + side, order + side).alias(name + side)
+        for side in ("", "_anterior")
+        for name in columns
+    ]
+    return stack([new.select(*keys, *columns), renamed]).groupBy(*keys).agg(*latest)
+
+
 def without_keys_of(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `known`; null equals null."""
-    taken = known.select(F.struct(*keys).alias("_key")).distinct()
-    keyed = rows.withColumn("_key", F.struct(*keys))
-    return keyed.join(taken, "_key", "left_anti").drop("_key")
+    # Structs compare nulls as equal, but slowly. The hash settles most comparisons before that.
+    key = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    taken = known.withColumns(key).select(*key).distinct()
+    return rows.withColumns(key).join(taken, list(key), "left_anti").drop(*key)
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:

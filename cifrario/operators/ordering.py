@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cifrario.functions.text import as_column
+from cifrario.runtime import stage
 
 CHUNK_BITS = 14
 CHUNK_SIZE = 1 << CHUNK_BITS
@@ -119,6 +120,41 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def rank_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, **totals: str
+) -> DataFrame:
+    """Number each group's rows from 1 in an order that has no natural chunks, such as by size.
+
+    Spark's range partitioner cuts the sorted table into even parts wherever the values and
+    ties lie. The parts are staged, so that they stay fixed, and a row's number is its place in
+    its part plus its group's rows in the parts before. Each of `totals` names a column whose
+    sum over the group is added too. `keys` must not be null.
+    """
+    # Led by a hash, most comparisons of the sort end at its first eight bytes.
+    place = ["_hash", *keys, *order]
+    parts = stage(
+        rows.withColumn("_hash", F.xxhash64(*keys))
+        .repartitionByRange(*place)
+        .sortWithinPartitions(*place)
+        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .drop("_hash")
+    )
+    group = Window.partitionBy(*keys).orderBy("_part")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = parts.groupBy(*keys, "_part").agg(
+        F.count("*").alias("_rows"),
+        F.min("_id").alias("_first_id"),
+        *[F.sum(column).alias(total) for total, column in totals.items()],
+    )
+    offset = F.zeroifnull(F.sum("_rows").over(_all_before(group))) + 1 - F.col("_first_id")
+    # Staged, the offsets have a known size, and Spark broadcasts them if they are small.
+    offsets = stage(
+        runs.withColumns({"_offset": offset, **{t: F.sum(t).over(whole_group) for t in totals}})
+    )
+    number = (F.col("_id") + F.col("_offset")).alias(name)
+    return parts.join(offsets, [*keys, "_part"], "left").select(*rows.columns, number, *totals)
+
+
 def until_gap(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Keep each group's rows at `position` 1, 2, 3 and so on, up to the first one missing."""
     numbered = number_rows(rows.where(F.col(position) >= 1), keys, [position], "_number")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cifrario.functions.text import as_column, trimmed
 from cifrario.operators.reshape import where_readable
+from cifrario.runtime import stage
 
 SHEET = ["libro_id", "hoja"]
 ROW = [*SHEET, "fila"]
@@ -41,6 +42,11 @@ def is_final(status: Column) -> Column:
     return status == "FINALIZADO"
 
 
+def staged_kind(grid: DataFrame, kind: str) -> DataFrame:
+    """A copy of one kind's cells, so that a job that makes several passes scans the grid once."""
+    return stage(grid.where(F.col("fuente") == kind))
+
+
 def filled_cells(grid: DataFrame, kind: str | None = None, *sheets: int) -> DataFrame:
     """The trimmed, non-blank cells, optionally of one kind of workbook and some of its sheets.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cifrario.functions.numbers import deflated, percent_change, percent_share
-from cifrario.operators.ordering import number_rows
+from cifrario.operators.ordering import rank_rows
 from cifrario.operators.series import MonthlySeries
 from cifrario.plans.census.population import yearly_population
 from cifrario.plans.departments.panel import KEY, current_rows
@@ -17,13 +17,14 @@ from cifrario.sources.inputs import Inputs
 
 def job_variations(panel: DataFrame) -> DataFrame:
     """Calendar differences and variations of jobs, and the variation on twelve rows back."""
-    keys = ["ambito", "id_departamento", "clae2"]
-    series = MonthlySeries(keys)
+    # The most selective key leads, because the window's sort compares it first.
+    series = MonthlySeries(["id_departamento", "clae2", "ambito"])
+    known_jobs = F.when(F.col("puestos") >= 0, F.col("puestos")).alias("puestos")
     bases = series.by_calendar(F.col("puestos").cast("bigint"))
     by_rows = percent_change("puestos", series.rows_back("puestos", 12))
     return (
         current_rows(panel)
-        .select(*keys, "fecha", F.when(F.col("puestos") >= 0, F.col("puestos")).alias("puestos"))
+        .select("ambito", "id_departamento", "clae2", "fecha", known_jobs)
         .withColumns({**bases.differences(), **bases.variations(), "var_12_filas": by_rows})
     )
 
@@ -32,26 +33,19 @@ def sector_shares(panel: DataFrame) -> DataFrame:
     """Each department's share of and rank in a sector, and the sector's share of the department.
 
     A department has at most one row per sector and month, which fits a window. A sector has one
-    per department, without bound, so its total is joined and its rank is counted in chunks.
+    per department, without bound, so it is ranked and summed across tasks.
     """
-    sector, department = ["ambito", "fecha", "clae2"], ["ambito", "fecha", "id_departamento"]
+    sector, department = ["ambito", "fecha", "clae2"], ["id_departamento", "fecha", "ambito"]
     jobs = current_rows(panel).where("puestos > 0").select(*KEY, "puestos")
-    order = ["_fewer_jobs", "id_departamento"]
-    ranked = number_rows(
-        jobs.withColumn("_fewer_jobs", -F.col("puestos")), sector, order, "rango", _size_band()
-    )
+    order = [F.desc("puestos"), "id_departamento"]
     local_total = F.sum("puestos").over(Window.partitionBy(*department))
-    return (
-        ranked.withColumn("_local_total", local_total)
-        .join(jobs.groupBy(*sector).agg(F.sum("puestos").alias("_sector_total")), sector)
-        .select(
-            *sector,
-            "id_departamento",
-            "puestos",
-            percent_share("puestos", "_sector_total").alias("parte_del_sector"),
-            percent_share("puestos", "_local_total").alias("parte_del_departamento"),
-            "rango",
-        )
+    return rank_rows(jobs, sector, order, "rango", _sector_total="puestos").select(
+        *sector,
+        "id_departamento",
+        "puestos",
+        percent_share("puestos", "_sector_total").alias("parte_del_sector"),
+        percent_share("puestos", local_total).alias("parte_del_departamento"),
+        "rango",
     )
 
 
@@ -108,14 +102,3 @@ def real_wages_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wages by province in constant prices, with their real yearly change."""
     inputs = Inputs(spark, data_dir)
     return real_wages(inputs.table("dp_empleo"), inputs.table("ipc_valores"), inputs.catalog)
-
-
-def _size_band() -> Column:
-    """Chunks along the ranking: four bands for each doubling of jobs, the largest first.
-
-    Many departments tie at the smallest sizes. Up to six jobs, a band holds a single size, so
-    it can be cut further by the tie-break.
-    """
-    band = -F.floor(F.log2("puestos") * 4)
-    ties = F.when(F.col("puestos") <= 6, F.shiftright("id_departamento", 20)).otherwise(0)
-    return F.struct(band.alias("band"), ties.alias("ties"))

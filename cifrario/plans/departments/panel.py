@@ -28,6 +28,14 @@ def current_rows(panel: DataFrame) -> DataFrame:
     return latest_per_key(panel.where(has_key()), KEY, ["fila"])
 
 
+def in_months_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows that can share a key with `incoming`, so that no others are shuffled.
+
+    The calendar bounds the list of months, so it is broadcast.
+    """
+    return stored.join(F.broadcast(incoming.select("fecha").distinct()), "fecha", "left_semi")
+
+
 def loaded_jobs() -> Column:
     """Jobs as the office stores them: withheld figures are 0 in the private file only."""
     withheld = (F.col("ambito") == "privado") & (F.col("puestos") == WITHHELD)

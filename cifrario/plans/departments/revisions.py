@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cifrario.operators.keyed import differences, first_per_key
-from cifrario.plans.departments.panel import FIRST_NEW_RELEASE, KEY, current_rows, has_key
+from cifrario.operators.keyed import first_per_key, pair_latest, without_keys_of
+from cifrario.operators.reshape import to_long
+from cifrario.plans.departments.panel import (
+    FIRST_NEW_RELEASE,
+    KEY,
+    current_rows,
+    has_key,
+    in_months_of,
+)
 from cifrario.plans.job import Outcome
 from cifrario.runtime import side_by_side
-from cifrario.sinks.policies import append_new_keys
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
 
@@ -18,27 +24,40 @@ _FIGURES = (
     "ambito string, fecha date, id_departamento bigint, clae2 string, puestos int, w_mean int"
 )
 
-REVISED = Table("panel_revisado", _FIGURES, key=tuple(KEY))
+REVISED = Table("panel_revisado", f"fila bigint, {_FIGURES}", key=tuple(KEY))
 FIRST_PUBLISHED = Table("panel_primera_entrega", f"fila bigint, {_FIGURES}")
-SNAPSHOT = Table("panel_instantanea", _FIGURES)
+SNAPSHOT = Table("panel_instantanea", f"fila bigint, {_FIGURES}")
 SNAPSHOT_CHANGES = Table("informes/panel_diferencias", f"lado string, {_FIGURES}")
 
 
 def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The merged table, with `accion` saying what the merge did to each key."""
-    old, new = F.col("_old"), F.col("_new")
+    """The merged table, with `accion` saying what the merge does to each key."""
+    is_incoming = F.isnotnull("fila")
     action = (
-        F.when(old.isNull(), "insertada")
-        .when(new.isNull(), "conservada")
-        .when(old == new, "igual")
+        F.when(F.isnull("fila_anterior"), "insertada")
+        .when(~is_incoming, "conservada")
+        .when(_same_figures(), "igual")
         .otherwise("actualizada")
     )
-    return (
-        stored.select(*KEY, F.struct(*MEASURES).alias("_old"))
-        .join(incoming.select(*KEY, F.struct(*MEASURES).alias("_new")), KEY, "full")
-        .withColumn("_merged", F.coalesce(new, old))
-        .select(*KEY, "_merged.*", action.alias("accion"))
-    )
+    merged = [
+        F.when(is_incoming, F.col(name)).otherwise(F.col(f"{name}_anterior")).alias(name)
+        for name in MEASURES
+    ]
+    pairs = pair_latest(stored, incoming, KEY, "fila", MEASURES)
+    return pairs.select(*KEY, *merged, action.alias("accion"))
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The latest figures that only the old (`anterior`) or the new (`nueva`) rows have.
+
+    No figure may be null, since a null here marks the side that lacks a key.
+    """
+    sides = {
+        "anterior": {name: f"{name}_anterior" for name in MEASURES},
+        "nueva": {name: name for name in MEASURES},
+    }
+    changed = pair_latest(old, new, KEY, "fila", MEASURES).where(~_same_figures())
+    return to_long(changed, KEY, "lado", sides).dropna(subset=MEASURES)
 
 
 def merge_revisions(inputs: Inputs, store: Store) -> Outcome:
@@ -53,24 +72,25 @@ def merge_revisions(inputs: Inputs, store: Store) -> Outcome:
 
 def append_first_publications(inputs: Inputs, store: Store) -> Outcome:
     """Append the first row of each key that is not stored. The result is what was appended."""
-    incoming = first_per_key(inputs.table("dp_empleo"), KEY, ["fila"])
-    load = append_new_keys(store, FIRST_PUBLISHED, incoming, KEY)
+    batch = inputs.table("dp_empleo")
+    stored = in_months_of(store.read(FIRST_PUBLISHED), batch)
+    new_rows = without_keys_of(first_per_key(batch, KEY, ["fila"]), stored, KEY)
+    load = store.add(FIRST_PUBLISHED, new_rows)
     return Outcome(store.read_load(load), [load])
 
 
 def refresh_snapshot(inputs: Inputs, store: Store) -> Outcome:
     """Replace the stored snapshot if any row differs, a null figure counting as 0.
 
-    The result is the rows that only the old (`anterior`) or the new (`nueva`) snapshot has.
+    The result is the rows that differ; on the first load that is all of them.
     """
-    snapshot = SNAPSHOT.conform(current_rows(inputs.table("dp_empleo"))).fillna(0, MEASURES)
+    rows = inputs.table("dp_empleo").where(has_key()).fillna(0, MEASURES)
     if not store.has(SNAPSHOT):
-        load = store.replace(SNAPSHOT, snapshot)
-        return Outcome(store.read(SNAPSHOT).select(F.lit("nueva").alias("lado"), "*"), [load])
-    side = F.when(F.col("surplus") > 0, "nueva").otherwise("anterior")
-    changes = differences(store.read(SNAPSHOT), snapshot).withColumn("lado", side)
-    differs = store.replace(SNAPSHOT_CHANGES, changes).rows > 0
-    load = store.replace(SNAPSHOT, snapshot) if differs else Load(SNAPSHOT)
+        load = store.replace(SNAPSHOT, current_rows(rows))
+        everything = store.read(SNAPSHOT).withColumn("lado", F.lit("nueva"))
+        return Outcome(SNAPSHOT_CHANGES.conform(everything), [load])
+    changes = store.replace(SNAPSHOT_CHANGES, snapshot_changes(store.read(SNAPSHOT), rows))
+    load = store.replace(SNAPSHOT, current_rows(rows)) if changes.rows else Load(SNAPSHOT)
     return Outcome(store.read(SNAPSHOT_CHANGES), [load])
 
 
@@ -95,6 +115,10 @@ def snapshot_content_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_snapshot(Inputs(spark, data_dir), store).result
 
 
+def _same_figures() -> Column:
+    return F.expr(" AND ".join(f"{name} <=> {name}_anterior" for name in MEASURES))
+
+
 def _releases(spark: SparkSession, data_dir: str) -> tuple[Inputs, Inputs]:
     panel = Inputs(spark, data_dir).table("dp_empleo")
     is_new = F.col("entrega") >= FIRST_NEW_RELEASE

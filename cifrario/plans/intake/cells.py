@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cifrario.functions import dates, numbers
 from cifrario.functions.display import month_label
+from cifrario.functions.text import fits
 from cifrario.operators.reshape import where_readable
 from cifrario.operators.sheets import CELL, ROW, filled_cells
 from cifrario.sources import html
@@ -39,8 +40,10 @@ def date_readings(grid: DataFrame) -> DataFrame:
         "nombre": dates.named_month("valor"),
     }
     form = F.coalesce(*[F.when(date.isNotNull(), name) for name, date in forms.items()])
+    # Most cells are figures or labels, and one look at their characters rules out every form.
+    candidates = filled_cells(grid).where(fits("valor", "[-A-Za-z0-9/: ]{3,17}[0-9]{2}"))
     return (
-        where_readable(filled_cells(grid), "fecha", F.coalesce(*forms.values()))
+        where_readable(candidates, "fecha", F.coalesce(*forms.values()))
         .distinct()
         .select(*CELL, form.alias("forma"), "fecha", month_label("fecha").alias("etiqueta"))
     )

@@ -23,7 +23,7 @@ from cifrario.sinks.store import Store, Table
 from cifrario.sources.catalog import NATION, entries
 from cifrario.sources.inputs import Inputs
 
-VARIATION_SHEET, INDEX_SHEET = 0, 2
+KIND, VARIATION_SHEET, INDEX_SHEET = "ipc", 0, 2
 NATIONAL_MARKER, REGIONAL_MARKER = "Total nacional", "Región "
 SUBDIVISIONS_PER_BLOCK = 45
 PRODUCTS_START = datetime.date(2017, 6, 1)
@@ -42,7 +42,7 @@ PRODUCT_PRICES = Table(
 
 def block_values(grid: DataFrame, catalog: DataFrame, sheet: int) -> DataFrame:
     """One coded value per subdivision row and dated column of its block, null if unreadable."""
-    cells = sheets.filled_cells(grid, "ipc", sheet)
+    cells = sheets.filled_cells(grid, KIND, sheet)
     marker_row = F.when(F.col("region_marcada").isNotNull(), F.col("fila"))
     items = look_back(
         _row_labels(cells, catalog).drop("valor"),
@@ -56,7 +56,7 @@ def block_values(grid: DataFrame, catalog: DataFrame, sheet: int) -> DataFrame:
 
 def unknown_labels(grid: DataFrame, catalog: DataFrame) -> DataFrame:
     """Index-sheet rows that are neither marker nor subdivision: titles, notes and typos."""
-    labels = _row_labels(sheets.filled_cells(grid, "ipc", INDEX_SHEET), catalog)
+    labels = _row_labels(sheets.filled_cells(grid, KIND, INDEX_SHEET), catalog)
     unknown = labels.where("region_marcada IS NULL AND id_subdivision IS NULL")
     return unknown.select("libro_id", "fila", F.col("valor").alias("etiqueta"))
 
@@ -77,7 +77,7 @@ def values_by_position(grid: DataFrame, catalog: DataFrame) -> DataFrame:
     That survives misspelt labels but not inserted lines, so `etiqueta_coincide` tells whether
     each row's label is the one expected in its place.
     """
-    cells = sheets.filled_cells(grid, "ipc", INDEX_SHEET)
+    cells = sheets.filled_cells(grid, KIND, INDEX_SHEET)
     first_column = cells.where("columna = 0")
     regions = _markers(catalog, "id_region").where("id_region BETWEEN 2 AND 7")
     labels = first_column.select(*ROW, F.col("valor").alias("etiqueta")).distinct()
@@ -116,7 +116,7 @@ def product_prices(grid: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def load_price_indices(inputs: Inputs, store: Store) -> Outcome:
     """Append the latest index values of workbooks that grew, and report unknown labels."""
-    grid = inputs.table("celdas")
+    grid = sheets.staged_kind(inputs.table("celdas"), KIND)
     values = block_values(grid, inputs.catalog, INDEX_SHEET)
     order, chunk = ["fecha", "fila", "columna"], F.struct("fecha", id_range("fila"))
     load, _ = side_by_side(
@@ -128,7 +128,8 @@ def load_price_indices(inputs: Inputs, store: Store) -> Outcome:
 
 def load_price_variations(inputs: Inputs, store: Store) -> Outcome:
     """Replace the table of published national and regional variations."""
-    return rebuild(store, VARIATIONS, published_variations(inputs.table("celdas"), inputs.catalog))
+    grid = sheets.staged_kind(inputs.table("celdas"), KIND)
+    return rebuild(store, VARIATIONS, published_variations(grid, inputs.catalog))
 
 
 def load_product_prices(inputs: Inputs, store: Store) -> Outcome:
@@ -156,7 +157,7 @@ def product_price_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_sheet_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional price indices coded by row position, flagging labels that disagree."""
     inputs = Inputs(spark, data_dir)
-    return values_by_position(inputs.table("celdas"), inputs.catalog)
+    return values_by_position(sheets.staged_kind(inputs.table("celdas"), KIND), inputs.catalog)
 
 
 def _markers(catalog: DataFrame, code_name: str) -> DataFrame:

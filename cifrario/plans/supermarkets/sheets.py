@@ -66,7 +66,7 @@ def missing_blocks(grid: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def load_supermarket_turnover(inputs: Inputs, store: Store) -> Outcome:
     """Reload the workbooks that grew, and report the area labels that workbooks lack."""
-    grid = inputs.table("celdas")
+    grid = sheets.staged_kind(inputs.table("celdas"), KIND)
     load, _ = side_by_side(
         lambda: reload_grown(store, TURNOVER, monthly_turnover(grid, inputs.catalog)),
         lambda: store.report("supermercado_bloques_ausentes", missing_blocks(grid, inputs.catalog)),

@@ -73,7 +73,7 @@ def workbooks_without_table(grid: DataFrame) -> DataFrame:
 
 def load_air_passengers(inputs: Inputs, store: Store) -> Outcome:
     """Replace the passenger table, export each airport and report workbooks without the table."""
-    grid = inputs.table("celdas")
+    grid = sheets.staged_kind(inputs.table("celdas"), KIND)
     load, _ = side_by_side(
         lambda: store.replace(PASSENGERS, passengers(grid)),
         lambda: store.report("aeropuertos_sin_tabla", workbooks_without_table(grid)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import string
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cifrario.sources.binary_files import FolderScan, decode_folder, file_id
+from cifrario.sources.binary_files import FolderScan, decode_files, file_id, read_files
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # XML namespaces of Office Open XML (ECMA-376).
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_TEXT, _RUN, _VALUE, _INLINE = (_MAIN + tag for tag in ("t", "r", "v", "is"))
+_CELL, _TEXT, _RUN, _VALUE, _INLINE = (_MAIN + tag for tag in ("c", "t", "r", "v", "is"))
 # How the format writes a character that XML cannot hold.
 _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
@@ -33,12 +34,14 @@ def read_workbooks(spark: SparkSession, folder: str) -> FolderScan:
     A workbook's `fuente` is the name of the folder it lies in, and `libro_id` comes from its
     file name. Cells keep their stored text, so a date is its serial number.
     """
-    cells, damaged = decode_folder(
-        spark, folder, "*.{xlsx,XLSX}", workbook_cells, "hoja int, fila int, columna int, valor string"
+    kind = F.split_part("ruta", F.lit("/"), F.lit(-2))
+    files = read_files(spark, folder, "*.{xlsx,XLSX}")
+    cells, damaged = decode_files(
+        files.withColumns({"libro_id": file_id(), "fuente": kind}),
+        workbook_cells,
+        "hoja int, fila int, columna int, valor string",
     )
-    kind = F.split_part("ruta", F.lit("/"), F.lit(-2)).alias("fuente")
-    grid = cells.select(file_id().alias("libro_id"), kind, "hoja", "fila", "columna", "valor")
-    return FolderScan(grid, damaged)
+    return FolderScan(cells.drop("ruta"), damaged)
 
 
 def workbook_cells(content: bytes) -> Iterator[tuple[int, int, int, str]]:
@@ -51,14 +54,23 @@ def workbook_cells(content: bytes) -> Iterator[tuple[int, int, int, str]]:
             if relation.get("Type").endswith("/sharedStrings"):
                 shared = [_rich_text(item) for item in _elements(archive, part, "si")]
         sheets = ElementTree.fromstring(archive.read("xl/workbook.xml")).iter(_MAIN + "sheet")
-        for sheet_number, sheet in enumerate(sheets):
-            row_number = -1
-            for row in _elements(archive, parts[sheet.get(_RELATION_ID)], "row"):
-                row_number, column = int(row.get("r", row_number + 2)) - 1, -1
-                for cell in row.iter(_MAIN + "c"):
-                    column = _column_of(cell.get("r")) if cell.get("r") else column + 1
-                    if text := _cell_text(cell, shared):
-                        yield sheet_number, row_number, column, text
+        for number, sheet in enumerate(sheets):
+            rows = _elements(archive, parts[sheet.get(_RELATION_ID)], "row")
+            yield from _sheet_cells(number, rows, shared)
+
+
+def _sheet_cells(
+    sheet: int, rows: Iterator[ElementTree.Element], shared: list[str]
+) -> Iterator[tuple[int, int, int, str]]:
+    """A row or cell that does not state its address follows the one before it."""
+    row_number = -1
+    for row in rows:
+        row_number, column = int(row.get("r", row_number + 2)) - 1, -1
+        for cell in row.iter(_CELL):
+            letters = cell.get("r", "").rstrip(string.digits)
+            column = _column_of(letters) if letters else column + 1
+            if text := _cell_text(cell, shared):
+                yield sheet, row_number, column, text
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -83,9 +95,9 @@ def _rich_text(item: ElementTree.Element) -> str:
     return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_of(address: str) -> int:
-    """'AB7' gives 27."""
+def _column_of(letters: str) -> int:
+    """'AB' gives 27."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cifrario.operators.keyed import latest_per_key
+from cifrario.operators.keyed import pair_latest
 from cifrario.operators.reshape import to_long
-from cifrario.plans.departments.panel import KEY, current_rows
+from cifrario.plans.departments.panel import KEY, has_key, in_months_of
 from cifrario.sinks.store import Store, Table
 from cifrario.streaming import arrivals
 
@@ -53,7 +53,7 @@ def apply_release(store: Store, rows: DataFrame, batch: int) -> None:
     Applied again, it finds nothing newer than the ledger, and the totals that already bear its
     number are left alone.
     """
-    entries = _new_entries(current_rows(rows), store.read(LEDGER))
+    entries = _new_entries(rows.where(has_key()), store.read(LEDGER))
     arrivals.add_batch(store, LEDGER, entries.withColumn("lote", F.lit(batch)))
 
     effect = _net_effect(store.read(LEDGER).where(F.col("lote") == batch))
@@ -69,14 +69,9 @@ def apply_release(store: Store, rows: DataFrame, batch: int) -> None:
 
 def _new_entries(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     """The incoming rows that arrived later than their key's last entry, beside its figures."""
-    figures = ["fila", "id_provincia", "puestos"]
-    incoming = incoming.select(*KEY, *figures)
-    earlier = ledger.select(*KEY, *[F.col(name).alias(f"{name}_anterior") for name in figures])
-    matched = incoming.join(earlier, KEY, "left").withColumn(
-        "_entry", F.coalesce("fila_anterior", "fila")
-    )
-    last_entry = latest_per_key(matched, KEY, ["_entry"])
-    return last_entry.where("fila_anterior IS NULL OR fila > fila_anterior")
+    touched = in_months_of(ledger, incoming)
+    pairs = pair_latest(touched, incoming, KEY, "fila", ["id_provincia", "puestos"])
+    return pairs.where("fila_anterior IS NULL OR fila > fila_anterior")
 
 
 def _net_effect(entries: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_a_merge_names_what_happened_to_each_key(spark, store):
         (3, None, "igual"),
         (4, None, "insertada"),
     ]
-    assert rows_of(store.read(revisions.REVISED)) == rows_of(merged.drop("accion"))
+    assert rows_of(store.read(revisions.REVISED).drop("fila")) == rows_of(merged.drop("accion"))
     assert rows_of(store.read_report("panel_sin_clave"), "fila") == [(9,)]
 
 
