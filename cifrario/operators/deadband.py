@@ -8,22 +8,19 @@ partition, the outcomes are chained, and a second pass starts each partition at
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cifrario.runtime import freeze_partitions
+from cifrario.runtime import freeze_partitions, ship_with_tasks
 
-# Executors then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _READING = ["_key", "_start", "_value"]
 _OUTCOME = (

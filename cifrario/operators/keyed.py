@@ -1,4 +1,4 @@
-"""Choosing and comparing rows by key. All of it combines on the map side."""
+"""Choosing, joining and comparing rows by key, when one key may hold much of a table."""
 
 from __future__ import annotations
 
@@ -20,6 +20,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, of which one key may hold very many, with an aggregate by those `keys`.
+
+    Adaptive execution broadcasts the summary if it turns out small, and otherwise splits a
+    hot key over several tasks. But it splits only where both sides come straight from a shuffle,
+    and an aggregate would be joined in the partitions it already has. `coalesce` makes Spark
+    forget those, at no cost of its own.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(summary.coalesce(partitions), list(keys), how)
+
+
 def pair_latest(
     old: DataFrame, new: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cifrario.functions.text import as_column
@@ -179,7 +179,7 @@ def expand_range(spans: DataFrame, name: str, first: Column, last: Column) -> Da
     Long ranges are dealt out to the tasks in chunks before they are expanded.
     """
     chunk_end = F.least(F.col("_last"), F.col("_start") + (CHUNK_SIZE - 1))
-    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = spans.sparkSession.sparkContext.defaultParallelism
     return (
         spans.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
         .where("_first <= _last")
@@ -218,5 +218,5 @@ def nth_smallest(rows: DataFrame, column: str, n: int) -> int | None:
     return low
 
 
-def _all_before(window):
+def _all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifrario.functions.text import as_column, trimmed
+from cifrario.operators.keyed import join_summary
 from cifrario.operators.reshape import where_readable
 from cifrario.runtime import stage
 
@@ -87,7 +88,7 @@ def drop_footer(rows: DataFrame, cells: DataFrame, footer_rows: int) -> DataFram
     """Leave out the records that stand in the last `footer_rows` rows of their sheet."""
     extents = sheet_extents(cells).drop("ultima_columna")
     above_footer = F.col("fila") <= F.col("ultima_fila") - footer_rows
-    return rows.join(extents, SHEET).where(above_footer).drop("ultima_fila")
+    return join_summary(rows, extents, SHEET).where(above_footer).drop("ultima_fila")
 
 
 def find_labels(cells: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import itertools
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Executors then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cifrario.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def column_correlations(panel: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cifrario.functions.dates import months_after
-from cifrario.functions.numbers import dot_number, percent_change
+from cifrario.functions.numbers import dot_number
 from cifrario.operators import sheets
 from cifrario.operators.ordering import expand_range
 from cifrario.operators.reshape import stack, to_long
@@ -58,7 +58,7 @@ def overall_variations(grid: DataFrame) -> DataFrame:
     )
 
 
-def sector_ranking(series: DataFrame, catalog: DataFrame) -> DataFrame:
+def sector_ranking(indices: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each sector's latest variations, and its place in the area by each of them."""
     keys = ["id_area", "sector"]
     sector = MonthlySeries(keys)
@@ -68,8 +68,7 @@ def sector_ranking(series: DataFrame, catalog: DataFrame) -> DataFrame:
         for name in VARIATIONS
     }
     return (
-        series.where("indicador = 'emae'")
-        .join(entries(catalog, "actividad", "nombre", sector="codigo"), "sector")
+        indices.join(entries(catalog, "actividad", "nombre", sector="codigo"), "sector")
         .select(*keys, "nombre", "fecha", "valor")
         .distinct()
         .withColumn("_latest_year", F.year(F.max("fecha").over(Window.partitionBy("id_area"))))
@@ -82,7 +81,7 @@ def sector_ranking(series: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def load_activity(inputs: Inputs, store: Store) -> Outcome:
     """Append new indices and variations. The bulletin is due only if both tables grew."""
-    grid = inputs.table("celdas")
+    grid = sheets.staged_kind(inputs.table("celdas"), "emae")
     append = partial(
         append_surplus, store, group=["libro_id"], order=["fecha", "sector"], chunk=F.year("fecha")
     )
@@ -101,7 +100,8 @@ def activity_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_snapshot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity sectors ranked by their latest variations."""
     inputs = Inputs(spark, data_dir)
-    return sector_ranking(inputs.table("series_mensuales"), inputs.catalog)
+    indices = inputs.table("series_mensuales").where("indicador = 'emae'")
+    return sector_ranking(indices, inputs.catalog)
 
 
 def _month_rows(cells: DataFrame, first_month: datetime.date, footer_rows: int) -> DataFrame:

@@ -122,7 +122,7 @@ def load_national_industry(inputs: Inputs, store: Store) -> Outcome:
 
     The result lists all measures in one table, told apart by `medida`.
     """
-    grid = inputs.table("celdas")
+    grid = sheets.staged_kind(inputs.table("celdas"), "ipi")
     append = partial(append_newer, store, series=["libro_id"], order="fecha")
     loads = side_by_side(
         lambda: append(INDICES, national_indices(grid)),

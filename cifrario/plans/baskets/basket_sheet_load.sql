@@ -17,8 +17,10 @@ baskets AS (
 ),
 ratios AS (
   SELECT libro_id,
-    if(count(cba_nea + cba_adulto) = count(*), sum(cba_nea) / nullif(sum(cba_adulto), 0), NULL) AS a,
-    if(count(cbt_nea + cbt_adulto) = count(*), sum(cbt_nea) / nullif(sum(cbt_adulto), 0), NULL) AS t
+    if(count(cba_nea + cba_adulto) = count(*), sum(cba_nea) / nullif(sum(cba_adulto), 0), NULL)
+      AS food,
+    if(count(cbt_nea + cbt_adulto) = count(*), sum(cbt_nea) / nullif(sum(cbt_adulto), 0), NULL)
+      AS total
   FROM (
     SELECT * FROM baskets WHERE fecha <= '2023-12-01'
     QUALIFY row_number() OVER (PARTITION BY libro_id ORDER BY posicion DESC) <= 6
@@ -26,7 +28,7 @@ ratios AS (
   GROUP BY libro_id
 )
 SELECT b.* REPLACE (
-    if(fecha > '2023-12-01', cba_adulto * r.a, cba_nea) AS cba_nea,
-    if(fecha > '2023-12-01', cbt_adulto * r.t, cbt_nea) AS cbt_nea),
+    if(fecha > '2023-12-01', cba_adulto * r.food, cba_nea) AS cba_nea,
+    if(fecha > '2023-12-01', cbt_adulto * r.total, cbt_nea) AS cbt_nea),
   coalesce(fecha > '2023-12-01', false) AS estimado
 FROM baskets b LEFT JOIN ratios r USING (libro_id)

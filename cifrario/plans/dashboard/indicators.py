@@ -16,7 +16,7 @@ from cifrario.plans.employment.sheets import PROVINCIAL_PRIVATE
 from cifrario.plans.fuel.exports import province_months
 from cifrario.plans.job import Outcome, first_run
 from cifrario.plans.prices.indices import GENERAL_LEVEL, regional_indices
-from cifrario.runtime import side_by_side
+from cifrario.runtime import side_by_side, stage
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.catalog import NATION
 from cifrario.sources.inputs import Inputs
@@ -90,7 +90,7 @@ def computed_dashboard(
 
 def load_dashboard_sheet(inputs: Inputs, store: Store) -> Outcome:
     """Replace the dashboard table, and report the columns whose month is invalid."""
-    months = sheet_months(inputs.table("celdas"))
+    months = stage(sheet_months(inputs.table("celdas")))
     invalid = months.where("fecha IS NULL").select("libro_id", "columna", "mes")
     load, _ = side_by_side(
         lambda: store.replace(DASHBOARD, months.where("fecha IS NOT NULL")),

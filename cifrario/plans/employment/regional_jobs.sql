@@ -4,7 +4,8 @@ WITH stored AS (
   FROM sipa_valores WHERE id_tipo_registro = 1 AND id_provincia IN (18, 22, 34, 54)
 ),
 provinces AS (
-  SELECT * FROM (SELECT DISTINCT id_rama, fecha, unnest([18, 22, 34, 54]) AS id_provincia FROM stored)
+  SELECT *
+  FROM (SELECT DISTINCT id_rama, fecha, unnest([18, 22, 34, 54]) AS id_provincia FROM stored)
   LEFT JOIN stored USING (id_rama, fecha, id_provincia)
 )
 SELECT * FROM provinces

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cifrario.functions.dates import iso_date, month_index, month_start
 from cifrario.functions.numbers import percent_change
 from cifrario.functions.text import fits
-from cifrario.operators.keyed import first_per_key
+from cifrario.operators.keyed import first_per_key, join_summary
 from cifrario.operators.ordering import number_rows, top_rows
 from cifrario.operators.reshape import stack, where_readable
 from cifrario.operators.series import MonthlySeries
@@ -74,7 +74,7 @@ def latest_survey(forecasts: DataFrame, variable: str) -> DataFrame:
     """All rows of each panel's latest survey of `variable`, numbered in file order and dated."""
     rows = forecasts.where(F.col("variable") == variable)
     last_days = rows.groupBy("id_panel").agg(F.max("fecha_pronostico").alias("fecha_pronostico"))
-    latest = rows.join(last_days, _SURVEY, "left_semi")
+    latest = join_summary(rows, last_days, _SURVEY, "left_semi")
     return number_rows(latest, ["id_panel"], ["fila"], "id").select(
         "id_panel",
         "variable",

@@ -51,10 +51,15 @@ def export_fuel_vectors(inputs: Inputs, store: Store) -> Outcome:
 
 
 def export_fuel_files(inputs: Inputs, store: Store) -> Outcome:
-    """Export all lines unchanged, in one folder per year. The result is read from the files."""
+    """Export all lines unchanged, in one folder per year.
+
+    The result is read back from the files, and the notice counts the lines of each file.
+    """
     lines = inputs.table("ventas_combustible").withColumn("carpeta", F.col("anio"))
     load = store.replace(YEARLY_FILES, lines)
-    return Outcome(read_yearly_files(store.spark, load.path), [load])
+    exported = read_yearly_files(store.spark, load.path)
+    files = exported.groupBy("carpeta", "archivo").agg(F.count("*").alias("lineas"))
+    return Outcome(exported, [load], notice=files)
 
 
 def fuel_monthly_series_export(spark: SparkSession, data_dir: str) -> DataFrame:

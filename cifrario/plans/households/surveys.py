@@ -110,9 +110,8 @@ def labour_rates(grid: DataFrame) -> DataFrame:
 
 def load_household_topics(inputs: Inputs, store: Store) -> Outcome:
     """Reload each workbook's topic sheets whose number of rows changed, and no others."""
-    grid = inputs.table("celdas")
-    topics = grid.where((F.col("fuente") == "ecv") & F.col("hoja").isin(*TOPIC_SHEETS))
-    published = topics.select(*SHEET).distinct()
+    grid = sheets.staged_kind(inputs.table("celdas"), "ecv")
+    published = grid.where(F.col("hoja").isin(*TOPIC_SHEETS)).select(*SHEET).distinct()
     return Outcome.of(store, reload_resized(store, TOPICS, topic_measures(grid), published))
 
 

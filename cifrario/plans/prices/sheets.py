@@ -16,9 +16,9 @@ from cifrario.functions.numbers import dot_number
 from cifrario.operators import sheets
 from cifrario.operators.ordering import id_range, last_before, look_back
 from cifrario.operators.sheets import CELL, ROW, SHEET, Field
-from cifrario.plans.job import Outcome, first_run, rebuild
+from cifrario.plans.job import Outcome, first_run
 from cifrario.runtime import side_by_side
-from cifrario.sinks.policies import append_surplus
+from cifrario.sinks.policies import append_surplus, reload_grown
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.catalog import NATION, entries
 from cifrario.sources.inputs import Inputs
@@ -33,7 +33,9 @@ _CODED = (
     " id_subdivision int"
 )
 INDICES = Table("ipc_indices", f"{_CODED}, valor double")
-VARIATIONS = Table("ipc_variaciones", f"{_CODED}, var_mensual double, valor double")
+VARIATIONS = Table(
+    "ipc_variaciones", f"{_CODED}, var_mensual double, valor double", key=("libro_id",)
+)
 PRODUCT_PRICES = Table(
     "ipc_productos",
     "libro_id bigint, fila int, id_region int, producto string, fecha date, valor double",
@@ -81,10 +83,11 @@ def values_by_position(grid: DataFrame, catalog: DataFrame) -> DataFrame:
     first_column = cells.where("columna = 0")
     regions = _markers(catalog, "id_region").where("id_region BETWEEN 2 AND 7")
     labels = first_column.select(*ROW, F.col("valor").alias("etiqueta")).distinct()
+    codes = F.sequence(F.lit(1), F.lit(SUBDIVISIONS_PER_BLOCK))
     items = (
         sheets.find_labels(first_column, regions)
         .withColumnRenamed("fila", "fila_bloque")
-        .withColumn("id_subdivision", F.explode(F.sequence(F.lit(1), F.lit(SUBDIVISIONS_PER_BLOCK))))
+        .withColumn("id_subdivision", F.explode(codes))
         .join(_subdivisions(catalog, "nombre"), "id_subdivision")
         .withColumn("fila", F.col("fila_bloque") + 1 + F.col("id_subdivision"))
         .join(labels, ROW, "left")
@@ -127,9 +130,10 @@ def load_price_indices(inputs: Inputs, store: Store) -> Outcome:
 
 
 def load_price_variations(inputs: Inputs, store: Store) -> Outcome:
-    """Replace the table of published national and regional variations."""
+    """Reload the national and regional variations of the workbooks that grew."""
     grid = sheets.staged_kind(inputs.table("celdas"), KIND)
-    return rebuild(store, VARIATIONS, published_variations(grid, inputs.catalog))
+    variations = published_variations(grid, inputs.catalog)
+    return Outcome.of(store, reload_grown(store, VARIATIONS, variations))
 
 
 def load_product_prices(inputs: Inputs, store: Store) -> Outcome:

@@ -7,11 +7,7 @@ Each workbook is one series of the derived table: its `libro_id` is the branch,
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cifrario.functions.display import month_label
 from cifrario.operators.keyed import latest_per_key
@@ -20,11 +16,16 @@ from cifrario.operators.series import VARIATIONS
 from cifrario.plans.activity import estimator
 from cifrario.plans.baskets.indicators import ALL_BASKETS, build_basket_indicators
 from cifrario.plans.baskets.sheets import load_baskets
-from cifrario.plans.employment import indicators as employment
-from cifrario.plans.employment.sheets import EMPLOYMENT, load_employment
-from cifrario.plans.job import Outcome, first_run, rebuild
+from cifrario.plans.employment.indicators import (
+    NATIONAL,
+    REGIONAL,
+    build_national_employment,
+    build_regional_employment,
+)
+from cifrario.plans.employment.sheets import load_employment
+from cifrario.plans.job import Job, Outcome, first_run, rebuild
 from cifrario.plans.supermarkets.deflation import DEFLATED, build_deflated_turnover
-from cifrario.plans.supermarkets.sheets import TURNOVER, load_supermarket_turnover
+from cifrario.plans.supermarkets.sheets import load_supermarket_turnover
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
 from cifrario.sources.schemas import columns_of
@@ -41,22 +42,17 @@ def publish_employment(inputs: Inputs, store: Store) -> Outcome:
     """Load the employment workbooks, then the national and (the result) the regional table."""
     loaded = load_employment(inputs, store)
     branches = inputs.replacing(sipa_valores=loaded.result.withColumnRenamed("libro_id", "id_rama"))
-    national, regional = (
-        _follow(store, table, [EMPLOYMENT], partial(build, branches, store))
-        for table, build in [
-            (employment.NATIONAL, employment.build_national_employment),
-            (employment.REGIONAL, employment.build_regional_employment),
-        ]
-    )
+    national = _follow(build_national_employment, branches, store, NATIONAL, after=loaded)
+    regional = _follow(build_regional_employment, branches, store, REGIONAL, after=loaded)
     return Outcome(regional.result, [*loaded.loads, *national.loads, *regional.loads])
 
 
 def publish_supermarkets(inputs: Inputs, store: Store) -> Outcome:
     """Load the supermarket workbooks, then deflate them and export the home province."""
     loaded = load_supermarket_turnover(inputs, store)
-    chains = loaded.result.withColumnRenamed("libro_id", "id_cadena")
-    deflate = partial(build_deflated_turnover, inputs.replacing(supermercado_encuesta=chains), store)
-    deflated = _follow(store, DEFLATED, [TURNOVER], deflate)
+    turnover = loaded.result.withColumnRenamed("libro_id", "id_cadena")
+    chains = inputs.replacing(supermercado_encuesta=turnover)
+    deflated = _follow(build_deflated_turnover, chains, store, DEFLATED, after=loaded)
     return Outcome(deflated.result, [*loaded.loads, *deflated.loads])
 
 
@@ -75,29 +71,9 @@ def publish_baskets(inputs: Inputs, store: Store) -> Outcome:
 
 
 def publish_activity(inputs: Inputs, store: Store) -> Outcome:
-    """Load the activity workbooks and, once both of their tables grew, rank the sectors.
-
-    Each sector's row also carries the latest published variations of the whole economy.
-    """
-
-    def build_bulletin() -> Outcome:
-        indices = store.read(estimator.SECTOR_INDICES).select(
-            F.col("libro_id").alias("id_area"), F.lit("emae").alias("indicador"), "*"
-        )
-        ranking = estimator.sector_ranking(indices, inputs.catalog)
-        names = {"variacion_mensual": "general_mensual", "variacion_interanual": "general_interanual"}
-        overall = store.read(estimator.OVERALL_VARIATIONS)
-        months = to_wide(overall, ["libro_id", "fecha"], "medida", "valor", names)
-        bulletin = (
-            ranking.withColumnRenamed("id_area", "libro_id")
-            .join(latest_per_key(months, ["libro_id"], ["fecha"]).drop("fecha"), "libro_id", "left")
-            .withColumn("periodo", month_label("fecha"))
-        )
-        return rebuild(store, ACTIVITY_BULLETIN, bulletin)
-
+    """Load the activity workbooks and, once both of their tables grew, rank the sectors."""
     loaded = estimator.load_activity(inputs, store)
-    sources = [load.table for load in loaded.loads]
-    bulletin = _follow(store, ACTIVITY_BULLETIN, sources, build_bulletin)
+    bulletin = _follow(_build_activity_bulletin, inputs, store, ACTIVITY_BULLETIN, after=loaded)
     return Outcome(bulletin.result, [*loaded.loads, *bulletin.loads])
 
 
@@ -121,10 +97,23 @@ def activity_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_run(publish_activity, spark, data_dir)
 
 
-def _follow(
-    store: Store, derived: Table, sources: list[Table], build: Callable[[], Outcome]
-) -> Outcome:
-    """Call `build` if all of `sources` have changed since `derived` was written."""
-    if all(store.is_behind(derived, source) for source in sources):
-        return build()
+def _follow(job: Job, inputs: Inputs, store: Store, derived: Table, after: Outcome) -> Outcome:
+    """Run `job`, which writes `derived`, if every table of the job before has changed since."""
+    if all(store.is_behind(derived, load.table) for load in after.loads):
+        return job(inputs, store)
     return Outcome.of(store, Load(derived))
+
+
+def _build_activity_bulletin(inputs: Inputs, store: Store) -> Outcome:
+    """The sectors' ranking, each row with the latest published variations of the whole economy."""
+    indices = store.read(estimator.SECTOR_INDICES).withColumnRenamed("libro_id", "id_area")
+    ranking = estimator.sector_ranking(indices, inputs.catalog)
+    names = {"variacion_mensual": "general_mensual", "variacion_interanual": "general_interanual"}
+    overall = store.read(estimator.OVERALL_VARIATIONS)
+    months = to_wide(overall, ["libro_id", "fecha"], "medida", "valor", names)
+    bulletin = (
+        ranking.withColumnRenamed("id_area", "libro_id")
+        .join(latest_per_key(months, ["libro_id"], ["fecha"]).drop("fecha"), "libro_id", "left")
+        .withColumn("periodo", month_label("fecha"))
+    )
+    return rebuild(store, ACTIVITY_BULLETIN, bulletin)

@@ -1,18 +1,22 @@
-"""How supermarket items grow and move together."""
+"""How supermarket items grow, and how they move with each other and with the cost of living."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cifrario.operators.reshape import to_long
-from cifrario.operators.series import Series
+from cifrario.functions.numbers import change
+from cifrario.operators.reshape import stack, to_long
+from cifrario.operators.series import MonthlySeries, Series
 from cifrario.operators.statistics import column_correlations, least_squares
+from cifrario.plans.baskets.indicators import REGIONAL_BASKETS, monthly_baskets
+from cifrario.plans.prices.indices import GENERAL_LEVEL, own_indices
 from cifrario.plans.supermarkets.deflation import SERIES, deflated_turnover
+from cifrario.sources.catalog import NORTH_EAST
 from cifrario.sources.inputs import Inputs
 from cifrario.sources.schemas import SUPERMARKET_AMOUNTS, SUPERMARKET_ITEMS
 
-MIN_MONTHS_TO_FIT = 12
+MIN_FIT_MONTHS = 12
 
 
 def growth_rates(turnover: DataFrame) -> DataFrame:
@@ -38,10 +42,49 @@ def item_correlations(deflated: DataFrame) -> DataFrame:
 
 def item_regression(deflated: DataFrame) -> DataFrame:
     """Each item's weight in total turnover, for series with a year of complete months."""
-    fits = least_squares(deflated, SERIES, "total_facturacion", SUPERMARKET_ITEMS, MIN_MONTHS_TO_FIT)
+    fits = least_squares(deflated, SERIES, "total_facturacion", SUPERMARKET_ITEMS, MIN_FIT_MONTHS)
     return fits.toDF(*SERIES, "rubro", "meses", "coeficiente", "rmse")
 
 
+def cost_of_living_links(turnover: DataFrame, series: DataFrame, prices: DataFrame) -> DataFrame:
+    """How monthly turnover growth in the north-east follows its baskets and its inflation.
+
+    One row per chain, province and yardstick (`referente`), with the correlation and the slope
+    of growth on the yardstick's rise. A basket's rise is its mean over the reporting areas.
+    """
+    area, region = MonthlySeries(["id_area"]), MonthlySeries(["id_region"])
+    baskets = to_long(
+        monthly_baskets(series, REGIONAL_BASKETS),
+        ["fecha"],
+        "referente",
+        {name: {"suba": change(name, area.months_back(name, 1))} for name in REGIONAL_BASKETS},
+    )
+    in_region = F.col("id_region") == NORTH_EAST
+    general = own_indices(prices.where(in_region & (F.col("id_subdivision") == GENERAL_LEVEL)))
+    rise = change("valor", region.months_back("valor", 1))
+    inflation = to_long(general, ["fecha"], "referente", {"ipc_nea": {"suba": rise}})
+    # Three rows per month: the calendar bounds what is broadcast.
+    rises = stack([baskets, inflation]).groupBy("referente", "fecha").agg(F.avg("suba").alias("x"))
+
+    keys = ["id_cadena", "id_provincia"]
+    growth = change("total_facturacion", MonthlySeries(keys).months_back("total_facturacion", 1))
+    covariance = F.covar_pop("x", "y")
+    return (
+        turnover.where(in_region)
+        .select(*keys, "fecha", "total_facturacion")
+        .distinct()
+        .withColumn("y", growth)
+        .join(F.broadcast(rises), "fecha")
+        .dropna(subset=["x", "y"])
+        .groupBy(*keys, "referente")
+        .agg(
+            F.count("*").alias("meses"),
+            F.try_divide(covariance, F.stddev_pop("x") * F.stddev_pop("y")).alias("correlacion"),
+            F.try_divide(covariance, F.var_pop("x")).alias("pendiente"),
+        )
+    )
+
+
 def supermarket_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month growth of every supermarket item at current prices."""
     return growth_rates(Inputs(spark, data_dir).table("supermercado_encuesta"))
@@ -57,5 +100,11 @@ def supermarket_item_regression(spark: SparkSession, data_dir: str) -> DataFrame
     return item_regression(_deflated(Inputs(spark, data_dir)))
 
 
+def supermarket_cost_of_living_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether north-eastern supermarket turnover moves with the baskets and with inflation."""
+    names = ["supermercado_encuesta", "series_mensuales", "ipc_valores"]
+    return cost_of_living_links(*map(Inputs(spark, data_dir).table, names))
+
+
 def _deflated(inputs: Inputs) -> DataFrame:
     return deflated_turnover(inputs.table("supermercado_encuesta"), inputs.table("ipc_valores"))

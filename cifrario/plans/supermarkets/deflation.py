@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +47,12 @@ def deflated_turnover(turnover: DataFrame, prices: DataFrame) -> DataFrame:
     """
     regional = sorted({code for codes in DEFLATORS.values() for code in codes} - {ELECTRONICS})
     capital = prices.where(F.col("id_region") == GREATER_BUENOS_AIRES)
+    electronics = regional_indices(capital, _index_names([ELECTRONICS])).drop("id_region")
     return (
         turnover.where(F.col("id_provincia") != NATION)
         .distinct()
         .join(regional_indices(prices, _index_names(regional)), ["id_region", "fecha"], "left")
-        .join(regional_indices(capital, _index_names([ELECTRONICS])).drop("id_region"), "fecha", "left")
+        .join(electronics, "fecha", "left")
         .select(
             *SERIES,
             "fecha",
@@ -74,9 +77,9 @@ def supermarket_deflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_run(build_deflated_turnover, spark, data_dir)
 
 
-def _index_names(subdivisions) -> dict[int, str]:
+def _index_names(subdivisions: Sequence[int]) -> dict[int, str]:
     return {code: f"indice_{code}" for code in subdivisions}
 
 
-def _mean_index(subdivisions) -> Column:
+def _mean_index(subdivisions: Sequence[int]) -> Column:
     return F.expr(f"({' + '.join(_index_names(subdivisions).values())}) / {len(subdivisions)}")

@@ -64,7 +64,8 @@ def forecast_turnover(turnover: DataFrame, cut: datetime.date, horizon: int = HO
 def backtest(turnover: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast the table's latest `horizon` months from the ones before, to test the model."""
     cut = _area_totals(turnover).agg(F.add_months(F.max("fecha"), -horizon)).first()[0]
-    return forecast_turnover(turnover, cut or datetime.date.min, horizon)
+    # An empty table has no latest month, and gives no forecasts whatever the cut.
+    return forecast_turnover(turnover, cut or datetime.date(2000, 1, 1), horizon)
 
 
 def supermarket_turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,9 @@ def monthly_turnover(grid: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def missing_blocks(grid: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each area label that a workbook lacks."""
-    expected = entries(catalog, "bloque", "nombre").agg(F.collect_list("nombre")).scalar()
+    """Each area label that a workbook lacks. The dictionary bounds both lists of labels."""
+    names = catalog.groupBy("dominio").agg(F.collect_list("nombre").alias("nombres"))
+    expected = entries(names, "bloque", "nombres").scalar()
     found = _blocks(sheets.filled_cells(grid, KIND, TURNOVER_SHEET), catalog)
     return (
         sheets.workbooks(grid, KIND)

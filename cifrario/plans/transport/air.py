@@ -11,10 +11,10 @@ from cifrario.functions.dates import months_after, sheet_date
 from cifrario.functions.numbers import dot_number
 from cifrario.functions.text import slug
 from cifrario.operators import sheets
-from cifrario.operators.keyed import latest_per_key
+from cifrario.operators.keyed import join_summary, latest_per_key
 from cifrario.operators.sheets import CELL, ROW, SHEET, Field
 from cifrario.plans.job import Outcome, first_run
-from cifrario.runtime import side_by_side
+from cifrario.runtime import side_by_side, stage
 from cifrario.sinks.exports import export_series
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.inputs import Inputs
@@ -37,11 +37,8 @@ def passengers(grid: DataFrame) -> DataFrame:
     """
     cells = sheets.filled_cells(grid, KIND, 0)
     below_title = F.col("fila") - F.col("titulo")
-    table = (
-        cells.join(_title_rows(cells), "libro_id")
-        .where(below_title.between(FIRST_AIRPORT, TOTAL_ROW))
-        .distinct()
-    )
+    titled = join_summary(cells.distinct(), _title_rows(cells), ["libro_id"])
+    table = stage(titled.where(below_title.between(FIRST_AIRPORT, TOTAL_ROW)))
     airports = table.where((F.col("columna") == 0) & (below_title <= LAST_AIRPORT)).select(
         *ROW, F.col("valor").alias("etiqueta"), slug("valor").alias("aeropuerto")
     )

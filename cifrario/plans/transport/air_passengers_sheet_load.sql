@@ -24,6 +24,7 @@ figures AS (
     ON v.libro_id = a.libro_id AND v.fila = a.fila AND v.columna = m.columna
   WHERE a.columna = 0 AND a.below <= 58
 )
-SELECT libro_id, fila, regexp_replace(strip_accents(lower(t)), '[^a-z0-9]+', '_', 'g') AS aeropuerto,
+SELECT libro_id, fila,
+  regexp_replace(strip_accents(lower(t)), '[^a-z0-9]+', '_', 'g') AS aeropuerto,
   fecha, coalesce(corrected, dot * 1000) AS pasajeros, corrected IS NOT NULL AS corregido
 FROM figures

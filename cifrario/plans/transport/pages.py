@@ -9,6 +9,7 @@ from cifrario.functions.dates import month_start
 from cifrario.functions.numbers import dotted_count
 
 CLASS_YEAR = ["id_origen", "anio"]
+HEADER_ROWS = 2
 
 
 def has_year() -> Column:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.functions.dates import month_start
 from cifrario.operators.keyed import latest_per_key
+from cifrario.operators.ordering import last_before, look_back
 from cifrario.operators.reshape import once
 from cifrario.plans.dashboard import DASHBOARD_START
 from cifrario.plans.job import Outcome, first_run
-from cifrario.plans.transport.pages import CLASS_YEAR, has_year, monthly_counts
+from cifrario.plans.transport.pages import CLASS_YEAR, HEADER_ROWS, has_year, monthly_counts
 from cifrario.runtime import side_by_side, stage
 from cifrario.sinks.exports import export_series
 from cifrario.sinks.policies import replace_if_different
@@ -21,7 +22,6 @@ from cifrario.sources.downloads import of_kind
 from cifrario.sources.inputs import Inputs
 
 # Below its headers a page lists the provinces in this order, Buenos Aires before the capital.
-HEADER_ROWS = 2
 PROVINCE_ORDER = (6, 2, *range(10, 95, 4))
 
 PANEL = Table("patentamientos", "id_origen bigint, id_provincia int, fecha date, cantidad bigint")
@@ -50,30 +50,18 @@ def latest_panel(usable: DataFrame) -> DataFrame:
 
 
 def last_resizing(sizes: DataFrame) -> DataFrame:
-    """For each class and year, the last page whose number of `registros` differs from before.
-
-    That is the first page after the last one of another size than the final page. There are
-    at most 288 sizes, so this needs no window over the pages themselves.
-    """
-    newest_first = Window.partitionBy(*CLASS_YEAR).orderBy(F.desc("_last_page"))
-    other_size = (
-        sizes.groupBy(*CLASS_YEAR, "registros")
-        .agg(F.max("descarga_id").alias("_last_page"))
-        .withColumn("_place", F.row_number().over(newest_first))
-        .where("_place = 2")
-        .select(*CLASS_YEAR, "_last_page")
-    )
+    """For each class and year, the last page whose number of `registros` differs from before."""
     return (
-        sizes.join(other_size, CLASS_YEAR, "left")
-        .where("_last_page IS NULL OR descarga_id > _last_page")
+        look_back(sizes, CLASS_YEAR, ["descarga_id"], _before=last_before("registros"))
+        .where("NOT registros <=> _before")
         .groupBy(*CLASS_YEAR)
-        .agg(F.min("descarga_id").alias("descarga_id"))
+        .agg(F.max("descarga_id").alias("descarga_id"))
     )
 
 
 def load_registrations(inputs: Inputs, store: Store) -> Outcome:
     """Reload the panel if it differs, export the home province and report unusable pages."""
-    pages = _staged_counts(inputs)
+    pages = stage(_counted_pages(inputs))
     unusable = pages.where("cantidades IS NULL").drop("cantidades")
     panel = latest_panel(pages.where("cantidades IS NOT NULL"))
     load, _ = side_by_side(
@@ -94,7 +82,7 @@ def refresh_registration_years(inputs: Inputs, store: Store) -> Outcome:
     A stored year takes part as the page that wrote it, so only later pages can replace it.
     """
     positive = F.size(F.filter("cantidades", lambda count: count > 0))
-    pages = _staged_counts(inputs).withColumn("registros", once(positive)).where("registros > 0")
+    pages = stage(_counted_pages(inputs).withColumn("registros", positive)).where("registros > 0")
     sizes = pages.select(*_PAGE, "registros")
     if store.has(BY_YEAR):
         stored = store.read(BY_YEAR).groupBy(*_PAGE).agg(F.count("*").alias("registros"))
@@ -118,8 +106,8 @@ def vehicle_registrations_year_refresh(spark: SparkSession, data_dir: str) -> Da
     return first_run(refresh_registration_years, spark, data_dir)
 
 
-def _staged_counts(inputs: Inputs) -> DataFrame:
-    return stage(page_counts(of_kind(inputs.table("descargas"), "patentamientos")))
+def _counted_pages(inputs: Inputs) -> DataFrame:
+    return page_counts(of_kind(inputs.table("descargas"), "patentamientos"))
 
 
 def _records(pages: DataFrame) -> DataFrame:

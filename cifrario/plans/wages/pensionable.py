@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cifrario.functions.display import whole_with_commas
 from cifrario.functions.numbers import amount
 from cifrario.operators.deadband import keep_moves
+from cifrario.operators.keyed import join_summary
 from cifrario.operators.reshape import where_readable
 from cifrario.operators.series import VARIATIONS, MonthlySeries
 from cifrario.plans.job import Outcome, first_run
@@ -49,11 +50,9 @@ def new_months(
         )
         .where("_last_value IS NOT NULL")
     )
+    texts = readings.where(F.col("indicador") == INDICATOR).select("id_area", "valor", *order)
     pending = (
-        where_readable(readings.where(F.col("indicador") == INDICATOR), "valor", amount("valor"))
-        .select("id_area", "valor", *order)
-        .distinct()
-        .join(ends, "id_area")
+        join_summary(where_readable(texts, "valor", amount("valor")).distinct(), ends, ["id_area"])
         .where(F.isnull("_last_reading") | (reading > F.col("_last_reading")))
         .withColumns({"_cents": _cents("valor"), "_last_cents": _cents("_last_value")})
         .drop("_last_value", "_last_reading")

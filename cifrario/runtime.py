@@ -1,14 +1,15 @@
-"""Scratch space that survives the loss of executors, and overlapping of independent writes."""
+"""Running on a cluster: shared scratch space, code for tasks, and overlapping writes."""
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cifrario import filesystem
@@ -53,6 +54,11 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks, so executors need no copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def side_by_side(*actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     in_callers_job_group = inheritable_thread_target(SparkSession.active())

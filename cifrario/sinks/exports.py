@@ -17,7 +17,8 @@ from cifrario.sinks.store import Load, Store, Table
 
 def export_csv(store: Store, table: Table) -> Load:
     """Export a stored table as CSV files with headers."""
-    return store.replace(Table(f"exportes/{table.name}", table.schema, format=CSV), store.read(table))
+    export = Table(f"exportes/{table.name}", table.schema, format=CSV)
+    return store.replace(export, store.read(table))
 
 
 def export_series(

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cifrario.operators.keyed import differences, without_keys_of
+from cifrario.operators.keyed import differences, join_summary, without_keys_of
 from cifrario.operators.ordering import nth_smallest, number_rows
 from cifrario.runtime import stage
 from cifrario.sinks.store import Load, Store, Table
@@ -58,7 +58,7 @@ def append_surplus(
     if store.has(table):
         stored = _sizes(store.read(table), group, "_stored")
         numbered = number_rows(stage(rows), group, order, "_number", chunk)
-        rows = numbered.join(stored, list(group), "left").where("_number > zeroifnull(_stored)")
+        rows = join_summary(numbered, stored, group, "left").where("_number > zeroifnull(_stored)")
     return store.add(table, rows)
 
 
@@ -93,11 +93,12 @@ def reload_resized(
         return _reload_by_size(store, table, rows, operator.ne)
     key, stored, rows = list(table.key), store.read(table), stage(table.conform(rows))
     resized = _groups_by_size(rows, stored, key, operator.ne)
-    without_rows = published.join(rows.select(*key).distinct(), key, "left_anti")
-    if stored.join(without_rows, key, "left_semi").isEmpty():
+    emptied = without_keys_of(_sizes(stored, key, "_stored").join(published, key), rows, key)
+    if emptied.isEmpty():
         return store.add(table, resized)
-    outdated = without_rows.unionByName(resized.select(*key).distinct())
-    return store.replace(table, stored.join(outdated, key, "left_anti").unionByName(resized))
+    outdated = emptied.select(*key).unionByName(resized.select(*key).distinct())
+    kept = join_summary(stored, outdated, key, "left_anti")
+    return store.replace(table, kept.unionByName(resized))
 
 
 def replace_if_different(store: Store, table: Table, rows: DataFrame) -> Load:
@@ -117,7 +118,7 @@ def _beyond_stored(
     place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     reached = store.read(table).groupBy(*keys).agg(F.max(place).alias("_reached"))
     is_beyond = F.col("_reached").isNull() | (place > F.col("_reached"))
-    return table.conform(rows).join(reached, list(keys), "left").where(is_beyond)
+    return join_summary(table.conform(rows), reached, keys, "left").where(is_beyond)
 
 
 def _reload_by_size(store: Store, table: Table, rows: DataFrame, compare: Callable) -> Load:
@@ -131,7 +132,7 @@ def _groups_by_size(
 ) -> DataFrame:
     sizes = _sizes(rows, key, "_offered").join(_sizes(stored, key, "_stored"), key, "left")
     chosen = sizes.where(compare(F.col("_offered"), F.zeroifnull("_stored")))
-    return rows.join(chosen, key, "left_semi")
+    return join_summary(rows, chosen, key, "left_semi")
 
 
 def _sizes(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:

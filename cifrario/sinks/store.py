@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cifrario import filesystem
+from cifrario.operators.keyed import join_summary
 from cifrario.runtime import scratch_folder
 from cifrario.sinks.formats import PARQUET, FileFormat
 
@@ -108,7 +109,7 @@ class Store:
         if table.key:
             later = rows.where(F.col("load") > int(first_load))
             newest = later.groupBy(*table.key).agg(F.max("load").alias("_newest"))
-            rows = rows.join(newest, list(table.key), "left")
+            rows = join_summary(rows, newest, table.key, "left")
             rows = rows.where("_newest IS NULL OR load = _newest")
         return table.conform(rows.drop("load", "_newest"))
 

@@ -67,7 +67,8 @@ class LineLayout:
 
 def read_text_reports(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Every UTF-8 `.txt` file under `folder` as a download of `kind`."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.txt", recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=True)
     return as_downloads(files.selectExpr("_metadata.file_path AS ruta", "value AS contenido"), kind)
 
 

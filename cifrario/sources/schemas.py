@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. A monthly `fecha` is the first day of its month."""
 
+from collections.abc import Iterable
+
 SUPERMARKET_ITEMS = (
     "bebidas",
     "almacen",
@@ -16,7 +18,7 @@ SUPERMARKET_ITEMS = (
 SUPERMARKET_AMOUNTS = ("total_facturacion", *SUPERMARKET_ITEMS)
 
 
-def columns_of(sql_type: str, names) -> str:
+def columns_of(sql_type: str, names: Iterable[str]) -> str:
     """DDL for several columns of one type."""
     return ", ".join(f"{name} {sql_type}" for name in names)
 

@@ -6,19 +6,17 @@ import io
 import posixpath
 import re
 import string
-import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cifrario.runtime import ship_with_tasks
 from cifrario.sources.binary_files import FolderScan, decode_files, file_id, read_files
 
-# Executors then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # XML namespaces of Office Open XML (ECMA-376).
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cifrario.operators.keyed import join_summary
 from cifrario.operators.ordering import last_before, look_back
-from cifrario.runtime import stage
+from cifrario.operators.reshape import stack
 from cifrario.sinks.store import Store, Table
 from cifrario.streaming import arrivals
 
@@ -36,28 +37,33 @@ def read_news(store: Store) -> DataFrame:
     return store.read(NOTICES).where("es_novedad").drop("es_novedad", "huella")
 
 
-def _judge(store: Store, digests: DataFrame, _: int) -> None:
-    """Store a verdict on each new download.
+def changed_verdicts(digests: DataFrame, stored: DataFrame) -> DataFrame:
+    """A verdict on each download that is new or has a new predecessor.
 
-    One that arrives late also changes what its successor is compared with, so the origins
-    concerned are judged anew, and every row whose predecessor changed is written.
+    One that arrives late changes what its successor is compared with, so the stored downloads
+    of the origins concerned are put in line again too.
     """
-    sequence = stage(digests).withColumn("_verdict", F.lit(None).cast("struct<anterior_id:bigint>"))
-    if store.has(NOTICES):
-        stored = (
-            store.read(NOTICES)
-            .join(sequence.select("id_origen").distinct(), "id_origen", "left_semi")
-            .select(*digests.columns, F.struct("anterior_id").alias("_verdict"))
-        )
-        both = sequence.unionByName(stored).groupBy(*digests.columns)
-        sequence = both.agg(F.max("_verdict").alias("_verdict"))
-    judged = look_back(
-        sequence,
-        ["id_origen"],
-        ["descarga_id"],
-        anterior_id=last_before("descarga_id"),
-        _digest_before=last_before("huella"),
+    origins = digests.select("id_origen").distinct()
+    judged = join_summary(stored, origins, ["id_origen"], "left_semi").selectExpr(
+        *digests.columns, "true AS _judged", "anterior_id AS _judged_against"
+    )
+    downloads = (
+        stack([digests, judged])
+        .groupBy(*digests.columns)
+        .agg(*[F.max(name).alias(name) for name in ("_judged", "_judged_against")])
+    )
+    previous = {"anterior_id": last_before("descarga_id"), "_digest_before": last_before("huella")}
+    return (
+        look_back(downloads, ["id_origen"], ["descarga_id"], **previous)
+        .where("_judged IS NULL OR NOT _judged_against <=> anterior_id")
+        .withColumn("es_novedad", ~F.col("huella").eqNullSafe(F.col("_digest_before")))
     )
-    changed = judged.where("_verdict IS NULL OR NOT _verdict.anterior_id <=> anterior_id")
-    is_news = ~F.col("huella").eqNullSafe(F.col("_digest_before"))
-    arrivals.add_batch(store, NOTICES, changed.withColumn("es_novedad", is_news))
+
+
+def _judge(store: Store, digests: DataFrame, _: int) -> None:
+    # The batch is used twice, and its contents are to be read and hashed once.
+    digests.persist()
+    try:
+        arrivals.add_batch(store, NOTICES, changed_verdicts(digests, store.read(NOTICES)))
+    finally:
+        digests.unpersist()

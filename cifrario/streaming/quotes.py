@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +29,7 @@ def daily_ranges(readings: DataFrame) -> DataFrame:
     """
     moment = F.struct(*READING_ORDER)
     return (
-        priced_readings(readings, "compra")
+        _thin_out_copies(priced_readings(readings, "compra"))
         .dropDuplicates(["lectura_id"])
         .groupBy(*MARKET, F.to_date("leido").alias("fecha"))
         .agg(
@@ -48,3 +51,18 @@ def follow_daily_ranges(
         arrivals.add_batch(store, DAILY_RANGES, days)
 
     return [arrivals.start(daily_ranges(readings), store, DAILY_RANGES.name, upsert, every)]
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    On a stream, `dropDuplicates` has no map-side step, so all copies of a reading that is
+    delivered over and over would travel to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

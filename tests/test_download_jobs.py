@@ -2,11 +2,12 @@
 
 import pytest
 
+from cifrario.operators.series import VARIATIONS
 from cifrario.plans.budget.reports import executed_budget
 from cifrario.plans.exchange import history, quotes
 from cifrario.plans.intake.gates import reload_decisions
 from cifrario.plans.prices.inflation import load_online_inflation
-from cifrario.plans.transport import fleet, offices, registrations
+from cifrario.plans.transport import offices, registrations, wide_tables
 from cifrario.plans.wages.files import load_minimum_wage
 from cifrario.plans.wages.pensionable import load_pensionable_pay
 from cifrario.sinks.formats import CSV
@@ -50,7 +51,7 @@ def test_a_growing_file_keeps_first_versions_and_reports_malformed_lines(run, st
 def test_the_first_line_of_a_month_is_the_minimum_wage_base(run):
     text = "h\n2022-12-01,100,1,1\n2022-12-15,150,1,1\n2023-12-01,300,1,1"
     outcome = run(load_minimum_wage, download(1, "salario_minimo", text))
-    variations = rows_of(outcome.result, "posicion", "var_mensual", "var_interanual", "var_acumulada")
+    variations = rows_of(outcome.result, "posicion", *VARIATIONS)
     assert variations == [(1, None, None, None), (2, 50.0, None, None), (3, 100.0, 200.0, 200.0)]
 
 
@@ -72,8 +73,9 @@ def test_an_incomplete_post_is_reported_and_a_later_one_takes_its_month(run, sto
         text = f"<h1>{title}</h1><h2>{rate}</h2><pre>0,1</pre><p>1,0 <b>20,5%</b> y 7,25</p>"
         return download(number, "ipc_online", text)
 
-    posts = [("Mayo 2024", "pronto"), ("Informe 2024 Mayo 2024", "1%"), ("IPC: MAYO 2024", "-4,25%")]
-    outcome = run(load_online_inflation, *[post(n, *p) for n, p in enumerate(posts + posts[2:], 1)])
+    posts = [("Mayo 2024", "pronto"), ("Informe 2024 Mayo 2024", "1%")]
+    posts += [("IPC: MAYO 2024", "-4,25%")] * 2
+    outcome = run(load_online_inflation, *[post(n, *p) for n, p in enumerate(posts, 1)])
     assert rows_of(outcome.result) == [(1, day("2024-05"), -4.25, 20.5, 7.25, 3)]
     assert rows_of(store.read_report("ipc_online_rechazadas"), "descarga_id") == [(1,), (2,)]
 
@@ -99,8 +101,10 @@ def test_a_year_is_refreshed_only_when_its_number_of_records_changes(run):
 
     other_year = registration_page(1, "1", year=2023)
     assert stored_pages(other_year, registration_page(2, "1", "2")) == [(1, 24), (2, 48)]
-    assert stored_pages(registration_page(3, "7", "8"), registration_page(4, "0")) == [(1, 24), (2, 48)]
-    assert stored_pages(registration_page(5, "1"), registration_page(6, "1", "2")) == [(1, 24), (6, 48)]
+    revised, without_records = registration_page(3, "7", "8"), registration_page(4, "0")
+    assert stored_pages(revised, without_records) == [(1, 24), (2, 48)]
+    shrunken, grown_again = registration_page(5, "1"), registration_page(6, "1", "2")
+    assert stored_pages(shrunken, grown_again) == [(1, 24), (6, 48)]
 
 
 def test_offices_are_upserted_counted_and_exported(run, store):
@@ -110,7 +114,10 @@ def test_offices_are_upserted_counted_and_exported(run, store):
     outcome = run(offices.load_office_registrations, download(2, "registros", second, 2024))
     assert outcome.counts == {"inserted": 12, "changed": 1}
     known = outcome.result.where("cantidad IS NOT NULL")
-    assert rows_of(known, "registro", "cantidad", "descarga_id") == [("NORTE - 2", 1, 2), ("SUR", 5, 1)]
+    assert rows_of(known, "registro", "cantidad", "descarga_id") == [
+        ("NORTE - 2", 1, 2),
+        ("SUR", 5, 1),
+    ]
     export = Table("exportes/patentamientos_por_registro", offices.BY_OFFICE.schema, format=CSV)
     assert rows_of(store.read(export)) == rows_of(outcome.result)
 
@@ -119,9 +126,9 @@ def test_a_fleet_page_updates_only_its_own_columns(run):
     def fleet_page(number: int, *rows):
         return download(number, "parque", page([["TOTAL", "99"], [], *rows]), 2024)
 
-    run(fleet.load_fleet, fleet_page(2, ["ALTO RÍO", "1"], ["TOTAL", "5"], ["PAÍS", "7"]))
-    run(fleet.load_fleet, fleet_page(3, ["TOTAL", "x", "6"], ["Alto Río", "8"]))
-    stored = run(fleet.load_fleet, fleet_page(1, ["ALTO RÍO", "4"])).result
+    run(wide_tables.load_fleet, fleet_page(2, ["ALTO RÍO", "1"], ["TOTAL", "5"], ["PAÍS", "7"]))
+    run(wide_tables.load_fleet, fleet_page(3, ["TOTAL", "x", "6"], ["Alto Río", "8"]))
+    stored = run(wide_tables.load_fleet, fleet_page(1, ["ALTO RÍO", "4"])).result
     assert rows_of(stored, "fecha", "p18", "p22", "total")[:2] == [
         (day("2024-01"), 1, None, None),
         (day("2024-02"), None, None, 6),
@@ -132,7 +139,8 @@ def test_budget_lines(spark):
     lines = ["", "Ministerio X ENERO", "", "", "100 de 7", "Ministerio MARZO a FEBRERO"]
     lines += ["200 a 1,00 5%", "200 b\t1.234,56  5% ", "300 c s/d 5%", "4000 d 1,00 5%"]
     texts = ["\r\n".join(lines), None, "\n\n\n\n1234567890"]
-    reports = table(spark, "descargas", [download(n, "presupuesto", t) for n, t in enumerate(texts)])
+    files = [download(n, "presupuesto", text) for n, text in enumerate(texts)]
+    reports = table(spark, "descargas", files)
     assert rows_of(executed_budget(reports).drop("ruta", "anio")) == [
         (0, 3, 100, 0.0, 1234.56, None, 0.0),
         (1, None, None, 0.0, 0.0, 0.0, 0.0),
@@ -160,7 +168,8 @@ def test_a_days_latest_reading_wins_whenever_it_arrives(spark, store):
         return quotes.load_daily_quotes(inputs_of(spark, lecturas=readings), store).result
 
     load(reading(5, "mep", "2024-01-01 23:59", "s/c"), reading(6, "mep", "2024-01-02 09:00", "1"))
-    stored = load(reading(9, "mep", "2024-01-01 08:00", "2"), reading(7, "mep", "2024-01-02 09:00", "3"))
+    earlier_that_day = reading(9, "mep", "2024-01-01 08:00", "2")
+    stored = load(earlier_that_day, reading(7, "mep", "2024-01-02 09:00", "3"))
     assert rows_of(stored, "lectura_id", "valor") == [(5, None), (7, 3.0)]
 
 
@@ -172,7 +181,8 @@ def test_pensionable_pay_moves_on_the_last_stored_value_and_no_reading_counts_tw
     readings += [readings[1], reading(9, "ripte", "2024-01-01 10:00", "5", area=2)]
 
     def load(given):
-        return load_pensionable_pay(inputs_of(spark, series_mensuales=stored, lecturas=given), store)
+        inputs = inputs_of(spark, series_mensuales=stored, lecturas=given)
+        return load_pensionable_pay(inputs, store)
 
     assert rows_of(load(readings[:3]).notice) == [(1,)]
     added = load(readings).result.where("lectura_id IS NOT NULL")

@@ -24,7 +24,8 @@ from tests.comparison import connect
 def assert_near_quantiles(row, wages: list[int]) -> None:
     assert row.filas == len(wages)
     for name, quantile in QUANTILES.items():
-        first, last = bisect.bisect_left(wages, row[name]) + 1, bisect.bisect_right(wages, row[name])
+        first = bisect.bisect_left(wages, row[name]) + 1
+        last = bisect.bisect_right(wages, row[name])
         slack = 0.01 * len(wages) + 1
         assert first <= last and first - slack <= quantile * len(wages) <= last + slack
 
@@ -60,7 +61,8 @@ def test_seller_counts_of_the_sample_tables(spark, tables):
 
 
 def test_seller_counts_with_many_none_and_look_alike_sellers(spark):
-    sellers = {2022: [f"S{n % 60_000}" for n in range(90_000)], 2023: [None], 2024: ["a", "A", "a ", ""]}
+    many = [f"S{n % 60_000}" for n in range(90_000)]
+    sellers = {2022: many, 2023: [None], 2024: ["a", "A", "a ", ""]}
     lines = [
         {"anio": year, "empresa": name, "provincia": "Alto Río"}
         for year, names in sellers.items()
@@ -103,7 +105,8 @@ def test_item_regression_equals_the_pseudo_inverse(spark, tables):
     deflated = connect(tables).sql(expected_sql("supermarket_deflation")).df().dropna()
     expected = []
     for key, rows in deflated.groupby(SERIES):
-        items, total = rows[list(SUPERMARKET_ITEMS)].to_numpy(), rows["total_facturacion"].to_numpy()
+        items = rows[list(SUPERMARKET_ITEMS)].to_numpy()
+        total = rows["total_facturacion"].to_numpy()
         weights = np.linalg.pinv(items) @ total
         rmse = pytest.approx(np.linalg.norm(total - items @ weights) / math.sqrt(len(rows)))
         if len(rows) >= 12:
@@ -117,7 +120,8 @@ def test_the_forecast_beats_the_last_value_on_held_out_months(spark, data_root,
     rows = forecast.supermarket_turnover_forecast(spark, str(data_root / size)).collect()
 
     def median_error(column: str) -> float:
-        return statistics.median(abs(row[column] / row.observado - 1) for row in rows if row.observado)
+        observed = [row for row in rows if row.observado]
+        return statistics.median(abs(row[column] / row.observado - 1) for row in observed)
 
     assert all(0 < row.prediccion < math.inf for row in rows)
     assert median_error("prediccion") < median_error("ingenuo")

@@ -27,7 +27,10 @@ def evaluate(spark, function, cases: dict, sql_type: str = "string") -> dict:
             numbers.fraction_in_thousandths,
             {"-12.39%": -0.123, "2,9%": 0.029, "57%": 0.57, "0,09999999999999999999%": 0.0},
         ),
-        (numbers.amount, {"$ 1.234,50": 1234.5, "12.5": 125.0, "0,00": 0.0, "s/c": None, "-": None}),
+        (
+            numbers.amount,
+            {"$ 1.234,50": 1234.5, "12.5": 125.0, "0,00": 0.0, "s/c": None, "-": None},
+        ),
         (numbers.comma_grouped_amount, {"$ 123,456": 123456.0, "$1,234.5": 1234.5, "$": None}),
         (numbers.dotted_count, {"1.234": 1234, "9" * 18: 10**18 - 1, "9" * 19: None, "-1": None}),
         (dates.iso_date, {"2024-02-29": day("2024-02-29"), "2023-02-29": None, "2024-2-1": None}),
@@ -52,7 +55,12 @@ def evaluate(spark, function, cases: dict, sql_type: str = "string") -> dict:
         ),
         (
             partial(dates.abbreviated_month, abbreviations=dates.MONTHS_WITH_SEPT),
-            {"Sept-2022": day("2022-09"), "ene-05": day("2005-01"), "sep-22": None, "ene-202": None},
+            {
+                "Sept-2022": day("2022-09"),
+                "ene-05": day("2005-01"),
+                "sep-22": None,
+                "ene-202": None,
+            },
         ),
     ],
 )

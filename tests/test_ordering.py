@@ -39,7 +39,7 @@ def test_looking_back_across_chunks(spark):
 
 
 def test_until_gap_ends_each_list_at_its_first_missing_position(spark):
-    long_list = [(4, position) for position in range(1, CHUNK_SIZE + 9) if position != CHUNK_SIZE + 3]
+    long_list = [(4, n) for n in range(1, CHUNK_SIZE + 9) if n != CHUNK_SIZE + 3]
     rows = [(1, 0), (1, 1), (1, 2), (1, 4), (2, 2), (3, 1), *long_list]
     kept = ordering.until_gap(frame(spark, "k int, position int", rows), ["k"], "position")
     assert rows_of(kept.groupBy("k").count()) == [(1, 2), (3, 1), (4, CHUNK_SIZE + 2)]

@@ -39,7 +39,8 @@ def test_earlier_files_are_cut_by_count_even_if_releases_are_out_of_order(spark)
 
 def test_a_merge_names_what_happened_to_each_key(spark, store):
     stored = [panel_row(1, 1, 5), panel_row(2, 2, 5), panel_row(3, 3)]
-    batch = [panel_row(5, 2, 5), panel_row(6, 2), panel_row(7, 3), panel_row(8, 4), panel_row(9, None)]
+    batch = [panel_row(5, 2, 5), panel_row(6, 2), panel_row(7, 3), panel_row(8, 4)]
+    batch += [panel_row(9, department=None)]
     revisions.merge_revisions(inputs_of(spark, dp_empleo=stored), store)
     merged = revisions.merge_revisions(inputs_of(spark, dp_empleo=batch), store).result
     assert rows_of(merged, "id_departamento", "puestos", "accion") == [
@@ -69,7 +70,7 @@ def test_a_snapshot_that_only_turns_null_into_zero_is_not_reloaded(spark, store)
 
 def test_sector_ranks_run_on_across_sizes_and_ties(spark):
     sizes = [*range(1, 70), 2**31 - 1] * 3
-    rows = [panel_row(n, department=(n * 7919 % 211) << 19, jobs=jobs) for n, jobs in enumerate(sizes)]
+    rows = [panel_row(n, (n * 7919 % 211) << 19, jobs) for n, jobs in enumerate(sizes)]
     ranked = analysis.sector_shares(table(spark, "dp_empleo", rows))
     in_order = sorted((-jobs, department) for _, _, _, _, department, _, _, jobs, _ in rows)
     assert rows_of(ranked, "rango", "id_departamento", "parte_del_sector") == [
@@ -109,7 +110,8 @@ def test_an_export_supersedes_the_last_and_knows_each_rows_file(spark, store):
 
 def test_a_replica_takes_on_the_sources_new_columns(spark, store):
     copy_table(store, frame(spark, "a int", [(1,)]), "replica")
-    copy = copy_table(store, frame(spark, "load string, `b c` double", [("x", None)] * 2), "replica")
+    changed = frame(spark, "load string, `b c` double", [("x", None)] * 2)
+    copy = copy_table(store, changed, "replica")
     assert (copy.result.columns, rows_of(copy.result)) == (["load", "b c"], [("x", None)] * 2)
 
 
@@ -172,7 +174,8 @@ def test_the_month_ahead_gives_way_to_the_next_survey(spark, store):
 
 def test_z_scores_of_ragged_and_constant_series(spark):
     lists = [([1, 2, 3], [1, 2, 3, 99]), ([1, 2], [7, 7]), ([1, 2], [5]), ([1], None), (None, [1])]
-    localities = table(spark, "localidades", [(n, "", 2, "", *pair) for n, pair in enumerate(lists)])
+    rows = [(n, "", 2, "", *pair) for n, pair in enumerate(lists)]
+    localities = table(spark, "localidades", rows)
     scores = standardised_population(localities).where("anio = 1")
     assert rows_of(scores, "id_departamento", "media", "desvio", "z") == [
         (0, 2.0, 1.0, -1.0),

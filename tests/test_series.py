@@ -70,7 +70,8 @@ def test_wide_and_long_undo_each_other(spark):
 
 @pytest.mark.parametrize("order", [["a"], ["a", "b"]])
 def test_the_chosen_row_keeps_its_nulls(spark, order):
-    rows = frame(spark, "k int, a int, b int, v int", [(1, 1, 9, None), (1, 2, 5, 7), (1, 3, 0, None)])
+    values = [(1, 1, 9, None), (1, 2, 5, 7), (1, 3, 0, None)]
+    rows = frame(spark, "k int, a int, b int, v int", values)
     assert rows_of(latest_per_key(rows, ["k"], order)) == [(1, 3, 0, None)]
     assert rows_of(first_per_key(rows, ["k"], order)) == [(1, 1, 9, None)]
 

@@ -66,7 +66,8 @@ def test_an_inserted_line_shifts_positional_codes_and_is_flagged(spark):
 
 
 def test_a_blank_product_cell_uses_up_no_month(run):
-    cells = sheet("productos", {6: ["Norte", "Yerba", "kg", "1", " ", "///", "3"], 7: ["Norte", ""]})
+    rows = {6: ["Norte", "Yerba", "kg", "1", " ", "///", "3"], 7: ["Norte", ""]}
+    cells = sheet("productos", rows)
     outcome = run(prices.load_product_prices, cells)
     expected = [(day("2017-06"), 1.0), (day("2017-07"), None), (day("2017-08"), 3.0)]
     assert rows_of(outcome.result, "fecha", "valor") == expected
@@ -74,7 +75,8 @@ def test_a_blank_product_cell_uses_up_no_month(run):
 
 
 def test_supermarket_blocks_are_as_long_as_the_first_and_absent_ones_are_reported(run, store):
-    rows = {4: ["Zona A"], 5: {2: "enero", 3: "10"}, 6: {2: "febrero", 3: "s"}, 8: ["Zona A", "", "x"]}
+    rows = {4: ["Zona A"], 5: {2: "enero", 3: "10"}, 6: {2: "febrero", 3: "s"}}
+    rows[8] = ["Zona A", "", "x"]
     cells = sheet("supermercado", rows, 5) + sheet("supermercado", {0: [None]}, 5, workbook=2)
     outcome = run(load_supermarket_turnover, cells)
     assert rows_of(outcome.result, "id_provincia", "fecha", "total_facturacion") == [
@@ -93,7 +95,8 @@ def test_regional_baskets_are_estimated_and_revisions_wait_for_a_repair(run):
             9: ["2024-01-01", latest, "", "300"],
             11: ["Fuente"],
         }
-        return sheet("canasta", adults) + sheet("canasta", {1: ["", "8", "90"], 2: ["", "22", "9"]}, 4)
+        regional = {1: ["", "8", "90"], 2: ["", "22", "9"]}
+        return sheet("canasta", adults) + sheet("canasta", regional, 4)
 
     def last_row(outcome):
         return rows_of(outcome.result, "posicion", "cba_nea", "cbt_nea", "estimado")[-1]
@@ -104,7 +107,8 @@ def test_regional_baskets_are_estimated_and_revisions_wait_for_a_repair(run):
 
 
 def test_employment_sheets_are_paired_by_header_and_cut_to_the_shorter(run):
-    unadjusted = {1: ["", "ALTO\nRÍO", "Baja Loma", "Alto Río"], 2: ["", "1,5", "2", "9"], 8: ["fin"]}
+    headers = ["", "ALTO\nRÍO", "Baja Loma", "Alto Río"]
+    unadjusted = {1: headers, 2: ["", "1,5", "2", "9"], 8: ["fin"]}
     adjusted = {1: ["", "Otra", "alto  río"], 2: ["", "7", "1.25"], 8: ["fin"]}
     outcome = run(load_employment, sheet("sipa", unadjusted, 13) + sheet("sipa", adjusted, 14))
     assert rows_of(outcome.result) == [(1, day("2009-01"), 18, 1, 1.5, 1.25)]
@@ -161,7 +165,8 @@ def test_building_jobs_drop_the_footer_and_read_dots_as_no_change(spark):
 
 def test_air_passengers_are_corrected_and_exported(run, store):
     rows = {0: ["Otro", "5"], 10: {4: "TABLA 11"}, 12: ["Río Ñu", "1.5", " ", "2"], 70: {2: "9"}}
-    fixes = {0: ["Río Ñu", "2019-02-01", "1"], 1: ["Río Ñu", "2019-02-01", "7"], 2: ["Río Ñu", "43497"]}
+    fixes = {0: ["Río Ñu", "2019-02-01", "1"], 1: ["Río Ñu", "2019-02-01", "7"]}
+    fixes[2] = ["Río Ñu", "43497"]
     cells = sheet("aeropuertos", rows) + sheet("aeropuertos", fixes, 1)
     outcome = run(load_air_passengers, cells + sheet("aeropuertos", {0: ["TABLA 1"]}, workbook=2))
     assert rows_of(outcome.result, "aeropuerto", "fecha", "pasajeros", "corregido") == [

@@ -31,7 +31,9 @@ def write_workbook(path, sheets: list[str], shared: str = "") -> None:
     )
     listed = "".join(f'<sheet name="H{n}" sheetId="{n}" r:id="r{n}"/>' for n in numbers)
     with zipfile.ZipFile(path, "w") as archive:
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{relations}</Relationships>")
+        archive.writestr(
+            "xl/_rels/workbook.xml.rels", f"<Relationships>{relations}</Relationships>"
+        )
         archive.writestr(
             "xl/workbook.xml",
             f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}"><sheets>{listed}</sheets></workbook>',
@@ -107,7 +109,7 @@ def test_a_job_reads_sound_workbooks_and_reports_damaged_ones(spark, store, tmp_
     write_workbook(folder / "2.xlsx", [row, row.replace("2.5", "7.5")])
     (folder / "2.xlsx").write_bytes((folder / "2.xlsx").read_bytes().replace(b"7.5", b"8.5"))
     (folder / "3.xlsx").write_bytes(b"<html>Error</html>")
-    cli.main(["run", "load_city_inflation", "--workbooks", str(folder.parent), "--store", store.root])
+    cli.main(["run", "load_city_inflation", "--workbooks", str(tmp_path), "--store", store.root])
     assert rows_of(store.read(CITY)) == [(1, 5, day("2024-01"), 2.5)]
     damaged = rows_of(store.read_report("libros_danados"), "ruta")
     assert [path[-6:] for (path,) in damaged] == ["2.xlsx", "3.xlsx"]
@@ -128,13 +130,14 @@ def test_a_pdf_that_cannot_be_read_is_not_guessed_at(content):
 def test_a_folder_of_reports_is_appended_once(spark, store, tmp_path):
     folder = tmp_path / "informes" / "2023"
     folder.mkdir(parents=True)
-    lines = ["a", "Ministerio de Obras - ABRIL", "c", "d", "Jurisdicción 17", "100 Personal 1,50 9%"]
+    lines = ["a", "Ministerio de Obras - ABRIL", "c", "d", "Jurisdicción 17"]
+    lines += ["100 Personal 1,50 9%"]
     (folder / "obras.txt").write_text("\n".join(lines), encoding="utf-8")
     shown = b"".join(b"(%s) '" % line.encode("cp1252") for line in lines)
     (folder / "obras.pdf").write_bytes(pdf(b"BT 12 TL " + shown + b" ET"))
     (folder / "roto.pdf").write_bytes(b"%PDF-1.4")
     for _ in range(2):
-        cli.main(["run", "load_budget_reports", "--reports", str(folder.parent), "--store", store.root])
+        cli.main(["run", "load_budget_reports", "--reports", str(tmp_path), "--store", store.root])
     stored = rows_of(store.read(BUDGET), "anio", "mes", "jurisdiccion", "gastos_en_personal")
     assert stored == [(2023, 4, 17, 1.5)] * 2
     assert store.read_report("informes_danados").count() == 1

@@ -47,7 +47,8 @@ def test_late_and_repeated_readings(feed, store, stop_after_write):
     stop_after_write(1)
     with pytest.raises(StreamingQueryException):
         deliver(noon, reading(3, "blue", "2024-01-01 08:00", "2000"))
-    deliver(reading(1, "blue", "2024-01-01 12:00", "7"), reading(4, "blue", "2024-01-01 23:00", "0"))
+    without_price = reading(4, "blue", "2024-01-01 23:00", "0")
+    deliver(reading(1, "blue", "2024-01-01 12:00", "7"), without_price)
     assert rows_of(store.read(quotes.DAILY_RANGES)) == [
         (1, "blue", day("2024-01-01"), 2000.0, 1000.5, 7.0, 2000.0, 3),
         (1, "blue", day("2024-06-30"), 5.0, 5.0, 5.0, 5.0, 1),
@@ -57,12 +58,16 @@ def test_late_and_repeated_readings(feed, store, stop_after_write):
 def test_late_fuel_lines_count_once_and_others_are_set_aside(spark, feed, store, stop_after_write):
     catalog = table(spark, "catalogo", [("Alto Río", "provincia", 18)])
 
+    def follow(stream):
+        return fuel.follow_fuel_totals(stream, catalog, store)
+
     def deliver(*changes):
         line = {"anio": 2017, "mes": 1, "provincia": "Alto Río", "cantidad": 1.0}
         lines = [{**line, **change} for change in changes]
-        feed("ventas_combustible", lambda rows: fuel.follow_fuel_totals(rows, catalog, store), *lines)
+        feed("ventas_combustible", follow, *lines)
 
-    deliver({"fila": 1}, {"fila": 2, "anio": 2024, "cantidad": float("nan")}, {"fila": 3, "mes": None})
+    without_amount = {"fila": 2, "anio": 2024, "cantidad": float("nan")}
+    deliver({"fila": 1}, without_amount, {"fila": 3, "mes": None})
     stop_after_write(1)
     with pytest.raises(StreamingQueryException):
         deliver({"fila": 4, "producto": "S/D", "cantidad": -3.0}, {"fila": 5, "provincia": "S/D"})
@@ -74,8 +79,8 @@ def test_late_fuel_lines_count_once_and_others_are_set_aside(spark, feed, store,
     assert rows_of(store.read(fuel.UNCOUNTED_LINES), "fila") == [(3,), (5,)]
 
 
-@pytest.mark.parametrize("writes_before_stop", [1, 2])
-def test_revisions_replace_their_keys_contribution(feed, store, stop_after_write, writes_before_stop):
+@pytest.mark.parametrize("writes", [1, 2])
+def test_revisions_replace_their_keys_contribution(feed, store, stop_after_write, writes):
     def deliver(*figures):
         rows = [
             (number, day("2024-01"), "total", day("2023-01"), department, province, "47", count)
@@ -84,7 +89,7 @@ def test_revisions_replace_their_keys_contribution(feed, store, stop_after_write
         feed("dp_empleo", lambda stream: jobs.follow_job_totals(stream, store), *rows)
 
     deliver((5, 1, 18, 10), (6, 2, 18, 20), (7, 3, 22, 30), (8, None, 18, 1), (9, 4, None, 1))
-    stop_after_write(writes_before_stop)
+    stop_after_write(writes)
     with pytest.raises(StreamingQueryException):
         deliver((1, 1, 18, 999), (10, 2, 18, -99), (11, 3, 34, 30))
     deliver((12, 3, 18, 5), (13, 4, 18, None))
