@@ -191,25 +191,28 @@ def expand_range(spans: DataFrame, name: str, first: Column, last: Column) -> Da
     )
 
 
-def nth_smallest(rows: DataFrame, column: str, n: int) -> int | None:
+def nth_smallest(rows: DataFrame, column: str, n: int, guess: int | None = None) -> int | None:
     """The n-th smallest value (from 1) of a whole-number column, or None if there are fewer.
 
     Nothing is sorted or shuffled but a histogram of at most 4096 bars. Each pass narrows the
     search to one bar, so even 64-bit values need no more than six, and the later passes skip
-    most of a Parquet table through its column statistics.
+    most of a Parquet table through its column statistics. A right `guess` saves them all.
     """
-    low, high, total = rows.agg(F.min(column), F.max(column), F.count(column)).first()
+    value = F.col(column)
+    low, high, total, below, up_to = rows.agg(
+        F.min(value),
+        F.max(value),
+        F.count(value),
+        F.count_if(value < F.lit(guess)),
+        F.count_if(value <= F.lit(guess)),
+    ).first()
     if not 1 <= n <= total:
         return None
-    if n == total:
-        return high
+    if below < n <= up_to:
+        return guess
     while low < high:
         shift = max((high - low).bit_length() + 1 - _HISTOGRAM_BITS, 0)
-        bars = (
-            rows.where(F.col(column).between(low, high))
-            .groupBy(F.shiftright(column, shift))
-            .count()
-        )
+        bars = rows.where(value.between(low, high)).groupBy(F.shiftright(value, shift)).count()
         for bar, size in sorted(bars.collect()):
             if n <= size:
                 low, high = bar << shift, ((bar + 1) << shift) - 1

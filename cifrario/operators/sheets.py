@@ -66,7 +66,10 @@ def workbooks(grid: DataFrame, kind: str) -> DataFrame:
 
 
 def read_rows(
-    cells: DataFrame, fields: Mapping[str, Field], first_row: int = 0, required: Iterable[int] = ()
+    cells: DataFrame,
+    fields: Mapping[str, Field],
+    first_row: int | Column = 0,
+    required: Iterable[int] = (),
 ) -> DataFrame:
     """One record per sheet row that fills any of `fields` and all of the `required` columns."""
     return _records(cells.where(F.col("fila") >= first_row), ROW, "columna", fields, required)

@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cifrario.functions.dates import MONTHS_WITH_SEPT, abbreviated_month, months_after
+from cifrario.functions.codes import look_up
+from cifrario.functions.dates import MONTHS_WITH_SEPT, abbreviated_month
 from cifrario.functions.display import month_label, signed_percent
 from cifrario.functions.numbers import change, dot_number, fraction
 from cifrario.operators import sheets
 from cifrario.operators.keyed import latest_per_key
-from cifrario.operators.ordering import Earlier, last_before, look_back, rows_before
+from cifrario.operators.ordering import last_before, look_back, rows_before
 from cifrario.operators.reshape import stack, to_long
-from cifrario.operators.sheets import Field
+from cifrario.operators.sheets import SHEET, Field
 from cifrario.plans.job import Outcome, first_run
-from cifrario.runtime import side_by_side
+from cifrario.runtime import side_by_side, stage
 from cifrario.sinks.policies import append_newer, append_surplus
-from cifrario.sinks.store import Store, Table
+from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
 from cifrario.sources.schemas import columns_of
 
+# The national workbook's sheets, and the row and month in which each one's figures begin.
+INDEX_SHEET, YEARLY_SHEET, CUMULATED_SHEET = 2, 3, 4
+FIRST_ROWS = {INDEX_SHEET: 6, YEARLY_SHEET: 17, CUMULATED_SHEET: 17}
+FIRST_MONTHS = {
+    INDEX_SHEET: datetime.date(2016, 1, 1),
+    YEARLY_SHEET: datetime.date(2017, 1, 1),
+    CUMULATED_SHEET: datetime.date(2017, 1, 1),
+}
 # The sheet column of manufacturing as a whole and of each branch that the office follows.
 BRANCH_COLUMNS = {
     "manufacturero": 3,
@@ -48,24 +56,24 @@ PROVINCIAL = Table(
 )
 
 
-def national_indices(grid: DataFrame) -> DataFrame:
-    """Index values, each with its change as a fraction on the last one that was readable."""
-    last_known = {name: last_before(branch) for branch, name in _MONTHLY.items()}
-    months = _complete_months(grid, 2, 6, datetime.date(2016, 1, 1), **last_known)
-    return months.withColumns(
-        {name: change(F.coalesce(branch, name), name) for branch, name in _MONTHLY.items()}
-    )
-
-
-def national_yearly_variations(grid: DataFrame) -> DataFrame:
-    """The published variations on the same month a year earlier, as fractions."""
-    months = _complete_months(grid, 3, 17, datetime.date(2017, 1, 1))
-    return months.withColumns({branch: F.col(branch) / 100 for branch in BRANCH_COLUMNS})
+def national_months(grid: DataFrame) -> DataFrame:
+    """The three sheets' rows that fill all branch columns; these are consecutive months.
 
+    Each figure comes with its change, as a fraction, on the last one that was readable. Yearly
+    variations are turned into fractions too, and cumulated ones stay in percent.
+    """
+    sheet = F.col("hoja")
+    cells = sheets.filled_cells(grid, "ipi", *FIRST_ROWS)
+    fields = {branch: Field(column, dot_number) for branch, column in BRANCH_COLUMNS.items()}
+    rows = sheets.read_rows(cells, fields, look_up(sheet, FIRST_ROWS), BRANCH_COLUMNS.values())
+    last_known = {name: last_before(branch) for branch, name in _MONTHLY.items()}
 
-def national_cumulated_variations(grid: DataFrame) -> DataFrame:
-    """The published variations of the year so far, in percent."""
-    return _complete_months(grid, 4, 17, datetime.date(2017, 1, 1))
+    columns = {"fecha": F.add_months(look_up(sheet, FIRST_MONTHS), F.col("_months").cast("int"))}
+    for branch, monthly in _MONTHLY.items():
+        columns[monthly] = change(F.coalesce(branch, monthly), monthly)
+        columns[branch] = F.col(branch) / F.when(sheet == YEARLY_SHEET, 100).otherwise(1)
+    months = look_back(rows, SHEET, ["fila"], _months=rows_before(), **last_known)
+    return months.withColumns(columns).drop("_months")
 
 
 def national_headline(indices: DataFrame, yearly: DataFrame, cumulated: DataFrame) -> DataFrame:
@@ -122,12 +130,16 @@ def load_national_industry(inputs: Inputs, store: Store) -> Outcome:
 
     The result lists all measures in one table, told apart by `medida`.
     """
-    grid = sheets.staged_kind(inputs.table("celdas"), "ipi")
-    append = partial(append_newer, store, series=["libro_id"], order="fecha")
+    months = stage(national_months(inputs.table("celdas")))
+
+    def append(table: Table, sheet: int) -> Load:
+        rows = months.where(F.col("hoja") == sheet)
+        return append_newer(store, table, rows, ["libro_id"], "fecha")
+
     loads = side_by_side(
-        lambda: append(INDICES, national_indices(grid)),
-        lambda: append(YEARLY, national_yearly_variations(grid)),
-        lambda: append(CUMULATED, national_cumulated_variations(grid)),
+        lambda: append(INDICES, INDEX_SHEET),
+        lambda: append(YEARLY, YEARLY_SHEET),
+        lambda: append(CUMULATED, CUMULATED_SHEET),
     )
     indices, yearly, cumulated = (store.read(load.table) for load in loads)
     published, month = dict(zip(BRANCH_COLUMNS, BRANCH_COLUMNS)), ["libro_id", "fecha"]
@@ -169,16 +181,5 @@ def provincial_industry_bulletin(spark: SparkSession, data_dir: str) -> DataFram
     return provincial_headline(provincial_variations(Inputs(spark, data_dir).table("celdas")))
 
 
-def _complete_months(
-    grid: DataFrame, sheet: int, first_row: int, first_month: datetime.date, **earlier: Earlier
-) -> DataFrame:
-    """A sheet's rows that fill all branch columns; they are consecutive months."""
-    fields = {branch: Field(column, dot_number) for branch, column in BRANCH_COLUMNS.items()}
-    cells = sheets.filled_cells(grid, "ipi", sheet)
-    rows = sheets.read_rows(cells, fields, first_row, required=BRANCH_COLUMNS.values())
-    counted = look_back(rows, ["libro_id"], ["fila"], _months=rows_before(), **earlier)
-    return counted.withColumn("fecha", months_after(first_month, F.col("_months"))).drop("_months")
-
-
 def _provincial_month(text: Column) -> Column:
     return abbreviated_month(text, MONTHS_WITH_SEPT, year_digits=[4])

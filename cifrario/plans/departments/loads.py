@@ -41,8 +41,8 @@ def files_before(panel: DataFrame, release: datetime.date) -> DataFrame:
 
     def beginning(scope: str) -> DataFrame:
         file = panel.where(F.col("ambito") == scope)
-        last = nth_smallest(file, "fila", file.where(F.col("entrega") < release).count())
-        return file.where(F.col("fila") <= F.lit(last))
+        rows, last = file.where(F.col("entrega") < release).agg(F.count("*"), F.max("fila")).first()
+        return file.where(F.col("fila") <= F.lit(nth_smallest(file, "fila", rows, guess=last)))
 
     return stack(side_by_side(*[partial(beginning, scope) for scope in SCOPES]))
 

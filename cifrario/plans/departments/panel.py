@@ -29,11 +29,13 @@ def current_rows(panel: DataFrame) -> DataFrame:
 
 
 def in_months_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows that can share a key with `incoming`, so that no others are shuffled.
+    """The stored rows that can share a key with `incoming`.
 
-    The calendar bounds the list of months, so it is broadcast.
+    The calendar bounds the list of months. As a literal it reaches the scan, which then skips
+    the files of other months.
     """
-    return stored.join(F.broadcast(incoming.select("fecha").distinct()), "fecha", "left_semi")
+    [months] = incoming.agg(F.collect_set("fecha")).first()
+    return stored.where(F.col("fecha").isin(months))
 
 
 def loaded_jobs() -> Column:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from cifrario.functions.dates import months_after, sheet_date
 from cifrario.functions.numbers import dot_number
 from cifrario.operators import sheets
+from cifrario.operators.keyed import join_summary
 from cifrario.operators.ordering import id_range, last_before, look_back
 from cifrario.operators.sheets import CELL, ROW, SHEET, Field
 from cifrario.plans.job import Outcome, first_run
-from cifrario.runtime import side_by_side
+from cifrario.runtime import side_by_side, stage
 from cifrario.sinks.policies import append_surplus, reload_grown
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.catalog import NATION, entries
@@ -42,9 +43,9 @@ PRODUCT_PRICES = Table(
 )
 
 
-def block_values(grid: DataFrame, catalog: DataFrame, sheet: int) -> DataFrame:
+def block_values(grid: DataFrame, catalog: DataFrame, *sheet_numbers: int) -> DataFrame:
     """One coded value per subdivision row and dated column of its block, null if unreadable."""
-    cells = sheets.filled_cells(grid, KIND, sheet)
+    cells = sheets.filled_cells(grid, KIND, *sheet_numbers)
     marker_row = F.when(F.col("region_marcada").isNotNull(), F.col("fila"))
     items = look_back(
         _row_labels(cells, catalog).drop("valor"),
@@ -66,11 +67,10 @@ def unknown_labels(grid: DataFrame, catalog: DataFrame) -> DataFrame:
 def published_variations(grid: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly variations in percent, each beside its index (the greatest, if it is repeated)."""
     key = ["libro_id", "id_region", "id_subdivision", "fecha"]
-    indices = block_values(grid, catalog, INDEX_SHEET)
-    variations = block_values(grid, catalog, VARIATION_SHEET)
-    return variations.withColumnRenamed("valor", "var_mensual").join(
-        indices.groupBy(*key).agg(F.max("valor").alias("valor")), key, "left"
-    )
+    values, sheet = stage(block_values(grid, catalog, VARIATION_SHEET, INDEX_SHEET)), F.col("hoja")
+    indices = values.where(sheet == INDEX_SHEET).groupBy(*key).agg(F.max("valor").alias("valor"))
+    variations = values.where(sheet == VARIATION_SHEET).withColumnRenamed("valor", "var_mensual")
+    return join_summary(variations, indices, key, "left")
 
 
 def values_by_position(grid: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,17 +15,17 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from cifrario import plans
-from cifrario.plans.job import Job
+from cifrario.plans.job import Job, Outcome
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    return dict(_functions(["inputs", "store"], "Outcome"))
+    return dict(_functions(["inputs", "store"], Outcome))
 
 
 def queries() -> dict[str, Query]:
-    return dict(_functions(["spark", "data_dir"], "DataFrame"))
+    return dict(_functions(["spark", "data_dir"], DataFrame))
 
 
 def summary(function: Callable) -> str:
@@ -33,13 +33,13 @@ def summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _functions(first_parameters: list[str], returns: str) -> Iterator[tuple[str, Callable]]:
+def _functions(first_parameters: list[str], returns: type) -> Iterator[tuple[str, Callable]]:
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or function.__module__ != found.name:
                 continue
-            signature = inspect.signature(function)
+            signature = inspect.signature(function, eval_str=True)
             shape = list(signature.parameters)[:2], signature.return_annotation
             if shape == (first_parameters, returns):
                 yield name, function

@@ -3,6 +3,7 @@
 A derived table is rebuilt only when its source table has changed since. That is read from the
 store and not from the load just made, so a run that stops in between is finished by the next.
 Each workbook is one series of the derived table: its `libro_id` is the branch, chain or area.
+The `build_` jobs fill the same derived tables from the stored panels; use one way per store.
 """
 
 from __future__ import annotations

@@ -68,11 +68,14 @@ def append_file_surplus(store: Store, table: Table, rows: DataFrame, line: str)
     This is `append_surplus` for one file of any size: it finds the n-th line number and
     filters on it, so the rows are neither numbered nor shuffled.
     """
-    if stored := store.count(table):
-        last_stored = nth_smallest(rows, line, stored)
-        if last_stored is None:
+    if not store.has(table):
+        return store.add(table, rows)
+    stored, last_line = store.read(table).agg(F.count("*"), F.max(line)).first()
+    if stored:
+        nth_line = nth_smallest(rows, line, stored, guess=last_line)
+        if nth_line is None:
             return Load(table)
-        rows = rows.where(F.col(line) > last_stored)
+        rows = rows.where(F.col(line) > nth_line)
     return store.add(table, rows)
 
 

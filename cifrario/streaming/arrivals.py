@@ -11,15 +11,16 @@ from cifrario.sinks.store import Store, Table
 from cifrario.sources.schemas import SCHEMAS
 
 # A table that takes one load per batch is rewritten as a single load after this many.
-MAX_LOADS = 30
+MAX_LOADS = 200
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that arrive in `folder` with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    # By default Spark would skip a file that arrives with a time stamp over a week old.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def start(

@@ -59,6 +59,8 @@ def test_nth_smallest(spark, spread):
     rows = frame(spark, "v bigint", [(value,) for value in [None, *values]])
     found = [ordering.nth_smallest(rows, "v", n) for n in (0, 1, 37, 100, 101)]
     assert found == [None, values[0], values[36], values[99], None]
+    for guess in (values[36], values[36] + 1, values[0]):
+        assert ordering.nth_smallest(rows, "v", 37, guess) == values[36]
 
 
 def test_nearest_quote_over_empty_days_and_ties(spark):

@@ -136,7 +136,7 @@ def test_incomplete_industry_rows_use_up_no_month(spark):
         return dict.fromkeys(industry.BRANCH_COLUMNS.values(), text)
 
     cells = sheet("ipi", {6: row("100"), 7: {3: "1"}, 8: row("///"), 70_000: row("150")}, 2)
-    indices = industry.national_indices(table(spark, "celdas", cells))
+    indices = industry.national_months(table(spark, "celdas", cells))
     assert rows_of(indices, "fecha", "textil", "var_mensual_textil") == [
         (day("2016-01"), 100.0, None),
         (day("2016-02"), None, 0.0),
