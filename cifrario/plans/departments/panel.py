@@ -28,14 +28,14 @@ def current_rows(panel: DataFrame) -> DataFrame:
     return latest_per_key(panel.where(has_key()), KEY, ["fila"])
 
 
-def in_months_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows that can share a key with `incoming`.
+def in_months_of(incoming: DataFrame) -> Column:
+    """Whether a stored row's month is among the incoming ones; if not, its key cannot be either.
 
     The calendar bounds the list of months. As a literal it reaches the scan, which then skips
     the files of other months.
     """
-    [months] = incoming.agg(F.collect_set("fecha")).first()
-    return stored.where(F.col("fecha").isin(months))
+    months = incoming.select("fecha").distinct().collect()
+    return F.col("fecha").isin([month.fecha for month in months])
 
 
 def loaded_jobs() -> Column:

@@ -19,6 +19,7 @@ from cifrario.runtime import side_by_side
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
 
+INSERTED, KEPT, UNCHANGED, UPDATED = "insertada", "conservada", "igual", "actualizada"
 MEASURES = ["puestos", "w_mean"]
 _FIGURES = (
     "ambito string, fecha date, id_departamento bigint, clae2 string, puestos int, w_mean int"
@@ -34,17 +35,19 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The merged table, with `accion` saying what the merge does to each key."""
     is_incoming = F.isnotnull("fila")
     action = (
-        F.when(F.isnull("fila_anterior"), "insertada")
-        .when(~is_incoming, "conservada")
-        .when(_same_figures(), "igual")
-        .otherwise("actualizada")
+        F.when(F.isnull("fila_anterior"), INSERTED)
+        .when(~is_incoming, KEPT)
+        .when(_same_figures(), UNCHANGED)
+        .otherwise(UPDATED)
     )
     merged = [
         F.when(is_incoming, F.col(name)).otherwise(F.col(f"{name}_anterior")).alias(name)
         for name in MEASURES
     ]
-    pairs = pair_latest(stored, incoming, KEY, "fila", MEASURES)
-    return pairs.select(*KEY, *merged, action.alias("accion"))
+    touched = in_months_of(incoming)
+    pairs = pair_latest(stored.where(touched), incoming, KEY, "fila", MEASURES)
+    untouched = stored.where(~touched).select(*KEY, *MEASURES, F.lit(KEPT).alias("accion"))
+    return pairs.select(*KEY, *merged, action.alias("accion")).unionByName(untouched)
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def merge_revisions(inputs: Inputs, store: Store) -> Outcome:
 def append_first_publications(inputs: Inputs, store: Store) -> Outcome:
     """Append the first row of each key that is not stored. The result is what was appended."""
     batch = inputs.table("dp_empleo")
-    stored = in_months_of(store.read(FIRST_PUBLISHED), batch)
+    stored = store.read(FIRST_PUBLISHED).where(in_months_of(batch))
     new_rows = without_keys_of(first_per_key(batch, KEY, ["fila"]), stored, KEY)
     load = store.add(FIRST_PUBLISHED, new_rows)
     return Outcome(store.read_load(load), [load])
@@ -97,7 +100,7 @@ def refresh_snapshot(inputs: Inputs, store: Store) -> Outcome:
 def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel after its newest releases are merged into the earlier ones."""
     store, (earlier, newest) = Store.scratch(spark), _releases(spark, data_dir)
-    merge_revisions(earlier, store)
+    store.replace(REVISED, current_rows(earlier.table("dp_empleo")))
     return merge_revisions(newest, store).result
 
 

@@ -75,10 +75,13 @@ def latest_months(history: DataFrame, months: int = BULLETIN_MONTHS) -> DataFram
 
 
 def load_pensionable_pay(inputs: Inputs, store: Store) -> Outcome:
-    """Store the published history and extend it by readings; the notice lists areas with news."""
+    """Store each area's history once, then extend it by readings; the notice lists the areas.
+
+    Only readings extend a stored area, so one that was no news never turns into news later.
+    """
     unread = {"lectura_id": F.lit(None), "leido": F.lit(None)}
     history = pay_history(inputs.table("series_mensuales")).withColumns(unread)
-    published = append_new_keys(store, PAY, history, ["id_area", "fecha"])
+    published = append_new_keys(store, PAY, history, ["id_area"])
     extended = store.add(PAY, new_months(store.read(PAY), inputs.table("lecturas")))
     areas = store.read_load(extended).select("id_area").distinct()
     return Outcome(store.read(PAY).drop("leido"), [published, extended], notice=areas)

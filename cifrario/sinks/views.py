@@ -6,6 +6,6 @@ from pyspark.sql import DataFrame
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Offer `rows` to `spark.sql` under `name` for the rest of the session, and return the view."""
+    """Offer `rows` to `spark.sql` under `name` for the rest of the session, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

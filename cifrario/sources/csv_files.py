@@ -4,33 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from cifrario.sinks.formats import CSV
 
+# The dialect of our own exports, but with any line ending and with every file's header checked.
+_OPTIONS = {name: value for name, value in CSV.read_options.items() if name != "lineSep"}
+_OPTIONS |= {"multiLine": "false", "enforceSchema": "false"}
+
 
 def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Read a UTF-8 file, or a folder of files with one layout, into the columns of `schema`.
+    """Read a UTF-8 file, or a folder of files with one header, into the columns of `schema`.
 
     Header names are trimmed and lower-cased and may come in any order. Undeclared columns are
     dropped, and a value that does not fit its type is null. CSV holds no lists, so declared
-    list columns are null; any other missing column is an error. Large files are split over
-    tasks, unless `multiLine="true"` is passed because values hold line breaks.
+    list columns are null; any other missing column is an error, as is a file with another
+    header. Large files are split over tasks, unless `multiLine="true"` is passed because
+    values hold line breaks.
     """
-    options = {**CSV.read_options, "multiLine": "false", "lineSep": None, **options}
-    options = {name: value for name, value in options.items() if value is not None}
-    found = [name.strip().lower() for name in spark.read.options(**options).csv(path).columns]
+    options = {**_OPTIONS, **options}
+    header = spark.read.options(**{**options, "enforceSchema": "true"}).csv(path).columns
+    names = [written.strip().lower() for written in header]
 
     declared = StructType.fromDDL(schema)
-    flat = {field.name: field for field in declared if not isinstance(field.dataType, ArrayType)}
-    if missing := [name for name in flat if name not in found]:
+    types = {f.name: f.dataType for f in declared if not isinstance(f.dataType, ArrayType)}
+    if missing := [name for name in types if name not in names]:
         raise ValueError(f"{path} lacks the columns {missing}.")
-    layout = StructType(
-        [flat.get(name, StructField(f"_unused_{n}", StringType())) for n, name in enumerate(found)]
-    )
-    columns = [
-        F.col(field.name) if field.name in flat else F.lit(None).cast(field.dataType)
-        for field in declared
-    ]
-    rows = spark.read.options(**options).schema(layout).csv(path)
-    return rows.select(*columns).toDF(*declared.fieldNames())
+    layout = StructType()
+    for written, name in zip(header, names):
+        layout.add(written, types.get(name, StringType()))
+    lists = {f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in types}
+    rows = spark.read.options(**options).schema(layout).csv(path).toDF(*names)
+    return rows.withColumns(lists).select(*declared.names)

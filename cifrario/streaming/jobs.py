@@ -69,7 +69,7 @@ def apply_release(store: Store, rows: DataFrame, batch: int) -> None:
 
 def _new_entries(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     """The incoming rows that arrived later than their key's last entry, beside its figures."""
-    touched = in_months_of(ledger, incoming)
+    touched = ledger.where(in_months_of(incoming))
     pairs = pair_latest(touched, incoming, KEY, "fila", ["id_provincia", "puestos"])
     return pairs.where("fila_anterior IS NULL OR fila > fila_anterior")
 

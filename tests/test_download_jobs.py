@@ -192,3 +192,8 @@ def test_pensionable_pay_moves_on_the_last_stored_value_and_no_reading_counts_tw
         (day("2024-03"), 101.99, 6),
     ]
     assert rows_of(load(readings).notice) == []
+
+    readings += [reading(7, "ripte", "2024-01-07 10:00", "102,00")]
+    assert not load(readings).loaded
+    stored += [(1, "ripte", 0, day("2024-04"), 500.0)]
+    assert not load(readings).loaded

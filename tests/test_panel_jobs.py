@@ -2,6 +2,7 @@
 
 import pytest
 
+from cifrario.plans import registry
 from cifrario.plans.baskets.indicators import build_basket_indicators
 from cifrario.plans.census.population import standardised_population
 from cifrario.plans.departments import analysis, loads, revisions, views
@@ -88,6 +89,19 @@ def test_the_four_panel_views_answer_sql(spark, small_tables):
             assert rows_of(through_view) == rows_of(direct)
 
 
+@pytest.mark.parametrize(
+    "query, view",
+    [
+        ("price_labelled_view", "vista_ipc"),
+        ("employment_labelled_view", "vista_empleo"),
+        ("census_labelled_view", "vista_censo"),
+    ],
+)
+def test_a_labelled_query_is_offered_as_a_view(spark, small_tables, query, view):
+    labelled = registry.queries()[query](spark, small_tables)
+    assert rows_of(spark.sql(f"SELECT * FROM {view}")) == rows_of(labelled)
+
+
 def test_fuel_lines_without_a_month_are_set_aside(spark, store):
     line = {"anio": 2024, "mes": 1, "provincia": "Alto Río", "cantidad": float("nan")}
     changes = [{}, {"provincia": "ALTO RÍO"}, {"provincia": "S/D"}, {"mes": 13}, {"anio": None}]

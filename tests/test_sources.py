@@ -10,6 +10,7 @@ from cifrario.plans.budget.reports import BUDGET
 from cifrario.plans.census.population import load_department_dictionary
 from cifrario.plans.departments.loads import load_department_jobs
 from cifrario.plans.prices.inflation import CITY
+from cifrario.sources.csv_files import read_csv
 from cifrario.sources.inputs import Inputs
 from cifrario.sources.pdf import first_page_text
 from cifrario.sources.workbooks import read_workbooks
@@ -85,6 +86,14 @@ def test_a_missing_csv_column_or_table_is_an_error(spark, tmp_path):
         Inputs(spark, str(tmp_path)).table("lecturas")
 
 
+def test_a_file_with_another_header_is_not_read_into_the_wrong_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    rows = read_csv(spark, str(tmp_path), "x int, y int")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows.collect()
+
+
 def test_workbook_cells_keep_their_place_and_text(spark, tmp_path):
     shared = "<si><t>a &amp;lt; b_x000D_&#10;_x005F_x0041_</t></si><si><t/></si>"
     shared += '<si><r><t xml:space="preserve"> Ñ</t></r><r><t>u</t></r><rPh><t>no</t></rPh></si>'
