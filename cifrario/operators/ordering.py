@@ -7,7 +7,7 @@ every row combines what its own chunk holds with what the earlier chunks carry i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +18,7 @@ from cifrario.runtime import stage
 
 CHUNK_BITS = 14
 CHUNK_SIZE = 1 << CHUNK_BITS
+MAX_WINDOW_ROWS = 100_000
 _HISTOGRAM_BITS = 12
 
 
@@ -121,38 +122,23 @@ def number_rows(
 
 
 def rank_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, **totals: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    totals: Mapping[str, str],
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in an order that has no natural chunks, such as by size.
 
-    Spark's range partitioner cuts the sorted table into even parts wherever the values and
-    ties lie. The parts are staged, so that they stay fixed, and a row's number is its place in
-    its part plus its group's rows in the parts before. Each of `totals` names a column whose
-    sum over the group is added too. `keys` must not be null.
+    `totals` maps new columns to the ones whose sum over the group they hold. `keys` must not
+    be null. If `largest_group` shows that every group fits a task, one window does it all.
     """
-    # Led by a hash, most comparisons of the sort end at its first eight bytes.
-    place = ["_hash", *keys, *order]
-    parts = stage(
-        rows.withColumn("_hash", F.xxhash64(*keys))
-        .repartitionByRange(*place)
-        .sortWithinPartitions(*place)
-        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-        .drop("_hash")
-    )
-    group = Window.partitionBy(*keys).orderBy("_part")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = parts.groupBy(*keys, "_part").agg(
-        F.count("*").alias("_rows"),
-        F.min("_id").alias("_first_id"),
-        *[F.sum(column).alias(total) for total, column in totals.items()],
-    )
-    offset = F.zeroifnull(F.sum("_rows").over(_all_before(group))) + 1 - F.col("_first_id")
-    # Staged, the offsets have a known size, and Spark broadcasts them if they are small.
-    offsets = stage(
-        runs.withColumns({"_offset": offset, **{t: F.sum(t).over(whole_group) for t in totals}})
-    )
-    number = (F.col("_id") + F.col("_offset")).alias(name)
-    return parts.join(offsets, [*keys, "_part"], "left").select(*rows.columns, number, *totals)
+    if largest_group is None or largest_group > MAX_WINDOW_ROWS:
+        return _rank_by_ranges(rows, keys, order, name, totals)
+    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    sums = {total: F.sum(column).over(_all(group)) for total, column in totals.items()}
+    return rows.withColumns({name: F.row_number().over(group).cast("bigint"), **sums})
 
 
 def until_gap(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
@@ -221,5 +207,45 @@ def nth_smallest(rows: DataFrame, column: str, n: int, guess: int | None = None)
     return low
 
 
+def _rank_by_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    totals: Mapping[str, str],
+) -> DataFrame:
+    """Rank groups of any size.
+
+    Spark's range partitioner cuts the sorted table into even parts wherever the values and
+    ties lie. The parts are staged, so that they stay fixed, and a row's number is its place in
+    its part plus its group's rows in the parts before.
+    """
+    # Led by a hash, most comparisons of the sort end at its first eight bytes.
+    place = ["_hash", *keys, *order]
+    parts = stage(
+        rows.withColumn("_hash", F.xxhash64(*keys))
+        .repartitionByRange(*place)
+        .sortWithinPartitions(*place)
+        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .drop("_hash")
+    )
+    group = Window.partitionBy(*keys).orderBy("_part")
+    runs = parts.groupBy(*keys, "_part").agg(
+        F.count("*").alias("_rows"),
+        F.min("_id").alias("_first_id"),
+        *[F.sum(column).alias(total) for total, column in totals.items()],
+    )
+    offset = F.zeroifnull(F.sum("_rows").over(_all_before(group))) + 1 - F.col("_first_id")
+    sums = {total: F.sum(total).over(_all(group)) for total in totals}
+    # Staged, the offsets have a known size, and Spark broadcasts them if they are small.
+    offsets = stage(runs.withColumns({"_offset": offset, **sums}))
+    number = (F.col("_id") + F.col("_offset")).alias(name)
+    return parts.join(offsets, [*keys, "_part"], "left").select(*rows.columns, number, *totals)
+
+
+def _all(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -33,13 +33,14 @@ def sector_shares(panel: DataFrame) -> DataFrame:
     """Each department's share of and rank in a sector, and the sector's share of the department.
 
     A department has at most one row per sector and month, which fits a window. A sector has one
-    per department, without bound, so it is ranked and summed across tasks.
+    per department, without bound, so it is split over tasks once a count finds it too large.
     """
     sector, department = ["ambito", "fecha", "clae2"], ["id_departamento", "fecha", "ambito"]
     jobs = current_rows(panel).where("puestos > 0").select(*KEY, "puestos")
     order = [F.desc("puestos"), "id_departamento"]
     local_total = F.sum("puestos").over(Window.partitionBy(*department))
-    return rank_rows(jobs, sector, order, "rango", _sector_total="puestos").select(
+    [largest] = panel.groupBy(*sector).count().agg(F.max("count")).first()
+    return rank_rows(jobs, sector, order, "rango", {"_sector_total": "puestos"}, largest).select(
         *sector,
         "id_departamento",
         "puestos",

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,12 +15,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        # Finished plans are kept for a web page that is switched off; they would fill the heap.
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
         # No result may depend on the time zone, so the tests use one with summer time.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,3 +42,29 @@ def tables(data_root) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="module")
+def background():
+    """A pool of threads, and the work that was given to it."""
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def overlapped(request, background):
+    """Call `check` with this test's parameters, while its other selected cases already run.
+
+    Spark jobs this small mostly wait for planning, so several take hardly longer than one.
+    """
+    pool, started = background
+
+    def run(check):
+        if request.node not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case] = pool.submit(check, **case.callspec.params)
+        return started[request.node].result()
+
+    return run

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cifrario.operators import ordering
 from cifrario.plans import registry
 from cifrario.plans.baskets.indicators import build_basket_indicators
 from cifrario.plans.census.population import standardised_population
@@ -69,7 +70,9 @@ def test_a_snapshot_that_only_turns_null_into_zero_is_not_reloaded(spark, store)
     assert rows_of(store.read(revisions.SNAPSHOT), "id_departamento", "puestos") == [(1, 7)]
 
 
-def test_sector_ranks_run_on_across_sizes_and_ties(spark):
+@pytest.mark.parametrize("window_rows", [10, 1000])
+def test_sector_ranks_are_the_same_in_one_task_and_across_many(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
     sizes = [*range(1, 70), 2**31 - 1] * 3
     rows = [panel_row(n, (n * 7919 % 211) << 19, jobs) for n, jobs in enumerate(sizes)]
     ranked = analysis.sector_shares(table(spark, "dp_empleo", rows))

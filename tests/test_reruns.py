@@ -25,15 +25,19 @@ def assert_same_contents(actual: dict, expected: dict) -> None:
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_a_second_run_leaves_every_table_as_it_is(spark, small_tables, store, name):
-    inputs = Inputs(spark, small_tables)
-    first = JOBS[name](inputs, store)
-    expected = contents(store, first)
-    second = JOBS[name](inputs, store)
-    assert first.loaded
-    assert_same_contents(contents(store, second), expected)
-    if name != "merge_revisions":
-        assert not [load for load in second.loads if load.rows and not load.replaced]
+def test_a_second_run_leaves_every_table_as_it_is(spark, small_tables, overlapped, name):
+    def check(name: str) -> None:
+        inputs, store = Inputs(spark, small_tables), Store.scratch(spark)
+        first = JOBS[name](inputs, store)
+        expected = contents(store, first)
+        second = JOBS[name](inputs, store)
+        assert first.loaded
+        assert_same_contents(contents(store, second), expected)
+        # A merge writes all it is given. Every other job replaces a table or adds nothing.
+        if name != "merge_revisions":
+            assert not [load for load in second.loads if load.rows and not load.replaced]
+
+    overlapped(check)
 
 
 @pytest.mark.parametrize(
@@ -50,15 +54,18 @@ def test_a_second_run_leaves_every_table_as_it_is(spark, small_tables, store, na
         "refresh_registration_years",
     ],
 )
-def test_downloads_may_come_in_instalments(spark, tables, store, name):
-    inputs = Inputs(spark, tables)
-    downloads = inputs.table("descargas")
-    last = downloads.agg(F.max("descarga_id")).first()[0]
-    for first, until in itertools.pairwise([0, last // 3, 2 * last // 3, last]):
-        instalment = downloads.where(F.col("descarga_id").between(first + 1, until))
-        outcome = JOBS[name](inputs.replacing(descargas=instalment), store)
-    at_once = JOBS[name](inputs, Store.scratch(spark))
-    assert_same_rows(outcome.result.collect(), at_once.result.collect())
+def test_downloads_may_come_in_instalments(spark, tables, overlapped, name):
+    def check(name: str) -> None:
+        inputs, store = Inputs(spark, tables), Store.scratch(spark)
+        downloads = inputs.table("descargas")
+        last = downloads.agg(F.max("descarga_id")).first()[0]
+        for first, until in itertools.pairwise([0, last // 3, 2 * last // 3, last]):
+            instalment = downloads.where(F.col("descarga_id").between(first + 1, until))
+            outcome = JOBS[name](inputs.replacing(descargas=instalment), store)
+        at_once = JOBS[name](inputs, Store.scratch(spark))
+        assert_same_rows(outcome.result.collect(), at_once.result.collect())
+
+    overlapped(check)
 
 
 @pytest.mark.parametrize(

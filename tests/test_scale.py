@@ -50,7 +50,8 @@ def test_a_hot_key_is_split_when_joined_with_its_summary(tiny_limits, plan_of):
 
 def test_a_hot_group_of_ties_is_ranked_across_partitions(tiny_limits):
     rows = with_hot_key(tiny_limits, 3_000).withColumn("size", F.lit(7))
-    ranked = rank_rows(rows, ["k"], [F.desc("size"), "id"], "rank", total="size").where("k = 0")
+    ranked = rank_rows(rows, ["k"], [F.desc("size"), "id"], "rank", {"total": "size"})
+    ranked = ranked.where("k = 0")
     assert rows_of(ranked, "id", "rank", "total") == [(3 * n, n + 1, 7_000) for n in range(1_000)]
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
 
