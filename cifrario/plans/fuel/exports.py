@@ -57,7 +57,8 @@ def export_fuel_files(inputs: Inputs, store: Store) -> Outcome:
     """
     lines = inputs.table("ventas_combustible").withColumn("carpeta", F.col("anio"))
     load = store.replace(YEARLY_FILES, lines)
-    exported = read_yearly_files(store.spark, load.path)
+    [folder] = store.paths(YEARLY_FILES)
+    exported = read_yearly_files(store.spark, folder)
     files = exported.groupBy("carpeta", "archivo").agg(F.count("*").alias("lineas"))
     return Outcome(exported, [load], notice=files)
 

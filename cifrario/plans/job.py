@@ -26,7 +26,7 @@ class Outcome:
     @classmethod
     def of(cls, store: Store, load: Load, **extras) -> Outcome:
         """The outcome of a job whose result is the one table that it loads."""
-        return cls(store.read(load.table), [load], **extras)
+        return cls(load.written if load.replaced else store.read(load.table), [load], **extras)
 
     @property
     def loaded(self) -> bool:

@@ -25,7 +25,7 @@ from cifrario.plans.employment.indicators import (
 )
 from cifrario.plans.employment.sheets import load_employment
 from cifrario.plans.job import Job, Outcome, first_run, rebuild
-from cifrario.plans.supermarkets.deflation import DEFLATED, build_deflated_turnover
+from cifrario.plans.supermarkets.deflation import DEFLATED, HOME_TOTALS, build_deflated_turnover
 from cifrario.plans.supermarkets.sheets import load_supermarket_turnover
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
@@ -53,7 +53,7 @@ def publish_supermarkets(inputs: Inputs, store: Store) -> Outcome:
     loaded = load_supermarket_turnover(inputs, store)
     turnover = loaded.result.withColumnRenamed("libro_id", "id_cadena")
     chains = inputs.replacing(supermercado_encuesta=turnover)
-    deflated = _follow(build_deflated_turnover, chains, store, DEFLATED, after=loaded)
+    deflated = _follow(build_deflated_turnover, chains, store, DEFLATED, HOME_TOTALS, after=loaded)
     return Outcome(deflated.result, [*loaded.loads, *deflated.loads])
 
 
@@ -98,11 +98,15 @@ def activity_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_run(publish_activity, spark, data_dir)
 
 
-def _follow(job: Job, inputs: Inputs, store: Store, derived: Table, after: Outcome) -> Outcome:
-    """Run `job`, which writes `derived`, if every table of the job before has changed since."""
-    if all(store.is_behind(derived, load.table) for load in after.loads):
+def _follow(job: Job, inputs: Inputs, store: Store, *derived: Table, after: Outcome) -> Outcome:
+    """Run `job` if one of the tables it writes is older than every table of the job before.
+
+    The first of the `derived` tables is the job's result.
+    """
+    sources = [load.table for load in after.loads]
+    if any(all(store.is_behind(table, source) for source in sources) for table in derived):
         return job(inputs, store)
-    return Outcome.of(store, Load(derived))
+    return Outcome.of(store, Load(derived[0]))
 
 
 def _build_activity_bulletin(inputs: Inputs, store: Store) -> Outcome:

@@ -11,7 +11,7 @@ from cifrario.functions.numbers import deflated
 from cifrario.plans.dashboard import DASHBOARD_START
 from cifrario.plans.job import Outcome, first_run, rebuild
 from cifrario.plans.prices.indices import regional_indices
-from cifrario.sinks.exports import export_series
+from cifrario.sinks.exports import export_series, series_export
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.catalog import GREATER_BUENOS_AIRES, HOME_PROVINCE, NATION
 from cifrario.sources.inputs import Inputs
@@ -38,6 +38,7 @@ DEFLATORS = {
 ELECTRONICS = 38
 
 DEFLATED = Table("supermercado_deflactado", SCHEMAS["supermercado_encuesta"])
+HOME_TOTALS = series_export("supermercado_deflactado")
 
 
 def deflated_turnover(turnover: DataFrame, prices: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def build_deflated_turnover(inputs: Inputs, store: Store) -> Outcome:
     home = outcome.result.where(
         (F.col("id_provincia") == HOME_PROVINCE) & (F.col("fecha") >= DASHBOARD_START)
     )
-    export_series(store, "supermercado_deflactado", home, ["id_cadena"], "total_facturacion")
+    export_series(store, HOME_TOTALS, home, ["id_cadena"], "total_facturacion")
     return outcome
 
 

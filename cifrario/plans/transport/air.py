@@ -15,7 +15,7 @@ from cifrario.operators.keyed import join_summary, latest_per_key
 from cifrario.operators.sheets import CELL, ROW, SHEET, Field
 from cifrario.plans.job import Outcome, first_run
 from cifrario.runtime import side_by_side, stage
-from cifrario.sinks.exports import export_series
+from cifrario.sinks.exports import export_series, series_export
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.inputs import Inputs
 
@@ -28,6 +28,7 @@ PASSENGERS = Table(
     "pasajeros_aereos",
     "libro_id bigint, fila int, aeropuerto string, fecha date, pasajeros double, corregido boolean",
 )
+AIRPORT_SERIES = series_export("pasajeros_aereos")
 
 
 def passengers(grid: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def load_air_passengers(inputs: Inputs, store: Store) -> Outcome:
     )
     outcome = Outcome.of(store, load)
     airport = ["libro_id", "fila", "aeropuerto"]
-    export_series(store, "pasajeros_aereos", outcome.result, airport, "pasajeros")
+    export_series(store, AIRPORT_SERIES, outcome.result, airport, "pasajeros")
     return outcome
 
 

@@ -13,7 +13,7 @@ from cifrario.plans.dashboard import DASHBOARD_START
 from cifrario.plans.job import Outcome, first_run
 from cifrario.plans.transport.pages import CLASS_YEAR, HEADER_ROWS, has_year, monthly_counts
 from cifrario.runtime import side_by_side, stage
-from cifrario.sinks.exports import export_series
+from cifrario.sinks.exports import export_series, series_export
 from cifrario.sinks.policies import replace_if_different
 from cifrario.sinks.store import Store, Table
 from cifrario.sources import html
@@ -30,6 +30,7 @@ BY_YEAR = Table(
     f"{PANEL.schema}, descarga_id bigint, anio int",
     key=tuple(CLASS_YEAR),
 )
+HOME_COUNTS = series_export("patentamientos")
 
 _PAGE = [*CLASS_YEAR, "descarga_id"]
 
@@ -72,7 +73,7 @@ def load_registrations(inputs: Inputs, store: Store) -> Outcome:
     home = outcome.result.where(
         (F.col("id_provincia") == HOME_PROVINCE) & (F.col("fecha") >= DASHBOARD_START)
     )
-    export_series(store, "patentamientos", home.where("cantidad <> 0"), ["id_origen"], "cantidad")
+    export_series(store, HOME_COUNTS, home.where("cantidad <> 0"), ["id_origen"], "cantidad")
     return outcome
 
 

@@ -21,10 +21,12 @@ def export_csv(store: Store, table: Table) -> Load:
     return store.replace(export, store.read(table))
 
 
+def series_export(name: str) -> Table:
+    return Table(f"exportes/{name}", format=JSON_LINES)
+
+
 def export_series(
-    store: Store, name: str, panel: DataFrame, keys: Sequence[str], value: str
+    store: Store, export: Table, panel: DataFrame, keys: Sequence[str], value: str
 ) -> Load:
     """Export one JSON line per series, with its `fechas` ascending and their `valores`."""
-    lists = series_as_lists(panel, keys, value, "fechas", "valores")
-    schema = ", ".join(f"{column} {sql_type}" for column, sql_type in lists.dtypes)
-    return store.replace(Table(f"exportes/{name}", schema, format=JSON_LINES), lists)
+    return store.replace(export, series_as_lists(panel, keys, value, "fechas", "valores"))

@@ -13,10 +13,9 @@ it adds, not what the table holds. A table takes one writer at a time.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
-from typing import NamedTuple
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,17 +58,21 @@ class Table:
         )
 
 
-class Load(NamedTuple):
-    """What one write did to a table. A policy that decides against writing has no `path`."""
+@dataclass(frozen=True)
+class Load:
+    """What one write did to a table. Without `written` rows, it left the table as it was."""
 
     table: Table
-    rows: int = 0
-    path: str | None = None
+    written: DataFrame | None = None
     replaced: bool = False
 
     @property
     def changed(self) -> bool:
-        return self.replaced or self.rows > 0
+        return self.written is not None
+
+    @cached_property
+    def rows(self) -> int:
+        return self.written.count() if self.changed else 0
 
 
 class Store:
@@ -117,18 +120,17 @@ class Store:
         return self.read(table).count() if self.has(table) else 0
 
     def read_load(self, load: Load) -> DataFrame:
-        """Only the rows that one write brought."""
-        return load.table.conform(self._reader(load.table).load(load.path or []))
+        """Only the rows that one write brought, which may be none."""
+        return load.written if load.changed else self._reader(load.table).load([])
 
     def replace(self, table: Table, rows: DataFrame) -> Load:
         """Make `rows` the table's whole content."""
-        return self._write(table, rows, self._new_version(table), replaces=True)
+        version = self._next_folder(self._versions_prefix(table))
+        return self._write(table, rows, version, replaces=True)
 
     def add(self, table: Table, rows: DataFrame) -> Load:
         """Append `rows`, or upsert them if the table has a key. No rows change nothing."""
-        current = self.paths(table)
-        version = current[0].rsplit("/", 1)[0] if current else self._new_version(table)
-        return self._write(table, rows, version, replaces=False)
+        return self._write(table, rows, self._current_version(table), replaces=False)
 
     def report(self, name: str, rows: DataFrame) -> Load:
         """Replace the table `informes/<name>`, which lists input that needs a person's eye."""
@@ -138,24 +140,20 @@ class Store:
         return self.read(Table(f"informes/{name}"))
 
     def compact(self, table: Table, max_loads: int = 1) -> None:
-        """Rewrite a table of more than `max_loads` loads as one, which reads faster."""
-        if len(self._markers(table)) > max_loads:
+        """Rewrite a table as one load if more than `max_loads` were begun, empty ones included."""
+        if len(filesystem.glob(self.spark, f"{self._current_version(table)}/load=*")) > max_loads:
             self.replace(table, self.read(table))
 
     def _write(self, table: Table, rows: DataFrame, version: str, replaces: bool) -> Load:
-        path, written = self._next_folder(f"{version}/load="), Observation()
-        (
-            table.conform(rows)
-            .observe(written, F.count(F.lit(1)).alias("rows"))
-            .write.format(table.format.name)
-            .options(**table.format.write_options)
-            .partitionBy(*table.partition_by)
-            .save(path)
-        )
-        load = Load(table, written.get["rows"], path, replaces)
-        if load.changed:
-            filesystem.touch(self.spark, f"{path}/{_MARKER}")
-        return load
+        rows, path = table.conform(rows), self._next_folder(f"{version}/load=")
+        writer = rows.write.format(table.format.name).options(**table.format.write_options)
+        writer.partitionBy(*table.partition_by).save(path)
+
+        written = self._reader(table).schema(rows.schema).load(path)
+        if not replaces and written.isEmpty():
+            return Load(table)
+        filesystem.touch(self.spark, f"{path}/{_MARKER}")
+        return Load(table, table.conform(written) if table.partition_by else written, replaces)
 
     def _reader(self, table: Table) -> DataFrameReader:
         reader = self.spark.read.format(table.format.name).options(**table.format.read_options)
@@ -163,13 +161,18 @@ class Store:
 
     def _markers(self, table: Table) -> list[filesystem.Entry]:
         """The markers of the latest version that has any, in the order of its loads."""
-        for version in reversed(filesystem.glob(self.spark, f"{self.root}/{table.name}/version=*")):
+        for version in reversed(filesystem.glob(self.spark, f"{self._versions_prefix(table)}*")):
             if markers := filesystem.glob(self.spark, f"{version.path}/load=*/{_MARKER}"):
                 return markers
         return []
 
-    def _new_version(self, table: Table) -> str:
-        return self._next_folder(f"{self.root}/{table.name}/version=")
+    def _current_version(self, table: Table) -> str:
+        """The folder of the version in force, or of the first if none is committed yet."""
+        paths = self.paths(table)
+        return paths[0].rsplit("/", 1)[0] if paths else f"{self._versions_prefix(table)}{1:08}"
+
+    def _versions_prefix(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/version="
 
     def _next_folder(self, prefix: str) -> str:
         """`prefix` with a number above all that were begun, whether they were finished or not."""

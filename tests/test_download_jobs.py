@@ -92,6 +92,8 @@ def test_the_last_usable_registration_page_counts(run, store):
     assert rows_of(panel.groupBy("cantidad").count()) == [(0, 264), (1234, 24)]
     reported = store.read_report("patentamientos_paginas_inutiles")
     assert rows_of(reported, "descarga_id") == [(3,), (4,)]
+    exported = rows_of(store.read(registrations.HOME_COUNTS), "fechas", "valores")
+    assert exported == [(["2024-01-01"], [1234])]
 
 
 def test_a_year_is_refreshed_only_when_its_number_of_records_changes(run):

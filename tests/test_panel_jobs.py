@@ -14,6 +14,7 @@ from cifrario.plans.fuel.sales import load_fuel_sales
 from cifrario.plans.intake.replica import copy_table
 from cifrario.plans.prices.indices import LEGACY_NAMES, copy_prices_to_legacy
 from cifrario.plans.prices.inflation import EnteredRates, cumulated_inflation
+from cifrario.plans.supermarkets.deflation import HOME_TOTALS, build_deflated_turnover
 from tests.builders import day, frame, inputs_of, rows_of, table
 
 
@@ -33,6 +34,16 @@ def test_wage_files_append_their_surplus_and_list_it(spark, store):
     assert not loads.load_department_wages(inputs_of(spark, dp_empleo=rows[2:]), store).loaded
 
 
+def test_json_records_are_written_one_per_line(spark, store):
+    for rows in ([panel_row(1)] * 3, [panel_row(2, 2**40, -99)]):
+        loads.export_json_records(inputs_of(spark, dp_empleo=rows), store)
+    [line] = spark.read.text(store.paths(loads.RECORDS)).collect()
+    assert line.value == (
+        '{"ambito":"privado","clae2":"47","fecha":"2023-01-01","id_departamento":1099511627776,'
+        '"id_provincia":18,"puestos":-99}'
+    )
+
+
 def test_earlier_files_are_cut_by_count_even_if_releases_are_out_of_order(spark):
     rows = [panel_row(1), panel_row(2**40, released="2023-05"), panel_row(3, scope="total")]
     earlier = loads.files_before(table(spark, "dp_empleo", rows), day("2024-01"))
@@ -160,6 +171,16 @@ def test_the_basket_table_is_rebuilt_when_it_grew_or_lacks_inflation(spark, stor
     assert [rebuilds(*state) for state in runs] == [True, True, False, True]
 
 
+def test_the_home_provinces_deflated_totals_are_exported_in_date_order(spark, store):
+    months = [day("2019-01"), day("2018-12"), day("2018-11")]
+    turnover = [(7, province, 5, month, 300.0) for month in months for province in (18, 22)]
+    prices = [(day("2018-12"), 5, 1, 1, 1, 0, 150.0)] * 2
+    inputs = inputs_of(spark, supermercado_encuesta=turnover * 2, ipc_valores=prices)
+    build_deflated_turnover(inputs, store)
+    exported = rows_of(store.read(HOME_TOTALS), "id_cadena", "fechas", "valores")
+    assert exported == [(7, ["2018-12-01", "2019-01-01"], [200.0, None])]
+
+
 def test_the_nations_december_counts_although_the_provinces_lack_it(spark):
     rows = [(1, day("2023-11"), 18, 1, 1.0), (1, day("2024-01"), 18, 1, 2.0)]
     rows += [(1, day(month), 1, 2, n) for n, month in enumerate(["2023-11", "2023-12", "2024-01"])]

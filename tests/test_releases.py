@@ -3,6 +3,7 @@
 import pytest
 
 from cifrario.plans import releases
+from cifrario.plans.supermarkets import deflation
 from cifrario.sources.inputs import Inputs
 from cifrario.specification import expected_sql
 from tests.comparison import assert_matches_sql
@@ -83,3 +84,12 @@ def test_nothing_is_rebuilt_without_news(spark, small_tables, store, job):
     inputs = Inputs(spark, small_tables)
     assert job(inputs, store).bulletin_due
     assert not job(inputs, store).loaded
+
+
+def test_an_export_lost_in_a_stop_is_made_by_the_next_run(spark, small_tables, store, monkeypatch):
+    inputs = Inputs(spark, small_tables)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(deflation, "export_series", lambda *_: None)
+        releases.publish_supermarkets(inputs, store)
+    releases.publish_supermarkets(inputs, store)
+    assert store.has(deflation.HOME_TOTALS)

@@ -10,9 +10,7 @@ from cifrario.plans.employment.sheets import load_employment
 from cifrario.plans.households import surveys
 from cifrario.plans.prices import sheets as prices
 from cifrario.plans.supermarkets.sheets import load_supermarket_turnover
-from cifrario.plans.transport.air import load_air_passengers
-from cifrario.sinks.formats import JSON_LINES
-from cifrario.sinks.store import Table
+from cifrario.plans.transport.air import AIRPORT_SERIES, load_air_passengers
 from tests.builders import day, inputs_of, rows_of, sheet, table
 
 CATALOG = [
@@ -174,7 +172,7 @@ def test_air_passengers_are_corrected_and_exported(run, store):
         ("rio_nu", day("2019-02"), 7.0, True),
     ]
     assert rows_of(store.read_report("aeropuertos_sin_tabla")) == [(2,)]
-    exported = store.read(Table("exportes/pasajeros_aereos", format=JSON_LINES))
+    exported = store.read(AIRPORT_SERIES)
     assert rows_of(exported, "fechas", "valores") == [(["2019-01-01", "2019-02-01"], [1500, 7])]
 
 

@@ -10,9 +10,11 @@ from tests.builders import day, download, reading, rows_of, table
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(spark, tmp_path, monkeypatch):
     """Let `rows` arrive as one file, then run the stream that `follow` starts until it is idle."""
     folder = str(tmp_path / "arrivals")
+    # Low enough for the tables to be compacted in the middle of each test.
+    monkeypatch.setattr(arrivals, "MAX_LOADS", 2)
 
     def deliver(name: str, follow, *rows) -> None:
         table(spark, name, rows).coalesce(1).write.mode("append").parquet(folder)
