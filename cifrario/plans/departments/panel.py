@@ -20,6 +20,7 @@ FIRST_NEW_RELEASE = datetime.date(2024, 1, 1)
 
 
 def has_key() -> Column:
+    """Whether a row names its department and sector; the rest of the key is never null."""
     return F.col("id_departamento").isNotNull() & F.col("clae2").isNotNull()
 
 

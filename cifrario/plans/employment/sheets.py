@@ -32,6 +32,8 @@ HEADER_ROW, FIRST_MONTH_ROW = 1, 2
 
 
 class SheetLayout(NamedTuple):
+    """A sheet's headers are names of the dictionary `domain`, and its rows are months."""
+
     domain: str
     first_month: datetime.date
     adjusted: bool

@@ -65,6 +65,7 @@ def corrections(grid: DataFrame) -> DataFrame:
 
 
 def workbooks_without_table(grid: DataFrame) -> DataFrame:
+    """The aviation workbooks in which no cell bears the passenger table's title."""
     titles = _title_rows(sheets.filled_cells(grid, KIND, 0))
     return sheets.workbooks(grid, KIND).join(titles, "libro_id", "left_anti")
 

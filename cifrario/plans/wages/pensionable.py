@@ -27,6 +27,7 @@ PAY = Table(
 
 
 def pay_history(series: DataFrame) -> DataFrame:
+    """The published months of every area, each once."""
     rows = series.where(F.col("indicador") == INDICATOR)
     return rows.select("id_area", "fecha", "valor").distinct()
 

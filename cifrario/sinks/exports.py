@@ -22,6 +22,7 @@ def export_csv(store: Store, table: Table) -> Load:
 
 
 def series_export(name: str) -> Table:
+    """Declare an export for `export_series`."""
     return Table(f"exportes/{name}", format=JSON_LINES)
 
 

@@ -13,6 +13,7 @@ _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def statement_files(*more_folders: Path) -> dict[str, Path]:
+    """Every statement of the library, and of `more_folders`, by name."""
     return {
         path.stem: path for folder in (_LIBRARY, *more_folders) for path in folder.rglob("*.sql")
     }
