@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifrario.operators.reshape import stack
+from cifrario.runtime import fits_broadcast
+
+# A key is hot from this share of the rows on, so no more than a hundred can be.
+HOT_SHARE = 0.01
+# Salts are hashed to partitions, and it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,8 +36,23 @@ def join_summary(
     and an aggregate would be joined in the partitions it already has. `coalesce` makes Spark
     forget those, at no cost of its own.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.join(summary.coalesce(partitions), list(keys), how)
+    return rows.join(summary.coalesce(_shuffle_partitions(rows)), list(keys), how)
+
+
+def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Inner join with a stored table of one row per `key`, which may outgrow a broadcast.
+
+    If it has, the rows of hot keys are spread over all partitions by their `row_id`, and only
+    those keys' entries are repeated to meet them.
+    """
+    if fits_broadcast(dictionary):
+        return rows.join(F.broadcast(dictionary), key)
+    [hot_keys] = rows.where(F.isnotnull(key)).freqItems([key], HOT_SHARE).first()
+    spread = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = F.when(F.col(key).isin(hot_keys), spread).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    repeated = dictionary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")
 
 
 def pair_latest(
@@ -71,6 +92,10 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return balance.where("surplus <> 0")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,7 +1,4 @@
-"""The department panel for analysts: labelled views, a lookup and a profile of each release.
-
-The department dictionary grows with the panel, so joins with it carry no broadcast hint.
-"""
+"""The department panel for analysts: labelled views, a lookup and a profile of each release."""
 
 from __future__ import annotations
 
@@ -11,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cifrario.functions.text import fits
+from cifrario.operators.keyed import join_dictionary
 from cifrario.plans.departments.panel import SCOPES, WITHHELD, loaded_jobs, loaded_wage
 from cifrario.sinks.views import publish_view
 from cifrario.sources.catalog import HOME_PROVINCE, entries
@@ -28,8 +26,7 @@ def labelled_panel(panel: DataFrame, localities: DataFrame, catalog: DataFrame)
     )
     sector_code = F.when(fits("clae2", "[0-9]+"), F.col("clae2").try_cast("int"))
     return (
-        panel.drop("id_provincia")
-        .join(places, "id_departamento")
+        join_dictionary(panel.drop("id_provincia"), places, "id_departamento", "fila")
         .join(provinces, "id_provincia")
         .withColumn("codigo", sector_code)
         .join(entries(catalog, "sector", "codigo", sector="nombre"), "codigo")
@@ -53,9 +50,9 @@ def first_private_wages(
         "id_departamento", F.col("nombre_departamento").alias("localidad")
     )
     in_year = F.col("fecha").between(datetime.date(year, 1, 1), datetime.date(year, 12, 31))
+    private = panel.where((F.col("ambito") == "privado") & in_year)
     return (
-        panel.where((F.col("ambito") == "privado") & in_year)
-        .join(places, "id_departamento")
+        join_dictionary(private, places, "id_departamento", "fila")
         .select("fila", "fecha", "localidad", "clae2", loaded_wage())
         .orderBy("fila")
         .limit(rows)

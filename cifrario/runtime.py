@@ -1,13 +1,15 @@
-"""Running on a cluster: shared scratch space, code for tasks, and overlapping writes."""
+"""Running on a cluster: shared scratch space, broadcasts, code for tasks, parallel writes."""
 
 from __future__ import annotations
 
+import itertools
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from cifrario import filesystem
 
 T = TypeVar("T")
 
+MAX_BROADCAST_BYTES = 4 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every machine can reach.
@@ -54,6 +58,13 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table that is only read, filtered and projected comes from few enough bytes."""
+    files = table.inputFiles()
+    sizes = (filesystem.size_in_bytes(table.sparkSession, unquote(file)) for file in files)
+    return bool(files) and all(size <= MAX_BROADCAST_BYTES for size in itertools.accumulate(sizes))
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions along with the tasks, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario import filesystem
+from cifrario.runtime import fits_broadcast
 from cifrario.sources.csv_files import read_csv
 from cifrario.sources.schemas import SCHEMAS
 
-MAX_BROADCAST_BYTES = 4 * 1024 * 1024
-
 
 class Inputs:
     """Finds each table as `<folder>/<name>.parquet` or `<folder>/<name>.csv`, file or folder.
@@ -43,10 +42,7 @@ class Inputs:
     def catalog(self) -> DataFrame:
         """The dictionaries, marked for broadcast if their files are small; else Spark decides."""
         catalog = self.table("catalogo")
-        if "catalogo" in self._given:
-            return catalog
-        size = filesystem.size_in_bytes(self.spark, self._path("catalogo"))
-        return F.broadcast(catalog) if size <= MAX_BROADCAST_BYTES else catalog
+        return F.broadcast(catalog) if fits_broadcast(catalog) else catalog
 
     def _path(self, name: str) -> str:
         if self._folder is None:

@@ -1,13 +1,14 @@
 """Properties of the plans that matter on a cluster and do not show in results."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cifrario import runtime
-from cifrario.operators.keyed import join_summary
+from cifrario.operators.keyed import join_dictionary, join_summary
 from cifrario.operators.ordering import rank_rows, top_rows
 from cifrario.plans import registry
 from tests.builders import rows_of
@@ -48,6 +49,23 @@ def test_a_hot_key_is_split_when_joined_with_its_summary(tiny_limits, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_dictionary_is_broadcast_while_small_and_salted_beyond(
+    tiny_limits, plan_of, tmp_path, monkeypatch
+):
+    path = str(tmp_path / "name with spaces")
+    tiny_limits.range(500).selectExpr("id AS k", "-id AS label").write.parquet(path)
+    rows, dictionary = with_hot_key(tiny_limits, 6_000), tiny_limits.read.parquet(path)
+    broadcast = join_dictionary(rows, dictionary, "k", "id")
+    assert "BroadcastHashJoin" in plan_of(broadcast)
+
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 100)
+    tiny_limits.conf.set("spark.sql.adaptive.enabled", "false")
+    salted = join_dictionary(rows, dictionary, "k", "id")
+    assert rows_of(salted) == rows_of(broadcast)
+    tasks = Counter(task for (task,) in salted.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_a_hot_group_of_ties_is_ranked_across_partitions(tiny_limits):
     rows = with_hot_key(tiny_limits, 3_000).withColumn("size", F.lit(7))
     ranked = rank_rows(rows, ["k"], [F.desc("size"), "id"], "rank", {"total": "size"})
