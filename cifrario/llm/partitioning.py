@@ -1,0 +1,41 @@
+"""Cutting a sorted order into even ranges, so that order-dependent work runs in parallel."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Parts are hashed to partitions, and it takes several for each to fill them evenly.
+PARTS_PER_PARTITION = 4
+MAX_RANGES = 16_384
+SAMPLES_PER_RANGE = 4
+
+
+def parts_for(rows: DataFrame) -> int:
+    """Into how many parts to cut something that should keep all shuffle partitions busy."""
+    return PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def range_starts(rows: DataFrame, key: str) -> list:
+    """Sorted values of the column `key`, which has few repeats, that cut `rows` about evenly.
+
+    The rows with the lowest hashes serve as the sample, so a repeated task gives the same answer.
+    """
+    size = SAMPLES_PER_RANGE * min(parts_for(rows), MAX_RANGES)
+    sample = rows.select(key).orderBy(F.xxhash64(key)).limit(size).collect()
+    return sorted({value for (value,) in sample})[::SAMPLES_PER_RANGE]
+
+
+def range_number(key: Column | str, starts: Sequence) -> Column:
+    """How many of the sorted `starts` are at most `key`, by binary search."""
+    if not starts:
+        return F.lit(0)
+    key, bounds = F.col(key) if isinstance(key, str) else key, F.lit(list(starts))
+    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
