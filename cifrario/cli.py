@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import datetime
+import inspect
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 from cifrario.operators.reshape import stack
 from cifrario.plans import batch, registry
 from cifrario.plans.budget.reports import KIND as BUDGET_REPORT
+from cifrario.plans.job import run_job
+from cifrario.plans.prices.inflation import EnteredRates
+from cifrario.plans.prices.release import stored_prices
 from cifrario.session import build_session
 from cifrario.sinks.store import Store
 from cifrario.sources.downloads import read_text_reports
@@ -61,7 +66,23 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=registry.queries(), metavar="QUERY")
     query.add_argument("--out", help="write the result to this new Parquet folder")
     query.add_argument("--rows", type=int, default=20, help="rows to print without --out")
-    command(_run, loading).add_argument("names", nargs="+", choices=registry.jobs(), metavar="JOB")
+    run = command(_run, loading)
+    run.add_argument("names", nargs="+", choices=registry.jobs(), metavar="JOB")
+    run.add_argument("--repair", action="store_true", help="reload all baskets, grown or not")
+    run.add_argument(
+        "--rates",
+        action="append",
+        default=[],
+        type=_entered_rates,
+        metavar="SOURCE:YYYY-MM:RATE,...",
+        help="monthly rates in percent, from that month on, in place of a stored inflation source",
+    )
+    run.add_argument(
+        "--released-prices",
+        type=int,
+        metavar="WORKBOOK",
+        help="use the indices that publish_prices stored from this workbook as ipc_valores",
+    )
     command(_batch, loading).add_argument(
         "--run-id", default=str(datetime.date.today()), help="reuse it to resume; default: today"
     )
@@ -92,8 +113,13 @@ def _query(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """run jobs against the store, printing a JSON line for each"""
     inputs, store = _open(build_session(arguments.master), arguments)
+    options = {"repair": arguments.repair, "entered": dict(arguments.rates)}
     for name in arguments.names:
-        outcome = registry.jobs()[name](inputs, store)
+        if arguments.released_prices is not None:
+            inputs = inputs.replacing(ipc_valores=stored_prices(store, arguments.released_prices))
+        job = registry.jobs()[name]
+        taken = {key: options[key] for key in inspect.signature(job).parameters if key in options}
+        outcome = run_job(partial(job, **taken), inputs, store, name)
         report = {
             "job": name,
             "loaded": outcome.loaded,
@@ -128,6 +154,12 @@ def _stream(arguments: argparse.Namespace) -> None:
     arrivals.await_all(queries)
 
 
+def _entered_rates(text: str) -> tuple[str, EnteredRates]:
+    source, month, rates = text.split(":")
+    start = datetime.date.fromisoformat(f"{month}-01")
+    return source, EnteredRates(start, [float(rate) for rate in rates.split(",")])
+
+
 def _open(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Inputs, Store]:
     """The inputs and the store. Folders of raw files are decoded, and damaged files reported."""
     inputs, store = Inputs(spark, arguments.data), Store(spark, arguments.store)

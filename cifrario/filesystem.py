@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    path: str
-    modified_ms: int
-
-
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as a Hadoop object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -23,13 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[Entry]:
+def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match `pattern`, sorted by path."""
     system, location = locate(spark, pattern)
-    return sorted(
-        Entry(status.getPath().toString(), status.getModificationTime())
-        for status in system.globStatus(location) or []
-    )
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:

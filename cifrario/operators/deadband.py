@@ -4,6 +4,9 @@ Each decision depends on all earlier ones, yet one long series can be split over
 After any reading, the last kept value lies less than the tolerance away from it. With whole
 units, that leaves few possible levels. A first pass follows all of them through each
 partition, the outcomes are chained, and a second pass starts each partition at its true level.
+
+Nor does a task walk row by row. It finds for all readings of a batch at once which would be kept
+next, and follows those pointers in strides that double.
 """
 
 from __future__ import annotations
@@ -50,8 +53,7 @@ def keep_moves(
     """The rows whose `value` is at least `tolerance` away from that of the last row kept.
 
     A series begins at the level in column `start`, and column `name` numbers its kept rows
-    from 1. `key`, `value` and `start` hold whole numbers (cents, say) and are never null. The
-    first pass costs in proportion to `tolerance`.
+    from 1. `key`, `value` and `start` hold whole numbers (cents, say) and are never null.
     """
     place = [key, *order]
     parts = freeze_partitions(
@@ -85,10 +87,13 @@ def _follow_all_levels(
             [first] = series.select(["_part", *_READING]).slice(0, 1).to_pylist()
             levels = first["_value"] + np.arange(1 - tolerance, tolerance)
             moves = np.zeros(len(levels), np.int64)
-        for reading in series["_value"].to_numpy():
-            moved = np.abs(levels - reading) >= tolerance
-            levels[moved] = reading
-            moves += moved
+        values, end = series["_value"].to_numpy(), len(series)
+        at = _first_moves(values, tolerance, np.zeros(len(levels), np.int64), end, levels)
+        moves += at < end
+        for doublings, stride in reversed(list(enumerate(_strides(values, tolerance, end)))):
+            fits = stride[at] < end
+            at, moves = np.where(fits, stride[at], at), moves + (fits << doublings)
+        levels[at < end] = values[at[at < end]]
     if first is not None:
         yield pa.RecordBatch.from_pylist([{**first, "levels": levels, "moves": moves}])
 
@@ -98,9 +103,11 @@ def _chain(tolerance: int, outcomes: list[Row]) -> dict[int, _Progress]:
     entries, progress = {}, _Progress()
     for part, key, start, value, levels, moves in sorted(outcomes):
         entries[part] = progress
-        progress, _ = _advance(tolerance, progress, key, start, value)
-        case = int(progress.level - value) + tolerance - 1
-        progress = _Progress(key, levels[case], progress.moves + moves[case])
+        _, level, moved = progress if key == progress.key else _Progress(key, start)
+        if abs(value - level) >= tolerance:
+            level, moved = value, moved + 1
+        case = int(level - value) + tolerance - 1
+        progress = _Progress(key, levels[case], moved + moves[case])
     return entries
 
 
@@ -110,19 +117,47 @@ def _keep(
     progress = None
     for batch in filter(len, batches):
         progress = progress or entries[batch["_part"][0].as_py()]
-        numbers = []
-        for reading in zip(*(batch[column].to_pylist() for column in _READING)):
-            progress, moved = _advance(tolerance, progress, *reading)
-            numbers.append(progress.moves if moved else None)
-        numbered = pa.array(numbers, pa.int64())
-        yield batch.append_column(name, numbered).filter(numbered.is_valid())
-
-
-def _advance(
-    tolerance: int, progress: _Progress, key: int, start: float, value: float
-) -> tuple[_Progress, bool]:
-    if key != progress.key:
-        progress = _Progress(key, start)
-    if abs(value - progress.level) >= tolerance:
-        return _Progress(key, value, progress.moves + 1), True
-    return progress, False
+        keys, starts, values = (batch[column].to_numpy() for column in _READING)
+        _, firsts, series = np.unique(keys, return_index=True, return_inverse=True)
+        ends = np.append(firsts[1:], len(keys))
+        levels, moved = starts[firsts], np.zeros(len(firsts), np.int64)
+        if keys[0] == progress.key:
+            _, levels[0], moved[0] = progress
+
+        reached = np.zeros(len(keys) + 1, dtype=bool)
+        reached[_first_moves(values, tolerance, firsts, ends, levels)] = True
+        for stride in _strides(values, tolerance, ends[series]):
+            reached[stride[reached]] = True
+        kept = np.flatnonzero(reached[:-1])
+        numbers = np.arange(1, len(kept) + 1) + (moved - np.searchsorted(kept, firsts))[series[kept]]
+        yield batch.take(kept).append_column(name, pa.array(numbers))
+
+        if len(kept) and kept[-1] >= firsts[-1]:
+            levels[-1], moved[-1] = values[kept[-1]], numbers[-1]
+        progress = _Progress(keys[-1], levels[-1], moved[-1])
+
+
+def _strides(values: np.ndarray, tolerance: int, ends: np.ndarray | int) -> list[np.ndarray]:
+    """Supposing a reading is kept: the one kept 1, 2, 4... moves later, or else `len(values)`."""
+    following = _first_moves(values, tolerance, np.arange(len(values)) + 1, ends, values)
+    strides = [np.append(following, len(values))]
+    while strides[-1].min() < len(values):
+        strides.append(strides[-1][strides[-1]])
+    return strides
+
+
+def _first_moves(
+    values: np.ndarray, tolerance: int, at: np.ndarray, ends: np.ndarray | int, levels: np.ndarray
+) -> np.ndarray:
+    """The first reading from each of `at` to its end that leaves its level, or `len(values)`."""
+    # The extremes of every stretch of 1, 2, 4... readings tell whether it can be skipped whole.
+    extremes, width = [(1, values, values)], 1
+    while 2 * width <= len(values):
+        _, low, high = extremes[-1]
+        doubled = np.minimum(low[:-width], low[width:]), np.maximum(high[:-width], high[width:])
+        width *= 2
+        extremes.append((width, *doubled))
+    for width, low, high in reversed(extremes):
+        away = np.maximum(levels - low.take(at, mode="clip"), high.take(at, mode="clip") - levels)
+        at = at + width * ((at + width <= ends) & (away < tolerance))
+    return np.where(at < ends, at, len(values))

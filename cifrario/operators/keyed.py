@@ -7,13 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cifrario.operators.ranges import parts_for
 from cifrario.operators.reshape import stack
-from cifrario.runtime import fits_broadcast
+from cifrario.runtime import fits_broadcast, shuffle_partitions
 
 # A key is hot from this share of the rows on, so no more than a hundred can be.
 HOT_SHARE = 0.01
-# Salts are hashed to partitions, and it takes several for each to fill them evenly.
-SALTS_PER_PARTITION = 4
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,7 +35,7 @@ def join_summary(
     and an aggregate would be joined in the partitions it already has. `coalesce` makes Spark
     forget those, at no cost of its own.
     """
-    return rows.join(summary.coalesce(_shuffle_partitions(rows)), list(keys), how)
+    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), list(keys), how)
 
 
 def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -48,8 +47,7 @@ def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str, row_id: st
     if fits_broadcast(dictionary):
         return rows.join(F.broadcast(dictionary), key)
     [hot_keys] = rows.where(F.isnotnull(key)).freqItems([key], HOT_SHARE).first()
-    spread = SALTS_PER_PARTITION * _shuffle_partitions(rows)
-    salts = F.when(F.col(key).isin(hot_keys), spread).otherwise(1)
+    salts = F.when(F.col(key).isin(hot_keys), parts_for(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = dictionary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
@@ -92,8 +90,11 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return balance.where("surplus <> 0")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with the rows of a table, but not with their order or files."""
+    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    count, total = rows.agg(F.count("*"), F.sum(hashed)).first()
+    return f"{count} rows, {total}"
 
 
 def _one_per_key(

@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cifrario.functions.text import as_column
-from cifrario.runtime import stage
 
 CHUNK_BITS = 14
 CHUNK_SIZE = 1 << CHUNK_BITS
-MAX_WINDOW_ROWS = 100_000
 _HISTOGRAM_BITS = 12
 
 
@@ -78,7 +76,8 @@ def look_back(
 
     `keys` must not be null, and `order` must tell a group's rows apart. `chunk` is any
     expression that never decreases along `order`; by default the first order column, a whole
-    number, is cut into ranges. `rows` is read twice, so stage it first if it is costly.
+    number without wide gaps, is cut into ranges. Cut sparse ids by `ranges.even_ranges`.
+    `rows` is read twice, so stage it first if it is costly.
     """
     chunked = rows.withColumn("_chunk", id_range(order[0]) if chunk is None else chunk)
     piece = [*keys, "_chunk"]
@@ -125,20 +124,25 @@ def rank_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    chunk: Column,
     name: str,
     totals: Mapping[str, str],
-    largest_group: int | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1 in an order that has no natural chunks, such as by size.
+    """Number each group's rows from 1 in any order, and add sums over the whole group.
 
-    `totals` maps new columns to the ones whose sum over the group they hold. `keys` must not
-    be null. If `largest_group` shows that every group fits a task, one window does it all.
+    `totals` maps new columns to the ones whose sum they hold. See `look_back` for the rest.
     """
-    if largest_group is None or largest_group > MAX_WINDOW_ROWS:
-        return _rank_by_ranges(rows, keys, order, name, totals)
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    sums = {total: F.sum(column).over(_all(group)) for total, column in totals.items()}
-    return rows.withColumns({name: F.row_number().over(group).cast("bigint"), **sums})
+    chunked, piece = rows.withColumn("_chunk", chunk), [*keys, "_chunk"]
+    group = Window.partitionBy(*keys).orderBy("_chunk")
+    sums = {total: F.sum(total).over(_all(group)) for total in totals}
+    summaries = (
+        chunked.groupBy(*piece)
+        .agg(F.count("*").alias("_rows"), *[F.sum(of).alias(total) for total, of in totals.items()])
+        .withColumns({"_before": F.zeroifnull(F.sum("_rows").over(_all_before(group))), **sums})
+    )
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    ranked = chunked.join(summaries.hint("shuffle_hash"), piece, "left")
+    return ranked.select(*rows.columns, number.alias(name), *totals)
 
 
 def until_gap(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
@@ -207,42 +211,6 @@ def nth_smallest(rows: DataFrame, column: str, n: int, guess: int | None = None)
     return low
 
 
-def _rank_by_ranges(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    totals: Mapping[str, str],
-) -> DataFrame:
-    """Rank groups of any size.
-
-    Spark's range partitioner cuts the sorted table into even parts wherever the values and
-    ties lie. The parts are staged, so that they stay fixed, and a row's number is its place in
-    its part plus its group's rows in the parts before.
-    """
-    # Led by a hash, most comparisons of the sort end at its first eight bytes.
-    place = ["_hash", *keys, *order]
-    parts = stage(
-        rows.withColumn("_hash", F.xxhash64(*keys))
-        .repartitionByRange(*place)
-        .sortWithinPartitions(*place)
-        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-        .drop("_hash")
-    )
-    group = Window.partitionBy(*keys).orderBy("_part")
-    runs = parts.groupBy(*keys, "_part").agg(
-        F.count("*").alias("_rows"),
-        F.min("_id").alias("_first_id"),
-        *[F.sum(column).alias(total) for total, column in totals.items()],
-    )
-    offset = F.zeroifnull(F.sum("_rows").over(_all_before(group))) + 1 - F.col("_first_id")
-    sums = {total: F.sum(total).over(_all(group)) for total in totals}
-    # Staged, the offsets have a known size, and Spark broadcasts them if they are small.
-    offsets = stage(runs.withColumns({"_offset": offset, **sums}))
-    number = (F.col("_id") + F.col("_offset")).alias(name)
-    return parts.join(offsets, [*keys, "_part"], "left").select(*rows.columns, number, *totals)
-
-
 def _all(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

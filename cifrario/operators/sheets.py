@@ -18,6 +18,7 @@ from cifrario.operators.keyed import join_summary
 from cifrario.operators.reshape import where_readable
 from cifrario.runtime import stage
 
+EDITION = ["libro_id", "edicion"]
 SHEET = ["libro_id", "hoja"]
 ROW = [*SHEET, "fila"]
 COLUMN = [*SHEET, "columna"]
@@ -43,11 +44,23 @@ def is_final(status: Column) -> Column:
     return status == "FINALIZADO"
 
 
-def staged_kind(grid: DataFrame, kind: str) -> DataFrame:
-    """A copy of one kind's cells, so that a job that makes several passes scans the grid once."""
+def staged_kind(grid: DataFrame, kind: str, *sheets: int) -> DataFrame:
+    """A copy of one kind's cells, or of some of its sheets, for a job that makes several passes."""
+    if sheets:
+        grid = grid.where(F.col("hoja").isin(*sheets))
     return stage(grid.where(F.col("fuente") == kind))
 
 
+def editions_as_workbooks(rows: DataFrame) -> DataFrame:
+    """Fold `edicion` into `libro_id`, so that every sheet reader takes each edition on its own."""
+    return rows.withColumn("libro_id", F.struct(*EDITION)).drop("edicion")
+
+
+def with_edition(rows: DataFrame) -> DataFrame:
+    """Undo `editions_as_workbooks` on what a reader returned."""
+    return rows.withColumns({name: F.col("libro_id")[name] for name in EDITION})
+
+
 def filled_cells(grid: DataFrame, kind: str | None = None, *sheets: int) -> DataFrame:
     """The trimmed, non-blank cells, optionally of one kind of workbook and some of its sheets.
 

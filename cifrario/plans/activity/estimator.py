@@ -82,9 +82,7 @@ def sector_ranking(indices: DataFrame, catalog: DataFrame) -> DataFrame:
 def load_activity(inputs: Inputs, store: Store) -> Outcome:
     """Append new indices and variations. The bulletin is due only if both tables grew."""
     grid = sheets.staged_kind(inputs.table("celdas"), "emae")
-    append = partial(
-        append_surplus, store, group=["libro_id"], order=["fecha", "sector"], chunk=F.year("fecha")
-    )
+    append = partial(append_surplus, store, group=["libro_id"], key=["medida", "sector", "fecha"])
     loads = side_by_side(
         lambda: append(SECTOR_INDICES, sector_indices(grid)),
         lambda: append(OVERALL_VARIATIONS, overall_variations(grid)),

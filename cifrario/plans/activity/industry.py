@@ -79,7 +79,8 @@ def national_months(grid: DataFrame) -> DataFrame:
 def national_headline(indices: DataFrame, yearly: DataFrame, cumulated: DataFrame) -> DataFrame:
     """For each workbook that fills all three tables, each branch's last figures in percent.
 
-    The bulletin is dated by the last yearly variation.
+    The tables may end in different months. `fecha` and `periodo` are those of the yearly variation,
+    `fecha_indice` that of the index and its monthly variation, `fecha_acumulada` that of the last.
     """
 
     def last_month(table: DataFrame, name: str) -> DataFrame:
@@ -91,6 +92,8 @@ def national_headline(indices: DataFrame, yearly: DataFrame, cumulated: DataFram
             "var_mensual": F.col(f"_indices.{monthly}") * 100,
             "var_interanual": F.col(f"_yearly.{branch}") * 100,
             "var_acumulada": f"_cumulated.{branch}",
+            "fecha_indice": "_indices.fecha",
+            "fecha_acumulada": "_cumulated.fecha",
         }
         for branch, monthly in _MONTHLY.items()
     }

@@ -7,7 +7,9 @@ branches AS (
     max(v) FILTER (medida = 'indice') AS indice,
     max(v) FILTER (medida = 'var_mensual') * 100 AS var_mensual,
     max(v) FILTER (medida = 'var_interanual') * 100 AS var_interanual,
-    max(v) FILTER (medida = 'var_acumulada') AS var_acumulada
+    max(v) FILTER (medida = 'var_acumulada') AS var_acumulada,
+    max(fecha) FILTER (medida = 'indice') AS fecha_indice,
+    max(fecha) FILTER (medida = 'var_acumulada') AS fecha_acumulada
   FROM latest UNPIVOT INCLUDE NULLS (v FOR rama IN (COLUMNS(* EXCLUDE (libro_id, medida, fecha))))
   GROUP BY libro_id, rama HAVING count(*) = 4
 )

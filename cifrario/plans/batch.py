@@ -14,7 +14,7 @@ from cifrario.plans.dashboard.indicators import load_dashboard_sheet
 from cifrario.plans.employment.sheets import load_employment
 from cifrario.plans.expectations.forecasts import load_nowcasts
 from cifrario.plans.households.surveys import load_household_topics, load_labour_rates
-from cifrario.plans.job import Job
+from cifrario.plans.job import Job, run_job
 from cifrario.plans.prices.inflation import load_city_inflation, load_online_inflation
 from cifrario.plans.prices.sheets import load_price_indices
 from cifrario.plans.transport.air import load_air_passengers
@@ -71,7 +71,7 @@ def run_batch(
         if name in finished:
             continue
         try:
-            rows = job(inputs, store).result.count()
+            rows = run_job(job, inputs, store, name).result.count()
             state = LOADED if rows else NO_DATA
         except Exception:
             logger.exception("Job %s failed; the run goes on.", name)

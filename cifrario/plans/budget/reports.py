@@ -9,10 +9,12 @@ from cifrario.functions.dates import MONTH_NAMES
 from cifrario.functions.numbers import amount, whole_number
 from cifrario.functions.text import lines, words
 from cifrario.plans.job import Outcome, first_run
+from cifrario.runtime import side_by_side
 from cifrario.sinks.policies import append_new_keys
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.downloads import of_kind
 from cifrario.sources.inputs import Inputs
+from cifrario.sources.pdf import first_pages
 from cifrario.sources.schemas import columns_of
 
 KIND = "presupuesto"
@@ -31,6 +33,8 @@ BUDGET = Table(
     "descarga_id bigint, ruta string, anio int, mes int, jurisdiccion int, "
     + columns_of("double", SPENDING_GROUPS),
 )
+# PDF reports are numbered independently of the downloads.
+PDF_BUDGET = Table(f"{BUDGET.name}_pdf", BUDGET.schema)
 
 
 def executed_budget(reports: DataFrame) -> DataFrame:
@@ -56,6 +60,27 @@ def load_budget_reports(inputs: Inputs, store: Store) -> Outcome:
     return Outcome.of(store, append_new_keys(store, BUDGET, rows, ["descarga_id"]))
 
 
+def load_pdf_budget_reports(inputs: Inputs, store: Store) -> Outcome:
+    """Append one row for each sound PDF report that is not stored yet; report the damaged ones.
+
+    Stored reports are not decoded again, while damaged ones are tried anew in every run.
+    """
+    files = inputs.table("informes_pdf").withColumnRenamed("contenido", "content")
+    if store.has(PDF_BUDGET):
+        files = files.join(store.read(PDF_BUDGET), "descarga_id", "left_anti")
+    pages, damaged = first_pages(files)
+    load, _ = side_by_side(
+        lambda: store.add(PDF_BUDGET, executed_budget(pages)),
+        lambda: store.report("presupuesto_pdf_danados", damaged),
+    )
+    return Outcome.of(store, load)
+
+
+def pdf_budget_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month, jurisdiction and executed spending from the first page of every sound PDF report."""
+    return first_run(load_pdf_budget_reports, spark, data_dir)
+
+
 def budget_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month, jurisdiction and executed spending of every budget report."""
     return first_run(load_budget_reports, spark, data_dir)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
-from collections.abc import Mapping
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,25 @@ from cifrario.sources.inputs import Inputs
 _ROW = (
     "fila bigint, ambito string, fecha date, id_departamento bigint, id_provincia int, clae2 string"
 )
-JOBS = {scope: Table(f"puestos_{scope}", f"{_ROW}, puestos int") for scope in SCOPES}
-WAGES = {scope: Table(f"salarios_{scope}", f"{_ROW}, salario int") for scope in SCOPES}
+JOBS = Table("puestos", f"{_ROW}, puestos int")
+WAGES = Table("salarios", f"{_ROW}, salario int")
 RECORDS = Table("exportes/puestos_json", "registro string", format=TEXT_LINES)
 
 RECORD_FIELDS = ("ambito", "clae2", "fecha", "id_departamento", "id_provincia", "puestos")
 
 
+def scopes_of(panel: DataFrame) -> list[str]:
+    """The usual scopes and any other that the panel has; each is a published file."""
+    found = panel.where(~F.col("ambito").isin(*SCOPES)).select("ambito").distinct().collect()
+    return [*SCOPES, *sorted(scope for (scope,) in found)]
+
+
+def scope_table(kind: Table, scope: str) -> Table:
+    """The table of `JOBS` or `WAGES` for one scope. Signs unfit for a path are written in hex."""
+    suffix = re.sub("[^a-z0-9]", lambda sign: f"_{ord(sign[0]):x}_", scope)
+    return dataclasses.replace(kind, name=f"{kind.name}_{suffix}")
+
+
 def json_records(panel: DataFrame) -> DataFrame:
     """Each row's number and the row as a JSON object, with nulls written out."""
     record = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
@@ -44,14 +57,14 @@ def files_before(panel: DataFrame, release: datetime.date) -> DataFrame:
         rows, last = file.where(F.col("entrega") < release).agg(F.count("*"), F.max("fila")).first()
         return file.where(F.col("fila") <= F.lit(nth_smallest(file, "fila", rows, guess=last)))
 
-    return stack(side_by_side(*[partial(beginning, scope) for scope in SCOPES]))
+    return stack(side_by_side(*[partial(beginning, scope) for scope in scopes_of(panel)]))
 
 
 def load_department_jobs(inputs: Inputs, store: Store) -> Outcome:
     """Append to the private and total job tables the rows by which their files grew."""
     rows = inputs.table("dp_empleo").withColumn("puestos", loaded_jobs())
     loads = _append_files(store, JOBS, rows)
-    return Outcome(stack(map(store.read, JOBS.values())), loads)
+    return Outcome(stack(store.read(load.table) for load in loads), loads)
 
 
 def load_department_wages(inputs: Inputs, store: Store) -> Outcome:
@@ -60,7 +73,7 @@ def load_department_wages(inputs: Inputs, store: Store) -> Outcome:
     loads = _append_files(store, WAGES, rows)
     appended = stack(map(store.read_load, loads))
     notice = appended.select("fila", row_text(appended.columns).alias("linea"))
-    return Outcome(stack(map(store.read, WAGES.values())), loads, notice=notice)
+    return Outcome(stack(store.read(load.table) for load in loads), loads, notice=notice)
 
 
 def export_json_records(inputs: Inputs, store: Store) -> Outcome:
@@ -92,10 +105,9 @@ def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_run(export_json_records, spark, data_dir)
 
 
-def _append_files(store: Store, tables: Mapping[str, Table], rows: DataFrame) -> list[Load]:
-    return side_by_side(
-        *[
-            partial(append_file_surplus, store, table, rows.where(F.col("ambito") == scope), "fila")
-            for scope, table in tables.items()
-        ]
-    )
+def _append_files(store: Store, kind: Table, rows: DataFrame) -> list[Load]:
+    def append(scope: str) -> Load:
+        file = rows.where(F.col("ambito") == scope)
+        return append_file_surplus(store, scope_table(kind, scope), file, "fila")
+
+    return side_by_side(*[partial(append, scope) for scope in scopes_of(rows)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cifrario.functions.numbers import at_least_zero
 from cifrario.operators.keyed import latest_per_key
 
-# The two published files: private employers, and all employers.
+# The two files that are always published: private employers, and all employers.
 SCOPES = ("privado", "total")
 KEY = ["ambito", "fecha", "id_departamento", "clae2"]
 WITHHELD = -99

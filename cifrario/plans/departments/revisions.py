@@ -16,6 +16,7 @@ from cifrario.plans.departments.panel import (
 )
 from cifrario.plans.job import Outcome
 from cifrario.runtime import side_by_side
+from cifrario.sinks.policies import upsert_newer
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
 
@@ -25,14 +26,17 @@ _FIGURES = (
     "ambito string, fecha date, id_departamento bigint, clae2 string, puestos int, w_mean int"
 )
 
-REVISED = Table("panel_revisado", f"fila bigint, {_FIGURES}", key=tuple(KEY))
-FIRST_PUBLISHED = Table("panel_primera_entrega", f"fila bigint, {_FIGURES}")
+# A release touches few months, and with a folder per month a load reads only those.
+REVISED = Table(
+    "panel_revisado", f"fila bigint, entrega date, {_FIGURES}", tuple(KEY), partition_by=("fecha",)
+)
+FIRST_PUBLISHED = Table("panel_primera_entrega", f"fila bigint, {_FIGURES}", partition_by=("fecha",))
 SNAPSHOT = Table("panel_instantanea", f"fila bigint, {_FIGURES}")
 SNAPSHOT_CHANGES = Table("informes/panel_diferencias", f"lado string, {_FIGURES}")
 
 
-def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The merged table, with `accion` saying what the merge does to each key."""
+def merge_actions(stored: DataFrame, incoming: DataFrame, touched: Column) -> DataFrame:
+    """The merged table, with `accion` for each key; only `touched` stored rows need pairing."""
     is_incoming = F.isnotnull("fila")
     action = (
         F.when(F.isnull("fila_anterior"), INSERTED)
@@ -44,7 +48,6 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.when(is_incoming, F.col(name)).otherwise(F.col(f"{name}_anterior")).alias(name)
         for name in MEASURES
     ]
-    touched = in_months_of(incoming)
     pairs = pair_latest(stored.where(touched), incoming, KEY, "fila", MEASURES)
     untouched = stored.where(~touched).select(*KEY, *MEASURES, F.lit(KEPT).alias("accion"))
     return pairs.select(*KEY, *merged, action.alias("accion")).unionByName(untouched)
@@ -64,13 +67,17 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_revisions(inputs: Inputs, store: Store) -> Outcome:
-    """Upsert each key's latest incoming figures, and report the rows that lack a key."""
+    """Upsert each key's latest incoming figures, and report the rows that lack a key.
+
+    A row replaces only one of an earlier release or arrival, so an old batch changes nothing.
+    """
     batch, before = inputs.table("dp_empleo"), store.read(REVISED)
+    touched = in_months_of(batch)
     load, _ = side_by_side(
-        lambda: store.add(REVISED, current_rows(batch)),
+        lambda: upsert_newer(store, REVISED, current_rows(batch), ["entrega", "fila"], touched),
         lambda: store.report("panel_sin_clave", batch.where(~has_key())),
     )
-    return Outcome(merge_actions(before, store.read_load(load)), [load])
+    return Outcome(merge_actions(before, store.read_load(load), touched), [load])
 
 
 def append_first_publications(inputs: Inputs, store: Store) -> Outcome:

@@ -19,7 +19,7 @@ from cifrario.plans.employment.sheets import NATIONAL_PRIVATE, NATIONAL_TOTAL, P
 from cifrario.plans.job import Outcome, first_run, rebuild
 from cifrario.sinks.store import Store, Table
 from cifrario.sinks.views import publish_view
-from cifrario.sources.catalog import NATION, NORTH_EAST_PROVINCES, entries
+from cifrario.sources.catalog import HOME_PROVINCE, NATION, NORTH_EAST_PROVINCES, entries
 from cifrario.sources.inputs import Inputs
 from cifrario.sources.schemas import columns_of
 
@@ -147,6 +147,26 @@ def regional_headline(employment: DataFrame) -> DataFrame:
     return figures.select("id_rama", "id_provincia", "fecha", *areas[NATION])
 
 
+def record_highs(employment: DataFrame) -> DataFrame:
+    """The month of most private jobs, the earliest of equal ones, for nation and home province."""
+    series = ((NATION, NATIONAL_PRIVATE), (HOME_PROVINCE, PROVINCIAL_PRIVATE))
+    thousands = F.col("cantidad_con_estacionalidad")
+    best = F.min(F.struct((-thousands).alias("fewest"), "fecha")).alias("_best")
+    return (
+        employment.where(f"(id_provincia, id_tipo_registro) IN {series}")
+        .where(F.col("id_provincia").isin(NATION, HOME_PROVINCE) & thousands.isNotNull())
+        .groupBy("id_rama", "id_provincia")
+        .agg(best)
+        .select(
+            "id_rama",
+            "id_provincia",
+            "_best.fecha",
+            F.concat_ws("-", F.month("_best.fecha"), F.year("_best.fecha")).alias("periodo"),
+            (F.col("_best.fewest") * -1000).alias("puestos"),
+        )
+    )
+
+
 def jobs_per_thousand_inhabitants(employment: DataFrame, localities: DataFrame) -> DataFrame:
     """Adjusted jobs of all record types against each province's population, every 1 January."""
     januaries = [datetime.date(year, 1, 1) for year in ESTIMATED_YEARS]
@@ -216,6 +236,11 @@ def employment_national_bulletin(spark: SparkSession, data_dir: str) -> DataFram
     return national_headline(Inputs(spark, data_dir).table("sipa_valores"))
 
 
+def employment_record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time highs of private employment that the bulletin quotes."""
+    return record_highs(Inputs(spark, data_dir).table("sipa_valores"))
+
+
 def employment_labelled_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment with province and record type names, also offered as `vista_empleo`."""
     inputs = Inputs(spark, data_dir)

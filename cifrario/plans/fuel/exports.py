@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cifrario.operators.series import series_as_lists
 from cifrario.plans.dashboard import DASHBOARD_START
-from cifrario.plans.fuel.sales import coded_lines
+from cifrario.plans.fuel.sales import SALES, coded_lines, load_fuel_sales
 from cifrario.plans.job import Outcome, first_run, rebuild
 from cifrario.sinks.formats import CSV, JSON_LINES
-from cifrario.sinks.store import Store, Table
+from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
 from cifrario.sources.schemas import SCHEMAS
 
@@ -29,12 +29,7 @@ YEARLY_FILES = Table(
 
 def province_months(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """All fuel sold per known province and dashboard month; null if no amount is known."""
-    return (
-        coded_lines(lines.where(F.col("anio") >= DASHBOARD_START.year), catalog)
-        .where(F.isnotnull("id_provincia") & (F.col("fecha") >= DASHBOARD_START))
-        .groupBy("id_provincia", "fecha")
-        .agg(F.sum("cantidad").alias("cantidad"))
-    )
+    return _by_month(coded_lines(lines.where(F.col("anio") >= DASHBOARD_START.year), catalog))
 
 
 def read_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +40,17 @@ def read_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_fuel_vectors(inputs: Inputs, store: Store) -> Outcome:
     """Export each province's months and amounts as two parallel lists."""
-    months = province_months(inputs.table("ventas_combustible"), inputs.catalog).fillna(0)
-    vectors = series_as_lists(months, ["id_provincia"], "cantidad", "meses", "cantidades")
-    return rebuild(store, VECTORS, vectors)
+    months = province_months(inputs.table("ventas_combustible"), inputs.catalog)
+    return rebuild(store, VECTORS, _vectors(months))
+
+
+def publish_fuel(inputs: Inputs, store: Store) -> Outcome:
+    """Append the new sale lines and, if the stored ones changed since, export their vectors."""
+    [appended], exported = load_fuel_sales(inputs, store).loads, Load(VECTORS)
+    if store.has(SALES):
+        vectors = _vectors(_by_month(store.read(SALES)))
+        exported = store.refresh(VECTORS, lambda: vectors, store.state(SALES))
+    return Outcome(store.read(VECTORS), [appended, exported], signals=[exported])
 
 
 def export_fuel_files(inputs: Inputs, store: Store) -> Outcome:
@@ -74,3 +77,12 @@ def csv_folder_export_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(
         "fila", "carpeta", "mes", "empresa", "producto", "provincia", "pais", "cantidad"
     )
+
+
+def _by_month(sales: DataFrame) -> DataFrame:
+    shown = sales.where(F.isnotnull("id_provincia") & (F.col("fecha") >= DASHBOARD_START))
+    return shown.groupBy("id_provincia", "fecha").agg(F.sum("cantidad").alias("cantidad"))
+
+
+def _vectors(months: DataFrame) -> DataFrame:
+    return series_as_lists(months.fillna(0), ["id_provincia"], "cantidad", "meses", "cantidades")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.operators.ordering import highest_before, last_before, look_back
+from cifrario.operators.ranges import even_ranges
 from cifrario.plans.baskets.indicators import ALL_BASKETS
 from cifrario.runtime import stage
 from cifrario.sources.downloads import data_lines, of_kind
@@ -31,6 +32,7 @@ def reload_decisions(files: DataFrame) -> DataFrame:
         stage(summaries),
         ["id_origen"],
         ["descarga_id"],
+        even_ranges(files, "descarga_id"),
         _longest=highest_before("filas"),
         _last_length=last_before("filas"),
         _last_digest=last_before("_digest"),

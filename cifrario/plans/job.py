@@ -15,13 +15,15 @@ from cifrario.sources.inputs import Inputs
 class Outcome:
     """A job's stored `result` and the `loads` into its tables, reports and exports aside.
 
-    Some jobs add `counts` worth logging, or the rows of a `notice` to send.
+    Some jobs add `counts` worth logging, or the rows of a `notice` to send. `signals` names the
+    loads that a bulletin waits for, if it is not all of them.
     """
 
     result: DataFrame
     loads: Sequence[Load]
     counts: Mapping[str, int] = field(default_factory=dict)
     notice: DataFrame | None = None
+    signals: Sequence[Load] = ()
 
     @classmethod
     def of(cls, store: Store, load: Load, **extras) -> Outcome:
@@ -35,8 +37,8 @@ class Outcome:
 
     @property
     def bulletin_due(self) -> bool:
-        """Whether every table changed, so that a bulletin would be complete."""
-        return all(load.changed for load in self.loads)
+        """Whether every table that the bulletin waits for changed."""
+        return all(load.changed for load in self.signals or self.loads)
 
     @property
     def rows_written(self) -> dict[str, int]:
@@ -54,6 +56,14 @@ def rebuild(store: Store, table: Table, rows: DataFrame) -> Outcome:
     return Outcome.of(store, store.replace(table, rows))
 
 
+def run_job(job: Job, inputs: Inputs, store: Store, name: str) -> Outcome:
+    """Run `job`; if it has news and a notice of it, keep that as the report `aviso_<name>`."""
+    outcome = job(inputs, store)
+    if outcome.loaded and outcome.notice is not None:
+        store.report(f"aviso_{name}", outcome.notice)
+    return outcome
+
+
 def first_run(job: Job, spark: SparkSession, data_dir: str) -> DataFrame:
     """Run `job` on the tables in `data_dir` into an empty store, and return its result."""
     return job(Inputs(spark, data_dir), Store.scratch(spark)).result

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,12 @@ def variation_history(prices: DataFrame) -> DataFrame:
     return monthly.withColumns(variations).withColumns(shown)
 
 
-def headlines(prices: DataFrame) -> DataFrame:
-    """Each series' latest month and value, with variations cut to one decimal."""
-    keys = ["id_region", "id_subdivision", "id_producto"]
+def headlines(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each series' latest month and value, with variations cut to one decimal.
+
+    The columns `by` tell several price tables apart.
+    """
+    keys = [*by, "id_region", "id_subdivision", "id_producto"]
     series = MonthlySeries(keys)
     return (
         prices.select(*keys, "fecha", "valor")
@@ -45,14 +50,15 @@ def headlines(prices: DataFrame) -> DataFrame:
     )
 
 
-def leaderboards(prices: DataFrame, catalog: DataFrame) -> DataFrame:
+def leaderboards(prices: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each region's latest month, the categories ranked three ways, place by place.
 
-    A category is represented by its lowest subdivision that has a row in that month.
+    A category is represented by its lowest subdivision that has a row in that month. The columns
+    `by` tell several price tables apart.
     """
-    series = MonthlySeries(["id_region", "id_subdivision"])
-    region = Window.partitionBy("id_region")
-    category = Window.partitionBy("id_region", "id_categoria")
+    series = MonthlySeries([*by, "id_region", "id_subdivision"])
+    region = Window.partitionBy(*by, "id_region")
+    category = Window.partitionBy(*by, "id_region", "id_categoria")
     categories = (
         own_indices(prices)
         .withColumn("_latest", F.max("fecha").over(region))
@@ -64,7 +70,7 @@ def leaderboards(prices: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     rankings = {
         name.removeprefix("var_"): {
-            "puesto": place_by(name, ["id_region"], "id_categoria"),
+            "puesto": place_by(name, [*by, "id_region"], "id_categoria"),
             "nombre": "nombre",
             "var": name,
         }
@@ -75,8 +81,8 @@ def leaderboards(prices: DataFrame, catalog: DataFrame) -> DataFrame:
         for ranking in rankings
         for field in ("nombre", "var")
     ]
-    places = to_long(categories, ["id_region", "fecha"], "ranking", rankings)
-    return places.groupBy("id_region", "puesto", "fecha").agg(*side_by_side)
+    places = to_long(categories, [*by, "id_region", "fecha"], "ranking", rankings)
+    return places.groupBy(*by, "id_region", "puesto", "fecha").agg(*side_by_side)
 
 
 def price_variation_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from cifrario.functions.codes import look_up
 from cifrario.operators.reshape import to_wide
 from cifrario.plans.intake.replica import copy_table
 from cifrario.plans.job import Outcome, first_run
+from cifrario.runtime import broadcast_if_small
 from cifrario.sinks.store import Store
 from cifrario.sinks.views import publish_view
-from cifrario.sources.catalog import NATION, REGIONS, entries
+from cifrario.sources.catalog import NATION, entries
 from cifrario.sources.inputs import Inputs
 
 # Subdivisions of the price classification: the general level, and food.
@@ -61,11 +62,10 @@ def own_indices(prices: DataFrame) -> DataFrame:
 def regional_indices(prices: DataFrame, names: Mapping[int, str]) -> DataFrame:
     """One row per region and month, with a column for each subdivision in `names`.
 
-    Seven regions times the months of the calendar bound the result, however many products the
-    price table holds, so it is marked for broadcast.
+    That is little, however many products the price table holds, and is then marked for broadcast.
     """
-    own = prices.where((F.col("id_producto") == 0) & F.col("id_region").isin(*REGIONS))
-    return F.broadcast(to_wide(own, ["id_region", "fecha"], "id_subdivision", "valor", names))
+    own = prices.where("id_producto = 0")
+    return broadcast_if_small(to_wide(own, ["id_region", "fecha"], "id_subdivision", "valor", names))
 
 
 def national_composite(

@@ -15,7 +15,7 @@ from cifrario.functions.dates import months_after, sheet_date
 from cifrario.functions.numbers import dot_number
 from cifrario.operators import sheets
 from cifrario.operators.keyed import join_summary
-from cifrario.operators.ordering import id_range, last_before, look_back
+from cifrario.operators.ordering import last_before, look_back
 from cifrario.operators.sheets import CELL, ROW, SHEET, Field
 from cifrario.plans.job import Outcome, first_run
 from cifrario.runtime import side_by_side, stage
@@ -64,10 +64,9 @@ def unknown_labels(grid: DataFrame, catalog: DataFrame) -> DataFrame:
     return unknown.select("libro_id", "fila", F.col("valor").alias("etiqueta"))
 
 
-def published_variations(grid: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Monthly variations in percent, each beside its index (the greatest, if it is repeated)."""
-    key = ["libro_id", "id_region", "id_subdivision", "fecha"]
-    values, sheet = stage(block_values(grid, catalog, VARIATION_SHEET, INDEX_SHEET)), F.col("hoja")
+def beside_indices(values: DataFrame) -> DataFrame:
+    """From both sheets' `block_values`: each variation beside its index, the greatest if repeated."""
+    key, sheet = ["libro_id", "id_region", "id_subdivision", "fecha"], F.col("hoja")
     indices = values.where(sheet == INDEX_SHEET).groupBy(*key).agg(F.max("valor").alias("valor"))
     variations = values.where(sheet == VARIATION_SHEET).withColumnRenamed("valor", "var_mensual")
     return join_summary(variations, indices, key, "left")
@@ -118,12 +117,12 @@ def product_prices(grid: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def load_price_indices(inputs: Inputs, store: Store) -> Outcome:
-    """Append the latest index values of workbooks that grew, and report unknown labels."""
-    grid = sheets.staged_kind(inputs.table("celdas"), KIND)
+    """Append the new index values of workbooks that grew, and report unknown labels."""
+    grid = sheets.staged_kind(inputs.table("celdas"), KIND, INDEX_SHEET)
     values = block_values(grid, inputs.catalog, INDEX_SHEET)
-    order, chunk = ["fecha", "fila", "columna"], F.struct("fecha", id_range("fila"))
+    key, order = ["fecha", "id_region", "id_subdivision"], ["fila", "columna"]
     load, _ = side_by_side(
-        lambda: append_surplus(store, INDICES, values, ["libro_id"], order, chunk),
+        lambda: append_surplus(store, INDICES, values, ["libro_id"], key, order),
         lambda: store.report("ipc_etiquetas_desconocidas", unknown_labels(grid, inputs.catalog)),
     )
     return Outcome.of(store, load)
@@ -131,9 +130,9 @@ def load_price_indices(inputs: Inputs, store: Store) -> Outcome:
 
 def load_price_variations(inputs: Inputs, store: Store) -> Outcome:
     """Reload the national and regional variations of the workbooks that grew."""
-    grid = sheets.staged_kind(inputs.table("celdas"), KIND)
-    variations = published_variations(grid, inputs.catalog)
-    return Outcome.of(store, reload_grown(store, VARIATIONS, variations))
+    grid = sheets.staged_kind(inputs.table("celdas"), KIND, VARIATION_SHEET, INDEX_SHEET)
+    values = stage(block_values(grid, inputs.catalog, VARIATION_SHEET, INDEX_SHEET))
+    return Outcome.of(store, reload_grown(store, VARIATIONS, beside_indices(values)))
 
 
 def load_product_prices(inputs: Inputs, store: Store) -> Outcome:
@@ -161,7 +160,8 @@ def product_price_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_sheet_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional price indices coded by row position, flagging labels that disagree."""
     inputs = Inputs(spark, data_dir)
-    return values_by_position(sheets.staged_kind(inputs.table("celdas"), KIND), inputs.catalog)
+    grid = sheets.staged_kind(inputs.table("celdas"), KIND, INDEX_SHEET)
+    return values_by_position(grid, inputs.catalog)
 
 
 def _markers(catalog: DataFrame, code_name: str) -> DataFrame:

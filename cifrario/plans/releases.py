@@ -1,6 +1,6 @@
 """From a newly published workbook to the tables derived from it, in one job.
 
-A derived table is rebuilt only when its source table has changed since. That is read from the
+A derived table is rebuilt only when one of its sources has changed since. That is read from the
 store and not from the load just made, so a run that stops in between is finished by the next.
 Each workbook is one series of the derived table: its `libro_id` is the branch, chain or area.
 The `build_` jobs fill the same derived tables from the stored panels; use one way per store.
@@ -8,14 +8,16 @@ The `build_` jobs fill the same derived tables from the stored panels; use one w
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cifrario.functions.display import month_label
-from cifrario.operators.keyed import latest_per_key
+from cifrario.operators.keyed import content_digest, latest_per_key
 from cifrario.operators.reshape import to_wide
 from cifrario.operators.series import VARIATIONS
 from cifrario.plans.activity import estimator
-from cifrario.plans.baskets.indicators import ALL_BASKETS, build_basket_indicators
+from cifrario.plans.baskets import indicators as baskets
 from cifrario.plans.baskets.sheets import load_baskets
 from cifrario.plans.employment.indicators import (
     NATIONAL,
@@ -25,6 +27,7 @@ from cifrario.plans.employment.indicators import (
 )
 from cifrario.plans.employment.sheets import load_employment
 from cifrario.plans.job import Job, Outcome, first_run, rebuild
+from cifrario.plans.prices.indices import own_indices
 from cifrario.plans.supermarkets.deflation import DEFLATED, HOME_TOTALS, build_deflated_turnover
 from cifrario.plans.supermarkets.sheets import load_supermarket_turnover
 from cifrario.sinks.store import Load, Store, Table
@@ -43,39 +46,44 @@ def publish_employment(inputs: Inputs, store: Store) -> Outcome:
     """Load the employment workbooks, then the national and (the result) the regional table."""
     loaded = load_employment(inputs, store)
     branches = inputs.replacing(sipa_valores=loaded.result.withColumnRenamed("libro_id", "id_rama"))
-    national = _follow(build_national_employment, branches, store, NATIONAL, after=loaded)
-    regional = _follow(build_regional_employment, branches, store, REGIONAL, after=loaded)
-    return Outcome(regional.result, [*loaded.loads, *national.loads, *regional.loads])
+    sources = _states(store, loaded)
+    national = _follow(build_national_employment, branches, store, [NATIONAL], sources)
+    regional = _follow(build_regional_employment, branches, store, [REGIONAL], sources)
+    return _chained(loaded, national, regional)
 
 
 def publish_supermarkets(inputs: Inputs, store: Store) -> Outcome:
-    """Load the supermarket workbooks, then deflate them and export the home province."""
+    """Load the supermarket workbooks; deflate and export them if they or the prices changed."""
     loaded = load_supermarket_turnover(inputs, store)
     turnover = loaded.result.withColumnRenamed("libro_id", "id_cadena")
     chains = inputs.replacing(supermercado_encuesta=turnover)
-    deflated = _follow(build_deflated_turnover, chains, store, DEFLATED, HOME_TOTALS, after=loaded)
-    return Outcome(deflated.result, [*loaded.loads, *deflated.loads])
+    sources = [*_states(store, loaded), _price_state(inputs)]
+    deflated = _follow(build_deflated_turnover, chains, store, [DEFLATED, HOME_TOTALS], sources)
+    return _chained(loaded, deflated)
 
 
-def publish_baskets(inputs: Inputs, store: Store) -> Outcome:
-    """Load the basket workbooks, then the poverty-line table, which has a gate of its own.
+def publish_baskets(inputs: Inputs, store: Store, repair: bool = False) -> Outcome:
+    """Load the basket workbooks; rebuild the poverty-line table if they or the prices changed.
 
-    Of several rows for one month, the last counts.
+    A workbook whose latest poverty line lacks its inflation is repaired without being asked.
     """
-    loaded = load_baskets(inputs, store)
-    dated = loaded.result.where("fecha IS NOT NULL").withColumnRenamed("libro_id", "id_area")
-    series = latest_per_key(dated, ["id_area", "fecha"], ["posicion"]).unpivot(
-        ["id_area", "fecha"], list(ALL_BASKETS), "indicador", "valor"
-    )
-    indicators = build_basket_indicators(inputs.replacing(series_mensuales=series), store)
-    return Outcome(indicators.result, [*loaded.loads, *indicators.loads])
+    suspect = baskets.without_inflation(store.read(baskets.INDICATORS)).toDF("libro_id")
+    loaded = load_baskets(inputs, store, repair or suspect)
+
+    def lines() -> DataFrame:
+        months = baskets.workbook_months(loaded.result)
+        return baskets.poverty_lines(months, inputs.table("ipc_valores"))
+
+    load = store.refresh(baskets.INDICATORS, lines, *_states(store, loaded), _price_state(inputs))
+    return _chained(loaded, Outcome.of(store, load))
 
 
 def publish_activity(inputs: Inputs, store: Store) -> Outcome:
     """Load the activity workbooks and, once both of their tables grew, rank the sectors."""
     loaded = estimator.load_activity(inputs, store)
-    bulletin = _follow(_build_activity_bulletin, inputs, store, ACTIVITY_BULLETIN, after=loaded)
-    return Outcome(bulletin.result, [*loaded.loads, *bulletin.loads])
+    sources = _states(store, loaded)
+    ranked = _follow(_build_activity_bulletin, inputs, store, [ACTIVITY_BULLETIN], sources, when=all)
+    return _chained(loaded, ranked)
 
 
 def employment_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,15 +106,38 @@ def activity_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_run(publish_activity, spark, data_dir)
 
 
-def _follow(job: Job, inputs: Inputs, store: Store, *derived: Table, after: Outcome) -> Outcome:
-    """Run `job` if one of the tables it writes is older than every table of the job before.
+def _states(store: Store, outcome: Outcome) -> list[str]:
+    return [store.state(load.table) for load in outcome.loads]
+
+
+def _price_state(inputs: Inputs) -> str:
+    return content_digest(own_indices(inputs.table("ipc_valores")))
+
+
+def _follow(
+    job: Job,
+    inputs: Inputs,
+    store: Store,
+    derived: Sequence[Table],
+    sources: Sequence[str],
+    when: Callable[[Iterable[bool]], bool] = any,
+) -> Outcome:
+    """Run `job` `when` any, or all, of the states of its `sources` are new to one of its tables.
 
     The first of the `derived` tables is the job's result.
     """
-    sources = [load.table for load in after.loads]
-    if any(all(store.is_behind(table, source) for source in sources) for table in derived):
-        return job(inputs, store)
-    return Outcome.of(store, Load(derived[0]))
+    if not any(when(not store.is_built_from(table, s) for s in sources) for table in derived):
+        return Outcome.of(store, Load(derived[0]))
+    outcome = job(inputs, store)
+    for table in derived:
+        store.record_sources(table, *sources)
+    return outcome
+
+
+def _chained(*steps: Outcome) -> Outcome:
+    """The last step gives the result and signals the bulletin, also when it ends a stopped run."""
+    loads = [load for step in steps for load in step.loads]
+    return Outcome(steps[-1].result, loads, signals=steps[-1].loads)
 
 
 def _build_activity_bulletin(inputs: Inputs, store: Store) -> Outcome:

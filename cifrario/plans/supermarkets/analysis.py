@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.functions.numbers import change
@@ -17,6 +17,8 @@ from cifrario.sources.inputs import Inputs
 from cifrario.sources.schemas import SUPERMARKET_AMOUNTS, SUPERMARKET_ITEMS
 
 MIN_FIT_MONTHS = 12
+# Computed rates that differ by less than this share of their growth factor differ only by rounding.
+NEGLIGIBLE_SPREAD = 1e-9
 
 
 def growth_rates(turnover: DataFrame) -> DataFrame:
@@ -51,6 +53,7 @@ def cost_of_living_links(turnover: DataFrame, series: DataFrame, prices: DataFra
 
     One row per chain, province and yardstick (`referente`), with the correlation and the slope
     of growth on the yardstick's rise. A basket's rise is its mean over the reporting areas.
+    Both are null if the yardstick rises steadily, and the correlation also if turnover does.
     """
     area, region = MonthlySeries(["id_area"]), MonthlySeries(["id_region"])
     baskets = to_long(
@@ -79,8 +82,8 @@ def cost_of_living_links(turnover: DataFrame, series: DataFrame, prices: DataFra
         .groupBy(*keys, "referente")
         .agg(
             F.count("*").alias("meses"),
-            F.try_divide(covariance, F.stddev_pop("x") * F.stddev_pop("y")).alias("correlacion"),
-            F.try_divide(covariance, F.var_pop("x")).alias("pendiente"),
+            (covariance / (_spread("x") * _spread("y"))).alias("correlacion"),
+            (covariance / _spread("x") ** 2).alias("pendiente"),
         )
     )
 
@@ -106,5 +109,11 @@ def supermarket_cost_of_living_links(spark: SparkSession, data_dir: str) -> Data
     return cost_of_living_links(*map(Inputs(spark, data_dir).table, names))
 
 
+def _spread(rate: str) -> Column:
+    """The standard deviation of a rate, or null if it is negligible."""
+    deviation = F.stddev_pop(rate)
+    return F.when(deviation > NEGLIGIBLE_SPREAD * (1 + F.abs(F.avg(rate))), deviation)
+
+
 def _deflated(inputs: Inputs) -> DataFrame:
     return deflated_turnover(inputs.table("supermercado_encuesta"), inputs.table("ipc_valores"))

@@ -66,10 +66,8 @@ def build_deflated_turnover(inputs: Inputs, store: Store) -> Outcome:
     """Replace the deflated table, and export the home province's totals for the dashboard."""
     turnover, prices = inputs.table("supermercado_encuesta"), inputs.table("ipc_valores")
     outcome = rebuild(store, DEFLATED, deflated_turnover(turnover, prices))
-    home = outcome.result.where(
-        (F.col("id_provincia") == HOME_PROVINCE) & (F.col("fecha") >= DASHBOARD_START)
-    )
-    export_series(store, HOME_TOTALS, home, ["id_cadena"], "total_facturacion")
+    at_home = (F.col("id_provincia") == HOME_PROVINCE) & (F.col("fecha") >= DASHBOARD_START)
+    export_series(store, HOME_TOTALS, DEFLATED, ["id_cadena"], "total_facturacion", at_home)
     return outcome
 
 

@@ -18,9 +18,11 @@ growth AS (
     AND p.fecha = t.fecha - INTERVAL 1 MONTH
 )
 SELECT id_cadena, id_provincia, referente, count(*) AS meses,
-  covar_pop(crecimiento, suba) / nullif(stddev_pop(crecimiento) * stddev_pop(suba), 0)
-    AS correlacion,
-  covar_pop(crecimiento, suba) / nullif(var_pop(suba), 0) AS pendiente
+  CASE WHEN stddev_pop(suba) > 1e-9 * (1 + abs(avg(suba)))
+    AND stddev_pop(crecimiento) > 1e-9 * (1 + abs(avg(crecimiento)))
+    THEN corr(crecimiento, suba) END AS correlacion,
+  CASE WHEN stddev_pop(suba) > 1e-9 * (1 + abs(avg(suba)))
+    THEN regr_slope(crecimiento, suba) END AS pendiente
 FROM growth JOIN costs USING (fecha)
 WHERE crecimiento IS NOT NULL AND suba IS NOT NULL
 GROUP BY ALL

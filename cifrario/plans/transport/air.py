@@ -77,10 +77,8 @@ def load_air_passengers(inputs: Inputs, store: Store) -> Outcome:
         lambda: store.replace(PASSENGERS, passengers(grid)),
         lambda: store.report("aeropuertos_sin_tabla", workbooks_without_table(grid)),
     )
-    outcome = Outcome.of(store, load)
-    airport = ["libro_id", "fila", "aeropuerto"]
-    export_series(store, AIRPORT_SERIES, outcome.result, airport, "pasajeros")
-    return outcome
+    export_series(store, AIRPORT_SERIES, PASSENGERS, ["libro_id", "fila", "aeropuerto"], "pasajeros")
+    return Outcome.of(store, load)
 
 
 def air_passengers_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cifrario.functions.dates import month_start
 from cifrario.operators.keyed import latest_per_key
 from cifrario.operators.ordering import last_before, look_back
+from cifrario.operators.ranges import even_ranges
 from cifrario.operators.reshape import once
 from cifrario.plans.dashboard import DASHBOARD_START
 from cifrario.plans.job import Outcome, first_run
@@ -52,8 +53,9 @@ def latest_panel(usable: DataFrame) -> DataFrame:
 
 def last_resizing(sizes: DataFrame) -> DataFrame:
     """For each class and year, the last page whose number of `registros` differs from before."""
+    chunk = even_ranges(sizes, "descarga_id")
     return (
-        look_back(sizes, CLASS_YEAR, ["descarga_id"], _before=last_before("registros"))
+        look_back(sizes, CLASS_YEAR, ["descarga_id"], chunk, _before=last_before("registros"))
         .where("NOT registros <=> _before")
         .groupBy(*CLASS_YEAR)
         .agg(F.max("descarga_id").alias("descarga_id"))
@@ -69,12 +71,10 @@ def load_registrations(inputs: Inputs, store: Store) -> Outcome:
         lambda: replace_if_different(store, PANEL, panel),
         lambda: store.report("patentamientos_paginas_inutiles", unusable),
     )
-    outcome = Outcome.of(store, load)
-    home = outcome.result.where(
-        (F.col("id_provincia") == HOME_PROVINCE) & (F.col("fecha") >= DASHBOARD_START)
-    )
-    export_series(store, HOME_COUNTS, home.where("cantidad <> 0"), ["id_origen"], "cantidad")
-    return outcome
+    at_home = (F.col("id_provincia") == HOME_PROVINCE) & (F.col("fecha") >= DASHBOARD_START)
+    shown = at_home & (F.col("cantidad") != 0)
+    export_series(store, HOME_COUNTS, PANEL, ["id_origen"], "cantidad", shown)
+    return Outcome.of(store, load)
 
 
 def refresh_registration_years(inputs: Inputs, store: Store) -> Outcome:

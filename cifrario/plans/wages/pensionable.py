@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from cifrario.functions.display import whole_with_commas
 from cifrario.functions.numbers import amount
 from cifrario.operators.deadband import keep_moves
-from cifrario.operators.keyed import join_summary
+from cifrario.operators.keyed import join_summary, without_keys_of
+from cifrario.operators.ordering import last_before, look_back
 from cifrario.operators.reshape import where_readable
 from cifrario.operators.series import VARIATIONS, MonthlySeries
 from cifrario.plans.job import Outcome, first_run
+from cifrario.runtime import side_by_side, stage
 from cifrario.sinks.policies import append_new_keys
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.inputs import Inputs
@@ -20,6 +22,7 @@ INDICATOR = "ripte"
 # A reading closer than this to the last stored value is the same month's figure again.
 TOLERANCE_CENTS = 199
 BULLETIN_MONTHS = 13
+_ORDER = ["leido", "lectura_id"]
 
 PAY = Table(
     "ripte", "id_area bigint, fecha date, valor double, lectura_id bigint, leido timestamp_ntz"
@@ -40,8 +43,7 @@ def new_months(
     Readings up to the last one that is stored were dealt with already and are skipped. An
     area needs a stored value to start from.
     """
-    order = ["leido", "lectura_id"]
-    reading = F.struct(*order)
+    reading = F.struct(*_ORDER)
     ends = (
         stored.groupBy("id_area")
         .agg(
@@ -51,16 +53,29 @@ def new_months(
         )
         .where("_last_value IS NOT NULL")
     )
-    texts = readings.where(F.col("indicador") == INDICATOR).select("id_area", "valor", *order)
     pending = (
-        join_summary(where_readable(texts, "valor", amount("valor")).distinct(), ends, ["id_area"])
+        join_summary(_amounts(readings), ends, ["id_area"])
         .where(F.isnull("_last_reading") | (reading > F.col("_last_reading")))
         .withColumns({"_cents": _cents("valor"), "_last_cents": _cents("_last_value")})
         .drop("_last_value", "_last_reading")
     )
-    moves = keep_moves(pending, "id_area", order, "_cents", "_last_cents", tolerance_cents, "_move")
-    month = F.add_months("_last_month", F.col("_move").cast("int")).alias("fecha")
-    return moves.select("id_area", month, "valor", *order)
+    moves = keep_moves(pending, "id_area", _ORDER, "_cents", "_last_cents", tolerance_cents, "_nth")
+    month = F.add_months("_last_month", F.col("_nth").cast("int")).alias("fecha")
+    return moves.select("id_area", month, "valor", *_ORDER)
+
+
+def late_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """The readings that would have been news, had they not arrived after a later one was stored."""
+    published = stored.where("lectura_id IS NULL AND valor IS NOT NULL")
+    starts = published.groupBy("id_area").agg(F.max_by("valor", "fecha").alias("_start"))
+    accepted = stored.where("lectura_id IS NOT NULL").selectExpr("lectura_id", "valor AS _accepted")
+    timeline = stage(_amounts(readings).join(accepted, "lectura_id", "left"))
+    in_force = look_back(
+        timeline, ["id_area"], _ORDER, F.to_date("leido"), _level=last_before("_accepted")
+    )
+    distance = F.abs(_cents("valor") - F.coalesce(_cents("_level"), _cents("_start")))
+    missed = join_summary(in_force.where("_accepted IS NULL"), starts, ["id_area"])
+    return missed.where(distance >= TOLERANCE_CENTS).select("id_area", "valor", *_ORDER)
 
 
 def latest_months(history: DataFrame, months: int = BULLETIN_MONTHS) -> DataFrame:
@@ -78,14 +93,24 @@ def latest_months(history: DataFrame, months: int = BULLETIN_MONTHS) -> DataFram
 def load_pensionable_pay(inputs: Inputs, store: Store) -> Outcome:
     """Store each area's history once, then extend it by readings; the notice lists the areas.
 
-    Only readings extend a stored area, so one that was no news never turns into news later.
+    Only readings extend a stored area, so one that was no news never turns into news later. What
+    cannot be taken in for that reason is reported: published months that a stored area lacks or has
+    with another value, and readings that came too late. The bulletin waits for readings alone.
     """
-    unread = {"lectura_id": F.lit(None), "leido": F.lit(None)}
-    history = pay_history(inputs.table("series_mensuales")).withColumns(unread)
-    published = append_new_keys(store, PAY, history, ["id_area"])
-    extended = store.add(PAY, new_months(store.read(PAY), inputs.table("lecturas")))
+    history, readings = pay_history(inputs.table("series_mensuales")), inputs.table("lecturas")
+    is_first_load = not store.has(PAY)
+    unread = history.withColumns({name: F.lit(None) for name in _ORDER})
+    published = append_new_keys(store, PAY, unread, ["id_area"])
+    extended = store.add(PAY, new_months(store.read(PAY), readings))
+    stored = store.read(PAY)
+    if not is_first_load:
+        ignored = without_keys_of(history, stored, history.columns)
+        side_by_side(
+            lambda: store.report("ripte_meses_ignorados", ignored),
+            lambda: store.report("ripte_lecturas_tardias", late_readings(stored, readings)),
+        )
     areas = store.read_load(extended).select("id_area").distinct()
-    return Outcome(store.read(PAY).drop("leido"), [published, extended], notice=areas)
+    return Outcome(stored.drop("leido"), [published, extended], notice=areas, signals=[extended])
 
 
 def pensionable_pay_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +123,10 @@ def pensionable_pay_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_months(pay_history(Inputs(spark, data_dir).table("series_mensuales")))
 
 
+def _amounts(readings: DataFrame) -> DataFrame:
+    texts = readings.where(F.col("indicador") == INDICATOR).select("id_area", "valor", *_ORDER)
+    return where_readable(texts, "valor", amount("valor")).distinct()
+
+
 def _cents(value: str) -> Column:
     return F.round(F.col(value) * 100)

@@ -13,6 +13,7 @@ from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cifrario import filesystem
 
@@ -65,6 +66,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return bool(files) and all(size <= MAX_BROADCAST_BYTES for size in itertools.accumulate(sizes))
 
 
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Mark for broadcast a table that is no larger than its input, after a check of its size.
+
+    If the input's files are too large to tell, the table is staged and its own files decide.
+    """
+    if not fits_broadcast(summary):
+        summary = stage(summary)
+    return F.broadcast(summary) if fits_broadcast(summary) else summary
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions along with the tasks, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

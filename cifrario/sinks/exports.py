@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cifrario.operators.series import series_as_lists
 from cifrario.sinks.formats import CSV, JSON_LINES
@@ -16,9 +16,9 @@ from cifrario.sinks.store import Load, Store, Table
 
 
 def export_csv(store: Store, table: Table) -> Load:
-    """Export a stored table as CSV files with headers."""
+    """Export a stored table as CSV files with headers, if it has changed since its last export."""
     export = Table(f"exportes/{table.name}", table.schema, format=CSV)
-    return store.replace(export, store.read(table))
+    return store.refresh(export, lambda: store.read(table), store.state(table))
 
 
 def series_export(name: str) -> Table:
@@ -27,7 +27,19 @@ def series_export(name: str) -> Table:
 
 
 def export_series(
-    store: Store, export: Table, panel: DataFrame, keys: Sequence[str], value: str
+    store: Store,
+    export: Table,
+    table: Table,
+    keys: Sequence[str],
+    value: str,
+    where: Column | str = "true",
 ) -> Load:
-    """Export one JSON line per series, with its `fechas` ascending and their `valores`."""
-    return store.replace(export, series_as_lists(panel, keys, value, "fechas", "valores"))
+    """Export one JSON line per series of a stored table, if that has changed since.
+
+    A line has the `fechas` of the rows that meet `where`, ascending, and their `valores`.
+    """
+
+    def lines() -> DataFrame:
+        return series_as_lists(store.read(table).where(where), keys, value, "fechas", "valores")
+
+    return store.refresh(export, lines, store.state(table))

@@ -33,9 +33,14 @@ def append_newer(
     return store.add(table, _beyond_stored(store, table, rows, series, [order]))
 
 
-def upsert_newer(store: Store, table: Table, rows: DataFrame, version: Sequence[str]) -> Load:
-    """Write the rows whose key is new, or whose `version` columns exceed the stored ones."""
-    return store.add(table, _beyond_stored(store, table, rows, table.key, version))
+def upsert_newer(
+    store: Store, table: Table, rows: DataFrame, version: Sequence[str], among: Column | str = "true"
+) -> Load:
+    """Write the rows whose key is new, or whose `version` columns exceed the stored ones.
+
+    `among` may narrow the stored rows to the partitions that can hold the keys of `rows`.
+    """
+    return store.add(table, _beyond_stored(store, table, rows, table.key, version, among))
 
 
 def upsert_changed(store: Store, table: Table, rows: DataFrame) -> Load:
@@ -48,24 +53,70 @@ def append_surplus(
     table: Table,
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
-    chunk: Column | None = None,
+    key: Sequence[str],
+    order: Sequence[str] = (),
 ) -> Load:
-    """For each group with n stored rows, append its rows after the n-th in `order`.
+    """For each group that has more rows than are stored, append those whose `key` it lacks.
 
-    A group that has shrunk appends nothing. `chunk` is as in `ordering.look_back`.
+    New rows may lie anywhere, and a group that has not grown appends nothing. A key is never null.
+    If it may repeat, give the `order` of its rows: with n of them stored, those after the n-th are new.
     """
-    if store.has(table):
-        stored = _sizes(store.read(table), group, "_stored")
-        numbered = number_rows(stage(rows), group, order, "_number", chunk)
-        rows = join_summary(numbered, stored, group, "left").where("_number > zeroifnull(_stored)")
-    return store.add(table, rows)
+    if not store.has(table):
+        return store.add(table, rows)
+    stored, place = store.read(table), [*group, *key]
+    grown = stage(_groups_by_size(stage(rows), stored, list(group), operator.gt))
+    if grown.isEmpty():
+        return Load(table)
+    if not order:
+        return store.add(table, grown.join(stored, place, "left_anti"))
+    numbered, known = number_rows(grown, place, order, "_number"), _sizes(stored, place, "_stored")
+    new = join_summary(numbered, known, place, "left").where("_number > zeroifnull(_stored)")
+    return store.add(table, new)
+
+
+def append_editions(
+    store: Store, table: Table, rows: DataFrame, group: str, edition: str, key: Sequence[str]
+) -> Load:
+    """Take each group's editions in turn: one with more rows than are stored adds the keys lacking.
+
+    All editions are settled in one plan. Keys that occur alike in the same editions are counted
+    together, and only those few counts go through the sequence of decisions. A key is never null.
+    """
+    stored, place = store.read(table), [group, *key]
+    counted = stage(_sizes(rows, [*place, edition], "_rows"))
+    occurrences = F.sort_array(F.collect_list(F.struct(edition, "_rows"))).alias("_occurrences")
+    lacking = counted.join(stored, place, "left_anti").groupBy(*place).agg(occurrences)
+    pattern = F.struct(F.map_from_entries("_occurrences").alias("rows"), "_keys")
+    patterns = _sizes(lacking, [group, "_occurrences"], "_keys").groupBy(group)
+    totals = counted.groupBy(group, edition).agg(F.sum("_rows").alias("_rows")).groupBy(group)
+
+    def judge(state: Column, offer: Column) -> Column:
+        def add(total: Column, alike: Column) -> Column:
+            is_stored = F.arrays_overlap(F.map_keys(alike["rows"]), state["accepted"])
+            offered = alike["_keys"] * F.zeroifnull(F.try_element_at(alike["rows"], offer[edition]))
+            return total + F.when(is_stored, 0).otherwise(offered)
+
+        accepted = F.array_append(state["accepted"], offer[edition]).alias("accepted")
+        after = F.struct(accepted, F.aggregate("_patterns", state["rows"], add).alias("rows"))
+        return F.when(offer["_rows"] > state["rows"], after).otherwise(state)
+
+    none = F.array().cast("array<bigint>").alias("accepted")
+    start = F.struct(none, F.zeroifnull("_stored").alias("rows"))
+    decisions = (
+        totals.agg(occurrences)
+        .join(patterns.agg(F.collect_list(pattern).alias("_patterns")), group)
+        .join(_sizes(stored, [group], "_stored"), group, "left")
+        .select(group, F.aggregate("_occurrences", start, judge)["accepted"].alias("_accepted"))
+    )
+    first = F.array_min(F.array_intersect(f"_occurrences.{edition}", "_accepted")).alias(edition)
+    bringing = join_summary(lacking, decisions, [group]).select(*place, first)
+    return store.add(table, join_summary(rows, bringing, [*place, edition], "left_semi"))
 
 
 def append_file_surplus(store: Store, table: Table, rows: DataFrame, line: str) -> Load:
     """With n rows stored, append the rows after the n-th by their unique `line` number.
 
-    This is `append_surplus` for one file of any size: it finds the n-th line number and
+    This suits a file of any size that only grows at its end. It finds the n-th line number and
     filters on it, so the rows are neither numbered nor shuffled.
     """
     if not store.has(table):
@@ -79,9 +130,19 @@ def append_file_surplus(store: Store, table: Table, rows: DataFrame, line: str)
     return store.add(table, rows)
 
 
-def reload_grown(store: Store, table: Table, rows: DataFrame) -> Load:
-    """Reload whole each group (the table's key) that has more rows than are stored."""
-    return _reload_by_size(store, table, rows, operator.gt)
+def reload_grown(
+    store: Store, table: Table, rows: DataFrame, suspect: DataFrame | None = None
+) -> Load:
+    """Reload whole each group (the table's key) that has more rows than are stored.
+
+    The groups whose keys are listed in `suspect` are reloaded if any of their rows differs.
+    """
+    if suspect is None or not store.has(table):
+        return _reload_by_size(store, table, rows, operator.gt)
+    key, stored, rows = list(table.key), store.read(table), stage(table.conform(rows))
+    differing = differences(*(join_summary(side, suspect, key, "semi") for side in (stored, rows)))
+    chosen = _groups_by_size(rows, stored, key, operator.gt).select(key).union(differing.select(key))
+    return store.add(table, join_summary(rows, chosen.distinct(), key, "left_semi"))
 
 
 def reload_resized(
@@ -114,12 +175,17 @@ def replace_if_different(store: Store, table: Table, rows: DataFrame) -> Load:
 
 
 def _beyond_stored(
-    store: Store, table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    among: Column | str = "true",
 ) -> DataFrame:
     if not store.has(table):
         return rows
     place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    reached = store.read(table).groupBy(*keys).agg(F.max(place).alias("_reached"))
+    reached = store.read(table).where(among).groupBy(*keys).agg(F.max(place).alias("_reached"))
     is_beyond = F.col("_reached").isNull() | (place > F.col("_reached"))
     return join_summary(table.conform(rows), reached, keys, "left").where(is_beyond)
 

@@ -8,10 +8,15 @@ A folder counts once an empty `_COMMITTED` file is put there, after the write. R
 starts a new version, and the other writes add a load to the current one. Nothing is overwritten
 or deleted, so a reader sees a table as it was before a write or after it, and a load costs what
 it adds, not what the table holds. A table takes one writer at a time.
+
+Beside the marker of a derived table lie empty `_FROM_...` files, which name the states of the sources
+that it was built from. Unlike file times, they survive a copy of the store.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -25,6 +30,11 @@ from cifrario.runtime import scratch_folder
 from cifrario.sinks.formats import PARQUET, FileFormat
 
 _MARKER = "_COMMITTED"
+# A table is rewritten as a single load once it has more than this many.
+MAX_LOADS = 200
+# Reading a keyed table joins it with its later loads. So it is rewritten sooner, once those
+# outweigh the first: then the rewrite costs no more than they did.
+MAX_HEAVY_LOADS = 4
 
 
 @dataclass(frozen=True)
@@ -88,19 +98,38 @@ class Store:
         return cls(spark, scratch_folder(spark))
 
     def has(self, table: Table) -> bool:
-        return bool(self._markers(table))
+        return bool(self.paths(table))
 
     def paths(self, table: Table) -> list[str]:
         """The folders that make up the table now, oldest first. All its others are obsolete."""
-        return [marker.path.removesuffix(f"/{_MARKER}") for marker in self._markers(table)]
-
-    def is_behind(self, derived: Table, source: Table) -> bool:
-        """Whether `source` has changed since `derived` was last written."""
-
-        def last_change(table: Table) -> int:
-            return max((marker.modified_ms for marker in self._markers(table)), default=0)
+        for version in reversed(filesystem.glob(self.spark, f"{self._versions_prefix(table)}*")):
+            if markers := filesystem.glob(self.spark, f"{version}/load=*/{_MARKER}"):
+                return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        return []
 
-        return last_change(derived) <= last_change(source)
+    def state(self, table: Table) -> str:
+        """The table's name, version and last load: a text that changes with every write."""
+        return "/".join([table.name, *"".join(self.paths(table)[-1:]).split("/")[-2:]])
+
+    def is_built_from(self, derived: Table, state: str) -> bool:
+        """Whether `derived`, as it is now, was recorded as coming from a source in that state."""
+        last = self.paths(derived)[-1:]
+        return any(filesystem.exists(self.spark, _source_note(path, state)) for path in last)
+
+    def record_sources(self, derived: Table, *states: str) -> None:
+        """Note from which states of its sources a table has just been built."""
+        for path in self.paths(derived)[-1:]:
+            for note in {_source_note(path, state) for state in states}:
+                if not filesystem.exists(self.spark, note):
+                    filesystem.touch(self.spark, note)
+
+    def refresh(self, derived: Table, rows: Callable[[], DataFrame], *states: str) -> Load:
+        """Replace `derived` with `rows()`, unless it is built from all of `states` already."""
+        if all(self.is_built_from(derived, state) for state in states):
+            return Load(derived)
+        load = self.replace(derived, rows())
+        self.record_sources(derived, *states)
+        return load
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes do not alter the returned DataFrame."""
@@ -130,7 +159,10 @@ class Store:
 
     def add(self, table: Table, rows: DataFrame) -> Load:
         """Append `rows`, or upsert them if the table has a key. No rows change nothing."""
-        return self._write(table, rows, self._current_version(table), replaces=False)
+        load = self._write(table, rows, self._current_version(table), replaces=False)
+        if load.changed and self._is_fragmented(table):
+            self.compact(table)
+        return load
 
     def report(self, name: str, rows: DataFrame) -> Load:
         """Replace the table `informes/<name>`, which lists input that needs a person's eye."""
@@ -144,8 +176,18 @@ class Store:
         if len(filesystem.glob(self.spark, f"{self._current_version(table)}/load=*")) > max_loads:
             self.replace(table, self.read(table))
 
+    def _is_fragmented(self, table: Table) -> bool:
+        paths = self.paths(table)
+        if not table.key or not MAX_HEAVY_LOADS < len(paths) <= MAX_LOADS:
+            return len(paths) > MAX_LOADS
+        first, *later = (filesystem.size_in_bytes(self.spark, path) for path in paths)
+        return sum(later) > first
+
     def _write(self, table: Table, rows: DataFrame, version: str, replaces: bool) -> Load:
         rows, path = table.conform(rows), self._next_folder(f"{version}/load=")
+        if table.partition_by and table.format == PARQUET:
+            # Otherwise every task would leave a small file in every folder.
+            rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.format(table.format.name).options(**table.format.write_options)
         writer.partitionBy(*table.partition_by).save(path)
 
@@ -159,13 +201,6 @@ class Store:
         reader = self.spark.read.format(table.format.name).options(**table.format.read_options)
         return reader.schema(table.schema) if table.schema else reader
 
-    def _markers(self, table: Table) -> list[filesystem.Entry]:
-        """The markers of the latest version that has any, in the order of its loads."""
-        for version in reversed(filesystem.glob(self.spark, f"{self._versions_prefix(table)}*")):
-            if markers := filesystem.glob(self.spark, f"{version.path}/load=*/{_MARKER}"):
-                return markers
-        return []
-
     def _current_version(self, table: Table) -> str:
         """The folder of the version in force, or of the first if none is committed yet."""
         paths = self.paths(table)
@@ -177,10 +212,14 @@ class Store:
     def _next_folder(self, prefix: str) -> str:
         """`prefix` with a number above all that were begun, whether they were finished or not."""
         begun = filesystem.glob(self.spark, f"{prefix}*")
-        number = int(begun[-1].path.rsplit("=", 1)[1]) + 1 if begun else 1
+        number = int(begun[-1].rsplit("=", 1)[1]) + 1 if begun else 1
         return f"{prefix}{number:08}"
 
 
+def _source_note(load_path: str, state: str) -> str:
+    return f"{load_path}/_FROM_{hashlib.sha256(state.encode()).hexdigest()[:32]}"
+
+
 @cache
 def _parse(schema: str) -> StructType:
     return StructType.fromDDL(schema)

@@ -15,8 +15,7 @@ PROVINCES = tuple(range(2, 95, 4))
 HOME_PROVINCE = 18
 NORTH_EAST_PROVINCES = (18, 22, 34, 54)
 
-# Price regions: all seven, the nation among them, and the two that jobs single out.
-REGIONS = tuple(range(1, 8))
+# The price regions that jobs single out.
 GREATER_BUENOS_AIRES = 2
 NORTH_EAST = 5
 

@@ -41,12 +41,18 @@ SCHEMAS = {
         "fila bigint, entrega date, ambito string, fecha date, id_departamento bigint,"
         " id_provincia int, clae2 string, puestos int, w_mean int"
     ),
+    # The successive editions of workbooks, each of them whole and laid out like celdas.
+    "ediciones": (
+        "libro_id bigint, edicion int, fuente string, hoja int, fila int, columna int, valor string"
+    ),
     # Forecasts of market analysts, in file order.
     "expectativas": (
         "fila bigint, id_panel bigint, fecha_pronostico date, variable string,"
         " referencia string, periodo string, mediana double, promedio double, desvio double,"
         " participantes int"
     ),
+    # Budget reports as the bytes of PDF files.
+    "informes_pdf": "descarga_id bigint, anio int, ruta string, contenido binary",
     # Consumer price indices; id_producto 0 is the subdivision's own index.
     "ipc_valores": (
         "fecha date, id_region int, id_categoria int, id_division int, id_subdivision int,"

@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL, _TEXT, _RUN, _VALUE, _INLINE = (_MAIN + tag for tag in ("c", "t", "r", "v", "is"))
+# The first bytes of a compound file.
+_BINARY_FORMAT = b"\xd0\xcf\x11\xe0"
 # How the format writes a character that XML cannot hold.
 _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
@@ -30,10 +32,11 @@ def read_workbooks(spark: SparkSession, folder: str) -> FolderScan:
     """The non-empty cells of all `.xlsx` files under `folder`, shaped like the table `celdas`.
 
     A workbook's `fuente` is the name of the folder it lies in, and `libro_id` comes from its
-    file name. Cells keep their stored text, so a date is its serial number.
+    file name. Cells keep their stored text, so a date is its serial number. Workbooks in the old
+    binary `.xls` format are listed among the damaged files.
     """
     kind = F.split_part("ruta", F.lit("/"), F.lit(-2))
-    files = read_files(spark, folder, "*.{xlsx,XLSX}")
+    files = read_files(spark, folder, "*.{xlsx,XLSX,xls,XLS}")
     cells, damaged = decode_files(
         files.withColumns({"libro_id": file_id(), "fuente": kind}),
         workbook_cells,
@@ -44,6 +47,8 @@ def read_workbooks(spark: SparkSession, folder: str) -> FolderScan:
 
 def workbook_cells(content: bytes) -> Iterator[tuple[int, int, int, str]]:
     """Sheet, row and column, from 0, and text of each non-empty cell of one workbook."""
+    if content.startswith(_BINARY_FORMAT):
+        raise ValueError("the old binary format and encrypted workbooks are not supported")
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, shared = {}, []
         for relation in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):

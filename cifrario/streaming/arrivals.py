@@ -7,12 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cifrario.sinks.store import Store, Table
+from cifrario.sinks.store import MAX_LOADS, Store, Table
 from cifrario.sources.schemas import SCHEMAS
 
-# A table that takes one load per batch is rewritten as a single load after this many.
-MAX_LOADS = 200
-
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
@@ -45,7 +42,7 @@ def start(
 
 
 def add_batch(store: Store, table: Table, rows: DataFrame) -> None:
-    """Add one batch's rows to a table, and keep the number of its loads in bounds."""
+    """Add one batch's rows to a table, and keep its loads, the empty ones too, in bounds."""
     store.add(table, rows)
     store.compact(table, MAX_LOADS)
 

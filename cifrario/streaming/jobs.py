@@ -2,7 +2,8 @@
 
 The panel has too many keys for streaming state, so they are kept in a stored ledger. A batch
 appends one entry per key that it brings or revises, with the figure that this replaces, and
-the totals then move by the entries' net effect. They are never summed up again.
+the totals then move by the entries' net effect. They are never summed up again, and only the
+ledger's folders of the months that a batch touches are read.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ LEDGER = Table(
     "puestos_movimientos",
     "ambito string, fecha date, id_departamento bigint, clae2 string, fila bigint,"
     " id_provincia int, puestos int, id_provincia_anterior int, puestos_anterior int, lote bigint",
+    partition_by=("fecha",),
 )
 TOTALS = Table(
     "puestos_provinciales",
@@ -53,10 +55,12 @@ def apply_release(store: Store, rows: DataFrame, batch: int) -> None:
     Applied again, it finds nothing newer than the ledger, and the totals that already bear its
     number are left alone.
     """
-    entries = _new_entries(rows.where(has_key()), store.read(LEDGER))
+    rows = rows.where(has_key())
+    touched = in_months_of(rows)
+    entries = _new_entries(rows, store.read(LEDGER).where(touched))
     arrivals.add_batch(store, LEDGER, entries.withColumn("lote", F.lit(batch)))
 
-    effect = _net_effect(store.read(LEDGER).where(F.col("lote") == batch))
+    effect = _net_effect(store.read(LEDGER).where(touched & (F.col("lote") == batch)))
     stored = store.read(TOTALS).select(*_GROUP, F.struct(*_COUNTERS, "lote").alias("_stored"))
     moved = {name: F.col(name) + F.zeroifnull(f"_stored.{name}") for name in _COUNTERS}
     totals = (
@@ -69,8 +73,7 @@ def apply_release(store: Store, rows: DataFrame, batch: int) -> None:
 
 def _new_entries(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     """The incoming rows that arrived later than their key's last entry, beside its figures."""
-    touched = ledger.where(in_months_of(incoming))
-    pairs = pair_latest(touched, incoming, KEY, "fila", ["id_provincia", "puestos"])
+    pairs = pair_latest(ledger, incoming, KEY, "fila", ["id_provincia", "puestos"])
     return pairs.where("fila_anterior IS NULL OR fila > fila_anterior")
 
 

@@ -1,4 +1,8 @@
-"""One notice whenever a download differs from its origin's download before."""
+"""One notice whenever a download differs from its origin's download before.
+
+Each origin's latest download is kept apart, so a batch that comes in order is compared with that
+alone. The stored history is opened only for an origin that has a download out of order.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cifrario.operators.keyed import join_summary
+from cifrario.operators.keyed import join_summary, latest_per_key
 from cifrario.operators.ordering import last_before, look_back
+from cifrario.operators.ranges import even_ranges
 from cifrario.operators.reshape import stack
+from cifrario.runtime import stage
 from cifrario.sinks.store import Store, Table
 from cifrario.streaming import arrivals
 
@@ -20,6 +26,12 @@ NOTICES = Table(
     " huella string",
     key=("descarga_id",),
 )
+LATEST = Table(
+    "novedades_ultimas",
+    "descarga_id bigint, id_origen bigint, fuente string, huella string",
+    key=("id_origen",),
+)
+_IN_ORIGIN = ["id_origen"], ["descarga_id"]
 
 
 def follow_news(
@@ -37,33 +49,42 @@ def read_news(store: Store) -> DataFrame:
     return store.read(NOTICES).where("es_novedad").drop("es_novedad", "huella")
 
 
+def predecessors(store: Store, digests: DataFrame) -> DataFrame:
+    """The stored downloads that those of a batch may directly follow or precede."""
+    firsts = digests.groupBy("id_origen").agg(F.min("descarga_id").alias("_first"))
+    latest = store.read(LATEST).join(firsts, "id_origen")
+    disordered = latest.where("_first <= descarga_id").select("id_origen", "_first")
+    if not store.has(LATEST) or disordered.isEmpty():
+        return latest.withColumn("anterior_id", F.lit(None).cast("bigint"))
+    history = join_summary(store.read(NOTICES), disordered, ["id_origen"])
+    just_before = latest_per_key(history.where("descarga_id < _first"), *_IN_ORIGIN)
+    since = history.where("descarga_id >= _first")
+    return stack([latest.where("_first > descarga_id"), just_before, since])
+
+
 def changed_verdicts(digests: DataFrame, stored: DataFrame) -> DataFrame:
-    """A verdict on each download that is new or has a new predecessor.
-
-    One that arrives late changes what its successor is compared with, so the stored downloads
-    of the origins concerned are put in line again too.
-    """
-    origins = digests.select("id_origen").distinct()
-    judged = join_summary(stored, origins, ["id_origen"], "left_semi").selectExpr(
-        *digests.columns, "true AS _judged", "anterior_id AS _judged_against"
-    )
-    downloads = (
+    """A verdict on each download that is new or, after a late arrival, has a new predecessor."""
+    judged = stored.selectExpr(*digests.columns, "_first", "anterior_id AS _judged_against")
+    downloads = stage(
         stack([digests, judged])
         .groupBy(*digests.columns)
-        .agg(*[F.max(name).alias(name) for name in ("_judged", "_judged_against")])
+        .agg(*[F.max(name).alias(name) for name in ("_first", "_judged_against")])
     )
     previous = {"anterior_id": last_before("descarga_id"), "_digest_before": last_before("huella")}
     return (
-        look_back(downloads, ["id_origen"], ["descarga_id"], **previous)
-        .where("_judged IS NULL OR NOT _judged_against <=> anterior_id")
+        look_back(downloads, *_IN_ORIGIN, even_ranges(downloads, "descarga_id"), **previous)
+        .where("_first IS NULL OR (descarga_id >= _first AND NOT _judged_against <=> anterior_id)")
         .withColumn("es_novedad", ~F.col("huella").eqNullSafe(F.col("_digest_before")))
     )
 
 
 def _judge(store: Store, digests: DataFrame, _: int) -> None:
-    # The batch is used twice, and its contents are to be read and hashed once.
-    digests.persist()
-    try:
-        arrivals.add_batch(store, NOTICES, changed_verdicts(digests, store.read(NOTICES)))
-    finally:
-        digests.unpersist()
+    """Notices are written first: a batch that is repeated after a stop then gives the same ones."""
+    if store.has(NOTICES) and not store.has(LATEST):
+        store.replace(LATEST, latest_per_key(store.read(NOTICES), *_IN_ORIGIN))
+    # The batch is used several times, and its contents are to be read and hashed once.
+    digests = stage(digests)
+    stored = predecessors(store, digests)
+    arrivals.add_batch(store, NOTICES, changed_verdicts(digests, stored))
+    known = stack([digests, stored.select(*digests.columns)])
+    arrivals.add_batch(store, LATEST, latest_per_key(known, *_IN_ORIGIN))

@@ -7,6 +7,7 @@ import pytest
 from cifrario import cli
 from cifrario.plans import batch
 from cifrario.plans.job import rebuild
+from cifrario.plans.prices.inflation import CUMULATED
 from cifrario.sinks.store import Table
 from cifrario.sources.inputs import Inputs
 from tests.builders import rows_of
@@ -57,6 +58,22 @@ def test_the_command_line_runs_a_job(spark, small_tables, store, capsys):
     assert not second["loaded"]
 
 
+def test_the_command_line_takes_entered_rates_and_keeps_notices(spark, small_tables, store):
+    jobs = ["build_cumulated_inflation", "load_pensionable_pay"]
+    rates = ["--rates", "ipc_rem:2024-01:10,20"]
+    assert cli.main(["run", *jobs, *rates, "--data", small_tables, "--store", store.root]) == 0
+    entered = store.read(CUMULATED).where("ipc_rem IS NOT NULL")
+    assert set(rows_of(entered.selectExpr("month(fecha)", "round(ipc_rem_acum)"))) == {(1, 10), (2, 32)}
+    assert store.read_report("aviso_load_pensionable_pay").count() > 0
+
+
+def test_the_command_line_asks_for_a_repair(spark, small_tables, store, capsys):
+    command = ["run", "load_baskets", "--data", small_tables, "--store", store.root]
+    assert [cli.main(command), cli.main([*command, "--repair"])] == [0, 0]
+    first, second = map(json.loads, capsys.readouterr().out.splitlines())
+    assert first == second and second["loaded"]
+
+
 def test_the_command_line_saves_a_query(spark, small_tables, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["query", "deflated_baskets", "--data", small_tables, "--out", out])

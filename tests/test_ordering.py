@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cifrario.operators import ordering
-from cifrario.operators.asof import join_nearest
+from cifrario.operators.asof import join_nearest, nearest_in_calendar
 from cifrario.operators.deadband import keep_moves
 from cifrario.operators.ordering import CHUNK_SIZE
-from tests.builders import frame, moment, rows_of
+from tests.builders import day, frame, moment, rows_of
 
 
 def test_looking_back_across_chunks(spark):
@@ -88,8 +88,20 @@ def test_nearest_quote_over_empty_days_and_ties(spark):
     assert rows_of(paired, "id", "quote.number") == [(n, nearest(k, t)) for n, k, t in rows]
 
 
+def test_the_nearest_day_is_the_earlier_of_two_equally_far(spark):
+    def dated(*days):
+        return frame(spark, "fecha date, n int", [(day(f"2024-01-{n:02}"), n) for n in days])
+
+    days = dated(*range(1, 12))
+    found = days.select("n", nearest_in_calendar(dated(2, 6, 6, 9), "fecha")["n"])
+    assert [n for _, n in rows_of(found)] == [2, 2, 2, 2, 6, 6, 6, 9, 9, 9, 9]
+    assert set(rows_of(days.select(nearest_in_calendar(dated(), "fecha")))) == {(None,)}
+
+
 @pytest.mark.parametrize("partitions", [1, 9])
 def test_moves_do_not_depend_on_where_a_series_is_split(spark, partitions):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
     chance, tolerance, rows, expected = random.Random(3), 10, [], []
     for key, length in [(1, 900), (2, 1), (3, 40), (4, 200)]:
         value = level = start = chance.randrange(1000)

@@ -2,7 +2,6 @@
 
 import pytest
 
-from cifrario.operators import ordering
 from cifrario.plans import registry
 from cifrario.plans.baskets.indicators import build_basket_indicators
 from cifrario.plans.census.population import standardised_population
@@ -62,8 +61,17 @@ def test_a_merge_names_what_happened_to_each_key(spark, store):
         (3, None, "igual"),
         (4, None, "insertada"),
     ]
-    assert rows_of(store.read(revisions.REVISED).drop("fila")) == rows_of(merged.drop("accion"))
     assert rows_of(store.read_report("panel_sin_clave"), "fila") == [(9,)]
+    assert not revisions.merge_revisions(inputs_of(spark, dp_empleo=stored), store).loaded
+    revised = store.read(revisions.REVISED).drop("fila", "entrega")
+    assert rows_of(revised) == rows_of(merged.drop("accion"))
+
+
+def test_an_unusual_scope_gets_a_table_of_its_own(spark, store):
+    rows = [panel_row(1), panel_row(2, scope="../Público")]
+    outcome = loads.load_department_jobs(inputs_of(spark, dp_empleo=rows), store)
+    assert rows_of(outcome.result, "fila", "ambito") == [(1, "privado"), (2, "../Público")]
+    assert all(name.isidentifier() for name in outcome.rows_written)
 
 
 def test_a_snapshot_that_only_turns_null_into_zero_is_not_reloaded(spark, store):
@@ -81,9 +89,10 @@ def test_a_snapshot_that_only_turns_null_into_zero_is_not_reloaded(spark, store)
     assert rows_of(store.read(revisions.SNAPSHOT), "id_departamento", "puestos") == [(1, 7)]
 
 
-@pytest.mark.parametrize("window_rows", [10, 1000])
-def test_sector_ranks_are_the_same_in_one_task_and_across_many(spark, monkeypatch, window_rows):
-    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
+@pytest.mark.parametrize("partitions", [1, 20])
+def test_sector_ranks_are_the_same_in_one_task_and_across_many(spark, partitions):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     sizes = [*range(1, 70), 2**31 - 1] * 3
     rows = [panel_row(n, (n * 7919 % 211) << 19, jobs) for n, jobs in enumerate(sizes)]
     ranked = analysis.sector_shares(table(spark, "dp_empleo", rows))

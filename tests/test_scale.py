@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cifrario import runtime
 from cifrario.operators.keyed import join_dictionary, join_summary
 from cifrario.operators.ordering import rank_rows, top_rows
+from cifrario.operators.ranges import even_ranges, in_turn
 from cifrario.plans import registry
 from tests.builders import rows_of
 
@@ -68,12 +69,25 @@ def test_a_dictionary_is_broadcast_while_small_and_salted_beyond(
 
 def test_a_hot_group_of_ties_is_ranked_across_partitions(tiny_limits):
     rows = with_hot_key(tiny_limits, 3_000).withColumn("size", F.lit(7))
-    ranked = rank_rows(rows, ["k"], [F.desc("size"), "id"], "rank", {"total": "size"})
+    order = [-F.col("size"), F.col("id")]
+    chunk = even_ranges(rows, in_turn(*order))
+    ranked = rank_rows(rows, ["k"], order, chunk, "rank", {"total": "size"})
     ranked = ranked.where("k = 0")
     assert rows_of(ranked, "id", "rank", "total") == [(3 * n, n + 1, 7_000) for n in range(1_000)]
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_sparse_ids_are_cut_into_few_even_ranges(tiny_limits):
+    rows = tiny_limits.range(20_000).selectExpr("id * id * 100000 AS id")
+    sizes = [size for _, size in rows.groupBy(even_ranges(rows, "id")).count().collect()]
+    assert len(sizes) == 64 and max(sizes) < 3 * 20_000 / 64
+
+
+def test_a_merge_reads_only_the_stored_months_that_it_touches(spark, small_tables, plan_of):
+    plan = plan_of(QUERIES["revision_upsert"](spark, small_tables), "formatted")
+    assert re.search(r"PartitionFilters: \[fecha#\d+ IN", plan)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
     plan = plan_of(top_rows(with_hot_key(spark, 100), ["k"], ["id"], 2, "place"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
@@ -93,6 +107,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
         ("price_category_leaderboards", 2),
         ("activity_snapshot_ranking", 2),
         ("employment_bulletin", 2),
+        ("employment_record_highs", 1),
+        ("basket_bulletin", 2),
         ("supermarket_growth_rates", 2),
     ],
 )

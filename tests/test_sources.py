@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from cifrario import cli
-from cifrario.plans.budget.reports import BUDGET
+from cifrario.plans.budget.reports import BUDGET, load_pdf_budget_reports
 from cifrario.plans.census.population import load_department_dictionary
 from cifrario.plans.departments.loads import load_department_jobs
 from cifrario.plans.prices.inflation import CITY
@@ -130,7 +130,35 @@ def test_pdf_text_is_put_in_reading_order():
     assert first_page_text(pdf(first, b"BT (otra) Tj ET")) == "Año (a) (b)\n100 S 1,50\nfin"
 
 
-@pytest.mark.parametrize("content", [b"", pdf(b"")[:-8], pdf(b"", font=b"/Type0")], ids=len)
+@pytest.mark.parametrize(
+    "stream",
+    [
+        b"q 1 0 0 1 0 80 cm BT (b) Tj ET Q q 1 0 0 1 0 90 cm BT (a) Tj ET Q BT 9 80 Td (c) Tj ET",
+        b"1 0 0 -1 0 99 cm BT 1 0 0 -1 0 10 Tm (a) Tj 0 -10 Td (b) Tj 9 0 Td (c) Tj ET",
+        b"% (no) Tj\nq .1 0 0 .1 0 0 cm BT 90 804 Td (c) Tj ET Q BT 0 80.6 Td (b) Tj 0 9 Td (a) Tj ET",
+    ],
+    ids=["moved", "flipped", "scaled"],
+)
+def test_pdf_text_is_placed_through_its_coordinate_systems(stream):
+    assert first_page_text(pdf(stream)) == "a\nb c"
+
+
+def test_every_sample_pdf_is_loaded_or_reported(spark, tables, store):
+    inputs = Inputs(spark, tables)
+    loaded = rows_of(load_pdf_budget_reports(inputs, store).result, "ruta", "mes", "jurisdiccion")
+    files = rows_of(inputs.table("informes_pdf"), "ruta", "contenido")
+    complete = [path for path, content in files if b"%%EOF" in (content or b"")[-9:]]
+    assert [path for path, *_ in loaded] == complete
+    assert store.read_report("presupuesto_pdf_danados").count() == len(files) - len(complete) > 0
+    assert sum(None not in row for row in loaded) > 0.7 * len(loaded)
+
+
+UPSIDE_DOWN = pdf(b"-1 0 0 -1 99 99 cm BT (a) Tj ET")
+
+
+@pytest.mark.parametrize(
+    "content", [b"", pdf(b"")[:-8], pdf(b"", font=b"/Type0"), UPSIDE_DOWN], ids=len
+)
 def test_a_pdf_that_cannot_be_read_is_not_guessed_at(content):
     with pytest.raises(ValueError):
         first_page_text(content)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cifrario import filesystem
 from cifrario.sinks import policies
+from cifrario.sinks.exports import export_csv
 from cifrario.sinks.formats import CSV
-from cifrario.sinks.store import Table
+from cifrario.sinks.store import MAX_HEAVY_LOADS, Table
 from tests.builders import frame, rows_of
 from tests.comparison import assert_same_rows
 
@@ -87,15 +88,28 @@ def test_csv_loses_nothing(spark, store):
     assert_same_rows(store.read(table).collect(), values)
 
 
-def test_surplus_is_counted_per_group_and_a_shrunken_group_adds_nothing(store, rows):
+def test_a_grown_group_adds_its_new_keys_and_a_shrunken_group_adds_nothing(store, rows):
     def load(*values):
         return policies.append_surplus(store, PLAIN, rows(*values), ["k"], ["n"]).rows
 
     assert load((1, 10, 0), (2, 10, 0), (2, 20, 0)) == 3
-    assert load((1, 5, 1), (1, 7, 1), (2, 30, 1), (3, 1, 1)) == 2
+    assert load((1, 7, 1), (1, 10, 1), (2, 30, 1), (3, 1, 1)) == 2
     assert rows_of(store.read(PLAIN)) == [(1, 7, 1), (1, 10, 0), (2, 10, 0), (2, 20, 0), (3, 1, 1)]
 
 
+def test_a_keyed_table_is_compacted_once_its_later_loads_outweigh_the_first(store, rows):
+    loads = [store.add(GROUPED, rows((n % 2, n, 0))) for n in range(MAX_HEAVY_LOADS + 1)]
+    assert len(store.paths(GROUPED)) == 1
+    assert rows_of(store.read(GROUPED)) == rows_of(loads[-1].written.union(loads[-2].written))
+
+
+def test_an_export_is_rewritten_only_after_its_table_changed(store, rows):
+    store.add(PLAIN, rows((1, 1, 1)))
+    assert [export_csv(store, PLAIN).rows, export_csv(store, PLAIN).rows] == [1, 0]
+    store.add(PLAIN, rows((2, 2, 2)))
+    assert export_csv(store, PLAIN).rows == 2
+
+
 def test_a_file_appends_what_lies_beyond_the_stored_count(store, rows):
     def load(*lines):
         file = rows(*[(1, line, len(lines)) for line in lines])

@@ -98,7 +98,8 @@ def test_revisions_replace_their_keys_contribution(feed, store, stop_after_write
     assert rows_of(jobs.read_job_totals(store)) == [("total", 18, day("2023-01"), 4, 15, 2)]
 
 
-def test_a_late_download_changes_the_verdict_on_its_successor(feed, store, stop_after_write):
+@pytest.mark.parametrize("writes", [1, 2])
+def test_a_late_download_changes_the_verdict_on_its_successor(feed, store, stop_after_write, writes):
     def deliver(contents: dict):
         rows = [download(number * 10**5, "parque", text) for number, text in contents.items()]
         feed("descargas", lambda stream: news.follow_news(stream, store), *rows)
@@ -109,8 +110,13 @@ def test_a_late_download_changes_the_verdict_on_its_successor(feed, store, stop_
 
     deliver({1: "a", 3: "a", 4: "", 7: "b"})
     assert notices() == [(1, None), (7, 3)]
-    stop_after_write(1)
+    stop_after_write(writes)
     with pytest.raises(StreamingQueryException):
         deliver({2: "A", 5: None, 6: "b"})
     deliver({8: "b"})
     assert notices() == [(1, None), (2, 1), (3, 2), (6, 3)]
+
+    in_order = table(store.spark, "descargas", [download(10**6, "parque", "c")])
+    compared = news.predecessors(store, in_order)
+    assert rows_of(compared, "descarga_id") == [(8 * 10**5,)]
+    assert all(news.LATEST.name in file for file in compared.inputFiles())
