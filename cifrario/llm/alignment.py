@@ -51,8 +51,8 @@ def aligned_blocks(lines: Sequence[int], source: Sequence[int]) -> list[Block]:
 def patience_diff(one: Sequence[int], other: Sequence[int]) -> dict[int, int]:
     """Map positions in `one` to equal elements of `other`, in the same order.
 
-    Equal heads and tails are matched, then the longest ordered chain of the elements that occur once
-    on both sides, and the gaps between those in the same way.
+    Equal heads and tails are matched, then the longest ordered chain of the elements that occur
+    once on both sides, and the gaps between those in the same way.
     """
     partner: dict[int, int] = {}
     gaps = [(range(len(one)), range(len(other)))]

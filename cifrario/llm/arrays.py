@@ -76,7 +76,7 @@ def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ngram_hashes(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, a hash of the up to `n` words from there on in its text, and whether they are `n`."""
+    """Per word, a hash of the next `n` words of its text, and whether there are that many."""
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words))
     grams = words.copy()
     for ahead in range(1, min(n, len(words))):

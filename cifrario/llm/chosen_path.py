@@ -37,7 +37,7 @@ _PLANNED_DEPTH = 3
 
 
 class Forest(NamedTuple):
-    """A node branches in `ways` by `tokens` each; leaves tie sketches that have `agreeing` equal."""
+    """A node branches in `ways` by `tokens` each; leaves tie sketches with `agreeing` equal."""
 
     trees: int
     ways: int
@@ -81,7 +81,8 @@ def candidate_links(sketches: DataFrame, forest: Forest, leaf_size: int) -> Data
     levels: list[DataFrame] = []
     # A node that branches again has at most half of its parent, which bounds the depth.
     while not levels or not levels[-1].where(branches_again).isEmpty():
-        levels.append(stage(_branch(crowded, forest.ways if levels else forest.trees, forest.tokens)))
+        ways = forest.ways if levels else forest.trees
+        levels.append(stage(_branch(crowded, ways, forest.tokens)))
         crowded = levels[-1].where(branches_again).join(sketches, "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +90,8 @@ def candidate_links(sketches: DataFrame, forest: Forest, leaf_size: int) -> Data
             yield _tie_sketches(leaves, forest.agreeing)
 
     nodes = reduce(DataFrame.union, levels)
-    leaves = nodes.where(F.col("size") <= leaf_size).select("node", "doc_id").join(sketches, "doc_id")
-    in_turn = leaves.repartition("node").sortWithinPartitions("node")
+    leaves = nodes.where(F.col("size") <= leaf_size).select("node", "doc_id")
+    in_turn = leaves.join(sketches, "doc_id").repartition("node").sortWithinPartitions("node")
     tied = in_turn.mapInArrow(compare, "doc_id long, lower_id long, affinity long")
     dense = nodes.where((F.col("size") > leaf_size) & F.col("dense"))
     links = tied.union(dense.select("doc_id", "lowest", F.col("size") * SKETCH_TOKENS))
@@ -105,14 +106,15 @@ def _branch(members: DataFrame, ways: int, tokens: int) -> DataFrame:
     children = members.withColumn("way", F.explode(F.lit(list(range(ways))))).select(
         F.xxhash64(path, *chosen).alias("node"), "doc_id", F.col("size").alias("parent_size")
     )
-    sizes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("lowest"))
+    lowest = F.min("doc_id").alias("lowest")
+    sizes = children.groupBy("node").agg(F.count("*").alias("size"), lowest)
     dense = F.coalesce(2 * F.col("size") > F.col("parent_size"), F.lit(False)).alias("dense")
     shared = join_summary(children, sizes.where("size > 1"), ["node"])
     return shared.select("node", "doc_id", "size", "lowest", dense)
 
 
 def _tie_sketches(leaves: pa.Table, agreeing: int) -> pa.RecordBatch:
-    """Compare all sketches within each leaf: every row with the next, the next but one, and so on."""
+    """Compare all sketches in each leaf: every row with the next, the next but one, and so on."""
     nodes, tokens = leaves["node"].to_numpy(), sketch_matrix(leaves["sketch"])
     ids, document = np.unique(leaves["doc_id"].to_numpy(), return_inverse=True)
     rows, affinity = np.arange(len(nodes)), np.zeros(len(ids), dtype=np.int64)

@@ -17,8 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cifrario.llm.alignment import MATCH, local_alignment
 from cifrario.llm.arrays import enumerate_runs, ngram_hashes, plain_words, slices
@@ -71,7 +74,7 @@ def benchmark_matches(
 
     Returns doc_id, item_id, score, identity (the score's share of a verbatim copy's), and start and
     end, counted in words. Case and punctuation are ignored. The seeds are joined inside the scan of
-    the texts, as an index of at most `max_index_bytes` of items; a larger benchmark takes more scans.
+    the texts, as an index of up to `max_index_bytes` of items; more items take more scans.
 
     Null and empty texts match nothing, and neither do items shorter than a seed. Equal items count
     under their lowest id. Documents without an id are left out, and rows that share one count once.
@@ -88,7 +91,7 @@ def benchmark_matches(
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Per document: contaminated, n_items, and the item_id, identity, start and end of its best match.
+    """Per document: contaminated, n_items, and its best match's item_id, identity, start and end.
 
     The last four are null for a clean document. Of equally good matches the lowest item_id counts.
     """
@@ -142,7 +145,8 @@ def _index(items: dict[str, int | None], word_bits: np.ndarray, sensitivity: Sen
             own = own[holders[own] <= max(_TEMPLATE_ITEMS, holders[own].min())]
             chosen[own] = bits[own] >= min(sensitivity.seed_bits, np.median(bits[own]))
     seeds = np.flatnonzero(chosen)[np.argsort(grams[chosen])]
-    verbatim = np.clip(sensitivity.share * lengths, sensitivity.fewest_words, sensitivity.enough_words)
+    limits = sensitivity.fewest_words, sensitivity.enough_words
+    verbatim = np.clip(sensitivity.share * lengths, *limits)
     return _Index(
         item_ids=list(items.values()),
         items=np.split(hashes, words.bounds[1:-1]),
@@ -155,7 +159,9 @@ def _index(items: dict[str, int | None], word_bits: np.ndarray, sensitivity: Sen
     )
 
 
-def _matches(texts: DataFrame, shared_index, seed_words: int) -> DataFrame:
+def _matches(texts: DataFrame, shared_index: Broadcast, seed_words: int) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(*shared_index.value)
         # Nearly all n-grams of a text are turned away by one look at this table.
@@ -172,10 +178,6 @@ def _matches(texts: DataFrame, shared_index, seed_words: int) -> DataFrame:
                 if found:
                     yield pa.RecordBatch.from_pylist(found, schema)
 
-    schema = pa.schema(
-        (name, pa.float64() if kind == "double" else pa.int64())
-        for name, kind in map(str.split, _MATCH_SCHEMA.split(","))
-    )
     return texts.mapInArrow(search, _MATCH_SCHEMA)
 
 

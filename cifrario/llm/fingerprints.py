@@ -45,7 +45,7 @@ def with_fingerprint(
         return _packed(F.xxhash64(word, *following), at)
 
     def numbered(kmer: Column, at: Column) -> Column:
-        """Equal k-mers are adjacent and in text order, so the distance to the first is the number."""
+        """Equal k-mers are adjacent and in text order, so they are numbered from their first."""
         content = kmer.bitwiseAND(~_POSITION)
         earlier = F.when(F.get(kmers, at - 1) >= content, at - _count_below(kmers, content))
         return _packed(F.xxhash64(content, earlier.otherwise(0)), kmer.bitwiseAND(_POSITION))

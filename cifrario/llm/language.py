@@ -49,7 +49,7 @@ def fit_languages(
     """Learn the languages of `docs` (doc_id, text, lang).
 
     Document frequencies are counted over all rows. Each language is clustered in a task of its own,
-    on its first `max_texts_per_language` texts in a fixed pseudo-random order. It will reject a text
+    on its first `max_texts_per_language` texts in a fixed pseudo-random order. It rejects a text
     whose cosine is below `rejection_ratio` times that which 95% of those texts reach.
 
     Rows with a null id or language, or without a letter, teach nothing, and rows that share an id

@@ -30,9 +30,9 @@ def common_blocks(
     """Return doc_id, source_id (a lower id), line, source_line (both from 0) and lines (how many).
 
     Lines end at LF and are compared without surrounding blanks. A line is rare if at most
-    `rare_documents` hold it. Two documents are aligned if they share `min_block_chars` in rare lines,
-    or `min_passage_chars` in any lines: a widely copied text has no rare lines, yet it is not mere
-    boilerplate. Aligned blocks of fewer than `min_block_chars` are taken for coincidence.
+    `rare_documents` hold it. Two documents are aligned if they share `min_block_chars` in rare
+    lines, or `min_passage_chars` in any lines: a widely copied text has no rare lines, yet it is
+    not mere boilerplate. Aligned blocks of fewer than `min_block_chars` are taken for coincidence.
 
     Null and empty texts have no blocks, rows without an id are left out, and rows that share an id
     are one document. Lines that repeat only inside one document are no overlap.
@@ -98,7 +98,7 @@ def dedup_lines(docs: DataFrame, **options) -> DataFrame:
 
 
 def without_common_blocks(docs: DataFrame, **options) -> DataFrame:
-    """`docs` with all its columns and the texts of `dedup_lines`, less those that this left blank."""
+    """`docs` with all its columns and the texts of `dedup_lines`, less those left blank by it."""
     edited = _with_removals(docs, options).withColumn("text", _remaining_text())
     kept = edited.where(F.isnull("removed_lines") | F.col("text").rlike(r"\S"))
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -7,7 +7,8 @@
 
 A neighbourhood too large for a tile is dealt into blocks, each with a copy of its most central
 document. Whatever reaches that anchor in its block is connected already, so a huge group of near
-copies takes linear work. Only the strays that do not reach it are then compared with every block.
+copies takes linear work. Only the strays that do not reach it are then compared with every block;
+that work is their number times the size of their neighbourhood, spread over tiles.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from cifrario.runtime import stage
 _SHINGLES_PER_BLOCK = 500_000
 # A shingle that more documents of a tile hold is counted by a matrix product, not pair by pair.
 _FEW_HOLDERS = 16
-_COLUMNS_PER_PRODUCT = 2048
+_COLUMNS_PER_PRODUCT, _ROWS_PER_TEST = 2048, 128
 
 
 def near_duplicate_classes(
@@ -150,10 +151,12 @@ def _link_tiles(tiles: pa.Table, shingle_words: int, threshold: Fraction) -> pa.
 
 def _link_sets(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     """For each set, the first one that it reaches by steps of at least `threshold` similarity."""
-    sizes, shared, lowest = np.array([len(own) for own in sets]), _overlaps(sets), np.arange(len(sets))
-    for start in range(0, len(sets), 128):
-        common = shared[start : start + 128].astype(np.int64)
-        union = sizes[start : start + 128, None] + sizes - common
+    sizes, shared = np.array([len(own) for own in sets]), _overlaps(sets)
+    lowest = np.arange(len(sets))
+    for start in range(0, len(sets), _ROWS_PER_TEST):
+        rows = slice(start, start + _ROWS_PER_TEST)
+        common = shared[rows].astype(np.int64)
+        union = sizes[rows, None] + sizes - common
         one, other = np.nonzero(threshold.denominator * common >= threshold.numerator * union)
         lowest = lowest_connected(len(sets), lowest[start + one], lowest[other])[lowest]
     return lowest

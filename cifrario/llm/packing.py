@@ -29,10 +29,10 @@ def pack_pieces(
 ) -> DataFrame:
     """Add `sequence_id` and `offset`, the place in that sequence, to (doc_id, piece, length, ...).
 
-    Offsets are gapless from 0, and no sequence exceeds `capacity`; a longer piece is an error. Other
-    columns are carried along, except any with these two names. Rows with a null among the three
-    columns are left out, and rows equal in all three are one piece and get one place. Pieces of equal
-    length are taken in the order of their ids, so the result does not depend on the partitioning.
+    Offsets are gapless from 0, and no sequence exceeds `capacity`; a longer piece is an error.
+    Other columns are carried along, except any with these two names. Rows with a null among the
+    three columns are left out, and rows equal in all three are one piece and get one place. Equally
+    long pieces are taken in the order of their ids, so the partitioning does not affect the result.
     """
     if fan_in < 2:
         raise ValueError("A level of the tree must merge at least two tasks.")
@@ -49,15 +49,16 @@ def pack_pieces(
         underfull = np.flatnonzero((fills > 0) & (fills < nearly_full * capacity))
         # Sending only the emptiest keeps every task of the tree small. Little is lost by that, as
         # two bins merge only if one is at most half full, and best fit leaves one such bin.
-        rising = underfull[np.argsort(fills[underfull], stable=True)][: 1 + items_per_task // fan_in]
+        emptiest = underfull[np.argsort(fills[underfull], stable=True)]
         staying = np.ones(len(items), dtype=bool)
-        staying[rising] = False
+        staying[emptiest[: 1 + items_per_task // fan_in]] = False
         placed = items.append_column("bin", [names[firsts]]).append_column("offset", [offsets])
         return placed.append_column("residual", pa.array(fills, mask=staying))
 
     def pack_leaf(items: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        return packed(items.sort_by(order), items["task"].to_numpy() + leaves * np.arange(len(items)))
+        names = items["task"].to_numpy() + leaves * np.arange(len(items))
+        return packed(items.sort_by(order), names)
 
     def pack_bins(items: pa.Table) -> pa.Table:
         items = items.sort_by([("length", "descending"), ("name", "ascending")])
@@ -79,7 +80,8 @@ def pack_pieces(
     while levels:
         placed = _follow(levels.pop(), placed)
     places = placed.select(*keys, F.col("bin").alias("sequence_id"), "offset")
-    return pieces.join(places.hint("shuffle_hash"), keys).select(pieces["*"], "sequence_id", "offset")
+    joined = pieces.join(places.hint("shuffle_hash"), keys)
+    return joined.select(pieces["*"], "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Put each item in turn into the fullest bin that has room for it.
 
-    Returns per item the first item of its bin, its offset there, and for first items the bin's fill.
+    Returns per item its bin's first item, its offset there, and for first items the bin's fill.
     """
     rooms: list[int] = []
     bins_by_room: dict[int, list[int]] = defaultdict(list)

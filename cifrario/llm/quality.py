@@ -6,8 +6,6 @@ bag of passages, and the model learns from the documents' labels which passages
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

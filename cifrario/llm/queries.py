@@ -43,7 +43,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality, with a fifth of the labels held out to judge the scores by."""
+    """Score every document's quality, with a fifth of the labels held out for judging that."""
     docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
     model = fit_quality(docs, Inputs(spark, data_dir).table("labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score"))
@@ -95,7 +95,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's secrets as `kind:start:end`, with counts and a digest of the patterns'."""
+    """List every document's secrets as `kind:start:end`; count and digest the pattern matches."""
 
     def of(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))

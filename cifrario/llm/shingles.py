@@ -43,7 +43,7 @@ def sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes; a text of fewer words is one shingle."""
+    """Each text's distinct shingles as sorted 64-bit hashes; a shorter text is one shingle."""
     words = spaced_words(pc.ascii_lower(texts))
     grams, _ = ngram_hashes(words.hashes(), words.bounds, shingle_words)
     sets = []

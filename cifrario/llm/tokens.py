@@ -74,7 +74,7 @@ def token_pieces(
     """Return doc_id, piece (from 0), start, length and ids (little-endian unsigned 32-bit).
 
     A document is its ids under the `tokenizer` file followed by `end_id`. Only one of more than
-    `max_tokens` is cut, into pieces of that length and a rest; `start` counts the ids before a piece.
+    `max_tokens` is cut, into pieces of that length and a rest; `start` counts the earlier ids.
     A null or empty text is just `end_id`, rows without an id are left out, and rows that share an
     id are one document.
     """

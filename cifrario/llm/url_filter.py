@@ -110,7 +110,7 @@ def _ascii_lower(text: Column | str) -> Column:
 
 
 def _host_key(host: str) -> Column:
-    """`www.example.net` as `net.example.www.`; the last dot keeps `net.` from fitting `network.`."""
+    """`www.example.net` as `net.example.www.`; the last dot tells `net.` from `network.`."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(".")).cast("binary")
 
 

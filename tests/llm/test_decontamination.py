@@ -61,9 +61,10 @@ def test_an_item_that_leaked_everywhere_is_found_and_its_template_is_not(spark):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    rows = [(1, None), (2, ""), (3, "?"), (4, "version"), (6, COPIED), (5, COPIED), (None, LONG[-300:])]
+    rows = [(1, None), (2, ""), (3, "?"), (4, "version"), (6, COPIED), (5, COPIED)]
+    rows += [(None, LONG[-300:])]
     items = frame(spark, ITEMS, rows).selectExpr("*", "1 AS doc_id")
-    report = rows_of(contamination_report(docs, items), "doc_id", "contaminated", "n_items", "item_id")
+    report = rows_of(contamination_report(docs, items).drop("identity", "start", "end"))
     leaks = {4: (True, 1, 5), 5: (True, 1, 5), 2**62: (True, 1, None)}
     assert report == [(n, *leaks.get(n, (False, 0, None))) for n in sorted(ODD_TEXTS)]
     assert rows_of(contamination_report(docs.limit(0), items)) == []

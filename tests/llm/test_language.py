@@ -17,7 +17,8 @@ NORTH, SOUTH, SOUTH_CYRILLIC = "sk or ten ah wy gh", "ba de ki lo mu na", "ба
 def model(spark):
     kinds = [("north", NORTH), ("south", SOUTH), ("south", SOUTH_CYRILLIC)] * 60
     rows = [(n, prose(n, 60, syllables), lang) for n, (lang, syllables) in enumerate(kinds)]
-    rows += [rows[0], (-1, None, "void"), (-2, "123", "void"), (-3, "zz", None), (None, "q", "void")]
+    rows += [rows[0], (-1, None, "void"), (-2, "123", "void"), (-3, "zz", None)]
+    rows += [(None, "q", "void")]
     return fit_languages(frame(spark, "doc_id long, text string, lang string", rows))
 
 

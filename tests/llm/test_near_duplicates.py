@@ -44,7 +44,7 @@ def test_classes_equal_comparing_all_pairs(spark):
     lowest = lowest_reachable(range(len(texts)), links)
 
     found = near_duplicate_classes(documents(spark, texts), 3, 0.85, leaf_size=16, block_size=40)
-    assert rows_of(found) == [(n, len(own), lowest[n], lowest[n] == n) for n, own in enumerate(sets)]
+    assert rows_of(found) == [(n, len(sets[n]), first, first == n) for n, first in lowest.items()]
 
 
 def test_the_threshold_itself_links(spark):
@@ -52,7 +52,8 @@ def test_the_threshold_itself_links(spark):
         return " ".join(f"{name}{n}" for n in range(words))
 
     docs = documents(spark, [text("a", 100), text("a", 85), text("b", 100), text("b", 84)])
-    assert rows_of(near_duplicate_classes(docs, 1, 0.85), "component_id") == [(0,), (0,), (2,), (3,)]
+    classes = near_duplicate_classes(docs, shingle_words=1, threshold=0.85)
+    assert rows_of(classes, "component_id") == [(0,), (0,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("recall", [0.7, 0.999])
@@ -79,7 +80,8 @@ def test_odd_rows(spark):
 
 
 def test_shingles_tell_words_apart_by_every_byte_and_by_order():
-    texts = ["a b", "b a", "a\0 b", "ab", "É", "é", "a\xa0b", "abcdefgh12345678", "12345678abcdefgh"]
+    texts = ["a b", "b a", "a\0 b", "ab", "É", "é", "a\xa0b"]
+    texts += ["abcdefgh12345678", "12345678abcdefgh"]
     texts += ["x" * size for size in range(1, 40)] + ["x" * size + "y" for size in range(40)]
     sets = shingle_sets(pa.array([*texts, "A\v\f\r\n\tB "], pa.large_string()), 3)
     assert len({int(own[0]) for own in sets}) == len(texts) and sets[0] == sets[-1]

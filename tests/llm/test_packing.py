@@ -40,7 +40,8 @@ def fills_of(packed, capacity):
 @pytest.mark.parametrize("tokenizer", [TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_equal_tokenizing_each_whole_text(spark, tokenizer):
     chance = random.Random(0)
-    parts = [*"aZΣςİß7'.,! \t\n\r\v\f\x1c\x85\xa0😀語", chr(0x301), chr(0x2003), "'s", "<|endoftext|>"]
+    parts = [*"aZΣςİß7'.,! \t\n\r\v\f\x1c\x85\xa0😀語", chr(0x301), chr(0x2003)]
+    parts += ["'s", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 60))) for _ in range(600)]
     pieces = token_pieces(documents(spark, texts), tokenizer, max_tokens=16, end_id=0)
     assert rows_of(pieces) == list(plain_pieces(enumerate(texts), tokenizer, 16))

@@ -34,8 +34,8 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(model):
 
 
 def test_the_gradient_equals_finite_differences():
-    chance = np.random.default_rng(0)
-    bags, labels = attention.Bags(chance.normal(size=(9, 4)), np.array([1, 5, 3])), np.array([1, 0, 1])
+    chance, labels = np.random.default_rng(0), np.array([1, 0, 1])
+    bags = attention.Bags(chance.normal(size=(9, 4)), np.array([1, 5, 3]))
     weights = attention.Weights(*(chance.normal(0, 0.3, w.shape) for w in attention.untrained(4)))
 
     def loss(name, change):
@@ -44,7 +44,8 @@ def test_the_gradient_equals_finite_differences():
 
     for name, slope in attention.gradient(weights, bags, labels)._asdict().items():
         step = 1e-6 * chance.normal(size=slope.shape)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), 1e-4)
+        measured = (loss(name, step) - loss(name, -step)) / 2
+        assert measured == pytest.approx((slope * step).sum(), 1e-4)
 
 
 def test_odd_rows_are_all_scored(spark, model):
