@@ -20,7 +20,7 @@ from cifrario.sources.inputs import Inputs
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the labelled documents, rejects; without labels, nothing."""
+    """Drop what a classifier fitted on the labelled texts rejects; without labels, nothing."""
     model = fit_quality(docs, Inputs(spark, sf_dir).table("labels"))
     return docs.where(quality_score(model) >= MIN_QUALITY)
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`; each result is written as Parquet and read back."""
+    """Apply all stages to the table `documents`; each result is written and read back."""
     docs = Inputs(spark, sf_dir).table("documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
