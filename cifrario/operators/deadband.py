@@ -129,7 +129,8 @@ def _keep(
         for stride in _strides(values, tolerance, ends[series]):
             reached[stride[reached]] = True
         kept = np.flatnonzero(reached[:-1])
-        numbers = np.arange(1, len(kept) + 1) + (moved - np.searchsorted(kept, firsts))[series[kept]]
+        offsets = moved - np.searchsorted(kept, firsts)
+        numbers = np.arange(1, len(kept) + 1) + offsets[series[kept]]
         yield batch.take(kept).append_column(name, pa.array(numbers))
 
         if len(kept) and kept[-1] >= firsts[-1]:

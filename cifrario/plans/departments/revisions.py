@@ -30,7 +30,9 @@ _FIGURES = (
 REVISED = Table(
     "panel_revisado", f"fila bigint, entrega date, {_FIGURES}", tuple(KEY), partition_by=("fecha",)
 )
-FIRST_PUBLISHED = Table("panel_primera_entrega", f"fila bigint, {_FIGURES}", partition_by=("fecha",))
+FIRST_PUBLISHED = Table(
+    "panel_primera_entrega", f"fila bigint, {_FIGURES}", partition_by=("fecha",)
+)
 SNAPSHOT = Table("panel_instantanea", f"fila bigint, {_FIGURES}")
 SNAPSHOT_CHANGES = Table("informes/panel_diferencias", f"lado string, {_FIGURES}")
 

@@ -64,8 +64,8 @@ def regional_indices(prices: DataFrame, names: Mapping[int, str]) -> DataFrame:
 
     That is little, however many products the price table holds, and is then marked for broadcast.
     """
-    own = prices.where("id_producto = 0")
-    return broadcast_if_small(to_wide(own, ["id_region", "fecha"], "id_subdivision", "valor", names))
+    own, place = prices.where("id_producto = 0"), ["id_region", "fecha"]
+    return broadcast_if_small(to_wide(own, place, "id_subdivision", "valor", names))
 
 
 def national_composite(

@@ -77,7 +77,8 @@ def publish_prices(inputs: Inputs, store: Store) -> Outcome:
     def editions_in(table: Table) -> DataFrame:
         return store.read(table).select(*EDITION).distinct()
 
-    due = editions_in(INDICES).intersect(editions_in(MONTHLY_RATES)).subtract(editions_in(BULLETINS))
+    both_grew = editions_in(INDICES).intersect(editions_in(MONTHLY_RATES))
+    due = both_grew.subtract(editions_in(BULLETINS))
     issued = store.add(BULLETINS, bulletins(due, store.read(INDICES), inputs.catalog))
     notice = store.read_load(issued)
     return Outcome(store.read(BULLETINS), [*loads, issued], notice=notice, signals=[issued])

@@ -65,7 +65,7 @@ def unknown_labels(grid: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def beside_indices(values: DataFrame) -> DataFrame:
-    """From both sheets' `block_values`: each variation beside its index, the greatest if repeated."""
+    """Of both sheets' `block_values`, each variation beside its index; the greatest if several."""
     key, sheet = ["libro_id", "id_region", "id_subdivision", "fecha"], F.col("hoja")
     indices = values.where(sheet == INDEX_SHEET).groupBy(*key).agg(F.max("valor").alias("valor"))
     variations = values.where(sheet == VARIATION_SHEET).withColumnRenamed("valor", "var_mensual")

@@ -81,8 +81,8 @@ def publish_baskets(inputs: Inputs, store: Store, repair: bool = False) -> Outco
 def publish_activity(inputs: Inputs, store: Store) -> Outcome:
     """Load the activity workbooks and, once both of their tables grew, rank the sectors."""
     loaded = estimator.load_activity(inputs, store)
-    sources = _states(store, loaded)
-    ranked = _follow(_build_activity_bulletin, inputs, store, [ACTIVITY_BULLETIN], sources, when=all)
+    sources, derived = _states(store, loaded), [ACTIVITY_BULLETIN]
+    ranked = _follow(_build_activity_bulletin, inputs, store, derived, sources, when=all)
     return _chained(loaded, ranked)
 
 

@@ -77,7 +77,8 @@ def load_air_passengers(inputs: Inputs, store: Store) -> Outcome:
         lambda: store.replace(PASSENGERS, passengers(grid)),
         lambda: store.report("aeropuertos_sin_tabla", workbooks_without_table(grid)),
     )
-    export_series(store, AIRPORT_SERIES, PASSENGERS, ["libro_id", "fila", "aeropuerto"], "pasajeros")
+    airport = ["libro_id", "fila", "aeropuerto"]
+    export_series(store, AIRPORT_SERIES, PASSENGERS, airport, "pasajeros")
     return Outcome.of(store, load)
 
 

@@ -34,7 +34,11 @@ def append_newer(
 
 
 def upsert_newer(
-    store: Store, table: Table, rows: DataFrame, version: Sequence[str], among: Column | str = "true"
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    version: Sequence[str],
+    among: Column | str = "true",
 ) -> Load:
     """Write the rows whose key is new, or whose `version` columns exceed the stored ones.
 
@@ -59,7 +63,7 @@ def append_surplus(
     """For each group that has more rows than are stored, append those whose `key` it lacks.
 
     New rows may lie anywhere, and a group that has not grown appends nothing. A key is never null.
-    If it may repeat, give the `order` of its rows: with n of them stored, those after the n-th are new.
+    If it may repeat, give the `order` of its rows: with n stored, those after the n-th are new.
     """
     if not store.has(table):
         return store.add(table, rows)
@@ -141,8 +145,9 @@ def reload_grown(
         return _reload_by_size(store, table, rows, operator.gt)
     key, stored, rows = list(table.key), store.read(table), stage(table.conform(rows))
     differing = differences(*(join_summary(side, suspect, key, "semi") for side in (stored, rows)))
-    chosen = _groups_by_size(rows, stored, key, operator.gt).select(key).union(differing.select(key))
-    return store.add(table, join_summary(rows, chosen.distinct(), key, "left_semi"))
+    grown = _groups_by_size(rows, stored, key, operator.gt)
+    chosen = grown.select(key).union(differing.select(key)).distinct()
+    return store.add(table, join_summary(rows, chosen, key, "left_semi"))
 
 
 def reload_resized(

@@ -9,8 +9,8 @@ starts a new version, and the other writes add a load to the current one. Nothin
 or deleted, so a reader sees a table as it was before a write or after it, and a load costs what
 it adds, not what the table holds. A table takes one writer at a time.
 
-Beside the marker of a derived table lie empty `_FROM_...` files, which name the states of the sources
-that it was built from. Unlike file times, they survive a copy of the store.
+Beside the marker of a derived table lie empty `_FROM_...` files, which name the states of the
+sources that it was built from. Unlike file times, they survive a copy of the store.
 """
 
 from __future__ import annotations

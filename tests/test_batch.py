@@ -63,7 +63,8 @@ def test_the_command_line_takes_entered_rates_and_keeps_notices(spark, small_tab
     rates = ["--rates", "ipc_rem:2024-01:10,20"]
     assert cli.main(["run", *jobs, *rates, "--data", small_tables, "--store", store.root]) == 0
     entered = store.read(CUMULATED).where("ipc_rem IS NOT NULL")
-    assert set(rows_of(entered.selectExpr("month(fecha)", "round(ipc_rem_acum)"))) == {(1, 10), (2, 32)}
+    compounded = entered.selectExpr("month(fecha)", "round(ipc_rem_acum)")
+    assert set(rows_of(compounded)) == {(1, 10), (2, 32)}
     assert store.read_report("aviso_load_pensionable_pay").count() > 0
 
 

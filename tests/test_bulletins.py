@@ -35,7 +35,8 @@ def assert_figures(result, columns, *expected):
 def test_the_headline_cuts_towards_zero_and_the_history_downwards(spark):
     months = {"2023-03": 50.0, "2023-12": 0.0, "2024-02": 100.0, "2024-03": 97.61}
     prices = table(spark, "ipc_valores", [price(*month) for month in months.items()] * 2)
-    assert_figures(headlines(prices), ["periodo", *VARIATIONS], ("Marzo del 2024", -2.3, 95.2, None))
+    march = ("Marzo del 2024", -2.3, 95.2, None)
+    assert_figures(headlines(prices), ["periodo", *VARIATIONS], march)
     assert_figures(
         variation_history(prices).where("fecha > '2024-01-01'"),
         ["fecha", "valor", *VARIATIONS],
@@ -71,7 +72,8 @@ def test_the_national_composite_weighs_the_regions_that_have_a_value(spark):
 
 
 def test_activity_sectors_are_ranked_by_their_own_last_rows(spark):
-    values = [(1, "2023-12", 100.0), (1, "2024-02", 110.0), (2, "2023-11", 80.0), (2, "2023-12", 100.0)]
+    values = [(1, "2023-12", 100.0), (1, "2024-02", 110.0)]
+    values += [(2, "2023-11", 80.0), (2, "2023-12", 100.0)]
     rows = [(1, "emae", sector, day(month), value) for sector, month, value in values]
     catalog = table(spark, "catalogo", [("Pesca", "actividad", 1), ("Minas", "actividad", 2)])
     assert_figures(
@@ -109,8 +111,8 @@ def test_a_record_high_is_the_earliest_of_equal_months(spark):
 
 
 def test_real_wages_weigh_departments_by_their_jobs(spark):
-    figures = [("2023-01", 1, 1, 100), ("2023-01", 2, 3, 500), ("2024-01", 1, 1, 9), ("2024-01", 1, 2, 1000)]
-    figures += [("2024-01", 2, -99, 7)]
+    figures = [("2023-01", 1, 1, 100), ("2023-01", 2, 3, 500)]
+    figures += [("2024-01", 1, 1, 9), ("2024-01", 1, 2, 1000), ("2024-01", 2, -99, 7)]
     rows = [
         (n, day(month), "total", day(month), department, 18, "47", posts, wage)
         for n, (month, department, posts, wage) in enumerate(figures)
@@ -160,7 +162,8 @@ def test_forecasts_are_scored_as_first_published(spark):
 
 
 def test_the_exchange_bulletin_carries_a_price_over_an_unreadable_day(spark):
-    texts = {"01-01 10": "1", "03-01 10": "7", "03-01 18": "$ 1.000,00", "03-02 10": "s/c", "03-05 10": "950"}
+    texts = {"01-01 10": "1", "03-01 10": "7", "03-01 18": "$ 1.000,00"}
+    texts |= {"03-02 10": "s/c", "03-05 10": "950"}
     rows = [reading(n, "blue", f"2024-{at}:00", text) for n, (at, text) in enumerate(texts.items())]
     assert_figures(
         recent_variations(table(spark, "lecturas", rows)),

@@ -99,7 +99,7 @@ def activity(sectors):
     ],
     ids=["corrected and repeated label", "row finalised late", "new sector"],
 )
-def test_a_sheet_that_grows_in_the_middle_equals_a_fresh_load(spark, overlapped, job, first, second):
+def test_growth_in_the_middle_equals_a_fresh_load(spark, overlapped, job, first, second):
     def check(job, first, second):
         def load(cells, store):
             return job(inputs_of(spark, celdas=cells, catalogo=PRICE_CATALOG), store)
@@ -118,7 +118,8 @@ def test_editions_taken_at_once_equal_taking_them_in_turn(spark, store):
     for group in range(60):
         stored = []
         for number in sorted(chance.sample(range(20), 6)):
-            offered = [(group, number, key) for key in chance.choices(range(12), k=chance.randrange(9))]
+            keys = chance.choices(range(12), k=chance.randrange(9))
+            offered = [(group, number, key) for key in keys]
             known = {key for *_, key in stored}
             if len(offered) > len(stored):
                 stored += [row for row in offered if row[2] not in known]
@@ -131,7 +132,7 @@ def test_editions_taken_at_once_equal_taking_them_in_turn(spark, store):
     assert rows_of(store.read(target)) == sorted(expected)
 
 
-@pytest.mark.parametrize("unwritten", [prices.MONTHLY_RATES, prices.BULLETINS], ids=lambda t: t.name)
+@pytest.mark.parametrize("unwritten", [prices.MONTHLY_RATES, prices.BULLETINS])
 def test_a_stopped_price_release_issues_its_bulletin_once(spark, store, stopped_before, unwritten):
     general, bread = ["100", "110", "120", "122.868"], ["50", "50", "80", "100"]
     # The variation sheet of the second edition lags a month.
@@ -159,9 +160,9 @@ def test_a_stopped_price_release_issues_its_bulletin_once(spark, store, stopped_
 
 def each_edition(connection, kind, query):
     """Per workbook and edition in order, the rows that `query` gives for that edition alone."""
-    listed = f"SELECT DISTINCT libro_id, edicion FROM ediciones WHERE fuente = '{kind}' ORDER BY ALL"
-    editions = connection.sql(listed).fetchall()
-    cells = f"SELECT * REPLACE ([libro_id, edicion] AS libro_id) FROM ediciones WHERE fuente = '{kind}'"
+    source = f"FROM ediciones WHERE fuente = '{kind}'"
+    editions = connection.sql(f"SELECT DISTINCT libro_id, edicion {source} ORDER BY ALL").fetchall()
+    cells = f"SELECT * REPLACE ([libro_id, edicion] AS libro_id) {source}"
     rows = connection.sql(f"WITH celdas AS ({cells}) FROM ({expected_sql(query)})").fetchall()
     return {key: [row[1:] for row in rows if tuple(row[0]) == key] for key in editions}
 
@@ -197,7 +198,8 @@ def test_the_basket_release_equals_its_steps_edition_by_edition(spark, tables):
     expected, connection, states = [], connect(tables), {}
     latest = f"""SELECT fecha, cba_nea, cbt_nea, vmensual_ipc
         FROM ({expected_sql("basket_indicator_table")}) ORDER BY fecha DESC LIMIT 1"""
-    for (workbook, number), rows in each_edition(connection, "canasta", "basket_sheet_load").items():
+    editions = each_edition(connection, "canasta", "basket_sheet_load")
+    for (workbook, number), rows in editions.items():
         size, month, *_, inflation = states.setdefault(workbook, (0, None, None, None, None))
         reason = "reparacion" if month and inflation is None else "sin_cambio"
         reason = "crecio" if len(rows) > size else reason
@@ -208,22 +210,25 @@ def test_the_basket_release_equals_its_steps_edition_by_edition(spark, tables):
                 for month, values in months.items()
                 for name, value in zip(["cba_nea", "cbt_nea"], values)
             ]
-            connection.register("series_mensuales", table(spark, "series_mensuales", series).toArrow())
+            series = table(spark, "series_mensuales", series).toArrow()
+            connection.register("series_mensuales", series)
             states[workbook] = len(rows), *(connection.sql(latest).fetchall() or [[None] * 4])[0]
         expected.append((workbook, number, reason, *states[workbook]))
     assert {row[2] for row in expected} == {"crecio", "reparacion", "sin_cambio"}
     assert_same_rows(baskets.basket_automatic_repair(spark, tables).collect(), expected)
 
 
-def test_a_basket_repair_is_decided_from_the_store_and_survives_a_stop(spark, store, stopped_before):
+def test_the_store_decides_a_basket_repair_that_survives_a_stop(spark, store, stopped_before):
     index = general_index(5, m202310=100.0, m202311=None)
 
     def given(number, *regional):
-        return inputs_of(spark, ediciones=edition(number, basket_sheets(*regional)), ipc_valores=index)
+        cells = edition(number, basket_sheets(*regional))
+        return inputs_of(spark, ediciones=cells, ipc_valores=index)
 
     baskets.publish_basket_editions(given(1, "70", "75"), store)
-    stopped_before(baskets.POVERTY_LINES, baskets.publish_basket_editions, given(3, "70", "150"), store)
-    assert baskets.publish_basket_editions(given(3, "70", "150"), store).bulletin_due
+    revised = given(3, "70", "150")
+    stopped_before(baskets.POVERTY_LINES, baskets.publish_basket_editions, revised, store)
+    assert baskets.publish_basket_editions(revised, store).bulletin_due
     assert rows_of(store.read(baskets.POVERTY_LINES), "cba_nea") == [(70,), (150,)]
 
     assert not baskets.publish_basket_editions(given(2, "1", "2"), store).loaded
@@ -244,7 +249,8 @@ def test_a_repair_reaches_the_poverty_line_table(spark, store):
         return inputs_of(spark, celdas=basket_sheets("70", latest), ipc_valores=index)
 
     def published(inputs):
-        return rows_of(releases.publish_baskets(inputs, store).result, "cba_nea", "vmensual_ipc")[-1]
+        lines = releases.publish_baskets(inputs, store).result
+        return rows_of(lines, "cba_nea", "vmensual_ipc")[-1]
 
     assert published(given("75", None)) == (75, None)
     assert published(given("80", 125.0)) == (80, 0.25)
@@ -255,7 +261,8 @@ def test_a_repair_reaches_the_poverty_line_table(spark, store):
 
 def test_late_prices_fill_the_supermarket_release_of_any_region(spark, store, tmp_path):
     rows = {4: {0: "Lejanía"}, 5: {2: "enero", 3: "500"}, 6: {2: "febrero", 3: "660"}}
-    given = {"celdas": sheet("supermercado", rows, 5), "catalogo": [("Lejanía", "bloque", 1, 8, 18)]}
+    area = ("Lejanía", "bloque", 1, 8, 18)
+    given = {"celdas": sheet("supermercado", rows, 5), "catalogo": [area]}
 
     def publish(store, **index):
         inputs = inputs_of(spark, ipc_valores=general_index(8, **index), **given)
@@ -290,7 +297,8 @@ def test_pay_news_signals_its_bulletin_and_what_comes_too_late_is_reported(spark
 
     history += [(1, "ripte", 0, day("2024-02"), 110.0)]
     readings += [reading(2, "ripte", "2024-03-02", "110"), reading(4, "ripte", "2024-04-01", "130")]
-    outcome = load_pensionable_pay(inputs_of(spark, series_mensuales=history, lecturas=readings), store)
+    later = inputs_of(spark, series_mensuales=history, lecturas=readings)
+    outcome = load_pensionable_pay(later, store)
     assert outcome.bulletin_due and rows_of(outcome.result, "valor") == [(100,), (120,), (130,)]
     assert rows_of(store.read_report("ripte_lecturas_tardias"), "lectura_id") == [(2,)]
     assert rows_of(store.read_report("ripte_meses_ignorados")) == [(1, day("2024-02"), 110)]

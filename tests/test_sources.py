@@ -135,7 +135,8 @@ def test_pdf_text_is_put_in_reading_order():
     [
         b"q 1 0 0 1 0 80 cm BT (b) Tj ET Q q 1 0 0 1 0 90 cm BT (a) Tj ET Q BT 9 80 Td (c) Tj ET",
         b"1 0 0 -1 0 99 cm BT 1 0 0 -1 0 10 Tm (a) Tj 0 -10 Td (b) Tj 9 0 Td (c) Tj ET",
-        b"% (no) Tj\nq .1 0 0 .1 0 0 cm BT 90 804 Td (c) Tj ET Q BT 0 80.6 Td (b) Tj 0 9 Td (a) Tj ET",
+        b"% (no) Tj\nq .1 0 0 .1 0 0 cm BT 90 804 Td (c) Tj ET Q"
+        b" BT 0 80.6 Td (b) Tj 0 9 Td (a) Tj ET",
     ],
     ids=["moved", "flipped", "scaled"],
 )

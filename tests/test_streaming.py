@@ -99,7 +99,7 @@ def test_revisions_replace_their_keys_contribution(feed, store, stop_after_write
 
 
 @pytest.mark.parametrize("writes", [1, 2])
-def test_a_late_download_changes_the_verdict_on_its_successor(feed, store, stop_after_write, writes):
+def test_a_late_download_changes_its_successors_verdict(feed, store, stop_after_write, writes):
     def deliver(contents: dict):
         rows = [download(number * 10**5, "parque", text) for number, text in contents.items()]
         feed("descargas", lambda stream: news.follow_news(stream, store), *rows)
