@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cifrario.functions.codes import look_up
 from cifrario.llm.arrays import plain_bytes, run_starts, slices
 from cifrario.llm.corpus import bucket_totals, one_per_id
 
@@ -25,7 +26,7 @@ MAX_CENTROIDS = 1024
 _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
 _NGRAM_BYTES = (2, 3, 4)
-_CLUSTER_ROUNDS = 6
+_CLUSTER_PASSES = 6
 _TEXTS_PER_CENTROID = 20
 
 SparseVector = tuple[np.ndarray, np.ndarray]
@@ -49,16 +50,16 @@ def fit_languages(
     """Learn the languages of `docs` (doc_id, text, lang).
 
     Document frequencies are counted over all rows. Each language is clustered in a task of its own,
-    on its first `max_texts_per_language` texts in a fixed pseudo-random order. It rejects a text
+    on a fixed pseudo-random sample of at most `max_texts_per_language` texts. It rejects a text
     whose cosine is below `rejection_ratio` times that which 95% of those texts reach.
 
     Rows with a null id or language, or without a letter, teach nothing, and rows that share an id
     count once. A model that learnt nothing calls every text undetermined.
     """
     known = one_per_id(docs.select("doc_id", "text", "lang").where(F.isnotnull("lang")))
-    [languages] = known.agg(F.count_distinct("lang")).first()
-    if languages * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"{languages} languages would need more than {MAX_CENTROIDS} centroids.")
+    sizes = dict(known.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect())
+    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
+        raise ValueError(f"So many languages would need more than {MAX_CENTROIDS} centroids.")
     known = known.where(F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(known)
 
@@ -72,7 +73,10 @@ def fit_languages(
         return pa.Table.from_pylist([found])
 
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = known.withColumn("turn", turn).where(F.col("turn") <= max_texts_per_language)
+    # Thinning the rows in the scan keeps a common language from sending all its texts to one task.
+    ticket = F.pmod(F.xxhash64("doc_id"), look_up("lang", sizes or {UNDETERMINED: 1}))
+    drawn = known.where(ticket < 2 * max_texts_per_language)
+    sample = drawn.withColumn("turn", turn).where(F.col("turn") <= max_texts_per_language)
     schema = "lang string, floor double, centroids array<float>"
     fitted = sample.groupBy("lang").applyInArrow(cluster, schema).toArrow().sort_by("lang")
     centroids = fitted["centroids"].combine_chunks()
@@ -163,7 +167,7 @@ def _cosines(vectors: Iterable[SparseVector], centroids: np.ndarray) -> np.ndarr
 def _spherical_means(vectors: list[SparseVector], count: int) -> np.ndarray:
     """Up to `count` unit centroids as columns, starting from the first vectors."""
     members = np.arange(count)
-    for _ in range(_CLUSTER_ROUNDS):
+    for _ in range(_CLUSTER_PASSES):
         sums = np.zeros((count, _BUCKETS), dtype=np.float32)
         for cluster, (buckets, weights) in zip(members, vectors):
             sums[cluster, buckets] += weights
