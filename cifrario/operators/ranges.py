@@ -29,12 +29,15 @@ def even_ranges(rows: DataFrame, key: Column | str, ranges: int | None = None) -
 def range_starts(rows: DataFrame, key: Column | str, ranges: int | None = None) -> list:
     """Sorted values of `key`, which has few repeats, that cut `rows` about evenly.
 
-    The rows with the lowest hashes serve as the sample, so a repeated task gives the same answer.
+    They come from a sample by hash, whose size depends on the number of ranges alone.
     """
-    size = SAMPLES_PER_RANGE * min(ranges or parts_for(rows), MAX_RANGES)
-    keys = rows.select(as_column(key).alias("key")).dropna()
-    sample = sorted({value for (value,) in keys.orderBy(F.xxhash64("key")).limit(size).collect()})
-    return sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    ranges = min(ranges or parts_for(rows), MAX_RANGES)
+    size = SAMPLES_PER_RANGE * ranges
+    is_sampled = F.xxhash64(key) % max(1, rows.count() // size) == 0
+    keys = rows.where(is_sampled).select(key).dropna().distinct().limit(4 * size)
+    sample = sorted(value for (value,) in keys.collect())
+    ranges = min(ranges, 2 * len(sample) // SAMPLES_PER_RANGE)
+    return [sample[number * len(sample) // ranges] for number in range(1, ranges)]
 
 
 def range_number(key: Column | str, starts: Sequence) -> Column:

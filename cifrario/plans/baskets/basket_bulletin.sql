@@ -13,12 +13,12 @@ SELECT id_area, fecha, canasta, adulto, adulto * 3.09 AS familia,
   lag(adulto) OVER w * 3.09 AS familia_anterior,
   (adulto / nullif(lag(adulto) OVER w, 0) - 1) * 100 AS var_mensual,
   (adulto / nullif(lag(adulto, 12) OVER w, 0) - 1) * 100 AS var_interanual,
+  if(yearly IS NULL, NULL, monthly) AS inflacion_mensual,
+  if(monthly IS NULL, NULL, yearly) AS inflacion_interanual,
   nombre || ' del ' || year(fecha) AS periodo,
   CASE var_mensual < 0 WHEN true THEN 'disminuyó' WHEN false THEN 'aumentó' END AS sentido_mensual,
   CASE var_interanual < 0 WHEN true THEN 'disminuyó' WHEN false THEN 'aumentó' END
-    AS sentido_interanual,
-  if(yearly IS NULL, NULL, monthly) AS inflacion_mensual,
-  if(monthly IS NULL, NULL, yearly) AS inflacion_interanual
+    AS sentido_interanual
 FROM (FROM inflation UNPIVOT INCLUDE NULLS (adulto FOR canasta IN (cba_nea, cbt_nea)))
 JOIN month_names ON mes = month(fecha)
 WINDOW w AS (PARTITION BY id_area, canasta ORDER BY fecha)

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a few years of monthly folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Sketches are grouped by province or sector and year: a few thousand groups at most.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams remember every key, which is more than the heap should hold.
