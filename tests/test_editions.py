@@ -12,6 +12,7 @@ from cifrario.plans.activity.estimator import load_activity
 from cifrario.plans.activity.industry import load_provincial_industry
 from cifrario.plans.baskets import release as baskets
 from cifrario.plans.baskets.sheets import load_baskets
+from cifrario.plans.employment.revisions import employment_revisions
 from cifrario.plans.fuel.exports import VECTORS, publish_fuel
 from cifrario.plans.fuel.sales import load_fuel_sales
 from cifrario.plans.prices import release as prices
@@ -218,6 +219,22 @@ def test_the_basket_release_equals_its_steps_edition_by_edition(spark, tables):
     assert_same_rows(baskets.basket_automatic_repair(spark, tables).collect(), expected)
 
 
+def test_employment_revisions_equal_comparing_the_editions_in_turn(spark, tables):
+    expected, last = [], {}
+    editions = each_edition(connect(tables), "sipa", "employment_sheet_load")
+    for (workbook, number), rows in editions.items():
+        for *place, unadjusted, adjusted in rows:
+            for measure, value in {"con": unadjusted, "sin": adjusted}.items():
+                key = workbook, *place, f"cantidad_{measure}_estacionalidad"
+                earlier, before = last.get(key, (None, value))
+                if before != value:
+                    percent = (value / before - 1) * 100 if before and value is not None else None
+                    expected.append((*key[:-1], number, key[-1], earlier, before, value, percent))
+                last[key] = number, value
+    assert expected
+    assert_same_rows(employment_revisions(spark, tables).collect(), expected)
+
+
 def test_the_store_decides_a_basket_repair_that_survives_a_stop(spark, store, stopped_before):
     index = general_index(5, m202310=100.0, m202311=None)
 
