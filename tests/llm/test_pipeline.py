@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cifrario import runtime
 from cifrario.runtime import stage
 from tests.builders import frame, rows_of
 from tests.llm.samples import (
@@ -36,7 +37,7 @@ def unlabelled(spark, tmp_path_factory):
     return write_inputs(spark, tmp_path_factory.mktemp("inputs"), [], [(1, COPIED)])
 
 
-def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
+def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path, monkeypatch):
     # Clean texts, deliberately corrupted ones, and then one of each kind of copy.
     texts = [f"{prose(n, 90)}\n{prose(500 + n, 60)}" for n in range(60)]
     texts += [prose(n, 150).upper().replace(" ", "!! ") for n in range(60, 80)]
@@ -54,6 +55,9 @@ def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
         if name == "line_dedup":
             expected[81] = prose(81, 90)
         assert rows_of(docs) == [(doc_id, text, len(text)) for doc_id, text in expected.items()]
+
+    # The whole run takes the way of a corpus whose verdicts are too many to broadcast.
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(n,) for n in expected]
 
 
