@@ -54,9 +54,9 @@ def range_number(key: Column | str, starts: Sequence) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def in_turn(*columns: Column) -> Column:
-    """One key that sorts by each of several columns in turn; none of them may be null."""
-    return F.struct(*[column.alias(f"key{number}") for number, column in enumerate(columns)])
+def in_turn(*columns: Column | str) -> Column:
+    """One key that sorts by each of several columns in turn. To cut ranges, none may be null."""
+    return F.struct(*[as_column(column).alias(f"key{n}") for n, column in enumerate(columns)])
 
 
 def _literal(value) -> Column:

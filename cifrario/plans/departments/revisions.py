@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.operators.keyed import first_per_key, pair_latest, without_keys_of
+from cifrario.operators.ranges import in_turn
 from cifrario.operators.reshape import to_long
 from cifrario.plans.departments.panel import (
     FIRST_NEW_RELEASE,
@@ -16,7 +17,6 @@ from cifrario.plans.departments.panel import (
 )
 from cifrario.plans.job import Outcome
 from cifrario.runtime import side_by_side
-from cifrario.sinks.policies import upsert_newer
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
 
@@ -75,8 +75,12 @@ def merge_revisions(inputs: Inputs, store: Store) -> Outcome:
     """
     batch, before = inputs.table("dp_empleo"), store.read(REVISED)
     touched = in_months_of(batch)
+    keyed = batch.where(has_key())
+    pairs = pair_latest(before.where(touched), keyed, KEY, "fila", ["entrega", *MEASURES])
+    # The side that lacks a key has nulls, which sort first.
+    is_newer = in_turn("entrega", "fila") > in_turn("entrega_anterior", "fila_anterior")
     load, _ = side_by_side(
-        lambda: upsert_newer(store, REVISED, current_rows(batch), ["entrega", "fila"], touched),
+        lambda: store.add(REVISED, pairs.where(is_newer)),
         lambda: store.report("panel_sin_clave", batch.where(~has_key())),
     )
     return Outcome(merge_actions(before, store.read_load(load), touched), [load])

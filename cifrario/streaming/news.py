@@ -16,7 +16,6 @@ from cifrario.operators.keyed import join_summary, latest_per_key
 from cifrario.operators.ordering import last_before, look_back
 from cifrario.operators.ranges import even_ranges
 from cifrario.operators.reshape import stack
-from cifrario.runtime import stage
 from cifrario.sinks.store import Store, Table
 from cifrario.streaming import arrivals
 
@@ -65,14 +64,13 @@ def predecessors(store: Store, digests: DataFrame) -> DataFrame:
 def changed_verdicts(digests: DataFrame, stored: DataFrame) -> DataFrame:
     """A verdict on each download that is new or, after a late arrival, has a new predecessor."""
     judged = stored.selectExpr(*digests.columns, "_first", "anterior_id AS _judged_against")
-    downloads = stage(
-        stack([digests, judged])
-        .groupBy(*digests.columns)
-        .agg(*[F.max(name).alias(name) for name in ("_first", "_judged_against")])
+    both = stack([digests, judged])
+    downloads = both.groupBy(*digests.columns).agg(
+        *[F.max(name).alias(name) for name in ("_first", "_judged_against")]
     )
     previous = {"anterior_id": last_before("descarga_id"), "_digest_before": last_before("huella")}
     return (
-        look_back(downloads, *_IN_ORIGIN, even_ranges(downloads, "descarga_id"), **previous)
+        look_back(downloads, *_IN_ORIGIN, even_ranges(both, "descarga_id"), **previous)
         .where("_first IS NULL OR (descarga_id >= _first AND NOT _judged_against <=> anterior_id)")
         .withColumn("es_novedad", ~F.col("huella").eqNullSafe(F.col("_digest_before")))
     )
@@ -82,9 +80,12 @@ def _judge(store: Store, digests: DataFrame, _: int) -> None:
     """Notices are written first: a batch that is repeated after a stop then gives the same ones."""
     if store.has(NOTICES) and not store.has(LATEST):
         store.replace(LATEST, latest_per_key(store.read(NOTICES), *_IN_ORIGIN))
-    # The batch is used several times, and its contents are to be read and hashed once.
-    digests = stage(digests)
-    stored = predecessors(store, digests)
-    arrivals.add_batch(store, NOTICES, changed_verdicts(digests, stored))
-    known = stack([digests, stored.select(*digests.columns)])
-    arrivals.add_batch(store, LATEST, latest_per_key(known, *_IN_ORIGIN))
+    # Both are used several times, and the contents are to be read and hashed once.
+    stored = predecessors(store, digests.persist()).persist()
+    try:
+        arrivals.add_batch(store, NOTICES, changed_verdicts(digests, stored))
+        known = stack([digests, stored.select(*digests.columns)])
+        arrivals.add_batch(store, LATEST, latest_per_key(known, *_IN_ORIGIN))
+    finally:
+        stored.unpersist()
+        digests.unpersist()
