@@ -132,8 +132,9 @@ def rank_rows(
 
     `totals` maps new columns to the ones whose sum they hold. See `look_back` for the rest.
     """
-    chunked, piece = rows.withColumn("_chunk", chunk), [*keys, "_chunk"]
-    group = Window.partitionBy(*keys).orderBy("_chunk")
+    # Led by a hash, most comparisons of the sorts end at their first eight bytes.
+    chunked = rows.withColumns({"_hash": F.xxhash64(*keys), "_chunk": F.zeroifnull(chunk)})
+    piece, group = ["_hash", *keys, "_chunk"], Window.partitionBy("_hash", *keys).orderBy("_chunk")
     sums = {total: F.sum(total).over(_all(group)) for total in totals}
     summaries = (
         chunked.groupBy(*piece)
