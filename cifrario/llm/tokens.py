@@ -18,7 +18,9 @@ from cifrario.llm.corpus import texts_by_id
 from cifrario.llm.vocabularies import read_vocabulary
 
 _MAX_CACHED_BYTES = 48 << 20
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES, _JOINED_BYTES = 5 << 20, 64 << 10
+# A word that is seldom part of another; it separates words that are encoded in one go.
+_MARK = "~"
 # A tokenizer that encodes this as it encodes the words on their own ignores white space.
 _PROBE = "It's  one,\ttwo\r\nand 12 3 . . \u0301e\v\fend of the line "
 
@@ -34,6 +36,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         whole, split = self._encode(pa.array([_PROBE])), self._encode(pa.array(_PROBE.split()))
         self._by_word = whole.flatten() == split.flatten()
+        [self._mark] = self._encode(pa.array([_MARK])).to_pylist()
         self._words = pa.array([], pa.large_string())
         self._ids = self._encode(self._words)
 
@@ -54,11 +57,23 @@ class _Encoder:
         rows[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        encoded = [self._encode_joined(part) for _, part in slices(new, _JOINED_BYTES)]
+        ids = pa.concat_arrays([self._ids, *encoded])
         if ids.nbytes + self._words.nbytes + new.nbytes <= _MAX_CACHED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(rows)
 
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text, which is cheaper, unless the marks cannot be told apart."""
+        text = f" {_MARK} ".join([*words.to_pylist(), ""])
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, dtype=np.uint32)
+        marks = np.flatnonzero(np.isin(ids, self._mark))
+        if len(self._mark) != 1 or len(marks) != len(words):
+            return self._encode(words)
+        bounds = np.append(0, marks - np.arange(len(marks)))
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, marks))
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.uint32())
         parts = [pa.array([], kind)]
@@ -87,6 +102,7 @@ def token_pieces(
         for batch in batches:
             for rows, texts in slices(batch["text"], _SLICE_BYTES):
                 ids, bounds = shared.value["encoder"](texts)
+                pa.default_memory_pool().release_unused()
                 content = np.insert(ids, bounds[1:], end_id).astype("<u4").tobytes()
                 totals = np.diff(bounds).astype(np.int64) + 1
                 text, piece = enumerate_runs(-(-totals // max_tokens))

@@ -43,6 +43,7 @@ def test_pieces_equal_tokenizing_each_whole_text(spark, tokenizer):
     parts = [*"aZΣςİß7'.,! \t\n\r\v\f\x1c\x85\xa0😀語", chr(0x301), chr(0x2003)]
     parts += ["'s", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 60))) for _ in range(600)]
+    texts += ["the mark ~ between joined words, and in~side one~"]
     pieces = token_pieces(documents(spark, texts), tokenizer, max_tokens=16, end_id=0)
     assert rows_of(pieces) == list(plain_pieces(enumerate(texts), tokenizer, 16))
 
