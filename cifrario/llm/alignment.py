@@ -51,17 +51,28 @@ def aligned_blocks(lines: Sequence[int], source: Sequence[int]) -> list[Block]:
 def patience_diff(one: Sequence[int], other: Sequence[int]) -> dict[int, int]:
     """Map positions in `one` to equal elements of `other`, in the same order.
 
-    Equal heads and tails are matched, then the longest ordered chain of the elements that occur
-    once on both sides, and the gaps between those in the same way.
+    The anchors are the longest ordered chain of the elements that occur once on both sides. Each
+    is extended over its equal neighbours, and the gaps that remain are treated in the same way.
+    The sequences' equal heads and tails come last, so they take nothing from an anchor's run.
     """
     partner: dict[int, int] = {}
+
+    def without_equal(end: int, left: range, right: range) -> tuple[range, range]:
+        rest = slice(1, None) if end == 0 else slice(-1)
+        while left and right and one[left[end]] == other[right[end]]:
+            partner[left[end]] = right[end]
+            left, right = left[rest], right[rest]
+        return left, right
+
     gaps = [(range(len(one)), range(len(other)))]
     while gaps:
         left, right = gaps.pop()
-        for end, rest in (0, slice(1, None)), (-1, slice(-1)):
-            while left and right and one[left[end]] == other[right[end]]:
-                partner[left[end]] = right[end]
-                left, right = left[rest], right[rest]
+        if left.start - 1 in partner:
+            left, right = without_equal(0, left, right)
+        if left.stop in partner:
+            left, right = without_equal(-1, left, right)
+        if not (left and right):
+            continue
         single = _occurring_once(other, right)
         shared = _occurring_once(one, left).items() if single else []
         anchors = _longest_rising([(at, single[value]) for value, at in shared if value in single])
@@ -71,6 +82,8 @@ def patience_diff(one: Sequence[int], other: Sequence[int]) -> dict[int, int]:
             left, right = range(at + 1, left.stop), range(other_at + 1, right.stop)
         if anchors:
             gaps.append((left, right))
+        else:
+            without_equal(-1, *without_equal(0, left, right))
     return partner
 
 

@@ -47,39 +47,21 @@ def common_blocks(
             F.transform("lines", lambda line: F.length(line)).alias("chars"),
         )
     )
-    lines = hashed.select("doc_id", F.inline(F.arrays_zip("hash", "chars")))
-    lines = lines.where("chars > 0").distinct()
-    holders = lines.groupBy("hash", "chars").agg(
-        F.min("doc_id").alias("source_id"), F.count("*").alias("holders")
-    )
-    rare_chars = F.sum(F.when(F.col("holders") <= rare_documents, F.col("chars")))
-    overlap = (rare_chars >= min_block_chars) | (F.sum("chars") >= min_passage_chars)
-    pairs = (
-        join_summary(lines, holders.where("holders > 1"), ["hash", "chars"])
-        .where("source_id < doc_id")
-        .groupBy("doc_id", "source_id")
-        .agg(overlap.alias("overlap"))
-        .where("overlap")
-    )
+    pairs = _overlapping_pairs(hashed, rare_documents, min_block_chars, min_passage_chars)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct([(name, pa.int64()) for name in _BLOCK_COLUMNS])
         for batch in batches:
             found = []
             for pair in zip(*batch.columns):
-                doc_id, source_id, own, chars, source = (value.as_py() for value in pair)
-                for block in aligned_blocks(own, source):
-                    if sum(chars[block.start : block.start + block.length]) >= min_block_chars:
-                        found.append((doc_id, source_id, *block))
+                *ids, start, source_start, own, chars, source = (value.as_py() for value in pair)
+                for at, source_at, length in aligned_blocks(own, source):
+                    if sum(chars[at : at + length]) >= min_block_chars:
+                        found.append((*ids, start + at, source_start + source_at, length))
             yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
 
-    sources = hashed.selectExpr("doc_id AS source_id", "hash AS source")
-    return (
-        join_summary(pairs, sources, ["source_id"])
-        .join(hashed, "doc_id")
-        .select("doc_id", "source_id", "hash", "chars", "source")
-        .mapInArrow(align, ", ".join(f"{name} long" for name in _BLOCK_COLUMNS))
-    )
+    schema = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
+    return _stretches(pairs, hashed).mapInArrow(align, schema)
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
@@ -104,6 +86,60 @@ def without_common_blocks(docs: DataFrame, **options) -> DataFrame:
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _overlapping_pairs(
+    hashed: DataFrame, rare_documents: int, min_rare_chars: int, min_chars: int
+) -> DataFrame:
+    """The pairs to align, with the first and last place, on either side, of a line linking them."""
+    lines = (
+        hashed.withColumn("n_lines", F.size("hash"))
+        .select("doc_id", "n_lines", F.posexplode(F.arrays_zip("hash", "chars")))
+        .select("doc_id", "n_lines", "pos", "col.*")
+        .where("chars > 0")
+        .groupBy("doc_id", "n_lines", "hash", "chars")
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    )
+    holders = lines.groupBy("hash", "chars").agg(
+        F.count("*").alias("holders"),
+        F.min("doc_id").alias("source_id"),
+        *(F.min_by(place, "doc_id").alias(f"source_{place}") for place in ("first", "last")),
+    )
+    rare_chars = F.sum(F.when(F.col("holders") <= rare_documents, F.col("chars")))
+    return (
+        join_summary(lines, holders.where("holders > 1"), ["hash", "chars"])
+        .where("source_id < doc_id")
+        .groupBy("doc_id", "n_lines", "source_id")
+        .agg(
+            ((rare_chars >= min_rare_chars) | (F.sum("chars") >= min_chars)).alias("overlap"),
+            *(F.min(place).alias(place) for place in ("first", "source_first")),
+            *(F.max(place).alias(place) for place in ("last", "source_last")),
+        )
+        .where("overlap")
+    )
+
+
+def _stretches(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Each pair with the lines of either side that a block through a linking line can reach.
+
+    A block is no longer than the other document, so that is how far it can extend. A book that a
+    million short texts quote thus sends each of them the pages around its quotation, not itself.
+    """
+
+    def stretch(side: str, reach: str, **arrays: str) -> dict[str, Column]:
+        start = F.greatest(F.col(f"{side}first") - F.col(reach), F.lit(0))
+        length = F.col(f"{side}last") + F.col(reach) - start
+        cut = {name: F.slice(whole, start + 1, length) for name, whole in arrays.items()}
+        return {f"{side}start": start, **cut}
+
+    sources = hashed.selectExpr("doc_id AS source_id", "hash AS whole", "size(hash) AS n_source")
+    return (
+        join_summary(pairs, sources, ["source_id"])
+        .withColumns(stretch("source_", "n_lines", source="whole"))
+        .join(hashed, "doc_id")
+        .withColumns(stretch("", "n_source", own="hash", own_chars="chars"))
+        .select("doc_id", "source_id", "start", "source_start", "own", "own_chars", "source")
+    )
+
+
 def _with_removals(docs: DataFrame, options: dict) -> DataFrame:
     """Each document as the struct `row`, beside its removed_lines and source_ids if it has any."""
     docs = one_per_id(docs)

@@ -19,6 +19,10 @@ def test_patience_anchors_on_unique_lines_and_recurses_between_them():
     assert patience_diff("abcde", "bcdae") == {1: 0, 2: 1, 3: 2, 4: 4}
 
 
+def test_a_line_stays_with_its_block_though_the_source_starts_or_ends_alike():
+    assert aligned_blocks("<cd>", "<ab><cd><ef>") == [(0, 4, 4)]
+
+
 def test_alignments_are_sound_and_miss_no_common_line():
     chance = random.Random(0)
     for _ in range(500):
@@ -55,6 +59,15 @@ def test_boilerplate_stays_but_a_widely_copied_passage_goes(spark):
     assert rows_of(common_blocks(documents(spark, texts))) == expected
 
 
+def test_quotations_from_and_in_a_long_text_keep_their_places_and_short_lines(spark):
+    # The short lines are first held by document 0, so only alignment ties them to a quotation.
+    quotations = [lines("<", 2 * n, 2 * n + 1, ">") for n in range(2000)]
+    texts = [lines(">", "<"), *quotations[:1000], "\n".join(quotations), *quotations[1000:]]
+    expected = [(1001, 1 + n, 4 * n, 0, 4) for n in range(1000)]
+    expected += [(2 + n, 1001, 0, 4 * n, 4) for n in range(1000, 2000)]
+    assert rows_of(common_blocks(documents(spark, texts))) == expected
+
+
 def test_odd_rows(spark):
     cleaned = dedup_lines(odd_documents(spark))
     assert rows_of(cleaned, "doc_id", "text") == sorted({**ODD_TEXTS, 5: ""}.items())
