@@ -52,13 +52,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize all documents and give each piece its place in a training sequence."""
-    return packing_plan(_documents(spark, data_dir))
+    return pack_pieces(training_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, each with the CRC-32 of its token ids in place of the ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The `token_pieces` of `docs` that fit a training sequence, each with its ids' CRC-32."""
     pieces = token_pieces(docs, TOKENIZER, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

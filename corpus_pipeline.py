@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from cifrario.llm.decontamination import drop_contaminated
 from cifrario.llm.line_dedup import without_common_blocks
 from cifrario.llm.near_duplicates import drop_near_duplicates
+from cifrario.llm.packing import pack_pieces
 from cifrario.llm.quality import fit_quality, quality_score
-from cifrario.llm.queries import MIN_QUALITY, packing_plan
+from cifrario.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, training_pieces
 from cifrario.runtime import stage
 from cifrario.sources.inputs import Inputs
 
@@ -41,8 +42,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence. A null text is one end token."""
-    return packing_plan(docs)
+    """Each document's pieces, with their token ids and places. A null text is one end token.
+
+    `packing.sequences` turns the result into one row of ids per training sequence.
+    """
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -1,8 +1,12 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cifrario import runtime
+from cifrario.llm.queries import END_ID, TOKENIZER
+from cifrario.llm.vocabularies import read_vocabulary
 from cifrario.runtime import stage
 from tests.builders import frame, rows_of
 from tests.llm.samples import (
@@ -58,7 +62,12 @@ def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path, monkeypatch
 
     # The whole run takes the way of a corpus whose verdicts are too many to broadcast.
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
-    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(n,) for n in expected]
+    pieces = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids")
+    tokenizer = Tokenizer.from_str(read_vocabulary(TOKENIZER))
+    assert [(doc_id, np.frombuffer(ids, "<u4").tolist()) for doc_id, ids in pieces] == [
+        (doc_id, [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID])
+        for doc_id, text in expected.items()
+    ]
 
 
 @pytest.mark.parametrize("empty", [False, True], ids=["odd", "empty"])
