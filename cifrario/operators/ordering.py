@@ -130,7 +130,8 @@ def rank_rows(
 ) -> DataFrame:
     """Number each group's rows from 1 in any order, and add sums over the whole group.
 
-    `totals` maps new columns to the ones whose sum they hold. See `look_back` for the rest.
+    `totals` maps new columns to the ones whose sum they hold. A row with a null among `keys` is in
+    no group and is left out. See `look_back` for the rest.
     """
     # Led by a hash, most comparisons of the sorts end at their first eight bytes.
     chunked = rows.withColumns({"_hash": F.xxhash64(*keys), "_chunk": F.zeroifnull(chunk)})
@@ -142,7 +143,9 @@ def rank_rows(
         .withColumns({"_before": F.zeroifnull(F.sum("_rows").over(_all_before(group))), **sums})
     )
     number = F.col("_before") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    ranked = chunked.join(summaries.hint("shuffle_hash"), piece, "left")
+    # An outer join would push its tests for null keys into one side only. This way both sides
+    # stay alike, and a shuffle that `rows` comes from runs once.
+    ranked = chunked.join(summaries.hint("shuffle_hash"), piece)
     return ranked.select(*rows.columns, number.alias(name), *totals)
 
 

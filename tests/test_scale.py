@@ -77,6 +77,13 @@ def test_a_hot_group_of_ties_is_ranked_across_partitions(tiny_limits):
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_ranks_and_their_totals_share_one_scan_of_the_panel(spark, small_tables, plan_of):
+    ranked = QUERIES["sector_share_ranking"](spark, small_tables)
+    ranked.collect()
+    executed, _ = plan_of(ranked).split("== Initial Plan ==")
+    assert executed.count("FileScan") == 1
+
+
 def test_sparse_ids_are_cut_into_few_even_ranges(tiny_limits):
     rows = tiny_limits.range(20_000).selectExpr("id * id * 100000 AS id")
     sizes = [size for _, size in rows.groupBy(even_ranges(rows, "id")).count().collect()]
