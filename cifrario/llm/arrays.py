@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 _SPACE = ord(" ")
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
 # Byte translations that turn everything between words into spaces.
 _WHITE_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -85,6 +86,13 @@ def ngram_hashes(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndar
     return mix(grams), left >= n
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each `values[start:stop]`, the same wherever that sequence stands."""
+    powers = np.cumprod(np.full(len(values), _ODD))
+    sums = np.insert(np.cumsum(values * powers), 0, 0)
+    return mix((sums[stops] - sums[starts]) * np.cumprod(np.full(len(values), _INVERSE))[starts])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,19 +1,21 @@
 """Delete the blocks of lines that a document repeats from an earlier one.
 
-Each line points to the first document that holds it. A document overlaps with an earlier one if
-enough of its rare lines point there. So it has no more partners than lines, and a group of copies
-gives one pair per copy. Each pair is aligned on its line hashes, and only then do texts move.
+Each line points to the first document that holds it; a line too short to be a block does so
+together with its neighbours. So a document has at most two partners per line, however many others
+hold that line. Each pair is aligned on its line hashes, and only then do texts move.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifrario.llm.alignment import aligned_blocks
+from cifrario.llm.arrays import enumerate_runs, run_bounds, span_hashes
 from cifrario.llm.corpus import join_by_id, one_per_id, texts_by_id
 from cifrario.operators.keyed import join_summary
 from cifrario.runtime import stage
@@ -21,18 +23,12 @@ from cifrario.runtime import stage
 _BLOCK_COLUMNS = ("doc_id", "source_id", "line", "source_line", "lines")
 
 
-def common_blocks(
-    docs: DataFrame,
-    rare_documents: int = 10,
-    min_block_chars: int = 50,
-    min_passage_chars: int = 200,
-) -> DataFrame:
+def common_blocks(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     """Return doc_id, source_id (a lower id), line, source_line (both from 0) and lines (how many).
 
-    Lines end at LF and are compared without surrounding blanks. A line is rare if at most
-    `rare_documents` hold it. Two documents are aligned if they share `min_block_chars` in rare
-    lines, or `min_passage_chars` in any lines: a widely copied text has no rare lines, yet it is
-    not mere boilerplate. Aligned blocks of fewer than `min_block_chars` are taken for coincidence.
+    Lines end at LF and are compared without surrounding blanks. Wherever a document repeats
+    `min_block_chars` in consecutive lines, it is aligned with the first document that holds them,
+    be they rare or boilerplate. Aligned blocks of fewer characters are taken for coincidence.
 
     Null and empty texts have no blocks, rows without an id are left out, and rows that share an id
     are one document. Lines that repeat only inside one document are no overlap.
@@ -47,7 +43,7 @@ def common_blocks(
             F.transform("lines", lambda line: F.length(line)).alias("chars"),
         )
     )
-    pairs = _overlapping_pairs(hashed, rare_documents, min_block_chars, min_passage_chars)
+    pairs = _overlapping_pairs(hashed, min_block_chars)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct([(name, pa.int64()) for name in _BLOCK_COLUMNS])
@@ -86,37 +82,61 @@ def without_common_blocks(docs: DataFrame, **options) -> DataFrame:
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _overlapping_pairs(
-    hashed: DataFrame, rare_documents: int, min_rare_chars: int, min_chars: int
-) -> DataFrame:
+def _overlapping_pairs(hashed: DataFrame, min_chars: int) -> DataFrame:
     """The pairs to align, with the first and last place, on either side, of a line linking them."""
-    lines = (
-        hashed.withColumn("n_lines", F.size("hash"))
-        .select("doc_id", "n_lines", F.posexplode(F.arrays_zip("hash", "chars")))
-        .select("doc_id", "n_lines", "pos", "col.*")
-        .where("chars > 0")
-        .groupBy("doc_id", "n_lines", "hash", "chars")
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    links = (
+        _shortest_blocks(hashed, min_chars)
+        .groupBy("doc_id", "n_lines", "hash")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    holders = lines.groupBy("hash", "chars").agg(
+    holders = links.groupBy("hash").agg(
         F.count("*").alias("holders"),
         F.min("doc_id").alias("source_id"),
         *(F.min_by(place, "doc_id").alias(f"source_{place}") for place in ("first", "last")),
     )
-    rare_chars = F.sum(F.when(F.col("holders") <= rare_documents, F.col("chars")))
     return (
-        join_summary(lines, holders.where("holders > 1"), ["hash", "chars"])
+        join_summary(links, holders.where("holders > 1"), ["hash"])
         .where("source_id < doc_id")
         .groupBy("doc_id", "n_lines", "source_id")
         .agg(
-            ((rare_chars >= min_rare_chars) | (F.sum("chars") >= min_chars)).alias("overlap"),
             *(F.min(place).alias(place) for place in ("first", "source_first")),
             *(F.max(place).alias(place) for place in ("last", "source_last")),
         )
-        .where("overlap")
     )
 
 
+def _shortest_blocks(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """The shortest run of lines with `min_chars` that starts, and that ends, at each line.
+
+    Every block of that many characters is covered by the runs inside it, so none goes unnoticed.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_lines = batch["hash"].value_lengths().to_numpy()
+            doc, place = enumerate_runs(n_lines)
+            at, before = np.arange(len(doc)), run_bounds(batch["chars"].flatten().to_numpy())
+            short = at[np.diff(before) < min_chars]
+            ahead = np.maximum(at, np.searchsorted(before, before[:-1] + min_chars) - 1)
+            behind = np.searchsorted(before, before[short + 1] - min_chars, side="right") - 1
+            line, first, last = np.hstack([(at, at, ahead), (short, behind, short)])
+            doc, top = doc[line], line - place[line]
+            inside = (first >= top) & (last < top + n_lines[doc])
+            doc, top, first, last = (values[inside] for values in (doc, top, first, last))
+            hashes = batch["hash"].flatten().to_numpy().view(np.uint64)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(doc).cast(pa.int64()),
+                    "n_lines": n_lines[doc].astype(np.int32),
+                    "hash": span_hashes(hashes, first, last + 1).view(np.int64),
+                    "first": (first - top).astype(np.int32),
+                    "last": (last - top).astype(np.int32),
+                }
+            )
+
+    return hashed.mapInArrow(cut, "doc_id long, n_lines int, hash long, first int, last int")
+
+
 def _stretches(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
     """Each pair with the lines of either side that a block through a linking line can reach.
 

@@ -52,11 +52,26 @@ def test_blocks_go_from_the_later_document_with_their_short_lines(spark):
     ]
 
 
-def test_boilerplate_stays_but_a_widely_copied_passage_goes(spark):
+def test_boilerplate_and_widely_copied_passages_stay_only_in_their_first_document(spark):
     texts = [lines(0, 100 + n, 0) for n in range(50)]
     texts += [lines(200 + n, 1, 2, 3, 4) for n in range(300)] + [LONG, f"A title\n{LONG}"]
     expected = [(n, 50, 1, 1, 4) for n in range(51, 350)] + [(351, 350, 1, 0, 3000)]
-    assert rows_of(common_blocks(documents(spark, texts))) == expected
+    boilerplate = [(n, 0, at, at, 1) for n in range(1, 50) for at in (0, 2)]
+    assert rows_of(common_blocks(documents(spark, texts))) == boilerplate + expected
+
+
+def test_a_short_text_goes_however_many_documents_hold_it(spark):
+    texts = [lines(copies) for copies in (10, 11, 500) for _ in range(copies)]
+    cleaned = dedup_lines(documents(spark, texts)).where("text <> ''")
+    assert rows_of(cleaned, "doc_id", "text") == [(n, texts[n]) for n in (0, 10, 21)]
+
+
+def test_a_copy_goes_though_its_lines_first_stood_in_different_documents(spark):
+    one, other = "a" * 25, "b" * 25
+    texts = [lines(1), one, other, *[lines(1, "The end.")] * 2, *[lines(one, "", other)] * 2]
+    texts += [lines(one, other[1:])] * 2
+    cleaned = rows_of(dedup_lines(documents(spark, texts)), "doc_id", "text")
+    assert cleaned == list(enumerate([*texts[:3], "The end.", "", texts[5], "", *texts[7:]]))
 
 
 def test_quotations_from_and_in_a_long_text_keep_their_places_and_short_lines(spark):
