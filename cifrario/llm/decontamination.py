@@ -10,7 +10,6 @@ count would be a poor measure: an item that leaked a thousand times has no infre
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -18,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,11 +25,12 @@ from pyspark.sql.types import StructType
 from cifrario.llm.alignment import MATCH, local_alignment
 from cifrario.llm.arrays import enumerate_runs, ngram_hashes, plain_words, slices
 from cifrario.llm.corpus import bucket_totals, join_by_id, one_per_id, texts_by_id
+from cifrario.operators.keyed import join_summary
 from cifrario.runtime import stage
 
 # Words are counted in hash buckets, which can only make an n-gram look less rare than it is.
 _WORD_BUCKETS = 1 << 14
-# An n-gram that more items hold belongs to their template and identifies none of them.
+# An n-gram that more items hold identifies none of them: it is a template's or a family's.
 _TEMPLATE_ITEMS = 16
 _FILTER_BITS = 23
 _MATCH_SCHEMA = "doc_id long, item_id long, score long, identity double, start long, end long"
@@ -78,13 +78,15 @@ def benchmark_matches(
 
     Null and empty texts match nothing, and neither do items shorter than a seed. Equal items count
     under their lowest id. Documents without an id are left out, and rows that share one count once.
+    A template that many items share matches nothing by itself. A large family of near-identical
+    items is matched through its lowest id, and through the members whose own words a text has.
     """
     spark, texts = docs.sparkSession, texts_by_id(docs)
     counts = bucket_totals(texts, _WORD_BUCKETS, lambda part: _bucket(plain_words(part).hashes()))
     bits = np.log2((counts.sum() + _WORD_BUCKETS) / (counts + 1))
     found = [spark.createDataFrame([], _MATCH_SCHEMA).limit(0)]
-    for items in _item_batches(benchmark, max_index_bytes):
-        index = spark.sparkContext.broadcast(tuple(_index(items, bits, sensitivity)))
+    for items in _item_batches(stage(_seeded_items(benchmark, bits, sensitivity)), max_index_bytes):
+        index = spark.sparkContext.broadcast(tuple(_index(items, sensitivity)))
         found.append(stage(_matches(texts, index, sensitivity.seed_words)))
         index.destroy()
     return reduce(DataFrame.union, found)
@@ -115,47 +117,111 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return join_by_id(docs, leaked, "left_anti").select(docs["*"])
 
 
-def _item_batches(benchmark: DataFrame, max_bytes: int) -> Iterator[dict[str, int | None]]:
-    """The distinct texts with their ids, as many at a time as fit `max_bytes`, or a single one."""
+def _seeded_items(
+    benchmark: DataFrame, word_bits: np.ndarray, sensitivity: Sensitivity
+) -> DataFrame:
+    """Each distinct text that has seeds: item (its hash), item_id, text, seeds and their places."""
     distinct = benchmark.where("text <> ''").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    batch, size = {}, 0
-    for text, item_id in distinct.orderBy("item_id", "text").toLocalIterator():
-        if batch and size + len(text.encode()) > max_bytes:
-            yield batch
-            batch, size = {}, 0
-        batch[text] = item_id
-        size += len(text.encode())
+    items = stage(distinct.withColumn("item", F.xxhash64("text")))
+    grams = stage(_item_grams(items, word_bits, sensitivity.seed_words))
+    holders = grams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
+    grams = stage(join_summary(grams, holders, ["seed"]))
+
+    fewest_holders = F.min("holders").over(Window.partitionBy("item"))
+    median_bits = F.median("bits").over(Window.partitionBy("item", "own"))
+    seeds = (
+        join_summary(grams, _representatives(grams, items, sensitivity), ["seed"], "left")
+        .withColumn("own", F.col("holders") <= F.greatest(F.lit(_TEMPLATE_ITEMS), fewest_holders))
+        .where("own OR item = representative")
+        .withColumn("rare", F.col("bits") >= F.least(F.lit(sensitivity.seed_bits), median_bits))
+        .where("rare")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("seed", "place")).alias("chosen"))
+    )
+    return items.join(seeds, "item").selectExpr(
+        "item", "item_id", "text", "chosen.seed AS seeds", "chosen.place AS places"
+    )
+
+
+def _item_grams(items: DataFrame, word_bits: np.ndarray, seed_words: int) -> DataFrame:
+    """Every n-gram of every item, with its place, its rarity in bits and the item's length."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, part in slices(batch["text"]):
+                words = plain_words(part)
+                hashes, lengths = words.hashes(), np.diff(words.bounds)
+                grams, whole = ngram_hashes(hashes, words.bounds, seed_words)
+                item, place = enumerate_runs(lengths)
+                columns = {
+                    "item": batch["item"][rows].take(item),
+                    "n_words": lengths[item],
+                    "seed": grams.view(np.int64),
+                    "place": place,
+                    "bits": sum(np.roll(word_bits[_bucket(hashes)], -n) for n in range(seed_words)),
+                }
+                yield pa.record_batch(columns).filter(pa.array(whole))
+
+    return items.mapInArrow(cut, "item long, n_words long, seed long, place long, bits double")
+
+
+def _representatives(grams: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """For each n-gram of a family of near-identical items, the one member that keeps it as a seed.
+
+    A member departs from the shared text only in stretches no longer than a seed, or else within a
+    fifth of its words and too short to be a match. An item with more of its own fills a template.
+    """
+    width, in_order = sensitivity.seed_words, Window.partitionBy("item").orderBy("place")
+    covered_to = F.lag(F.col("place") + width, 1, 0).over(in_order)
+    own_words = F.greatest(F.max("gap"), F.min(F.col("n_words") - F.col("place") - width))
+    few_words = F.least(F.max("n_words") / 5, F.lit(sensitivity.fewest_words - 1))
+    members = (
+        grams.where(F.col("holders") > _TEMPLATE_ITEMS)
+        .withColumn("gap", F.col("place") - covered_to)
+        .groupBy("item")
+        .agg(
+            (own_words <= F.greatest(F.lit(width), few_words)).alias("member"),
+            F.collect_set("seed").alias("shared"),
+        )
+        .where("member")
+    )
+    return (
+        members.join(items, "item")
+        .select("item", "item_id", F.explode("shared").alias("seed"))
+        .groupBy("seed")
+        .agg(F.min(F.struct("item_id", "item"))["item"].alias("representative"))
+    )
+
+
+def _item_batches(items: DataFrame, max_bytes: int) -> Iterator[pa.StructArray]:
+    """The `_seeded_items`, as many at a time as fit `max_bytes`, or a single one."""
+    kind, batch, size = pa.struct(to_arrow_schema(items.schema)), [], 0
+    for item in items.toLocalIterator():
+        if batch and size + len(item.text.encode()) > max_bytes:
+            yield pa.array(batch, kind)
+            batch, size = [], 0
+        batch.append(item.asDict())
+        size += len(item.text.encode())
     if batch:
-        yield batch
-
-
-def _index(items: dict[str, int | None], word_bits: np.ndarray, sensitivity: Sensitivity) -> _Index:
-    words = plain_words(pa.array(list(items), pa.large_string()))
-    hashes, lengths = words.hashes(), np.diff(words.bounds)
-    grams, whole = ngram_hashes(hashes, words.bounds, sensitivity.seed_words)
-    item, place = enumerate_runs(lengths)
-    bits = sum(np.roll(word_bits[_bucket(hashes)], -n) for n in range(sensitivity.seed_words))
-    _, gram = np.unique(grams, return_inverse=True)
-    holders = np.bincount(np.unique(gram * len(items) + item) // len(items))[gram]
-
-    chosen = np.zeros(len(grams), dtype=bool)
-    for start, end in itertools.pairwise(words.bounds):
-        own = start + np.flatnonzero(whole[start:end])
-        if len(own):
-            own = own[holders[own] <= max(_TEMPLATE_ITEMS, holders[own].min())]
-            chosen[own] = bits[own] >= min(sensitivity.seed_bits, np.median(bits[own]))
-    seeds = np.flatnonzero(chosen)[np.argsort(grams[chosen])]
+        yield pa.array(batch, kind)
+
+
+def _index(items: pa.StructArray, sensitivity: Sensitivity) -> _Index:
+    words = plain_words(items.field("text").cast(pa.large_string()))
+    lengths, n_seeds = np.diff(words.bounds), items.field("seeds").value_lengths().to_numpy()
+    seeds = items.field("seeds").flatten().to_numpy().view(np.uint64)
+    order = np.argsort(seeds)
     limits = sensitivity.fewest_words, sensitivity.enough_words
     verbatim = np.clip(sensitivity.share * lengths, *limits)
     return _Index(
-        item_ids=list(items.values()),
-        items=np.split(hashes, words.bounds[1:-1]),
+        item_ids=items.field("item_id").to_pylist(),
+        items=np.split(words.hashes(), words.bounds[1:-1]),
         lengths=lengths,
-        hits_needed=np.minimum(2, np.bincount(item[seeds], minlength=len(items))),
+        hits_needed=np.minimum(2, n_seeds),
         score_needed=MATCH * np.minimum(lengths, verbatim),
-        seeds=grams[seeds],
-        seed_item=item[seeds],
-        seed_place=place[seeds],
+        seeds=seeds[order],
+        seed_item=enumerate_runs(n_seeds)[0][order],
+        seed_place=items.field("places").flatten().to_numpy()[order],
     )
 
 

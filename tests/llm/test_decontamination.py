@@ -59,6 +59,21 @@ def test_an_item_that_leaked_everywhere_is_found_and_its_template_is_not(spark):
     assert rows_of(found, "doc_id", "item_id") == [(n, 5) for n in range(1, 301)]
 
 
+def test_a_new_variant_is_found_however_many_variants_the_benchmark_has(spark):
+    def variant(family, word):
+        return f"{prose(family, 20)} {word} {prose(1000 + family, 20)}"
+
+    sizes = 16, 17, 60
+    rows = [(100 * size + n, variant(size, n)) for size in sizes for n in range(size)]
+    items = frame(spark, ITEMS, rows)
+    # Made-up copies, each deliberately changed in the word that tells the variants apart.
+    docs = documents(spark, [variant(size, "other") for size in sizes])
+    found = rows_of(benchmark_matches(docs, items))
+    expected = [(0, 1600 + n) for n in range(16)] + [(1, 1700), (2, 6000)]
+    assert [match[:2] for match in found] == expected
+    assert rows_of(benchmark_matches(docs, items, max_index_bytes=3000)) == found
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = [(1, None), (2, ""), (3, "?"), (4, "version"), (6, COPIED), (5, COPIED)]
