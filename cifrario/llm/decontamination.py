@@ -11,7 +11,6 @@ count would be a poor measure: an item that leaked a thousand times has no infre
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -73,8 +72,9 @@ def benchmark_matches(
     """The best match of each item of `benchmark` (item_id, text) in each document that has one.
 
     Returns doc_id, item_id, score, identity (the score's share of a verbatim copy's), and start and
-    end, counted in words. Case and punctuation are ignored. The seeds are joined inside the scan of
-    the texts, as an index of up to `max_index_bytes` of items; more items take more scans.
+    end, counted in words. Case and punctuation are ignored. Up to `max_index_bytes` of items are
+    broadcast and looked up inside the scan of the texts. The seeds of a larger benchmark are joined
+    to the texts' n-grams instead, with the same result.
 
     Null and empty texts match nothing, and neither do items shorter than a seed. Equal items count
     under their lowest id. Documents without an id are left out, and rows that share one count once.
@@ -84,12 +84,17 @@ def benchmark_matches(
     spark, texts = docs.sparkSession, texts_by_id(docs)
     counts = bucket_totals(texts, _WORD_BUCKETS, lambda part: _bucket(plain_words(part).hashes()))
     bits = np.log2((counts.sum() + _WORD_BUCKETS) / (counts + 1))
-    found = [spark.createDataFrame([], _MATCH_SCHEMA).limit(0)]
-    for items in _item_batches(stage(_seeded_items(benchmark, bits, sensitivity)), max_index_bytes):
-        index = spark.sparkContext.broadcast(tuple(_index(items, sensitivity)))
-        found.append(stage(_matches(texts, index, sensitivity.seed_words)))
-        index.destroy()
-    return reduce(DataFrame.union, found)
+    items = stage(_seeded_items(benchmark, bits, sensitivity))
+    [size] = items.agg(F.sum(F.octet_length("text"))).first()
+    if not size:
+        return spark.createDataFrame([], _MATCH_SCHEMA).limit(0)
+    if size > max_index_bytes:
+        return stage(_joined_matches(texts, items, sensitivity))
+    index = _index(items.toArrow().to_struct_array().combine_chunks(), sensitivity)
+    shared_index = spark.sparkContext.broadcast(tuple(index))
+    found = stage(_matches(texts, shared_index, sensitivity.seed_words))
+    shared_index.destroy()
+    return found
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -193,19 +198,6 @@ def _representatives(grams: DataFrame, items: DataFrame, sensitivity: Sensitivit
     )
 
 
-def _item_batches(items: DataFrame, max_bytes: int) -> Iterator[pa.StructArray]:
-    """The `_seeded_items`, as many at a time as fit `max_bytes`, or a single one."""
-    kind, batch, size = pa.struct(to_arrow_schema(items.schema)), [], 0
-    for item in items.toLocalIterator():
-        if batch and size + len(item.text.encode()) > max_bytes:
-            yield pa.array(batch, kind)
-            batch, size = [], 0
-        batch.append(item.asDict())
-        size += len(item.text.encode())
-    if batch:
-        yield pa.array(batch, kind)
-
-
 def _index(items: pa.StructArray, sensitivity: Sensitivity) -> _Index:
     words = plain_words(items.field("text").cast(pa.large_string()))
     lengths, n_seeds = np.diff(words.bounds), items.field("seeds").value_lengths().to_numpy()
@@ -247,6 +239,63 @@ def _matches(texts: DataFrame, shared_index: Broadcast, seed_words: int) -> Data
     return texts.mapInArrow(search, _MATCH_SCHEMA)
 
 
+def _joined_matches(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """Like `_matches`, but each text is searched with an index of just its own candidates."""
+    schema = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
+    seeds = items.select("item", F.size("seeds").alias("n_seeds"), F.explode("seeds").alias("seed"))
+    pairs = (
+        _possible_seeds(texts, seeds, sensitivity.seed_words)
+        .join(seeds.hint("merge"), "seed")
+        .groupBy("doc_id", "item", "n_seeds")
+        .count()
+        .where("count >= least(2, n_seeds)")
+    )
+    candidates = (
+        pairs.join(items.hint("merge"), "item")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*items.columns)).alias("items"))
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in (batch.slice(number, 1) for number in range(len(batch))):
+                index = _index(row["items"].flatten(), sensitivity)
+                words = plain_words(row["text"].cast(pa.large_string()))
+                hashes = words.hashes()
+                grams, _ = ngram_hashes(hashes, words.bounds, sensitivity.seed_words)
+                passages = _seeded_passages(index, np.arange(len(grams)), grams, words.bounds)
+                found += _align(index, passages, hashes, words.bounds, row["doc_id"])
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    return texts.join(candidates.hint("merge"), "doc_id").mapInArrow(search, _MATCH_SCHEMA)
+
+
+def _possible_seeds(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The doc_id and hash (`seed`) of each n-gram that a bitmap of the `seeds` cannot rule out."""
+    used = (
+        seeds.select(F.shiftrightunsigned("seed", 64 - _FILTER_BITS).alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(1 << _FILTER_BITS - 6, dtype="<i8")
+    bitmap[used["word"].to_numpy()] = used["bits"].to_numpy()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maybe_seed = np.unpackbits(bitmap.view(np.uint8), bitorder="little")
+        for batch in batches:
+            for rows, part in slices(batch["text"]):
+                words = plain_words(part)
+                grams, _ = ngram_hashes(words.hashes(), words.bounds, seed_words)
+                at = np.flatnonzero(maybe_seed[(grams >> 64 - _FILTER_BITS).view(np.int64)])
+                text = np.searchsorted(words.bounds, at, side="right") - 1
+                doc_ids = batch["doc_id"][rows].take(text).cast(pa.int64())
+                yield pa.record_batch({"doc_id": doc_ids, "seed": grams[at].view(np.int64)})
+
+    return texts.mapInArrow(cut, "doc_id long, seed long")
+
+
 def _seeded_passages(
     index: _Index, at: np.ndarray, grams: np.ndarray, bounds: np.ndarray
 ) -> Iterator[tuple[int, int, int, int]]:

@@ -74,6 +74,24 @@ def test_a_new_variant_is_found_however_many_variants_the_benchmark_has(spark):
     assert rows_of(benchmark_matches(docs, items, max_index_bytes=3000)) == found
 
 
+def test_a_larger_benchmark_takes_no_more_scans_of_the_texts(spark):
+    def texts_read(n_items):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        docs = documents(spark, [prose(n, 30) for n in range(12)])
+        items = frame(spark, ITEMS, [(n, prose(n, 30)) for n in range(n_items)])
+        found = benchmark_matches(docs.mapInArrow(counted, docs.schema), items, max_index_bytes=100)
+        assert rows_of(found, "doc_id", "item_id") == [(n, n) for n in range(n_items)]
+        return read.value
+
+    assert texts_read(10) == texts_read(2)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = [(1, None), (2, ""), (3, "?"), (4, "version"), (6, COPIED), (5, COPIED)]
@@ -82,6 +100,8 @@ def test_odd_rows(spark):
     report = rows_of(contamination_report(docs, items).drop("identity", "start", "end"))
     leaks = {4: (True, 1, 5), 5: (True, 1, 5), 2**62: (True, 1, None)}
     assert report == [(n, *leaks.get(n, (False, 0, None))) for n in sorted(ODD_TEXTS)]
+    joined = contamination_report(docs, items, max_index_bytes=0)
+    assert rows_of(joined.drop("identity", "start", "end")) == report
     assert rows_of(contamination_report(docs.limit(0), items)) == []
     for useless in items.limit(0), items.where("item_id = 3"):
         assert rows_of(benchmark_matches(docs, useless)) == []
