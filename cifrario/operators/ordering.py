@@ -7,6 +7,7 @@ every row combines what its own chunk holds with what the earlier chunks carry i
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cifrario.functions.text import as_column
+from cifrario.runtime import stage
 
 CHUNK_BITS = 14
 CHUNK_SIZE = 1 << CHUNK_BITS
@@ -120,6 +122,23 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def sorted_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's position, from 0, in a sort of the whole table; nulls come first.
+
+    Each task numbers its own range of the sort, and only the tasks' counts are gathered. Rows that
+    tie stay in one task, so `order` should tell most apart. `rows` is read twice.
+    """
+    counters = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    arranged = stage(rows.orderBy(*order).withColumns(counters))
+    tasks = sorted(arranged.groupBy("_task").agg(F.min(name), F.count("*")).collect())
+    shifts = [0] * (tasks[-1][0] + 1 if tasks else 1)
+    rows_before_task = itertools.accumulate((count for *_, count in tasks), initial=0)
+    for (task, first, _), before in zip(tasks, rows_before_task):
+        shifts[task] = before - first
+    shift = F.expr(f"array({', '.join(f'{number}L' for number in shifts)})[_task]")
+    return arranged.withColumn(name, F.col(name) + shift).drop("_task")
+
+
 def rank_rows(
     rows: DataFrame,
     keys: Sequence[str],

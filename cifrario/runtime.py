@@ -6,13 +6,14 @@ import itertools
 import sys
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario import filesystem
@@ -21,6 +22,9 @@ T = TypeVar("T")
 
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
+# The scratch folder that was made for each staged table.
+_STAGED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every machine can reach.
@@ -48,9 +52,47 @@ def scratch_folder(spark: SparkSession) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared Parquet, for results that are costly and read again."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _STAGED[staged] = folder
+    return staged
+
+
+def stage_sorted(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Stage `rows` in sorted buckets by `key`; two such tables are joined without a shuffle.
+
+    `rows` should be partitioned like the buckets, or every task leaves a file in each of them.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    writer = rows.write.format("parquet").option("compression", "zstd")
+    staged = save_buckets(
+        rows.sparkSession, writer.bucketBy(buckets, key).sortBy(key), f"{folder}/rows"
+    )
+    _STAGED[staged] = folder
+    return staged
+
+
+def save_buckets(spark: SparkSession, writer: DataFrameWriter, path: str) -> DataFrame:
+    """Run a bucketed write into a new folder, and return a scan that knows the buckets.
+
+    Spark buckets only catalog tables. An external one lends its name for the moment; dropping it
+    leaves the files.
+    """
+    name = f"cifrario_{uuid.uuid4().hex}"
+    try:
+        writer.saveAsTable(name, path=path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of staged tables that nothing will read again; others are left alone."""
+    for table in tables:
+        if folder := _STAGED.pop(table, None):
+            system, made = filesystem.locate(table.sparkSession, folder)
+            system.delete(made, True)
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
