@@ -55,6 +55,16 @@ def slices(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[slice, p
         first = stop
 
 
+def raw_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Strings or binaries, none of them null, laid end to end; and their `run_bounds`."""
+    if not len(values):
+        return b"", np.zeros(1, dtype=np.int64)
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return content[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     return _split(*_spaced_bytes(texts, _WHITE_SPACE))

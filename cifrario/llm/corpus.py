@@ -15,21 +15,22 @@ from cifrario.runtime import fits_broadcast
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
-def one_per_id(docs: DataFrame) -> DataFrame:
+def one_per_id(docs: DataFrame, *tie_breakers: str) -> DataFrame:
     """The rows that have a `doc_id`; of several with the same, the one whose text sorts last.
 
-    Texts are shuffled only if a look at the ids alone has found one twice.
+    Between equal texts the `tie_breakers` decide. Texts are shuffled only if a look at the ids alone
+    has found one twice.
     """
     known = docs.where(F.isnotnull("doc_id"))
     if known.groupBy("doc_id").count().where("count > 1").isEmpty():
         return known
-    last = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    last = F.max_by(F.struct("*"), F.struct("text", *tie_breakers)).alias("row")
     return known.groupBy("doc_id").agg(last).select("row.*")
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text` of `one_per_id`, with the empty text for a null one."""
-    _prefer_small_batches(docs.sparkSession)
+    prefer_small_batches(docs.sparkSession)
     return one_per_id(docs.select("doc_id", "text")).withColumn("text", text_or_empty())
 
 
@@ -65,7 +66,7 @@ def bucket_totals(
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
-    _prefer_small_batches(docs.sparkSession)
+    prefer_small_batches(docs.sparkSession)
     by_task = docs.select("text").mapInArrow(count, "bucket long, count long")
     summed = by_task.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros(buckets, dtype=np.int64)
@@ -73,7 +74,7 @@ def bucket_totals(
     return totals
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
+def prefer_small_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, hand texts to Python a few megabytes at a time.
 
     Spark's default suits short rows. A batch of texts is copied several times outside the heap, and

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cifrario.llm.corpus import in_fold
+from cifrario.llm.collocations import best_per_language, collocations
+from cifrario.llm.corpus import in_fold, prefer_small_batches
 from cifrario.llm.decontamination import contamination_report
 from cifrario.llm.language import fit_languages, identify_language
 from cifrario.llm.line_dedup import dedup_lines
@@ -14,6 +15,7 @@ from cifrario.llm.packing import pack_pieces
 from cifrario.llm.quality import fit_quality, quality_score
 from cifrario.llm.secret_scan import PATTERN_KINDS, secret_spans
 from cifrario.llm.sharding import assign_shards
+from cifrario.llm.substring_dedup import remove_repeats
 from cifrario.llm.tokens import token_pieces
 from cifrario.llm.url_filter import judge_urls
 from cifrario.sources.inputs import Inputs
@@ -28,6 +30,7 @@ URL_RULES = (
 MIN_QUALITY = 0.3
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 0, 2048
 SHARDS = 8
+PHRASES_PER_LANGUAGE = 2000
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +123,25 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    return remove_repeats(_documents(spark, data_dir), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most cohesive phrases of two to four words that occur at least 30 times."""
+    scored = collocations(_documents(spark, data_dir), min_count=30, max_words=4)
+    return best_per_language(scored, PHRASES_PER_LANGUAGE).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left AS l", "right AS r", "total AS n", "score"
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return Inputs(spark, data_dir).table("documents")
