@@ -43,6 +43,11 @@ def scope_table(kind: Table, scope: str) -> Table:
     return dataclasses.replace(kind, name=f"{kind.name}_{suffix}")
 
 
+def scope_named(suffix: str) -> str:
+    """The scope whose tables and files end in `suffix`; see `scope_table`."""
+    return re.sub("_([0-9a-f]+)_", lambda code: chr(int(code[1], 16)), suffix)
+
+
 def json_records(panel: DataFrame) -> DataFrame:
     """Each row's number and the row as a JSON object, with nulls written out."""
     record = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})

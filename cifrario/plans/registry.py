@@ -1,8 +1,8 @@
 """All jobs and queries by name, for the command line.
 
 A public function in this package is a job if it starts with the parameters `(inputs, store)`
-and returns an `Outcome`, and a query if it takes `(spark, data_dir)`. A new one needs no entry
-here.
+and returns an `Outcome`, a job over raw files if they are `(folder, store)`, and a query if it takes
+`(spark, data_dir)`. A new one needs no entry here.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cifrario import plans
 from cifrario.plans.job import Job, Outcome
+from cifrario.sinks.store import Store
 
+FolderJob = Callable[[str, Store], Outcome]
 Query = Callable[[SparkSession, str], DataFrame]
 
 
@@ -24,6 +26,10 @@ def jobs() -> dict[str, Job]:
     return dict(_functions(["inputs", "store"], Outcome))
 
 
+def folder_jobs() -> dict[str, FolderJob]:
+    return dict(_functions(["folder", "store"], Outcome))
+
+
 def queries() -> dict[str, Query]:
     return dict(_functions(["spark", "data_dir"], DataFrame))
 

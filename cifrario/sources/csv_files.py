@@ -1,38 +1,107 @@
-"""CSV files with a header and a declared schema."""
+"""CSV files with a header and a declared schema.
+
+Header names are trimmed and lower-cased and may come in any order. Undeclared columns are dropped.
+CSV holds no lists, so declared list columns are null; any other missing column is an error, as is a
+folder whose files have different headers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from operator import methodcaller
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cifrario.sinks.formats import CSV
+from cifrario.sources.delimited import Field, LineScan, read_fields
+from cifrario.sources.lines import number_through_files, read_lines
+from cifrario.sources.schemas import columns_of
 
 # The dialect of our own exports, but with any line ending and with every file's header checked.
 _OPTIONS = {name: value for name, value in CSV.read_options.items() if name != "lineSep"}
 _OPTIONS |= {"multiLine": "false", "enforceSchema": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, row_id: str | None = None, **options: str
+) -> DataFrame:
     """Read a UTF-8 file, or a folder of files with one header, into the columns of `schema`.
 
-    Header names are trimmed and lower-cased and may come in any order. Undeclared columns are
-    dropped, and a value that does not fit its type is null. CSV holds no lists, so declared
-    list columns are null; any other missing column is an error, as is a file with another
-    header. Large files are split over tasks, unless `multiLine="true"` is passed because
-    values hold line breaks.
+    A value that does not fit its type is null; `scan_csv` tells which. If the files lack the column
+    `row_id`, it numbers their rows from 1, file after file by path. Large files are split over
+    tasks, unless `multiLine="true"` is passed because values hold line breaks.
     """
-    options = {**_OPTIONS, **options}
-    header = spark.read.options(**{**options, "enforceSchema": "true"}).csv(path).columns
-    names = [written.strip().lower() for written in header]
+    declared, header = StructType.fromDDL(schema), _header(spark, path, options)
+    names = _names(header)
+    if row_id and row_id not in names:
+        scan = scan_csv(spark, path, schema, optional=row_id, **options)
+        rows = number_through_files(scan.lines, row_id)
+    else:
+        types, layout = _types(path, declared, names), StructType()
+        for written, name in zip(header, names):
+            layout.add(written, types.get(name, StringType()))
+        rows = spark.read.options(**_OPTIONS | options).schema(layout).csv(path).toDF(*names)
+    lists = {f.name: F.lit(None).cast(f.dataType) for f in declared if _is_list(f.dataType)}
+    return rows.withColumns(lists).select(*declared.names)
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    after: int = 0,
+    optional: str | None = None,
+    **options: str,
+) -> LineScan:
+    """Read CSV with one row per line, telling rows that fit `schema` from lines that do not.
 
+    `linea` numbers each file's data lines from 1, whether they fit or not; the header and blank lines
+    do not count. Only the lines beyond the first `after` are parsed. The declared column `optional`
+    is left out if the files lack it. An empty file has no rows.
+    """
+    if options.get("multiLine", "false") != "false":
+        raise ValueError("Rows that span several lines cannot be numbered by line.")
     declared = StructType.fromDDL(schema)
-    types = {f.name: f.dataType for f in declared if not isinstance(f.dataType, ArrayType)}
+    names = _names(_header(spark, path, options)) or declared.names
+    expected = [field for field in declared if field.name in names or field.name != optional]
+    fields = [
+        Field(name, names.index(name), methodcaller("try_cast", kind), missing=[""])
+        for name, kind in _types(path, StructType(expected), names).items()
+    ]
+    lines = read_lines(spark, path, after and after + 1, skip_blank=True)
+    if not after and lines.where("linea = 1").select("texto").distinct().count() > 1:
+        raise ValueError(f"The files of {path} have different headers.")
+    data = lines.where("linea > 1").withColumn("linea", F.col("linea") - 1)
+    return read_fields(data, _split(len(names), options), len(names), fields)
+
+
+def _split(width: int, options: dict[str, str]) -> Column:
+    """The unquoted texts of a line; null unless there are `width` of them."""
+    names = [f"c{number}" for number in range(width)]
+    dialect = _OPTIONS | options | {"columnNameOfCorruptRecord": "corrupt"}
+    parsed = F.from_csv("texto", columns_of("string", [*names, "corrupt"]), dialect)
+
+    def texts(record: Column) -> Column:
+        return F.when(record["corrupt"].isNull(), F.array(*(record[name] for name in names)))
+
+    return F.transform(F.array(parsed), texts)[0]
+
+
+def _header(spark: SparkSession, path: str, options: dict[str, str]) -> list[str]:
+    return spark.read.options(**_OPTIONS | options | {"enforceSchema": "true"}).csv(path).columns
+
+
+def _names(header: list[str]) -> list[str]:
+    return [written.strip().lower() for written in header]
+
+
+def _types(path: str, declared: StructType, names: list[str]) -> dict[str, DataType]:
+    types = {field.name: field.dataType for field in declared if not _is_list(field.dataType)}
     if missing := [name for name in types if name not in names]:
         raise ValueError(f"{path} lacks the columns {missing}.")
-    layout = StructType()
-    for written, name in zip(header, names):
-        layout.add(written, types.get(name, StringType()))
-    lists = {f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in types}
-    rows = spark.read.options(**options).schema(layout).csv(path).toDF(*names)
-    return rows.withColumns(lists).select(*declared.names)
+    return types
+
+
+def _is_list(kind: DataType) -> bool:
+    return isinstance(kind, ArrayType)

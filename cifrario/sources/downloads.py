@@ -52,17 +52,17 @@ class LineLayout:
             name: read(trimmed(F.get("_fields", number)))
             for number, (name, read) in enumerate(self.fields.items())
         }
-        split = valid_lines.withColumn("_fields", self._split(F.col("linea")))
+        split = valid_lines.withColumn("_fields", self.split(F.col("linea")))
         return split.withColumns(values).drop("linea", "_fields")
 
+    def split(self, line: Column) -> Column:
+        return F.split(line, re.escape(self.separator))
+
     def _is_valid(self, line: Column) -> Column:
         read_first = next(iter(self.fields.values()))
         first = read_first(trimmed(F.substring_index(line, self.separator, 1)))
         expected = len(self.fields) + self.ignored_fields
-        return (F.size(self._split(line)) == expected) & first.isNotNull()
-
-    def _split(self, line: Column) -> Column:
-        return F.split(line, re.escape(self.separator))
+        return (F.size(self.split(line)) == expected) & first.isNotNull()
 
 
 def read_text_reports(spark: SparkSession, folder: str, kind: str) -> DataFrame:

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from cifrario import filesystem
 from cifrario.runtime import fits_broadcast
-from cifrario.sources.csv_files import read_csv
-from cifrario.sources.schemas import SCHEMAS
+from cifrario.sources.csv_files import read_csv, scan_csv
+from cifrario.sources.schemas import ROW_IDS, SCHEMAS
 
 
 class Inputs:
     """Finds each table as `<folder>/<name>.parquet` or `<folder>/<name>.csv`, file or folder.
 
-    A DataFrame passed under a table's name is used in its place.
+    A DataFrame passed under a table's name is used in its place. CSV files may come as they are
+    published, without the column that numbers their lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
         self.spark = spark
         self._folder = folder
         self._given = tables
+        self._from_csv: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """The table, read with its declared schema if it has one."""
@@ -30,13 +32,31 @@ class Inputs:
             return self._given[name]
         path, schema = self._path(name), SCHEMAS.get(name)
         if path.endswith(".csv"):
-            return read_csv(self.spark, path, schema)
+            if name not in self._from_csv:
+                self._from_csv[name] = read_csv(self.spark, path, schema, ROW_IDS.get(name))
+            return self._from_csv[name]
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
 
+    def optional(self, name: str) -> DataFrame | None:
+        """The table, or None if there is none."""
+        try:
+            return self.table(name)
+        except LookupError:
+            return None
+
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables exchanged."""
-        return Inputs(self.spark, self._folder, **{**self._given, **tables})
+        exchanged = Inputs(self.spark, self._folder, **{**self._given, **tables})
+        exchanged._from_csv = self._from_csv
+        return exchanged
+
+    def faulty_lines(self) -> dict[str, DataFrame]:
+        """For each table read from CSV so far, the lines in which something turned null."""
+        return {
+            name: scan_csv(self.spark, path, SCHEMAS[name], optional=ROW_IDS.get(name)).rejected
+            for name, path in zip(self._from_csv, map(self._path, self._from_csv))
+        }
 
     @cached_property
     def catalog(self) -> DataFrame:

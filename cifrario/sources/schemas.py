@@ -23,6 +23,9 @@ def columns_of(sql_type: str, names: Iterable[str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name in names)
 
 
+# The tables whose rows are numbered in the order of their file, and the column that does it.
+ROW_IDS = dict.fromkeys(["dp_empleo", "expectativas", "ventas_combustible"], "fila")
+
 SCHEMAS = {
     # Hand-kept dictionaries: regions, provinces, sectors, the price classification.
     "catalogo": (
