@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.functions.numbers import change
+from cifrario.operators.regression import merge_factors, regression_summary, triangular_factors
 from cifrario.operators.reshape import stack, to_long
 from cifrario.operators.series import MonthlySeries, Series
 from cifrario.operators.statistics import column_correlations, least_squares
@@ -17,6 +18,8 @@ from cifrario.sources.inputs import Inputs
 from cifrario.sources.schemas import SUPERMARKET_AMOUNTS, SUPERMARKET_ITEMS
 
 MIN_FIT_MONTHS = 12
+# The province code of the fit over all rows.
+ALL_PROVINCES = 0
 # Computed rates that differ by less than this share of their growth factor differ only by rounding.
 NEGLIGIBLE_SPREAD = 1e-9
 
@@ -48,6 +51,30 @@ def item_regression(deflated: DataFrame) -> DataFrame:
     return fits.toDF(*SERIES, "rubro", "meses", "coeficiente", "rmse")
 
 
+def pooled_regression(deflated: DataFrame) -> DataFrame:
+    """Total turnover on the items, pooled over chains and months: per province, and over all.
+
+    The overall fit merges the provinces' factors, so the rows are read once for both.
+    """
+    province = ["id_provincia"]
+    both = F.explode(F.array_distinct(F.array("id_provincia", F.lit(ALL_PROVINCES))))
+    by_province = triangular_factors(deflated, province, SUPERMARKET_AMOUNTS)
+    factors = merge_factors(by_province.withColumn("id_provincia", both), province)
+    return regression_summary(factors, province, "total_facturacion").selectExpr(
+        "id_provincia",
+        "predictor AS rubro",
+        "n AS observaciones",
+        "rank AS rango",
+        "coefficient AS coeficiente",
+        "standard_error AS error_estandar",
+        "t",
+        "round(p_value, 3) AS p_valor",
+        "r2",
+        "adjusted_r2 AS r2_ajustado",
+        "f",
+    )
+
+
 def cost_of_living_links(turnover: DataFrame, series: DataFrame, prices: DataFrame) -> DataFrame:
     """How monthly turnover growth in the north-east follows its baskets and its inflation.
 
@@ -103,6 +130,11 @@ def supermarket_item_regression(spark: SparkSession, data_dir: str) -> DataFrame
     return item_regression(_deflated(Inputs(spark, data_dir)))
 
 
+def supermarket_regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deflated turnover regressed on its items over all chains, with errors, tests and fit."""
+    return pooled_regression(_deflated(Inputs(spark, data_dir)))
+
+
 def supermarket_cost_of_living_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether north-eastern supermarket turnover moves with the baskets and with inflation."""
     names = ["supermercado_encuesta", "series_mensuales", "ipc_valores"]
