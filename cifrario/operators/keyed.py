@@ -38,19 +38,21 @@ def join_summary(
     return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), list(keys), how)
 
 
-def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Inner join with a stored table of one row per `key`, which may outgrow a broadcast.
+def join_dictionary(
+    rows: DataFrame, dictionary: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a stored table of one row per `key`, which may outgrow a broadcast.
 
-    If it has, the rows of hot keys are spread over all partitions by their `row_id`, and only
-    those keys' entries are repeated to meet them.
+    If it has, the rows of hot and null keys are spread over all partitions by their `row_id`, and
+    only those keys' entries are repeated to meet them.
     """
     if fits_broadcast(dictionary):
-        return rows.join(F.broadcast(dictionary), key)
+        return rows.join(F.broadcast(dictionary), key, how)
     [hot_keys] = rows.where(F.isnotnull(key)).freqItems([key], HOT_SHARE).first()
-    salts = F.when(F.col(key).isin(hot_keys), parts_for(rows)).otherwise(1)
+    salts = F.when(F.isnull(key) | F.col(key).isin(hot_keys), parts_for(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = dictionary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def pair_latest(

@@ -15,7 +15,7 @@ from cifrario.plans.job import Outcome, first_run
 from cifrario.plans.transport.pages import CLASS_YEAR, HEADER_ROWS, has_year, monthly_counts
 from cifrario.runtime import side_by_side, stage
 from cifrario.sinks.exports import export_series, series_export
-from cifrario.sinks.policies import replace_if_different
+from cifrario.sinks.policies import overwrite_groups, replace_if_different
 from cifrario.sinks.store import Store, Table
 from cifrario.sources import html
 from cifrario.sources.catalog import HOME_PROVINCE
@@ -26,10 +26,12 @@ from cifrario.sources.inputs import Inputs
 PROVINCE_ORDER = (6, 2, *range(10, 95, 4))
 
 PANEL = Table("patentamientos", "id_origen bigint, id_provincia int, fecha date, cantidad bigint")
+# A refresh overwrites the folders of the years that it touches, so reading needs no join.
 BY_YEAR = Table(
     "patentamientos_por_anio",
     f"{PANEL.schema}, descarga_id bigint, anio int",
-    key=tuple(CLASS_YEAR),
+    key=("anio",),
+    partition_by=("anio",),
 )
 HOME_COUNTS = series_export("patentamientos")
 
@@ -93,7 +95,7 @@ def refresh_registration_years(inputs: Inputs, store: Store) -> Outcome:
         )
         sizes = pages.select(*_PAGE, "registros").unionByName(stored)
     chosen = pages.join(last_resizing(sizes), "descarga_id", "left_semi")
-    load = store.add(BY_YEAR, _records(chosen).where("cantidad > 0"))
+    load = overwrite_groups(store, BY_YEAR, _records(chosen).where("cantidad > 0"), CLASS_YEAR)
     return Outcome(store.read(BY_YEAR).drop("anio"), [load])
 
 
@@ -107,6 +109,23 @@ def vehicle_registrations_year_refresh(spark: SparkSession, data_dir: str) -> Da
     return first_run(refresh_registration_years, spark, data_dir)
 
 
+def vehicle_registration_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each year's folder holds once the latest year has come in, and whether that rewrote it."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    pages = of_kind(inputs.table("descargas"), "patentamientos").where(has_year())
+    [latest] = pages.agg(F.max("anio")).first()
+    closed_years = pages.where(F.col("anio") < F.lit(latest))
+    refresh_registration_years(inputs.replacing(descargas=closed_years), store)
+    [load] = refresh_registration_years(inputs, store).loads
+    rewritten = [year for (year,) in store.read_load(load).select("anio").distinct().collect()]
+    years = store.read(BY_YEAR).groupBy("anio", F.col("anio").isin(rewritten).alias("reescrito"))
+    return years.agg(
+        F.count_distinct("id_origen").alias("clases"),
+        F.count("*").alias("filas"),
+        F.sum(F.col("cantidad").cast("double")).alias("cantidad"),
+    )
+
+
 def _counted_pages(inputs: Inputs) -> DataFrame:
     return page_counts(of_kind(inputs.table("descargas"), "patentamientos"))
 

@@ -9,33 +9,41 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifrario.operators.keyed import differences, join_summary, without_keys_of
 from cifrario.operators.ordering import nth_smallest, number_rows
-from cifrario.runtime import stage
+from cifrario.runtime import release, stage
 from cifrario.sinks.store import Load, Store, Table
 
 
 def append_new_keys(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> Load:
     """Append the rows whose key is not stored; null equals null."""
-    if store.has(table):
-        rows = without_keys_of(table.conform(rows), store.read(table), keys)
-    return store.add(table, rows)
+    return store.add(table, unstored_rows(store, table, rows, keys))
+
+
+def unstored_rows(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What `append_new_keys` would write. Only `rows` move if `keys` are those of the buckets."""
+    if not store.has(table):
+        return rows
+    if _is_bucketed_by(table, keys):
+        return table.conform(rows).join(store.read(table), list(table.key), "left_anti")
+    return without_keys_of(table.conform(rows), store.read(table), keys)
 
 
 def append_newer(
     store: Store, table: Table, rows: DataFrame, series: Sequence[str], order: str
 ) -> Load:
     """Append the rows that lie beyond the highest stored `order` of their series."""
-    return store.add(table, _beyond_stored(store, table, rows, series, [order]))
+    return store.add(table, newer_rows(store, table, rows, series, [order]))
 
 
 def upsert_newer(store: Store, table: Table, rows: DataFrame, version: Sequence[str]) -> Load:
     """Write the rows whose key is new, or whose `version` columns exceed the stored ones."""
-    return store.add(table, _beyond_stored(store, table, rows, table.key, version))
+    return store.add(table, newer_rows(store, table, rows, table.key, version))
 
 
 def upsert_changed(store: Store, table: Table, rows: DataFrame) -> Load:
@@ -161,6 +169,29 @@ def reload_resized(
     return store.replace(table, kept.unionByName(resized))
 
 
+def overwrite_groups(store: Store, table: Table, rows: DataFrame, group: Sequence[str]) -> Load:
+    """Replace the stored rows of each `group` in `rows`, by overwriting the partitions they lie in.
+
+    Other groups of those partitions are carried over, and no other partition is read or written.
+    Spark's own dynamic overwrite deletes a partition before its successor is in place; here one
+    commit switches them all. Partitions should be periods, so that the calendar bounds their number.
+    """
+    if not table.overwrites_partitions:
+        raise ValueError(f"The key of {table.name} must be its partition columns.")
+    if not store.has(table):
+        return store.add(table, rows)
+    rows = stage(table.conform(rows))
+    touched = [
+        reduce(operator.and_, map(operator.eq, map(F.col, table.partition_by), values))
+        for values in rows.select(*table.partition_by).distinct().collect()
+    ]
+    stored = store.read(table).where(reduce(operator.or_, touched, F.lit(False)))
+    others = join_summary(stored, rows.select(*group).distinct(), group, "left_anti")
+    load = store.add(table, rows.unionByName(others)) if touched else Load(table)
+    release(rows)
+    return load
+
+
 def replace_if_different(store: Store, table: Table, rows: DataFrame) -> Load:
     """Replace the table unless it holds the same rows, a null number counting as 0."""
     if store.has(table):
@@ -170,17 +201,24 @@ def replace_if_different(store: Store, table: Table, rows: DataFrame) -> Load:
     return store.replace(table, rows)
 
 
-def _beyond_stored(
+def newer_rows(
     store: Store, table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
+    """The rows beyond their key's highest stored `order`. Buckets by `keys` stay where they are."""
     if not store.has(table):
         return rows
     place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     reached = store.read(table).groupBy(*keys).agg(F.max(place).alias("_reached"))
     is_beyond = F.col("_reached").isNull() | (place > F.col("_reached"))
+    if _is_bucketed_by(table, keys):
+        return table.conform(rows).join(reached, list(table.key), "left").where(is_beyond)
     return join_summary(table.conform(rows), reached, keys, "left").where(is_beyond)
 
 
+def _is_bucketed_by(table: Table, keys: Sequence[str]) -> bool:
+    return bool(table.buckets) and set(keys) == set(table.key)
+
+
 def _reload_by_size(store: Store, table: Table, rows: DataFrame, compare: Callable) -> Load:
     if store.has(table):
         rows = _groups_by_size(stage(rows), store.read(table), list(table.key), compare)

@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 
 from cifrario import filesystem
 from cifrario.operators.keyed import join_summary
-from cifrario.runtime import scratch_folder
+from cifrario.runtime import save_buckets, scratch_folder
+from cifrario.sinks.constraints import BREACHED, Constraints, Findings, Inspection, Refused
 from cifrario.sinks.formats import PARQUET, FileFormat
 
 _MARKER = "_COMMITTED"
@@ -44,6 +45,10 @@ class Table:
     Rows are cast to `schema` (DDL) when written; without one, the table takes the columns it
     is given. A load into a table with a `key` supersedes all stored rows that have one of its
     key values. The key may name a single row or a group, such as a workbook, and is never null.
+
+    If the key is just `partition_by`, a load overwrites whole partitions, and reading needs no join.
+    A key that names single rows can be hashed into `buckets`, which a `Warehouse` joins in place.
+    Every load is checked against the `constraints`.
     """
 
     name: str
@@ -51,6 +56,12 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     format: FileFormat = PARQUET
+    buckets: int = 0
+    constraints: Constraints | None = None
+
+    @property
+    def overwrites_partitions(self) -> bool:
+        return bool(self.key) and self.key == self.partition_by
 
     @property
     def columns(self) -> list[str]:
@@ -75,6 +86,7 @@ class Load:
     table: Table
     written: DataFrame | None = None
     replaced: bool = False
+    findings: Findings | None = None
 
     @property
     def changed(self) -> bool:
@@ -107,6 +119,19 @@ class Store:
                 return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return []
 
+    def data_folders(self, table: Table) -> list[str]:
+        """The innermost folders of `paths`, less the partitions that a later load overwrote."""
+        paths = self.paths(table)
+        if not paths or not table.partition_by:
+            return paths
+        levels = [paths[0].rsplit("/", 1)[0], "load=*", *(f"{n}=*" for n in table.partition_by)]
+        current = {}
+        for folder in filesystem.glob(self.spark, "/".join(levels)):
+            load, *partition = folder.rsplit("/", len(table.partition_by))
+            if load in paths:
+                current[tuple(partition) if table.overwrites_partitions else folder] = folder
+        return sorted(current.values())
+
     def state(self, table: Table) -> str:
         """The table's name, version and last load: a text that changes with every write."""
         return "/".join([table.name, *"".join(self.paths(table)[-1:]).split("/")[-2:]])
@@ -137,8 +162,9 @@ class Store:
         if len(paths) <= 1:
             return table.conform(self._reader(table).load(paths))
         version, first_load = paths[0].rsplit("/load=", 1)
-        rows = self._reader(table).option("basePath", version).load(paths)
-        if table.key:
+        folders = self.data_folders(table) if table.overwrites_partitions else paths
+        rows = self._reader(table).option("basePath", version).load(folders)
+        if table.key and not table.overwrites_partitions:
             later = rows.where(F.col("load") > int(first_load))
             newest = later.groupBy(*table.key).agg(F.max("load").alias("_newest"))
             rows = join_summary(rows, newest, table.key, "left")
@@ -152,14 +178,23 @@ class Store:
         """Only the rows that one write brought, which may be none."""
         return load.written if load.changed else self._reader(load.table).load([])
 
-    def replace(self, table: Table, rows: DataFrame) -> Load:
-        """Make `rows` the table's whole content."""
-        version = self._next_folder(self._versions_prefix(table))
-        return self._write(table, rows, version, replaces=True)
+    def read_set_aside(self, table: Table) -> DataFrame:
+        """The rows that the loads in force set aside, each with the columns that it breaches."""
+        folders = map(_set_aside_folder, self.paths(table))
+        reader = self.spark.read.schema(f"{table.schema}, {BREACHED} array<string>")
+        return reader.parquet(*(path for path in folders if filesystem.exists(self.spark, path)))
+
+    def replace(self, table: Table, rows: DataFrame, set_aside: bool = False) -> Load:
+        """Make `rows` the table's whole content.
+
+        If any breaches the table's constraints, the load is `Refused`, unless such rows are to be
+        `set_aside`. A repeated primary key is always refused, since neither row is the wrong one.
+        """
+        return self._load(table, rows, self._next_load(table, replaces=True), True, set_aside)
 
-    def add(self, table: Table, rows: DataFrame) -> Load:
+    def add(self, table: Table, rows: DataFrame, set_aside: bool = False) -> Load:
         """Append `rows`, or upsert them if the table has a key. No rows change nothing."""
-        load = self._write(table, rows, self._current_version(table), replaces=False)
+        load = self._load(table, rows, self._next_load(table, replaces=False), False, set_aside)
         if load.changed and self._is_fragmented(table):
             self.compact(table)
         return load
@@ -174,33 +209,78 @@ class Store:
     def compact(self, table: Table, max_loads: int = 1) -> None:
         """Rewrite a table as one load if more than `max_loads` were begun, empty ones included."""
         if len(filesystem.glob(self.spark, f"{self._current_version(table)}/load=*")) > max_loads:
-            self.replace(table, self.read(table))
+            path = self._next_load(table, replaces=True)
+            self._write(table, _arranged(table, self.read(table)), path)
+            if table.constraints:
+                self.read_set_aside(table).write.parquet(_set_aside_folder(path))
+            self._commit(table, path)
 
     def _is_fragmented(self, table: Table) -> bool:
         paths = self.paths(table)
-        if not table.key or not MAX_HEAVY_LOADS < len(paths) <= MAX_LOADS:
+        needs_join = table.key and not table.overwrites_partitions
+        if not needs_join or not MAX_HEAVY_LOADS < len(paths) <= MAX_LOADS:
             return len(paths) > MAX_LOADS
         first, *later = (filesystem.size_in_bytes(self.spark, path) for path in paths)
         return sum(later) > first
 
-    def _write(self, table: Table, rows: DataFrame, version: str, replaces: bool) -> Load:
-        rows, path = table.conform(rows), self._next_folder(f"{version}/load=")
-        if table.partition_by and table.format == PARQUET:
-            # Otherwise every task would leave a small file in every folder.
-            rows = rows.hint("rebalance", *table.partition_by)
+    def _load(
+        self, table: Table, rows: DataFrame, path: str, replaces: bool, set_aside: bool
+    ) -> Load:
+        rows, findings = table.conform(rows), None
+        if table.constraints:
+            written, findings = self._write_checked(table, rows, path, replaces, set_aside)
+        else:
+            written = self._write(table, _arranged(table, rows), path)
+        is_change = replaces or not written.isEmpty()
+        if is_change or (findings and findings.breaching):
+            self._commit(table, path)
+        return Load(table, written if is_change else None, replaces, findings)
+
+    def _write_checked(
+        self, table: Table, rows: DataFrame, path: str, replaces: bool, set_aside: bool
+    ) -> tuple[DataFrame, Findings]:
+        inspection = Inspection(table.constraints, self.read)
+        marked = inspection.mark(rows)
+        written = self._write(table, inspection.sound_rows(_arranged(table, marked)), path)
+        kept = written.limit(0) if replaces else self.read(table)
+        if table.key:
+            kept = kept.join(written.select(*table.key).distinct(), list(table.key), "left_anti")
+        findings = inspection.findings(written.unionByName(kept))
+        if findings.repeated_keys or (findings.breaching and not set_aside):
+            raise Refused(table, findings)
+        if findings.breaching:
+            breaching = marked.where(F.size(BREACHED) > 0).select(*table.columns, BREACHED)
+            if not replaces:
+                # What was set aside is not stored, so a rerun offers it again.
+                breaching = breaching.exceptAll(self.read_set_aside(table))
+            breaching.write.parquet(_set_aside_folder(path))
+        return written, findings
+
+    def _write(self, table: Table, rows: DataFrame, path: str) -> DataFrame:
+        """Write a load's files, which do not count yet, and return what they hold."""
+        rows = table.conform(rows)
         writer = rows.write.format(table.format.name).options(**table.format.write_options)
-        writer.partitionBy(*table.partition_by).save(path)
-
+        writer = writer.partitionBy(*table.partition_by)
+        if table.buckets:
+            bucketed = writer.bucketBy(table.buckets, *table.key).sortBy(*table.key)
+            save_buckets(self.spark, bucketed, path)
+        else:
+            writer.save(path)
         written = self._reader(table).schema(rows.schema).load(path)
-        if not replaces and written.isEmpty():
-            return Load(table)
+        return table.conform(written) if table.partition_by else written
+
+    def _commit(self, table: Table, path: str) -> None:
         filesystem.touch(self.spark, f"{path}/{_MARKER}")
-        return Load(table, table.conform(written) if table.partition_by else written, replaces)
 
     def _reader(self, table: Table) -> DataFrameReader:
         reader = self.spark.read.format(table.format.name).options(**table.format.read_options)
         return reader.schema(table.schema) if table.schema else reader
 
+    def _next_load(self, table: Table, replaces: bool) -> str:
+        if replaces:
+            return f"{self._next_folder(self._versions_prefix(table))}/load={1:08}"
+        return self._next_folder(f"{self._current_version(table)}/load=")
+
     def _current_version(self, table: Table) -> str:
         """The folder of the version in force, or of the first if none is committed yet."""
         paths = self.paths(table)
@@ -216,6 +296,20 @@ class Store:
         return f"{prefix}{number:08}"
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """`rows` in tasks that each fill a few files, and do not leave a small one everywhere."""
+    if table.buckets:
+        return rows.repartition(table.buckets, *table.key)
+    if table.partition_by and table.format == PARQUET:
+        return rows.hint("rebalance", *table.partition_by)
+    return rows
+
+
+def _set_aside_folder(load_path: str) -> str:
+    """It lies beside its load, and counts when that does."""
+    return "/apartadas=".join(load_path.rsplit("/load=", 1))
+
+
 def _source_note(load_path: str, state: str) -> str:
     return f"{load_path}/_FROM_{hashlib.sha256(state.encode()).hexdigest()[:32]}"
 
