@@ -1,4 +1,4 @@
-"""The command line: list, query, run, batch and stream."""
+"""The command line: list, query, run, ingest, batch and stream."""
 
 from __future__ import annotations
 
@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from cifrario.operators.reshape import stack
 from cifrario.plans import batch, registry
+from cifrario.plans.budget.folder import report_downloads, sync_reports
 from cifrario.plans.budget.reports import KIND as BUDGET_REPORT
-from cifrario.plans.job import run_job
+from cifrario.plans.departments.bucketed import DEFAULT_BUCKETS
+from cifrario.plans.intake.workbook_folder import load_workbook_folder
+from cifrario.plans.job import Outcome, run_job
 from cifrario.plans.prices.inflation import EnteredRates
 from cifrario.plans.prices.release import stored_prices
 from cifrario.session import build_session
 from cifrario.sinks.store import Store
+from cifrario.sinks.warehouse import Warehouse
 from cifrario.sources.downloads import read_text_reports
 from cifrario.sources.inputs import Inputs
-from cifrario.sources.pdf import read_pdf_reports
-from cifrario.sources.workbooks import read_workbooks
 from cifrario.streaming import arrivals, fuel, jobs, news, quotes
 
 # The table whose rows each stream takes in.
@@ -57,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--master", help="Spark master, such as local[8]")
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("--store", required=True, help="folder of the stored tables")
+    writing.add_argument("--database", help="keep the stored tables in this database of the catalog")
     loading = argparse.ArgumentParser(add_help=False, parents=[writing])
     loading.add_argument("--workbooks", help="folder of <kind>/*.xlsx to read instead of celdas")
     loading.add_argument("--reports", help="folder of text and PDF budget reports")
@@ -69,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, loading)
     run.add_argument("names", nargs="+", choices=registry.jobs(), metavar="JOB")
     run.add_argument("--repair", action="store_true", help="reload all baskets, grown or not")
+    run.add_argument(
+        "--set-aside", action="store_true", help="load panels without their rows of unknown codes"
+    )
+    run.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of the bucketed panel")
     run.add_argument(
         "--rates",
         action="append",
@@ -83,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="WORKBOOK",
         help="use the indices that publish_prices stored from this workbook as ipc_valores",
     )
+    ingest = command(_ingest, writing)
+    ingest.add_argument("name", choices=registry.folder_jobs(), metavar="JOB")
+    ingest.add_argument("folder", help="folder of the published files")
     command(_batch, loading).add_argument(
         "--run-id", default=str(datetime.date.today()), help="reuse it to resume; default: today"
     )
@@ -95,7 +105,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list(_: argparse.Namespace) -> None:
     """name all jobs and queries"""
-    for title, functions in (("Jobs", registry.jobs()), ("Queries", registry.queries())):
+    listed = {
+        "Jobs": registry.jobs(),
+        "Jobs to ingest a folder": registry.folder_jobs(),
+        "Queries": registry.queries(),
+    }
+    for title, functions in listed.items():
         print(f"{title}:")
         for name, function in sorted(functions.items()):
             print(f"  {name:36} {registry.summary(function)}")
@@ -113,25 +128,28 @@ def _query(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """run jobs against the store, printing a JSON line for each"""
     inputs, store = _open(build_session(arguments.master), arguments)
-    options = {"repair": arguments.repair, "entered": dict(arguments.rates)}
+    options = {name: getattr(arguments, name) for name in ("repair", "set_aside", "buckets")}
+    options["entered"] = dict(arguments.rates)
     for name in arguments.names:
         if arguments.released_prices is not None:
             inputs = inputs.replacing(ipc_valores=stored_prices(store, arguments.released_prices))
         job = registry.jobs()[name]
         taken = {key: options[key] for key in inspect.signature(job).parameters if key in options}
-        outcome = run_job(partial(job, **taken), inputs, store, name)
-        report = {
-            "job": name,
-            "loaded": outcome.loaded,
-            "bulletin_due": outcome.bulletin_due,
-            "rows_written": outcome.rows_written,
-        }
-        print(json.dumps({**report, **outcome.counts}))
+        _print_outcome(name, run_job(partial(job, **taken), inputs, store, name))
+    _report_faulty_lines(inputs, store)
+
+
+def _ingest(arguments: argparse.Namespace) -> None:
+    """load a folder of files as they were published, printing a JSON line"""
+    store = _store(build_session(arguments.master), arguments)
+    _print_outcome(arguments.name, registry.folder_jobs()[arguments.name](arguments.folder, store))
 
 
 def _batch(arguments: argparse.Namespace) -> int:
     """run the regular load jobs in order; the exit status is 1 if any failed"""
-    log = batch.run_batch(*_open(build_session(arguments.master), arguments), arguments.run_id)
+    inputs, store = _open(build_session(arguments.master), arguments)
+    log = batch.run_batch(inputs, store, arguments.run_id)
+    _report_faulty_lines(inputs, store)
     log.orderBy("orden").show(len(batch.REGULAR_JOBS), truncate=False)
     return 0 if log.where(F.col("estado") == batch.FAILED).isEmpty() else 1
 
@@ -139,7 +157,7 @@ def _batch(arguments: argparse.Namespace) -> int:
 def _stream(arguments: argparse.Namespace) -> None:
     """bring a table up to date with the files that have arrived"""
     spark = build_session(arguments.master)
-    store = Store(spark, arguments.store)
+    store = _store(spark, arguments)
     rows = arrivals.read_arrivals(spark, arguments.arrivals, STREAMS[arguments.name])
     match arguments.name:
         case "quotes":
@@ -161,15 +179,35 @@ def _entered_rates(text: str) -> tuple[str, EnteredRates]:
 
 
 def _open(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Inputs, Store]:
-    """The inputs and the store. Folders of raw files are decoded, and damaged files reported."""
-    inputs, store = Inputs(spark, arguments.data), Store(spark, arguments.store)
+    """The inputs and the store. New raw files are decoded, and damaged ones reported."""
+    inputs, store = Inputs(spark, arguments.data), _store(spark, arguments)
     if arguments.workbooks:
-        cells, damaged = read_workbooks(spark, arguments.workbooks)
-        store.report("libros_danados", damaged)
-        inputs = inputs.replacing(celdas=cells)
+        inputs = inputs.replacing(celdas=load_workbook_folder(arguments.workbooks, store).result)
     if arguments.reports:
-        pages, damaged = read_pdf_reports(spark, arguments.reports, BUDGET_REPORT)
-        store.report("informes_danados", damaged)
+        pages = report_downloads(sync_reports(arguments.reports, store).rows)
         texts = read_text_reports(spark, arguments.reports, BUDGET_REPORT)
         inputs = inputs.replacing(descargas=stack([texts, pages]))
     return inputs, store
+
+
+def _store(spark: SparkSession, arguments: argparse.Namespace) -> Store:
+    if arguments.database:
+        return Warehouse(spark, arguments.store, arguments.database)
+    return Store(spark, arguments.store)
+
+
+def _report_faulty_lines(inputs: Inputs, store: Store) -> None:
+    for name, lines in inputs.faulty_lines().items():
+        report = store.report(f"{name}_lineas_invalidas", lines)
+        if report.rows:
+            logging.warning("%s has %d faulty lines; see %s.", name, report.rows, report.table.name)
+
+
+def _print_outcome(name: str, outcome: Outcome) -> None:
+    report = {
+        "job": name,
+        "loaded": outcome.loaded,
+        "bulletin_due": outcome.bulletin_due,
+        "rows_written": outcome.rows_written,
+    }
+    print(json.dumps({**report, **outcome.counts}))

@@ -10,7 +10,7 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.runtime import ship_with_tasks
@@ -18,6 +18,9 @@ from cifrario.sources.binary_files import FolderScan, decode_files, file_id, rea
 
 ship_with_tasks(__name__)
 
+FILE_NAMES = "*.{xlsx,XLSX,xls,XLS}"
+CELL_COLUMNS = "hoja int, fila int, columna int, valor string"
+
 # XML namespaces of Office Open XML (ECMA-376).
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -35,14 +38,14 @@ def read_workbooks(spark: SparkSession, folder: str) -> FolderScan:
     file name. Cells keep their stored text, so a date is its serial number. Workbooks in the old
     binary `.xls` format are listed among the damaged files.
     """
+    cells, damaged = decode_files(read_files(spark, folder, FILE_NAMES), workbook_cells, CELL_COLUMNS)
+    return FolderScan(as_grid(cells), damaged)
+
+
+def as_grid(cells: DataFrame) -> DataFrame:
+    """Replace the `ruta` of decoded cells with their `libro_id` and `fuente`."""
     kind = F.split_part("ruta", F.lit("/"), F.lit(-2))
-    files = read_files(spark, folder, "*.{xlsx,XLSX,xls,XLS}")
-    cells, damaged = decode_files(
-        files.withColumns({"libro_id": file_id(), "fuente": kind}),
-        workbook_cells,
-        "hoja int, fila int, columna int, valor string",
-    )
-    return FolderScan(cells.drop("ruta"), damaged)
+    return cells.select(file_id().alias("libro_id"), kind.alias("fuente"), "*").drop("ruta")
 
 
 def workbook_cells(content: bytes) -> Iterator[tuple[int, int, int, str]]:
