@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cifrario.functions.text import as_column
+from cifrario.operators.ranges import group_ranges
 from cifrario.runtime import stage
 
 CHUNK_BITS = 14
@@ -143,29 +144,34 @@ def rank_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    chunk: Column,
     name: str,
     totals: Mapping[str, str],
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1 in any order, and add sums over the whole group.
+    """Number each group's rows from 1 by ascending `order`, and add sums over the whole group.
 
-    `totals` maps new columns to the ones whose sum they hold. A row with a null among `keys` is in
-    no group and is left out. See `look_back` for the rest.
+    `totals` maps new columns to the ones whose sum they hold; none of these, `keys` or `order` may
+    be null. A group gets as many chunks as its own size calls for, so most are one and need nothing
+    from other tasks. Sizes are sampled from `rows`, or from a table `like` it that is cheaper to read.
     """
     # Led by a hash, most comparisons of the sorts end at their first eight bytes.
-    chunked = rows.withColumns({"_hash": F.xxhash64(*keys), "_chunk": F.zeroifnull(chunk)})
+    hashed = F.xxhash64(*keys)
+    chunk = group_ranges(rows if like is None else like, hashed, order)
+    chunked = rows.withColumns({"_hash": hashed, "_chunk": chunk})
     piece, group = ["_hash", *keys, "_chunk"], Window.partitionBy("_hash", *keys).orderBy("_chunk")
-    sums = {total: F.sum(total).over(_all(group)) for total in totals}
-    summaries = (
-        chunked.groupBy(*piece)
-        .agg(F.count("*").alias("_rows"), *[F.sum(of).alias(total) for total, of in totals.items()])
-        .withColumns({"_before": F.zeroifnull(F.sum("_rows").over(_all_before(group))), **sums})
+
+    sums = {f"_{total}": F.sum(F.sum(of)).over(_all(group)) for total, of in totals.items()}
+    sums["_before"] = F.sum(F.count("*")).over(_all_before(group))
+    divided = chunked.where(F.isnotnull("_chunk")).groupBy(*piece)
+    # There are at most two chunks for each of a bounded number of ranges.
+    summaries = F.broadcast(divided.agg(*[value.alias(label) for label, value in sums.items()]))
+
+    own = Window.partitionBy(*piece).orderBy(*order)
+    return chunked.join(summaries, piece, "left").select(
+        *rows.columns,
+        (F.zeroifnull("_before") + F.row_number().over(own)).alias(name),
+        *[F.coalesce(f"_{to}", F.sum(of).over(_all(own))).alias(to) for to, of in totals.items()],
     )
-    number = F.col("_before") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    # An outer join would push its tests for null keys into one side only. This way both sides
-    # stay alike, and a shuffle that `rows` comes from runs once.
-    ranked = chunked.join(summaries.hint("shuffle_hash"), piece)
-    return ranked.select(*rows.columns, number.alias(name), *totals)
 
 
 def until_gap(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,21 @@ def even_ranges(rows: DataFrame, key: Column | str, ranges: int | None = None) -
     return range_number(key, range_starts(rows, key, ranges))
 
 
+def group_ranges(rows: DataFrame, group: Column, order: Sequence[Column | str]) -> Column:
+    """A number that never decreases along `order` within a large group; null in all other groups.
+
+    `rows` are cut evenly by `group` and `order`, and a group is large if it spans a whole range.
+    Rows with a null in `order` take no part in choosing the cuts.
+    """
+    place = in_turn(group, *order)
+    is_complete = F.least(F.lit(True), *map(F.isnotnull, order))
+    starts = range_starts(rows, F.when(is_complete, place))
+    cuts = Counter(start[0] for start in starts)
+    large = [name for name, count in cuts.items() if count > 1]
+    number = range_number(place, [start for start in starts if cuts[start[0]] > 1])
+    return F.when(group.isin(large), number)
+
+
 def range_starts(rows: DataFrame, key: Column | str, ranges: int | None = None) -> list:
     """Sorted values of `key`, which has few repeats, that cut `rows` about evenly.
 

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from cifrario.functions.numbers import deflated, percent_change, percent_share
 from cifrario.operators.ordering import rank_rows
-from cifrario.operators.ranges import even_ranges, in_turn
 from cifrario.operators.series import MonthlySeries
 from cifrario.plans.census.population import yearly_population
-from cifrario.plans.departments.panel import KEY, current_rows, has_key
+from cifrario.plans.departments.panel import KEY, current_rows
 from cifrario.plans.prices.indices import GENERAL_LEVEL, regional_indices
-from cifrario.runtime import shuffle_partitions
 from cifrario.sources.catalog import entries
 from cifrario.sources.inputs import Inputs
 
@@ -35,15 +33,13 @@ def sector_shares(panel: DataFrame) -> DataFrame:
     """Each department's share of and rank in a sector, and the sector's share of the department.
 
     A department has at most one row per sector and month, which fits a window. A sector has one
-    per department, without bound, so it is ranked in ranges of size and, among ties, of department.
+    per department, without bound, so a large one is ranked in ranges of size and of department.
     """
     sector, department = ["ambito", "fecha", "clae2"], ["id_departamento", "fecha", "ambito"]
     jobs = current_rows(panel).where("puestos > 0").select(*KEY, "puestos")
     order = [-F.col("puestos"), F.col("id_departamento")]
-    ranges = shuffle_partitions(panel.sparkSession)
-    chunk = even_ranges(panel.where(has_key()).where("puestos > 0"), in_turn(*order), ranges)
     local_total = F.sum("puestos").over(Window.partitionBy(*department))
-    return rank_rows(jobs, sector, order, chunk, "rango", {"_sector_total": "puestos"}).select(
+    return rank_rows(jobs, sector, order, "rango", {"_sector_total": "puestos"}, panel).select(
         *sector,
         "id_departamento",
         "puestos",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cifrario import runtime
 from cifrario.operators.keyed import join_dictionary, join_summary
 from cifrario.operators.ordering import rank_rows, top_rows
-from cifrario.operators.ranges import even_ranges, in_turn
+from cifrario.operators.ranges import even_ranges, group_ranges
 from cifrario.plans import registry
 from tests.builders import rows_of
 
@@ -70,13 +70,20 @@ def test_a_dictionary_is_broadcast_while_small_and_salted_beyond(
 def test_a_hot_group_of_ties_is_ranked_across_partitions(tiny_limits):
     rows = with_hot_key(tiny_limits, 3_000).withColumn("size", F.lit(7))
     order = [-F.col("size"), F.col("id")]
-    chunk = even_ranges(rows, in_turn(*order))
-    ranked = rank_rows(rows, ["k"], order, chunk, "rank", {"total": "size"})
+    ranked = rank_rows(rows, ["k"], order, "rank", {"total": "size"})
+    assert rows_of(ranked.where("k = 2"), "id", "rank", "total") == [(1, 1, 14), (1001, 2, 14)]
     ranked = ranked.where("k = 0")
     assert rows_of(ranked, "id", "rank", "total") == [(3 * n, n + 1, 7_000) for n in range(1_000)]
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_only_a_large_group_is_cut_into_chunks(tiny_limits):
+    rows = with_hot_key(tiny_limits, 30_000)
+    chunks = rows.select("k", group_ranges(rows, F.xxhash64("k"), ["id"])).dropna().distinct()
+    [(key, count)] = Counter(key for key, _ in chunks.collect()).items()
+    assert key == 0 and count > 64 / 4
+
+
 def test_ranks_and_their_totals_share_one_scan_of_the_panel(spark, small_tables, plan_of):
     ranked = QUERIES["sector_share_ranking"](spark, small_tables)
     ranked.collect()
