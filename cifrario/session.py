@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # None of these changes a result, so the jobs also run in a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +24,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark's default suits short rows. A batch of texts is copied several times outside the heap,
+    # and both the executor and its Python workers keep the room that their largest batch took.
+    _BATCH_BYTES: str(4 << 20),
     # Java's own case mapping covers Spanish and saves every executor loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site per column operation triples the time to build a wide plan.
@@ -37,3 +42,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session that was made elsewhere the batch size for texts, unless it has its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
