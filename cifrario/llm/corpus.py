@@ -6,14 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifrario.llm.arrays import slices
 from cifrario.runtime import fits_broadcast
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
 
 def one_per_id(docs: DataFrame, *tie_breakers: str) -> DataFrame:
     """The rows that have a `doc_id`; of several with the same, the one whose text sorts last.
@@ -30,7 +28,6 @@ def one_per_id(docs: DataFrame, *tie_breakers: str) -> DataFrame:
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text` of `one_per_id`, with the empty text for a null one."""
-    prefer_small_batches(docs.sparkSession)
     return one_per_id(docs.select("doc_id", "text")).withColumn("text", text_or_empty())
 
 
@@ -47,10 +44,9 @@ def join_by_id(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFr
     """Join texts with a stored table of a few numbers per document.
 
     If its files are small it is broadcast and the texts stay where they are. Otherwise both sides
-    are shuffled by id, and hashing the narrow one saves sorting the texts.
+    are shuffled by id.
     """
-    strategy = "broadcast" if fits_broadcast(stored) else "shuffle_hash"
-    return docs.join(stored.hint(strategy), "doc_id", how)
+    return docs.join(F.broadcast(stored) if fits_broadcast(stored) else stored, "doc_id", how)
 
 
 def bucket_totals(
@@ -66,19 +62,8 @@ def bucket_totals(
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
-    prefer_small_batches(docs.sparkSession)
     by_task = docs.select("text").mapInArrow(count, "bucket long, count long")
     summed = by_task.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros(buckets, dtype=np.int64)
     totals[summed["bucket"].to_numpy()] = summed["count"].to_numpy()
     return totals
-
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, hand texts to Python a few megabytes at a time.
-
-    Spark's default suits short rows. A batch of texts is copied several times outside the heap, and
-    both the executor and its workers keep the room that their largest batch took.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -20,8 +20,6 @@ from cifrario.llm.arrays import plain_bytes, run_starts, slices
 from cifrario.llm.corpus import bucket_totals, one_per_id
 
 UNDETERMINED = "und"
-# The model travels with the tasks: at most this many centroids of 128 kB each.
-MAX_CENTROIDS = 1024
 
 _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
@@ -46,20 +44,22 @@ def fit_languages(
     centroids_per_language: int = 4,
     max_texts_per_language: int = 1000,
     rejection_ratio: float = 0.5,
+    max_centroids: int = 1024,
 ) -> LanguageModel:
     """Learn the languages of `docs` (doc_id, text, lang).
 
     Document frequencies are counted over all rows. Each language is clustered in a task of its own,
     on a fixed pseudo-random sample of at most `max_texts_per_language` texts. It rejects a text
-    whose cosine is below `rejection_ratio` times that which 95% of those texts reach.
+    whose cosine is below `rejection_ratio` times that which 95% of those texts reach. The model
+    travels with the tasks, at 128 kB a centroid, so needing more than `max_centroids` is an error.
 
     Rows with a null id or language, or without a letter, teach nothing, and rows that share an id
-    count once. A model that learnt nothing calls every text undetermined.
+    count once. A model that learnt nothing, as from an empty table, calls every text undetermined.
     """
     known = one_per_id(docs.select("doc_id", "text", "lang").where(F.isnotnull("lang")))
-    sizes = dict(known.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect())
-    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"So many languages would need more than {MAX_CENTROIDS} centroids.")
+    sizes = dict(known.groupBy("lang").count().limit(max_centroids + 1).collect())
+    if len(sizes) * centroids_per_language > max_centroids:
+        raise ValueError(f"So many languages would need more than {max_centroids} centroids.")
     known = known.where(F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(known)
 

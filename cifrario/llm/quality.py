@@ -83,7 +83,8 @@ def fit_quality(
 def quality_score(model: Weights, text: Column | str = "text") -> Column:
     """The probability, from all passages of a text, that it is good.
 
-    Every row is scored on its own. A null, empty or blank text is one passage without words.
+    Every row is scored on its own, so an empty table stays empty. A null, empty or blank text is one
+    passage without words. A text of more than 2 ** 28 words is an error.
     """
 
     @F.arrow_udf("double")
@@ -135,6 +136,8 @@ def _seen_before(group: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash has occurred earlier in its group; groups are consecutive runs."""
     # With the position in its low bits, a plain sort lines up equal hashes in text order.
     position_bits = 28
+    if len(hashes) > 1 << position_bits:
+        raise ValueError(f"A text of {len(hashes)} words is too long to score.")
     keys = np.sort(hashes << position_bits | np.arange(len(hashes), dtype=np.uint64))
     at, value = (keys & (1 << position_bits) - 1).astype(np.int64), keys >> position_bits
     seen, owner = np.zeros(len(hashes), dtype=bool), group[at]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.llm.collocations import best_per_language, collocations
-from cifrario.llm.corpus import in_fold, prefer_small_batches
+from cifrario.llm.corpus import in_fold, one_per_id
 from cifrario.llm.decontamination import contamination_report
 from cifrario.llm.language import fit_languages, identify_language
 from cifrario.llm.line_dedup import dedup_lines
@@ -18,6 +18,7 @@ from cifrario.llm.sharding import assign_shards
 from cifrario.llm.substring_dedup import remove_repeats
 from cifrario.llm.tokens import token_pieces
 from cifrario.llm.url_filter import judge_urls
+from cifrario.session import prefer_small_batches
 from cifrario.sources.inputs import Inputs
 
 # Host, path and verdict.
@@ -47,7 +48,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a fifth of the labels held out for judging that."""
-    docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    docs, held_out = one_per_id(_documents(spark, data_dir)), in_fold(5, 0)
     model = fit_quality(docs, Inputs(spark, data_dir).table("labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
@@ -86,7 +87,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's nearest language, with a third held out, and flag the too distant."""
-    docs, held_out = _documents(spark, data_dir), in_fold(3, 1)
+    docs, held_out = one_per_id(_documents(spark, data_dir), "lang"), in_fold(3, 1)
     found = identify_language(fit_languages(docs.where(~held_out))).alias("found")
     return docs.select("doc_id", held_out.alias("held_out"), found).selectExpr(
         "doc_id",
@@ -107,7 +108,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(texts, ",")
 
-    scanned = _documents(spark, data_dir).select("doc_id", secret_spans().alias("found"))
+    docs = one_per_id(_documents(spark, data_dir))
+    scanned = docs.select("doc_id", secret_spans().alias("found"))
     return scanned.select(
         "doc_id",
         *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),

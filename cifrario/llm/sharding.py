@@ -45,7 +45,8 @@ def assign_shards(docs: DataFrame, shards: int, groups_per_task: int = 50_000) -
     A document's size is its UTF-8 bytes plus one for a separator, and its checksum their CRC-32.
     Equal texts stay in one shard. A null text is empty, rows without an id are left out, and rows
     that share an id are one document. With fewer groups than shards, some shards stay empty. Ties
-    between groups are broken by a hash of the text.
+    between groups are broken by a hash of the text. A very long text is never divided, and an empty
+    table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

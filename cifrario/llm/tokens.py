@@ -91,7 +91,7 @@ def token_pieces(
     A document is its ids under the `tokenizer` file followed by `end_id`. Only one of more than
     `max_tokens` is cut, into pieces of that length and a rest; `start` counts the earlier ids.
     A null or empty text is just `end_id`, rows without an id are left out, and rows that share an
-    id are one document.
+    id are one document. An empty table gives no rows.
     """
     # A worker keeps a broadcast between tasks, and with it the words that it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": read_vocabulary(tokenizer)})

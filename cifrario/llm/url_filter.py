@@ -35,7 +35,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Returns page_id, host, path, rule (host and path, or null) and verdict (`default` without a
     rule). Rows equal in page_id, host and path give one row; a null id is an id like any other. A
     rule without host or verdict is ignored, a null path is empty, and a rule that is listed with
-    both verdicts blocks.
+    both verdicts blocks. A very long URL is judged in full, and an empty table gives no rows.
     """
     rules = stage(_canonical_rules(rules))
     url = F.make_valid_utf8(F.coalesce("url", F.lit("")))

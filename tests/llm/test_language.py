@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,32 @@ def test_each_script_gets_centroids_and_strangers_are_rejected(spark, model):
     assert min(cosines[:3]) > 0.8 and cosines[3] < 0.2
 
 
+def test_cosines_equal_plain_tf_idf_but_for_hash_collisions(spark):
+    def grams(text):
+        data = f" {text} ".encode()
+        return Counter(data[at : at + n] for n in (2, 3, 4) for at in range(len(data) - n + 1))
+
+    kinds = [("north", NORTH), ("south", SOUTH)] * 30
+    rows = [(n, prose(n, 200, syllables), lang) for n, (lang, syllables) in enumerate(kinds)]
+    texts = [f"{prose(n, 10 * n, NORTH)} {prose(-n, 210 - 10 * n, SOUTH)}" for n in (1, 4, 16, 20)]
+    holders = Counter(gram for _, text, _ in rows for gram in grams(text))
+    known = sorted({*holders, *(gram for text in texts for gram in grams(text))})
+    idf = 1 + np.log((1 + len(rows)) / (1 + np.array([holders[gram] for gram in known])))
+
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    def tf_idf(text):
+        counts = grams(text)
+        return unit(idf * [1 + np.log(counts[gram]) if gram in counts else 0 for gram in known])
+
+    centroids = {lang: unit(sum(tf_idf(t) for _, t, own in rows if own == lang)) for lang, _ in kinds[:2]}
+    fitted = fit_languages(frame(spark, "doc_id long, text string, lang string", rows), 1)
+    for text, (nearest, cosine, _) in zip(texts, identified(spark, fitted, texts)):
+        best = max((tf_idf(text) @ centroid, lang) for lang, centroid in centroids.items())
+        assert (cosine, nearest) == (pytest.approx(best[0], abs=0.03), best[1])
+
+
 def test_the_whole_text_counts_and_its_neighbours_do_not(spark, model):
     text = f"{prose(1, 30, NORTH)} {prose(2, 3000, SOUTH)}"
     [alone] = identified(spark, model, [text])

@@ -33,6 +33,19 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(model):
     assert result.score[0] < 0.3 < result.score[1]
 
 
+def test_scores_equal_a_plain_forward_pass_over_each_document(spark, model):
+    def plain_score(text):
+        passages = passage_features(pa.array([text], pa.large_string())).instances
+        encoded = [np.tanh(passage @ model.encoder + model.encoder_bias) for passage in passages]
+        gated = [np.tanh(own @ model.content) / (1 + np.exp(-own @ model.gate)) for own in encoded]
+        pooled = np.average(encoded, axis=0, weights=[np.exp(own @ model.attention) for own in gated])
+        return 1 / (1 + np.exp(-pooled @ model.output - model.output_bias[0]))
+
+    texts = ["", "one", *(with_junk(n, 1 + n % 7, n % 9) for n in range(700, 740))]
+    scores = rows_of(documents(spark, texts).select("doc_id", quality_score(model)))
+    assert [score for _, score in scores] == pytest.approx(list(map(plain_score, texts)), abs=1e-7)
+
+
 def test_the_gradient_equals_finite_differences():
     chance, labels = np.random.default_rng(0), np.array([1, 0, 1])
     bags = attention.Bags(chance.normal(size=(9, 4)), np.array([1, 5, 3]))
