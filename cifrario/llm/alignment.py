@@ -89,6 +89,9 @@ def patience_diff(one: Sequence[int], other: Sequence[int]) -> dict[int, int]:
 
 def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best Smith-Waterman score, and where that alignment starts and ends in `passage`."""
+    start, inside_a_word = divmod(passage.tobytes().find(item.tobytes()), passage.itemsize)
+    if start >= 0 and not inside_a_word:
+        return MATCH * len(item), start, start + len(item)
     score, item_end, end = _best_cell(item, passage)
     # Read backwards from its end, the same alignment ends where it started; that needs no matrix.
     _, _, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])

@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The code points of scripts without spaces: Thai to Myanmar, Khmer, and CJK.
+UNSPACED_SCRIPTS = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF))
+
 _SPACE = ord(" ")
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -71,8 +74,19 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case."""
-    return _split(*plain_bytes(texts))
+    """The runs of letters and digits in lower case, and each character of `UNSPACED_SCRIPTS`."""
+    data, offsets = plain_bytes(texts)
+    leads = np.flatnonzero(data & 0xF0 == 0xE0)
+    first, second, third = (data[leads + ahead].astype(np.int32) for ahead in range(3))
+    code = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    single = leads[np.any([(low <= code) & (code <= high) for low, high in UNSPACED_SCRIPTS], axis=0)]
+    if not len(single):
+        return _split(data, offsets)
+    blanked = data.copy()
+    blanked[np.concatenate([single, single + 1, single + 2])] = _SPACE
+    spaced = _split(blanked, offsets)
+    starts, ends = np.union1d(spaced.starts, single), np.union1d(spaced.ends, single + 3)
+    return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
 def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,116 +1,76 @@
 """Find test items in training texts, verbatim or edited, by seeding and local alignment.
 
-Rare word n-grams of the items serve as seeds. Where two seeds of one item meet a text close
-together, the passage around them is aligned with the item by Smith-Waterman, which scores through
-replaced, inserted and dropped words.
-
-An n-gram is rare if its words, counted over the whole corpus, would seldom meet by chance. Its own
-count would be a poor measure: an item that leaked a thousand times has no infrequent n-gram.
+The rare word n-grams of the items (see `seeds`) are joined to those of the texts. Where seeds of one
+item meet a text close together, the passage around them is aligned with the item by Smith-Waterman,
+which scores through replaced, inserted and dropped words. A benchmark of any size takes the same way.
+
+Case and punctuation are ignored, and in scripts without spaces each character is a word. Null and
+empty texts match nothing, and very long ones are searched in full. Equal items count once, under
+their lowest id. Documents without an id are left out, and rows that share one count once. An empty
+table of documents gives no rows, and with an empty benchmark every document is clean.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cifrario.llm.alignment import MATCH, local_alignment
-from cifrario.llm.arrays import enumerate_runs, ngram_hashes, plain_words, slices
-from cifrario.llm.corpus import bucket_totals, join_by_id, one_per_id, texts_by_id
-from cifrario.operators.keyed import join_summary
-from cifrario.runtime import stage
-
-# Words are counted in hash buckets, which can only make an n-gram look less rare than it is.
-_WORD_BUCKETS = 1 << 14
-# An n-gram that more items hold identifies none of them: it is a template's or a family's.
-_TEMPLATE_ITEMS = 16
-_FILTER_BITS = 23
-_MATCH_SCHEMA = "doc_id long, item_id long, score long, identity double, start long, end long"
-
-
-class Sensitivity(NamedTuple):
-    """What seeds an alignment, and what makes one a match.
-
-    A seed has `seed_words` words whose chance to meet is at most `2 ** -seed_bits`; an item of only
-    common words takes its rarer half. A match scores as much as `share` of the item would verbatim,
-    but no less than `fewest_words` (or the whole item) and no more than `enough_words` would.
-    """
-
-    seed_words: int = 3
-    seed_bits: float = 22
-    share: float = 0.5
-    fewest_words: int = 8
-    enough_words: int = 13
+from cifrario.llm.arrays import ngram_hashes, plain_words, slices
+from cifrario.llm.corpus import join_by_id, one_per_id, texts_by_id
+from cifrario.llm.seeds import Sensitivity, seeded_items, targets, word_rarity
+from cifrario.runtime import broadcast_if_small, release, stage
 
+# The sieve has at least 2 ** 8 bits per seed, of which each sets two, so that about one n-gram in
+# 20,000 passes by chance. At its largest, 32 MB, it does that for a million seeds.
+_SIEVE_BITS_PER_SEED, _MAX_SIEVE_BITS = 8, 28
+_FOUND = ["score", "start", "end"]
 
-class _Index(NamedTuple):
-    """Items as word hashes, and their seeds in sorted order with the item and place of each."""
 
-    item_ids: list[int | None]
-    items: list[np.ndarray]
-    lengths: np.ndarray
-    hits_needed: np.ndarray
-    score_needed: np.ndarray
-    seeds: np.ndarray
-    seed_item: np.ndarray
-    seed_place: np.ndarray
-
-
-def benchmark_matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    sensitivity: Sensitivity = Sensitivity(),
-    max_index_bytes: int = 8 << 20,
-) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The best match of each item of `benchmark` (item_id, text) in each document that has one.
 
     Returns doc_id, item_id, score, identity (the score's share of a verbatim copy's), and start and
-    end, counted in words. Case and punctuation are ignored. Up to `max_index_bytes` of items are
-    broadcast and looked up inside the scan of the texts. The seeds of a larger benchmark are joined
-    to the texts' n-grams instead, with the same result.
-
-    Null and empty texts match nothing, and neither do items shorter than a seed. Equal items count
-    under their lowest id. Documents without an id are left out, and rows that share one count once.
-    A template that many items share matches nothing by itself. A large family of near-identical
-    items is matched through its lowest id, and through the members whose own words a text has.
+    end, counted in words. A passage that many items share gives a row for each of them, with at least
+    the score of the shared words. See `alignments` for the `options`.
     """
-    spark, texts = docs.sparkSession, texts_by_id(docs)
-    counts = bucket_totals(texts, _WORD_BUCKETS, lambda part: _bucket(plain_words(part).hashes()))
-    bits = np.log2((counts.sum() + _WORD_BUCKETS) / (counts + 1))
-    items = stage(_seeded_items(benchmark, bits, sensitivity))
-    [size] = items.agg(F.sum(F.octet_length("text"))).first()
-    if not size:
-        return spark.createDataFrame([], _MATCH_SCHEMA).limit(0)
-    if size > max_index_bytes:
-        return stage(_joined_matches(texts, items, sensitivity))
-    index = _index(items.toArrow().to_struct_array().combine_chunks(), sensitivity)
-    shared_index = spark.sparkContext.broadcast(tuple(index))
-    found = stage(_matches(texts, shared_index, sensitivity.seed_words))
-    shared_index.destroy()
-    return found
+    found, items = alignments(docs, benchmark, **options)
+    members = items.select(F.explode(F.array("item", "family")).alias("target"), "*")
+    links = found.join(broadcast_if_small(members), "target").groupBy("doc_id", "item", "item_id")
+    best = links.agg(F.min(F.struct(-F.col("score"), *_FOUND, _identity())).alias("best"))
+    return best.select("doc_id", "item_id", "best.score", "best.identity", "best.start", "best.end")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Per document: contaminated, n_items, and its best match's item_id, identity, start and end.
 
     The last four are null for a clean document. Of equally good matches the lowest item_id counts.
+    `n_items` counts all `benchmark_matches`, but a family is never expanded into its members.
     """
-    details = ["item_id", "identity", "start", "end"]
-    best = F.min(F.struct(-F.col("identity"), *details)).alias("best")
-    matches = benchmark_matches(docs, benchmark, **options)
-    summary = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
+    found, items = alignments(docs, benchmark, **options)
+    shortest = F.min(F.struct("n_words", "item_id")).alias("shortest")
+    families = items.dropna(subset="family").groupBy("family").agg(shortest, F.count("*").alias("n"))
+    stands_for = items.selectExpr("item AS target", "family", "n_words", "item_id", "1L AS n").union(
+        families.select("family", "family", "shortest.*", "n")
+    )
+
+    details, is_family = ["item_id", "identity", "start", "end"], F.expr("target <=> family")
+    matched = found.join(broadcast_if_small(stage(stands_for)), "target").select("*", _identity())
+    by_family = matched.groupBy("doc_id", "family").agg(
+        F.coalesce(F.max(F.when(is_family, F.col("n"))), F.count("*")).alias("n"),
+        F.min(F.struct(-F.col("identity"), *details)).alias("best"),
+    )
+    summary = by_family.groupBy("doc_id").agg(F.sum("n").alias("n"), F.min("best").alias("best"))
     ids = docs.select("doc_id").dropna().distinct()
     return ids.join(summary, "doc_id", "left").select(
         "doc_id",
         F.isnotnull("best").alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
+        F.zeroifnull("n").alias("n_items"),
         *(f"best.{name}" for name in details),
     )
 
@@ -118,230 +78,137 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents without any of the `benchmark_matches`, with all their columns."""
     docs = one_per_id(docs)
-    leaked = benchmark_matches(docs, benchmark, **options).select("doc_id").distinct()
-    return join_by_id(docs, leaked, "left_anti").select(docs["*"])
-
-
-def _seeded_items(
-    benchmark: DataFrame, word_bits: np.ndarray, sensitivity: Sensitivity
-) -> DataFrame:
-    """Each distinct text that has seeds: item (its hash), item_id, text, seeds and their places."""
-    distinct = benchmark.where("text <> ''").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = stage(distinct.withColumn("item", F.xxhash64("text")))
-    grams = stage(_item_grams(items, word_bits, sensitivity.seed_words))
-    holders = grams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
-    grams = stage(join_summary(grams, holders, ["seed"]))
-
-    fewest_holders = F.min("holders").over(Window.partitionBy("item"))
-    median_bits = F.median("bits").over(Window.partitionBy("item", "own"))
-    seeds = (
-        join_summary(grams, _representatives(grams, items, sensitivity), ["seed"], "left")
-        .withColumn("own", F.col("holders") <= F.greatest(F.lit(_TEMPLATE_ITEMS), fewest_holders))
-        .where("own OR item = representative")
-        .withColumn("rare", F.col("bits") >= F.least(F.lit(sensitivity.seed_bits), median_bits))
-        .where("rare")
-        .groupBy("item")
-        .agg(F.collect_list(F.struct("seed", "place")).alias("chosen"))
-    )
-    return items.join(seeds, "item").selectExpr(
-        "item", "item_id", "text", "chosen.seed AS seeds", "chosen.place AS places"
-    )
+    found, _ = alignments(docs, benchmark, **options)
+    return join_by_id(docs, found.select("doc_id").distinct(), "left_anti").select(docs["*"])
 
 
-def _item_grams(items: DataFrame, word_bits: np.ndarray, seed_words: int) -> DataFrame:
-    """Every n-gram of every item, with its place, its rarity in bits and the item's length."""
+def alignments(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    sensitivity: Sensitivity = Sensitivity(),
+    prompts: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's best sufficient alignment with each `target`, an item or a family of them.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, part in slices(batch["text"]):
-                words = plain_words(part)
-                hashes, lengths = words.hashes(), np.diff(words.bounds)
-                grams, whole = ngram_hashes(hashes, words.bounds, seed_words)
-                item, place = enumerate_runs(lengths)
-                columns = {
-                    "item": batch["item"][rows].take(item),
-                    "n_words": lengths[item],
-                    "seed": grams.view(np.int64),
-                    "place": place,
-                    "bits": sum(np.roll(word_bits[_bucket(hashes)], -n) for n in range(seed_words)),
-                }
-                yield pa.record_batch(columns).filter(pa.array(whole))
-
-    return items.mapInArrow(cut, "item long, n_words long, seed long, place long, bits double")
-
-
-def _representatives(grams: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """For each n-gram of a family of near-identical items, the one member that keeps it as a seed.
-
-    A member departs from the shared text only in stretches no longer than a seed, or else within a
-    fifth of its words and too short to be a match. An item with more of its own fills a template.
+    Also returns the items with their `family`. Whatever an item says counts as its content, however
+    many items say it; instructions that are no leak by themselves can be named as `prompts`, and are
+    cut out of the items first.
     """
-    width, in_order = sensitivity.seed_words, Window.partitionBy("item").orderBy("place")
-    covered_to = F.lag(F.col("place") + width, 1, 0).over(in_order)
-    own_words = F.greatest(F.max("gap"), F.min(F.col("n_words") - F.col("place") - width))
-    few_words = F.least(F.max("n_words") / 5, F.lit(sensitivity.fewest_words - 1))
-    members = (
-        grams.where(F.col("holders") > _TEMPLATE_ITEMS)
-        .withColumn("gap", F.col("place") - covered_to)
-        .groupBy("item")
-        .agg(
-            (own_words <= F.greatest(F.lit(width), few_words)).alias("member"),
-            F.collect_set("seed").alias("shared"),
-        )
-        .where("member")
-    )
-    return (
-        members.join(items, "item")
-        .select("item", "item_id", F.explode("shared").alias("seed"))
-        .groupBy("seed")
-        .agg(F.min(F.struct("item_id", "item"))["item"].alias("representative"))
+    texts = texts_by_id(docs)
+    items = seeded_items(benchmark, word_rarity(texts), sensitivity, prompts)
+    sought = stage(targets(items))
+    passages = stage(_passages(texts, sought, sensitivity.seed_words))
+    wording = broadcast_if_small(sought.select("target", "needed", "words"))
+    aligned = _aligned(_cut_out(join_by_id(texts, passages)).join(wording, "target"))
+    best = F.min(F.struct(-F.col("score"), *_FOUND)).alias("best")
+    found = stage(
+        aligned.groupBy("doc_id", "target")
+        .agg(best)
+        .select("doc_id", "target", *(f"best.{name}" for name in _FOUND))
     )
+    release(sought, passages)
+    return found, items.select("item", "item_id", "n_words", "family")
 
 
-def _index(items: pa.StructArray, sensitivity: Sensitivity) -> _Index:
-    words = plain_words(items.field("text").cast(pa.large_string()))
-    lengths, n_seeds = np.diff(words.bounds), items.field("seeds").value_lengths().to_numpy()
-    seeds = items.field("seeds").flatten().to_numpy().view(np.uint64)
-    order = np.argsort(seeds)
-    limits = sensitivity.fewest_words, sensitivity.enough_words
-    verbatim = np.clip(sensitivity.share * lengths, *limits)
-    return _Index(
-        item_ids=items.field("item_id").to_pylist(),
-        items=np.split(words.hashes(), words.bounds[1:-1]),
-        lengths=lengths,
-        hits_needed=np.minimum(2, n_seeds),
-        score_needed=MATCH * np.minimum(lengths, verbatim),
-        seeds=seeds[order],
-        seed_item=enumerate_runs(n_seeds)[0][order],
-        seed_place=items.field("places").flatten().to_numpy()[order],
-    )
+def _identity() -> Column:
+    return (F.col("score") / (MATCH * F.col("n_words"))).alias("identity")
 
 
-def _matches(texts: DataFrame, shared_index: Broadcast, seed_words: int) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
+def _passages(texts: DataFrame, sought: DataFrame, seed_words: int) -> DataFrame:
+    """Per doc_id, the list of (target, start, end) that are worth aligning.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index(*shared_index.value)
-        # Nearly all n-grams of a text are turned away by one look at this table.
-        maybe_seed = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        maybe_seed[index.seeds >> 64 - _FILTER_BITS] = True
-        for batch in batches:
-            for rows, part in slices(batch["text"]):
-                words = plain_words(part)
-                hashes = words.hashes()
-                grams, _ = ngram_hashes(hashes, words.bounds, seed_words)
-                at = np.flatnonzero(maybe_seed[(grams >> 64 - _FILTER_BITS).view(np.int64)])
-                passages = _seeded_passages(index, at, grams[at], words.bounds)
-                found = _align(index, passages, hashes, words.bounds, batch["doc_id"][rows])
-                if found:
-                    yield pa.RecordBatch.from_pylist(found, schema)
-
-    return texts.mapInArrow(search, _MATCH_SCHEMA)
-
-
-def _joined_matches(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Like `_matches`, but each text is searched with an index of just its own candidates."""
-    schema = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
-    seeds = items.select("item", F.size("seeds").alias("n_seeds"), F.explode("seeds").alias("seed"))
-    pairs = (
-        _possible_seeds(texts, seeds, sensitivity.seed_words)
-        .join(seeds.hint("merge"), "seed")
-        .groupBy("doc_id", "item", "n_seeds")
-        .count()
-        .where("count >= least(2, n_seeds)")
-    )
-    candidates = (
-        pairs.join(items.hint("merge"), "item")
+    A hit tells where its target would begin, and hits that about agree on that form one passage.
+    They must span more than a single seed, if the target's seeds do.
+    """
+    reach = F.array_max(F.transform("seeds", lambda seed: seed.place + seed.width))
+    span = F.least(reach - F.array_min("seeds.place"), F.lit(seed_words + 1)).alias("span")
+    seeds = stage(sought.select("target", F.expr("length(words) DIV 8 AS n"), span, F.inline("seeds")))
+    hits = _sieved_grams(texts, seeds).join(broadcast_if_small(seeds), "seed")
+
+    begin, slack = F.col("at") - F.col("place"), F.expr("n DIV 2 + 8")
+    in_order = Window.partitionBy("doc_id", "target").orderBy("begin")
+    passage = F.struct("target", F.col("first") - slack, F.col("last") + F.col("n") + slack)
+    return (
+        hits.withColumn("begin", begin)
+        .withColumn("apart", F.col("begin") - F.lag("begin").over(in_order) > slack)
+        .withColumn("passage", F.count_if("apart").over(in_order))
+        .groupBy("doc_id", "target", "passage", "n", "span")
+        .agg(
+            F.min("begin").alias("first"),
+            F.max("begin").alias("last"),
+            F.expr("max(place + width) - min(place) AS spanned"),
+        )
+        .where("spanned >= span")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*items.columns)).alias("items"))
+        .agg(F.collect_list(passage).alias("passages"))
     )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row in (batch.slice(number, 1) for number in range(len(batch))):
-                index = _index(row["items"].flatten(), sensitivity)
-                words = plain_words(row["text"].cast(pa.large_string()))
-                hashes = words.hashes()
-                grams, _ = ngram_hashes(hashes, words.bounds, sensitivity.seed_words)
-                passages = _seeded_passages(index, np.arange(len(grams)), grams, words.bounds)
-                found += _align(index, passages, hashes, words.bounds, row["doc_id"])
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-    return texts.join(candidates.hint("merge"), "doc_id").mapInArrow(search, _MATCH_SCHEMA)
 
-
-def _possible_seeds(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """The doc_id and hash (`seed`) of each n-gram that a bitmap of the `seeds` cannot rule out."""
+def _sieved_grams(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The doc_id, hash (`seed`) and place (`at`) of the n-grams that a Bloom filter lets through."""
+    count, widths = seeds.agg(F.count("*"), F.collect_set("width")).first()
+    size = min(count.bit_length() + _SIEVE_BITS_PER_SEED, _MAX_SIEVE_BITS)
+    slots = F.array(F.shiftrightunsigned("seed", 64 - size), F.col("seed").bitwiseAND(2**size - 1))
     used = (
-        seeds.select(F.shiftrightunsigned("seed", 64 - _FILTER_BITS).alias("slot"))
+        seeds.select(F.explode(slots).alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits"))
         .toArrow()
     )
-    bitmap = np.zeros(1 << _FILTER_BITS - 6, dtype="<i8")
-    bitmap[used["word"].to_numpy()] = used["bits"].to_numpy()
+    words = np.zeros(1 << size - 6, dtype="<i8")
+    words[used["word"].to_numpy()] = used["bits"].to_numpy()
+    sieve = texts.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+
+    def is_set(slots: np.ndarray) -> np.ndarray:
+        bytes_read = sieve.value[slots.view(np.int64) >> 3]
+        return (bytes_read >> (slots.astype(np.uint8) & 7) & 1).view(bool)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maybe_seed = np.unpackbits(bitmap.view(np.uint8), bitorder="little")
         for batch in batches:
             for rows, part in slices(batch["text"]):
-                words = plain_words(part)
-                grams, _ = ngram_hashes(words.hashes(), words.bounds, seed_words)
-                at = np.flatnonzero(maybe_seed[(grams >> 64 - _FILTER_BITS).view(np.int64)])
-                text = np.searchsorted(words.bounds, at, side="right") - 1
-                doc_ids = batch["doc_id"][rows].take(text).cast(pa.int64())
-                yield pa.record_batch({"doc_id": doc_ids, "seed": grams[at].view(np.int64)})
+                words, ids = plain_words(part), batch["doc_id"][rows].cast(pa.int64())
+                hashes = words.hashes()
+                for width in widths:
+                    grams, whole = ngram_hashes(hashes, words.bounds, width)
+                    at = np.flatnonzero(is_set(grams >> 64 - size) & whole)
+                    at = at[is_set(grams[at] & 2**size - 1)]
+                    text = np.searchsorted(words.bounds, at, side="right") - 1
+                    columns = [ids.take(text), grams[at].view(np.int64), at - words.bounds[text]]
+                    yield pa.record_batch(columns, ["doc_id", "seed", "at"])
 
-    return texts.mapInArrow(cut, "doc_id long, seed long")
+    return texts.mapInArrow(cut, "doc_id long, seed long, at long")
 
 
-def _seeded_passages(
-    index: _Index, at: np.ndarray, grams: np.ndarray, bounds: np.ndarray
-) -> Iterator[tuple[int, int, int, int]]:
-    """Join the n-grams at the word positions `at` to the seeds; yield (text, item, start, end).
+def _cut_out(texts: DataFrame) -> DataFrame:
+    """One row for each of the texts' `passages`, with its words as hashes."""
 
-    A hit tells where the item would begin. Hits that about agree on that form one passage.
-    """
-    first = np.searchsorted(index.seeds, grams)
-    gram, nth = enumerate_runs(np.searchsorted(index.seeds, grams, side="right") - first)
-    seed, text = first[gram] + nth, np.searchsorted(bounds, at[gram], side="right") - 1
-    hits = np.stack([at[gram] - index.seed_place[seed], index.seed_item[seed], text])
-    begin, item, text = hits[:, np.lexsort(hits)]
-    slack = index.lengths[item] // 2 + 8
-    fresh = np.ones(len(item), dtype=bool)
-    fresh[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(begin) > slack[1:])
-    starts = np.flatnonzero(fresh)
-    counts = np.diff(starts, append=len(item))
-    enough = counts >= index.hits_needed[item[starts]]
-    for hit, last in zip(starts[enough], (starts + counts - 1)[enough]):
-        start = max(begin[hit] - slack[hit], bounds[text[hit]])
-        end = min(begin[last] + index.lengths[item[hit]] + slack[hit], bounds[text[hit] + 1])
-        yield text[hit], item[hit], start, end
-
-
-def _align(
-    index: _Index,
-    passages: Iterator[tuple[int, int, int, int]],
-    hashes: np.ndarray,
-    bounds: np.ndarray,
-    doc_ids: pa.Array,
-) -> list[dict]:
-    """The best sufficient alignment for each text and item; of equal ones, the earliest."""
-    best: dict[tuple[int, int], dict] = {}
-    for text, item, start, end in passages:
-        score, first, stop = local_alignment(index.items[item], hashes[start:end])
-        if score >= index.score_needed[item] and score > best.get((text, item), {}).get("score", 0):
-            best[text, item] = {
-                "doc_id": doc_ids[text].as_py(),
-                "item_id": index.item_ids[item],
-                "score": score,
-                "identity": score / (MATCH * index.lengths[item]),
-                "start": start + first - bounds[text],
-                "end": start + stop - bounds[text],
-            }
-    return list(best.values())
-
-
-def _bucket(word_hashes: np.ndarray) -> np.ndarray:
-    return (word_hashes & _WORD_BUCKETS - 1).view(np.int64)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in itertools.batched(_passage_rows(batches), 1000):
+            yield pa.record_batch(list(map(list, zip(*some))), ["doc_id", "target", "start", "passage"])
+
+    return texts.mapInArrow(cut, "doc_id long, target long, start long, passage binary")
+
+
+def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bytes]]:
+    for batch in batches:
+        for rows, part in slices(batch["text"]):
+            words, docs = plain_words(part), batch[rows].drop_columns("text").to_pylist()
+            for doc, hashes in zip(docs, np.split(words.hashes(), words.bounds[1:-1])):
+                for target, start, end in map(dict.values, doc["passages"]):
+                    start = max(start, 0)
+                    yield doc["doc_id"], target, start, hashes[start:end].tobytes()
+
+
+def _aligned(pairs: DataFrame) -> DataFrame:
+    """The score, start and end of each pair of `words` and `passage` that reaches what is `needed`."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sides = zip(batch["words"].to_pylist(), batch["passage"].to_pylist())
+            found = [local_alignment(*(np.frombuffer(own, np.uint64) for own in two)) for two in sides]
+            (score, start, end), offset = np.array(found).T, batch["start"].to_numpy()
+            columns = [batch["doc_id"], batch["target"], score, offset + start, offset + end]
+            scored = pa.record_batch(columns, ["doc_id", "target", *_FOUND])
+            yield scored.filter(score >= batch["needed"].to_numpy())
+
+    return pairs.mapInArrow(align, "doc_id long, target long, score long, start long, end long")

@@ -1,14 +1,18 @@
 import itertools
 import random
+import re
+from collections import Counter
 
 import numpy as np
 
+from cifrario import runtime
 from cifrario.llm.alignment import GAP, MATCH, MISMATCH, local_alignment
-from cifrario.llm.decontamination import benchmark_matches, contamination_report
+from cifrario.llm.decontamination import alignments, benchmark_matches, contamination_report
 from cifrario.llm.queries import benchmark_contamination
+from cifrario.llm.seeds import Sensitivity
 from cifrario.sources.inputs import Inputs
 from tests.builders import frame, rows_of
-from tests.llm.samples import COPIED, LONG, ODD_TEXTS, documents, odd_documents, prose
+from tests.llm.samples import COPIED, LONG, ODD_TEXTS, documents, edited, odd_documents, prose
 
 ITEMS = "item_id long, text string"
 
@@ -21,6 +25,21 @@ def textbook_score(item, passage):
     return table.max()
 
 
+def aligning_all(texts: list[str], items: list[tuple[int, str]]) -> set[tuple[int, int]]:
+    """The (doc_id, item_id) whose whole texts align well enough, without any seeds."""
+
+    def words(text):
+        return np.array([hash(word) for word in re.findall("[a-z0-9]+", text)])
+
+    pairs = itertools.product(enumerate(map(words, texts)), [(n, words(text)) for n, text in items])
+    return {
+        (doc_id, item_id)
+        for (doc_id, text), (item_id, item) in pairs
+        for needed in [Sensitivity().score_needed(len(item))]
+        if MATCH * np.isin(item, text).sum() >= needed and local_alignment(item, text)[0] >= needed
+    }
+
+
 def test_alignment_equals_the_full_table():
     chance = np.random.default_rng(0)
     for _ in range(200):
@@ -29,7 +48,7 @@ def test_alignment_equals_the_full_table():
         assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
-def test_edited_copies_are_found_and_coincidences_are_not(spark):
+def test_edited_copies_are_found_and_coincidences_are_not(spark, monkeypatch):
     words = prose(0, 40).split()
     # Deliberately corrupted copies of a made-up item, and then two texts that are no copies.
     passages = [
@@ -48,30 +67,66 @@ def test_edited_copies_are_found_and_coincidences_are_not(spark):
     found = rows_of(benchmark_matches(docs, items))
     assert [match[:2] for match in found] == [(n, 7) for n in range(6)]
     assert found[0][2:] == found[1][2:] == (80, 1.0, 100, 140)
-    assert rows_of(benchmark_matches(docs, items, max_index_bytes=100)) == found
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    assert rows_of(benchmark_matches(docs, items)) == found
+
+
+def test_seeds_find_nearly_all_that_aligning_everything_does(spark):
+    items = [(n, prose(n, 15 + 3 * n)) for n in range(20)]
+    # Deliberately corrupted copies: at random, and in every third word.
+    copies = [edited(items[n % 20][1], n % 5 / 10, n) for n in range(200)]
+    copies += [re.sub(r"(\w+ \w+) \w+", r"\1 other", text) for _, text in items]
+    texts = [f"{prose(-n, 20)} {copy} {prose(900 + n, 20)}" for n, copy in enumerate(copies, 50)]
+    matches = benchmark_matches(documents(spark, texts), frame(spark, ITEMS, items))
+    found, expected = set(rows_of(matches, "doc_id", "item_id")), aligning_all(texts, items)
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 150
+
+
+def test_unspaced_and_very_short_items_match(spark):
+    # Random characters, not real Chinese.
+    chance, characters = random.Random(0), [chr(0x4E00 + n) for n in range(999)]
+    item, before, other = ("".join(chance.choices(characters, k=60)) for _ in range(3))
+    texts = [f"{before}{item}。", f"{item[:30]}abc{item[32:]}", other, "On Mount Doom.", "doom mount"]
+    items = frame(spark, ITEMS, [(1, item), (2, "mount doom"), (3, "ON")])
+    found = benchmark_matches(documents(spark, texts), items)
+    assert rows_of(found, "doc_id", "item_id", "start", "end") == [
+        (0, 1, 60, 120),
+        (1, 1, 0, 59),
+        (3, 2, 1, 3),
+        (3, 3, 0, 1),
+    ]
 
 
-def test_an_item_that_leaked_everywhere_is_found_and_its_template_is_not(spark):
+def test_an_item_that_leaked_everywhere_is_found_and_a_named_prompt_is_not(spark):
     template = prose(0, 20)
     items = [(n, f"{template} {prose(n, 12)}") for n in range(1, 40)]
     docs = documents(spark, [f"{template} {prose(99, 50)}", *[items[4][1]] * 300])
-    found = benchmark_matches(docs, frame(spark, ITEMS, items))
+    found = benchmark_matches(docs, frame(spark, ITEMS, items), prompts=[template])
     assert rows_of(found, "doc_id", "item_id") == [(n, 5) for n in range(1, 301)]
 
 
-def test_a_new_variant_is_found_however_many_variants_the_benchmark_has(spark):
+def test_families_of_any_size_lose_no_link_and_are_aligned_once(spark):
+    def question(family, number):
+        return f"{prose(family, 60)} {prose(10_000 * family + number, 10)}"
+
     def variant(family, word):
-        return f"{prose(family, 20)} {word} {prose(1000 + family, 20)}"
+        return f"{prose(-family - 7000, 7)} {word} {prose(1000 + family, 7)}"
 
-    sizes = 16, 17, 60
-    rows = [(100 * size + n, variant(size, n)) for size in sizes for n in range(size)]
-    items = frame(spark, ITEMS, rows)
-    # Made-up copies, each deliberately changed in the word that tells the variants apart.
-    docs = documents(spark, [variant(size, "other") for size in sizes])
-    found = rows_of(benchmark_matches(docs, items))
-    expected = [(0, 1600 + n) for n in range(16)] + [(1, 1700), (2, 6000)]
-    assert [match[:2] for match in found] == expected
-    assert rows_of(benchmark_matches(docs, items, max_index_bytes=3000)) == found
+    items = [(1000 * size + n, question(size, n)) for size in (16, 17, 500) for n in range(size)]
+    items += [(-1000 * size - n, variant(size, n)) for size in (16, 17, 60) for n in range(size)]
+    # Made-up leaks: a shared passage alone, a new variant, one whole item, and one's own words.
+    texts = [prose(size, 60) for size in (16, 17, 500)] + [variant(n, "new") for n in (16, 17, 60)]
+    texts += [question(500, 9), " ".join(question(500, 7).split()[-14:]), prose(3, 50)]
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, items)
+    expected = aligning_all(texts, items)
+
+    assert set(rows_of(benchmark_matches(docs, benchmark), "doc_id", "item_id")) == expected
+    report = rows_of(contamination_report(docs, benchmark), "doc_id", "n_items", "item_id")
+    links = Counter(doc_id for doc_id, _ in expected)
+    assert [row[1] for row in report] == [links[n] for n in range(len(texts))]
+    assert [row[1] for row in report[:6]] == [16, 17, 500, 16, 17, 60]
+    assert report[6:] == [(6, 500, 500_009), (7, 1, 500_007), (8, 0, None)]
+    assert alignments(docs, benchmark)[0].where("doc_id = 2").count() < 20
 
 
 def test_a_larger_benchmark_takes_no_more_scans_of_the_texts(spark):
@@ -85,22 +140,23 @@ def test_a_larger_benchmark_takes_no_more_scans_of_the_texts(spark):
 
         docs = documents(spark, [prose(n, 30) for n in range(12)])
         items = frame(spark, ITEMS, [(n, prose(n, 30)) for n in range(n_items)])
-        found = benchmark_matches(docs.mapInArrow(counted, docs.schema), items, max_index_bytes=100)
+        found = benchmark_matches(docs.mapInArrow(counted, docs.schema), items)
         assert rows_of(found, "doc_id", "item_id") == [(n, n) for n in range(n_items)]
         return read.value
 
     assert texts_read(10) == texts_read(2)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, monkeypatch):
     docs = odd_documents(spark)
     rows = [(1, None), (2, ""), (3, "?"), (4, "version"), (6, COPIED), (5, COPIED)]
     rows += [(None, LONG[-300:])]
     items = frame(spark, ITEMS, rows).selectExpr("*", "1 AS doc_id")
     report = rows_of(contamination_report(docs, items).drop("identity", "start", "end"))
-    leaks = {4: (True, 1, 5), 5: (True, 1, 5), 2**62: (True, 1, None)}
+    leaks = {4: (True, 1, 5), 5: (True, 1, 5), 6: (True, 1, 4), 2**62: (True, 1, None)}
     assert report == [(n, *leaks.get(n, (False, 0, None))) for n in sorted(ODD_TEXTS)]
-    joined = contamination_report(docs, items, max_index_bytes=0)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    joined = contamination_report(docs, items)
     assert rows_of(joined.drop("identity", "start", "end")) == report
     assert rows_of(contamination_report(docs.limit(0), items)) == []
     for useless in items.limit(0), items.where("item_id = 3"):
