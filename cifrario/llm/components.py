@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cifrario.operators.keyed import join_summary
-from cifrario.runtime import stage
+from cifrario.runtime import release, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,6 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     halve, and the links never become more.
     """
     links = links.select("doc_id", "lower_id").where("doc_id > lower_id")
+    previous = links
     while True:
         lowest = links.groupBy("doc_id").agg(F.min("lower_id").alias("lowest"))
         ahead = lowest.selectExpr("doc_id AS lower_id", "lowest AS next")
@@ -30,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.bool_or(~is_lowest | F.isnotnull("next")).alias("moved"))
             .toDF("doc_id", "lower_id", "moved")
         )
-        links = moved.where("doc_id > lower_id").drop("moved")
+        release(previous)
+        links, previous = moved.where("doc_id > lower_id").drop("moved"), moved
         if moved.where("moved").isEmpty():
             return links
 

@@ -7,8 +7,8 @@
 
 A neighbourhood too large for a tile is dealt into blocks, each with a copy of its most central
 document. Whatever reaches that anchor in its block is connected already, so a huge group of near
-copies takes linear work. Only the strays that do not reach it are then compared with every block;
-that work is their number times the size of their neighbourhood, spread over tiles.
+copies takes linear work. For the strays that do not reach it, an exact filter on their rarest
+shingles (`prefix_filter`) leaves much smaller neighbourhoods, or none, which are compared in tiles.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +27,16 @@ from cifrario.llm.arrays import enumerate_runs, run_starts, slices, whole_groups
 from cifrario.llm.chosen_path import candidate_links, plan_forest
 from cifrario.llm.components import connected_components, lowest_connected
 from cifrario.llm.corpus import join_by_id, one_per_id, texts_by_id
+from cifrario.llm.prefix_filter import possible_partners
 from cifrario.llm.shingles import shingle_sets, sketches
 from cifrario.operators.keyed import join_summary
-from cifrario.runtime import stage
+from cifrario.runtime import release, stage
 
 _SHINGLES_PER_BLOCK = 500_000
 # A shingle that more documents of a tile hold is counted by a matrix product, not pair by pair.
 _FEW_HOLDERS = 16
 _COLUMNS_PER_PRODUCT, _ROWS_PER_TEST = 2048, 128
+_COMPARED = "doc_id long, lower_id long, group long, stray boolean, n_shingles long, own array<long>"
 
 
 def near_duplicate_classes(
@@ -51,8 +54,8 @@ def near_duplicate_classes(
     a pair right at it with probability `recall`. `leaf_size` and `block_size` only divide the work.
 
     A text of fewer than `shingle_words` words is a single shingle. A null, empty or blank one has
-    none and is linked with nothing. Rows without an id are left out, and rows that share an id are
-    one document.
+    none and is linked with nothing, and a very long one counts in full. Rows without an id are left
+    out, and rows that share an id are one document. An empty table gives no rows.
     """
     forest, texts = plan_forest(threshold, recall), texts_by_id(docs)
     described = stage(sketches(texts, shingle_words))
@@ -62,6 +65,7 @@ def near_duplicate_classes(
     candidates = _neighbourhoods(candidate_links(distinct, forest, leaf_size), distinct, block_size)
     members = stage(join_by_id(texts, candidates))
     links = _confirmed_links(members, shingle_words, Fraction(str(threshold)), block_size)
+    release(candidates, members)
 
     classes = distinct.join(connected_components(links), "doc_id", "left").select(
         "digest", F.coalesce("lower_id", "doc_id").alias("lowest")
@@ -75,13 +79,37 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The first document of each of the `near_duplicate_classes`, with all its columns."""
+def drop_near_duplicates(docs: DataFrame, originals: DataFrame | None = None, **options) -> DataFrame:
+    """The first document of each of the `near_duplicate_classes`, with all its columns.
+
+    Deleting repeated lines leaves of a near copy just its edited lines, which no longer resemble
+    anything. Given the `originals` (doc_id, text) as they were before that, a document that has only
+    lost lines also goes if an earlier one of its original's class is still among `docs`.
+    """
     docs = one_per_id(docs)
     later = near_duplicate_classes(docs, **options).where("NOT kept").select("doc_id")
+    if originals is not None:
+        later = later.union(_remnants_of_copies(docs, originals, options))
     return join_by_id(docs, stage(later), "left_anti").select(docs["*"])
 
 
+def _remnants_of_copies(docs: DataFrame, originals: DataFrame, options: dict) -> DataFrame:
+    originals = one_per_id(originals.select("doc_id", "text"))
+    classes = stage(near_duplicate_classes(originals, **options).where("NOT kept"))
+    both = F.explode(F.array("doc_id", "component_id")).alias("doc_id")
+    members = stage(classes.select(both, "component_id").distinct())
+
+    def lines(texts: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias(name)
+        return join_by_id(texts.select("doc_id", "text"), members).select(*members.columns, hashes)
+
+    compared = lines(docs, "now").join(lines(originals, "before"), members.columns)
+    derived = compared.where("size(array_except(now, before)) = 0")
+    derived = stage(derived.selectExpr(*members.columns, "now <> before AS shortened"))
+    firsts = derived.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
+    return derived.where("shortened").join(firsts, "doc_id", "left_anti").select("doc_id")
+
+
 def _neighbourhoods(links: DataFrame, distinct: DataFrame, block_size: int) -> DataFrame:
     """Each candidate with its neighbourhood `group`, and that group's `anchor` and `blocks`."""
     members = (
@@ -99,14 +127,9 @@ def _neighbourhoods(links: DataFrame, distinct: DataFrame, block_size: int) -> D
 def _confirmed_links(
     members: DataFrame, shingle_words: int, threshold: Fraction, block_size: int
 ) -> DataFrame:
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, "tile"):
-            yield _link_tiles(tiles, shingle_words, threshold)
-
-    def compared(rows: DataFrame, *tile: str) -> DataFrame:
-        tiles = rows.select(F.xxhash64("group", *tile).alias("tile"), "doc_id", "anchor", "text")
-        in_turn = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id")
-        return stage(in_turn.mapInArrow(confirm, "doc_id long, lower_id long, anchored boolean"))
+    def compared(rows: DataFrame, tiles: Column) -> DataFrame:
+        dealt = rows.withColumn("tile", F.explode(tiles))
+        return _compare_tiles(dealt, shingle_words, threshold)
 
     def own(blocks: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), blocks)
@@ -114,21 +137,38 @@ def _confirmed_links(
     def every(blocks: str) -> Column:
         return F.sequence(F.lit(0), F.col(blocks) - 1)
 
-    blocks = F.when(F.expr("doc_id = anchor"), every("blocks")).otherwise(F.array(own("blocks")))
-    links = compared(members.withColumn("block", F.explode(blocks)), "block")
-    divided = members.where("blocks > 1")
-    if divided.isEmpty():
+    is_anchor = F.col("doc_id") == F.col("anchor")
+    members = members.withColumn("anchor", F.when(F.col("blocks") > 1, F.col("anchor")))
+    blocks = compared(members, F.when(is_anchor, every("blocks")).otherwise(F.array(own("blocks"))))
+    links, strays = blocks.select("doc_id", "lower_id"), blocks.where("stray")
+    if strays.isEmpty():
         return links
 
-    strays = divided.join(links.where("NOT anchored"), "doc_id", "left_semi")
-    sizes = stage(strays.groupBy("group").agg(_blocks(block_size).alias("stray_blocks")))
-    rows = join_summary(strays, sizes, ["group"]).withColumns(
-        {"row": own("stray_blocks"), "column": F.explode(every("blocks"))}
-    )
-    columns = join_summary(divided, sizes, ["group"]).withColumns(
-        {"row": F.explode(every("stray_blocks")), "column": own("blocks")}
-    )
-    return links.union(compared(rows.unionByName(columns), "row", "column"))
+    unsettled = join_summary(blocks, strays.select("group").distinct(), ["group"], "left_semi")
+    partners = stage(possible_partners(unsettled.where("own IS NOT NULL"), threshold))
+    sized = partners.join(members.select("doc_id", "n_shingles"), "doc_id")
+    sizes = [
+        rows.groupBy("group").agg(_blocks(block_size).alias(name))
+        for name, rows in {"columns": sized, "rows": sized.where("leads")}.items()
+    ]
+    placed = stage(join_summary(partners, sizes[0].join(sizes[1], "group"), ["group"]))
+    rest = join_by_id(members.selectExpr("doc_id", "text", "CAST(NULL AS LONG) AS anchor"), placed)
+    down = F.transform(every("rows"), lambda row: F.array(row, own("columns")))
+    across = F.transform(every("columns"), lambda column: F.array(own("rows"), column))
+    tiles = compared(rest, F.when(F.col("leads"), F.array_union(down, across)).otherwise(down))
+    return links.union(tiles.select("doc_id", "lower_id"))
+
+
+def _compare_tiles(rows: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Compare the full sets of all `rows` that share a `group` and `tile`; see `_link_tiles`."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in whole_groups(batches, "tile"):
+            yield _link_tiles(tiles, shingle_words, threshold)
+
+    tiles = rows.select(F.xxhash64("group", "tile").alias("tile"), "group", "doc_id", "anchor", "text")
+    in_turn = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    return stage(in_turn.mapInArrow(confirm, _COMPARED))
 
 
 def _blocks(block_size: int) -> Column:
@@ -138,15 +178,34 @@ def _blocks(block_size: int) -> Column:
 
 
 def _link_tiles(tiles: pa.Table, shingle_words: int, threshold: Fraction) -> pa.RecordBatch:
-    """Per row, the lowest id that it reaches within its tile, and whether it reaches the anchor."""
+    """Per row, the lowest id that it reaches within its tile.
+
+    Where a tile has an anchor, the other rows also get their `own` shingles, which it lacks, and
+    whether they are a `stray` that does not reach it.
+    """
     ids, texts = tiles["doc_id"].to_numpy().astype(np.int64), tiles["text"].cast(pa.large_string())
-    lowest = np.arange(len(ids))
+    is_anchor = pc.equal(tiles["doc_id"], tiles["anchor"]).fill_null(False).to_numpy()
+    lowest, stray = np.arange(len(ids)), np.zeros(len(ids), dtype=bool)
+    sizes, own = [], [None] * len(ids)
     for start, end in itertools.pairwise([*run_starts(tiles["tile"].to_numpy()), len(ids)]):
         parts = slices(texts[start:end].combine_chunks())
-        sets = [own for _, part in parts for own in shingle_sets(part, shingle_words)]
+        sets = [shingles for _, part in parts for shingles in shingle_sets(part, shingle_words)]
         lowest[start:end] = start + _link_sets(sets, threshold)
-    anchored = np.isin(lowest, lowest[ids == tiles["anchor"].to_numpy()])
-    return pa.record_batch({"doc_id": ids, "lower_id": ids[lowest], "anchored": anchored})
+        sizes += map(len, sets)
+        for anchor in np.flatnonzero(is_anchor[start:end]):
+            stray[start:end] = lowest[start:end] != lowest[start + anchor]
+            own[start:end] = [np.setdiff1d(s, sets[anchor], True).view(np.int64) for s in sets]
+            own[start + anchor] = None
+    return pa.record_batch(
+        {
+            "doc_id": ids,
+            "lower_id": ids[lowest],
+            "group": tiles["group"].to_numpy(),
+            "stray": stray,
+            "n_shingles": sizes,
+            "own": pa.array(own, pa.list_(pa.int64())),
+        }
+    )
 
 
 def _link_sets(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:

@@ -1,13 +1,16 @@
 import itertools
 import random
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
 
+from cifrario.llm import near_duplicates
 from cifrario.llm.arrays import whole_groups
 from cifrario.llm.chosen_path import candidate_links, plan_forest
 from cifrario.llm.components import connected_components
 from cifrario.llm.near_duplicates import near_duplicate_classes
+from cifrario.llm.prefix_filter import possible_partners
 from cifrario.llm.queries import near_duplicate_components
 from cifrario.llm.shingles import shingle_sets, sketches
 from cifrario.runtime import stage
@@ -47,6 +50,42 @@ def test_classes_equal_comparing_all_pairs(spark):
     assert rows_of(found) == [(n, len(sets[n]), first, first == n) for n, first in lowest.items()]
 
 
+def test_twice_the_pages_of_one_template_take_twice_the_comparisons(spark, monkeypatch):
+    compare, rows_compared = near_duplicates._compare_tiles, []
+
+    def counted(*arguments):
+        rows = compare(*arguments)
+        rows_compared[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "_compare_tiles", counted)
+    for pages in 3000, 6000:
+        # Any two pages have a similarity of about 0.74, and every hundredth has a true near copy.
+        texts = [f"{prose(0, 170)} {prose(n, 30)}" for n in range(1, pages + 1)]
+        texts += [f"{text} more" for text in texts[::100]]
+        rows_compared.append(0)
+        classes = near_duplicate_classes(documents(spark, texts), 3, 0.85).where("NOT kept")
+        expected = [(pages + n, 100 * n) for n in range(pages // 100)]
+        assert rows_of(classes, "doc_id", "component_id") == expected
+    assert rows_compared[0] < 3300 and rows_compared[1] < 2.1 * rows_compared[0]
+
+
+def test_the_prefix_filter_keeps_every_link_of_a_stray(spark):
+    chance, anchor = random.Random(0), set(range(30))
+    sets = [
+        set(chance.sample(range(30), chance.randint(26, 30)))
+        | set(chance.sample(range(100 + n // 6 * 20, 120 + n // 6 * 20), chance.choice([0, 3, 9, 18])))
+        for n in range(300)
+    ]
+    rows = [(n, 1, n % 3 == 0, len(own), list(own - anchor)) for n, own in enumerate(sets)]
+    members = frame(spark, "doc_id long, group long, stray boolean, n_shingles long, own array<long>", rows)
+    kept = {n: rest for n, *rest in rows_of(possible_partners(members, Fraction(4, 5)))}
+    pairs = itertools.combinations(enumerate(sets), 2)
+    links = [(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * len(a | b) and m * n % 3 == 0]
+    assert all(kept[m][0] == kept[n][0] and (kept[m][1] or kept[n][1]) for m, n in links)
+    assert links and len(kept) < len(sets)
+
+
 def test_the_threshold_itself_links(spark):
     def text(name, words):
         return " ".join(f"{name}{n}" for n in range(words))
