@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cifrario.llm.alignment import aligned_blocks
+from cifrario.llm.alignment import Block, aligned_blocks
 from cifrario.llm.arrays import enumerate_runs, run_bounds, span_hashes
 from cifrario.llm.corpus import join_by_id, one_per_id, texts_by_id
 from cifrario.operators.keyed import join_summary
@@ -30,34 +30,11 @@ def common_blocks(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     `min_block_chars` in consecutive lines, it is aligned with the first document that holds them,
     be they rare or boilerplate. Aligned blocks of fewer characters are taken for coincidence.
 
-    Null and empty texts have no blocks, rows without an id are left out, and rows that share an id
-    are one document. Lines that repeat only inside one document are no overlap.
+    Null and empty texts have no blocks, and very long ones are aligned in full. Rows without an id
+    are left out, and rows that share an id are one document. Lines that repeat only inside one
+    document are no overlap. An empty table gives no rows.
     """
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    hashed = stage(
-        texts_by_id(docs)
-        .select("doc_id", trimmed.alias("lines"))
-        .select(
-            "doc_id",
-            F.transform("lines", lambda line: F.xxhash64(line)).alias("hash"),
-            F.transform("lines", lambda line: F.length(line)).alias("chars"),
-        )
-    )
-    pairs = _overlapping_pairs(hashed, min_block_chars)
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.struct([(name, pa.int64()) for name in _BLOCK_COLUMNS])
-        for batch in batches:
-            found = []
-            for pair in zip(*batch.columns):
-                *ids, start, source_start, own, chars, source = (value.as_py() for value in pair)
-                for at, source_at, length in aligned_blocks(own, source):
-                    if sum(chars[at : at + length]) >= min_block_chars:
-                        found.append((*ids, start + at, source_start + source_at, length))
-            yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
-
-    schema = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
-    return _stretches(pairs, hashed).mapInArrow(align, schema)
+    return _blocks_by_window(docs, min_block_chars).distinct()
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
@@ -82,26 +59,72 @@ def without_common_blocks(docs: DataFrame, **options) -> DataFrame:
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _overlapping_pairs(hashed: DataFrame, min_chars: int) -> DataFrame:
-    """The pairs to align, with the first and last place, on either side, of a line linking them."""
-    links = (
-        _shortest_blocks(hashed, min_chars)
-        .groupBy("doc_id", "n_lines", "hash")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def _blocks_by_window(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
+    """The `common_blocks`; one that spans several windows of a long text comes once for each."""
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    hashed = stage(
+        texts_by_id(docs)
+        .select("doc_id", trimmed.alias("lines"))
+        .select(
+            "doc_id",
+            F.transform("lines", lambda line: F.xxhash64(line)).alias("hash"),
+            F.transform("lines", lambda line: F.length(line)).alias("chars"),
+        )
     )
-    holders = links.groupBy("hash").agg(
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.struct([(name, pa.int64()) for name in _BLOCK_COLUMNS])
+        for batch in batches:
+            found = []
+            for window in zip(*batch.columns):
+                *ids, start, source_start, links, own, chars, source = (v.as_py() for v in window)
+                linked = [Block(at - start, there - source_start, n) for at, there, n in links]
+                for at, there, n in _linked_blocks(own, chars, source, linked, min_block_chars):
+                    found.append((*ids, start + at, source_start + there, n))
+            yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
+
+    schema = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
+    return _stretches(_windows(hashed, min_block_chars), hashed).mapInArrow(align, schema)
+
+
+def _linked_blocks(
+    own: list[int], chars: list[int], source: list[int], links: list[Block], min_chars: int
+) -> Iterator[Block]:
+    """The long aligned blocks that touch a link, and any link that the alignment broke up."""
+    linked, covered = set().union(*map(_lines_of, links)), set()
+    for block in aligned_blocks(own, source):
+        lines = _lines_of(block)
+        if sum(chars[lines.start : lines.stop]) >= min_chars and not linked.isdisjoint(lines):
+            covered.update(lines)
+            yield block
+    yield from (link for link in links if not covered.issuperset(_lines_of(link)))
+
+
+def _lines_of(block: Block) -> range:
+    return range(block.start, block.start + block.length)
+
+
+def _windows(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """The pairs to align, with their `links` and the first and last line of these on either side.
+
+    The longer document of a pair is cut into windows of the shorter one's length, each with its own
+    links. So links that lie far apart do not bring along everything between them.
+    """
+    runs = _shortest_blocks(hashed, min_chars)
+    holders = runs.where("NOT again").groupBy("hash").agg(
         F.count("*").alias("holders"),
         F.min("doc_id").alias("source_id"),
-        *(F.min_by(place, "doc_id").alias(f"source_{place}") for place in ("first", "last")),
+        F.min_by("first", "doc_id").alias("source_first"),
+        F.min_by("n_lines", "doc_id").alias("n_source"),
     )
-    return (
-        join_summary(links, holders.where("holders > 1"), ["hash"])
-        .where("source_id < doc_id")
-        .groupBy("doc_id", "n_lines", "source_id")
-        .agg(
-            *(F.min(place).alias(place) for place in ("first", "source_first")),
-            *(F.max(place).alias(place) for place in ("last", "source_last")),
-        )
+    links = join_summary(runs, holders.where("holders > 1"), ["hash"]).where("source_id < doc_id")
+    window = [F.expr(f"{at} DIV least(n_lines, n_source)") for at in ("first", "source_first")]
+    return links.groupBy("doc_id", "source_id", "n_lines", "n_source", *window).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min("source_first").alias("source_first"),
+        F.expr("max(source_first + last - first) AS source_last"),
+        F.expr("collect_list(array(first, source_first, last - first + 1)) AS links"),
     )
 
 
@@ -109,6 +132,7 @@ def _shortest_blocks(hashed: DataFrame, min_chars: int) -> DataFrame:
     """The shortest run of lines with `min_chars` that starts, and that ends, at each line.
 
     Every block of that many characters is covered by the runs inside it, so none goes unnoticed.
+    `again` marks a run that its document has had before.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,18 +147,22 @@ def _shortest_blocks(hashed: DataFrame, min_chars: int) -> DataFrame:
             doc, top = doc[line], line - place[line]
             inside = (first >= top) & (last < top + n_lines[doc])
             doc, top, first, last = (values[inside] for values in (doc, top, first, last))
-            hashes = batch["hash"].flatten().to_numpy().view(np.uint64)
+            hashes = span_hashes(batch["hash"].flatten().to_numpy().view(np.uint64), first, last + 1)
+            order, again = np.lexsort([first, hashes, doc]), np.zeros(len(doc), dtype=bool)
+            again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(doc[order]) == 0)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(doc).cast(pa.int64()),
                     "n_lines": n_lines[doc].astype(np.int32),
-                    "hash": span_hashes(hashes, first, last + 1).view(np.int64),
+                    "hash": hashes.view(np.int64),
                     "first": (first - top).astype(np.int32),
                     "last": (last - top).astype(np.int32),
+                    "again": again,
                 }
             )
 
-    return hashed.mapInArrow(cut, "doc_id long, n_lines int, hash long, first int, last int")
+    columns = "doc_id long, n_lines int, hash long, first int, last int, again boolean"
+    return hashed.mapInArrow(cut, columns)
 
 
 def _stretches(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
@@ -150,13 +178,13 @@ def _stretches(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
         cut = {name: F.slice(whole, start + 1, length) for name, whole in arrays.items()}
         return {f"{side}start": start, **cut}
 
-    sources = hashed.selectExpr("doc_id AS source_id", "hash AS whole", "size(hash) AS n_source")
+    sources = hashed.selectExpr("doc_id AS source_id", "hash AS whole")
     return (
         join_summary(pairs, sources, ["source_id"])
         .withColumns(stretch("source_", "n_lines", source="whole"))
         .join(hashed, "doc_id")
-        .withColumns(stretch("", "n_source", own="hash", own_chars="chars"))
-        .select("doc_id", "source_id", "start", "source_start", "own", "own_chars", "source")
+        .withColumns(stretch("", "n_source", own="hash", sizes="chars"))
+        .select("doc_id", "source_id", "start", "source_start", "links", "own", "sizes", "source")
     )
 
 
@@ -165,7 +193,7 @@ def _with_removals(docs: DataFrame, options: dict) -> DataFrame:
     docs = one_per_id(docs)
     numbers = F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)).alias("number")
     removals = (
-        common_blocks(docs, **options)
+        _blocks_by_window(docs, **options)
         .select("doc_id", "source_id", numbers)
         .groupBy("doc_id")
         .agg(

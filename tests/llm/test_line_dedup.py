@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from cifrario.llm import line_dedup
 from cifrario.llm.alignment import aligned_blocks, patience_diff
 from cifrario.llm.line_dedup import common_blocks, dedup_lines
 from cifrario.llm.queries import deduplicated_lines
@@ -13,6 +16,23 @@ def lines(*parts):
     return "\n".join(prose(part, 14) if isinstance(part, int) else part for part in parts)
 
 
+def brute_force(texts, min_chars=50):
+    """For each text, the lines in any run of `min_chars` that an earlier text has too."""
+    seen = set()
+    for text in texts:
+        own, runs = [line.strip(" \t\r") for line in (text or "").split("\n")], {}
+        for first in range(len(own)):
+            for last in range(first, len(own)):
+                run = tuple(own[first : last + 1])
+                if sum(map(len, run)) >= min_chars:
+                    runs.setdefault(run, set()).update(range(first, last + 1))
+                # Any longer run is covered by two shorter ones that are long enough.
+                if sum(map(len, run[1:-1])) >= min_chars:
+                    break
+        yield sorted(set().union(*(at for run, at in runs.items() if run in seen)))
+        seen.update(runs)
+
+
 def test_patience_anchors_on_unique_lines_and_recurses_between_them():
     assert patience_diff("}}}a", "a}}}") == {3: 0}
     assert patience_diff("1x2A3x4", "5x6A7x8") == {1: 1, 3: 3, 5: 5}
@@ -83,6 +103,24 @@ def test_quotations_from_and_in_a_long_text_keep_their_places_and_short_lines(sp
     assert rows_of(common_blocks(documents(spark, texts))) == expected
 
 
+def test_texts_of_few_short_lines_match_brute_force(spark):
+    chance = random.Random(0)
+    pool = ["", " ", *(letter * chance.randint(1, 30) for letter in "abcdefg"), "h" * 50]
+    texts = ["\n".join(chance.choices(pool, k=chance.choice([3, 9, 40]))) for _ in range(150)]
+    cleaned = rows_of(dedup_lines(documents(spark, texts)), "doc_id", "removed_lines")
+    assert cleaned == list(enumerate(brute_force(texts)))
+
+
+def test_a_book_with_a_running_header_sends_each_short_text_only_a_few_lines(spark, monkeypatch):
+    cut, sent = line_dedup._stretches, []
+    monkeypatch.setattr(line_dedup, "_stretches", lambda *given: sent.append(cut(*given)) or sent[0])
+    book = lines(*(0 if n % 50 == 0 else n for n in range(5001)))
+    texts = [book, *(lines(0, 9000 + n, 1 + n % 49, 4999 - n % 49) for n in range(200))]
+    cleaned = dedup_lines(documents(spark, texts)).where("doc_id > 0")
+    assert rows_of(cleaned, "removed_lines") == [([0, 2, 3],)] * 200
+    assert sent[0].agg(F.sum(F.size("source"))).first()[0] < 30 * 200
+
+
 def test_odd_rows(spark):
     cleaned = dedup_lines(odd_documents(spark))
     assert rows_of(cleaned, "doc_id", "text") == sorted({**ODD_TEXTS, 5: ""}.items())
@@ -92,11 +130,12 @@ def test_odd_rows(spark):
 def test_the_query_removes_every_repeated_passage_and_no_first_occurrence(spark, tables):
     docs = rows_of(Inputs(spark, tables).table("documents"), "doc_id", "text")
     cleaned = rows_of(deduplicated_lines(spark, tables), "doc_id", "text", "removed_lines")
+    assert [removed for *_, removed in cleaned] == list(brute_force(text for _, text in docs))
     seen = set()
     for (_, text), (_, remaining, removed) in zip(docs, cleaned, strict=True):
         own = text.split("\n")
         repeated = {at for at, line in enumerate(own) if line.strip() in seen}
-        assert {at for at in repeated if len(own[at].strip()) >= 200} <= set(removed) <= repeated
+        assert {at for at in repeated if len(own[at].strip()) >= 50} <= set(removed) <= repeated
         assert remaining == "\n".join(line for at, line in enumerate(own) if at not in removed)
         seen.update(map(str.strip, own))
     assert any(removed for *_, removed in cleaned)
