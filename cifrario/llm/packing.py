@@ -2,7 +2,7 @@
 
 Each task packs its own pieces, longest first, and is done with the bins that came out nearly full.
 The other bins go up a tree as items of the size of their content, and are packed again together
-with those of neighbouring tasks, until one task is left.
+with those of other tasks, until one task is left. Each level has as many tasks as its bins need.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ def pack_pieces(
     Other columns are carried along, except any with these two names. Rows with a null among the
     three columns are left out, and rows equal in all three are one piece and get one place. Equally
     long pieces are taken in the order of their ids, so the partitioning does not affect the result.
+    An empty table gives no rows.
     """
-    if fan_in < 2:
-        raise ValueError("A level of the tree must merge at least two tasks.")
+    if min(fan_in, items_per_task) < 2:
+        raise ValueError("A level of the tree must merge at least two tasks, and a task two items.")
     keys = ["doc_id", "piece", "length"]
     pieces = stage(pieces.drop("sequence_id", "offset").dropna(subset=keys))
     count, longest = pieces.agg(F.count("*"), F.max("length")).first()
@@ -46,12 +47,7 @@ def pack_pieces(
     def packed(items: pa.Table, names: np.ndarray) -> pa.Table:
         """Place sorted items. A bin takes its first item's name, whose row tells if it goes up."""
         firsts, offsets, fills = best_fit(items["length"].to_pylist(), capacity)
-        underfull = np.flatnonzero((fills > 0) & (fills < nearly_full * capacity))
-        # Sending only the emptiest keeps every task of the tree small. Little is lost by that, as
-        # two bins merge only if one is at most half full, and best fit leaves one such bin.
-        emptiest = underfull[np.argsort(fills[underfull], stable=True)]
-        staying = np.ones(len(items), dtype=bool)
-        staying[emptiest[: 1 + items_per_task // fan_in]] = False
+        staying = (fills == 0) | (fills >= nearly_full * capacity)
         placed = items.append_column("bin", [names[firsts]]).append_column("offset", [offsets])
         return placed.append_column("residual", pa.array(fills, mask=staying))
 
@@ -71,23 +67,30 @@ def pack_pieces(
     task = F.pmod(F.xxhash64("doc_id", "piece"), leaves).alias("task")
     levels = [level(pieces.select(*keys).distinct().select("*", task), pack_leaf)]
     while tasks > 1:
-        tasks = -(-tasks // fan_in)
-        rising = levels[-1].where(F.isnotnull("residual"))
-        bins = rising.selectExpr("bin AS name", "residual AS length", f"task % {tasks} AS task")
+        # A bin without room for even the emptiest other one can never merge, and need not rise.
+        [emptiest] = levels[-1].agg(F.zeroifnull(F.min("residual"))).first()
+        rising = levels[-1].where(F.col("residual") <= capacity - emptiest)
+        tasks = max(-(-tasks // fan_in), -(-rising.count() // items_per_task))
+        task = F.pmod(F.xxhash64("bin", F.lit(len(levels))), tasks).alias("task")
+        bins = rising.select(F.col("bin").alias("name"), F.col("residual").alias("length"), task)
         levels.append(level(bins, pack_bins))
 
     placed = levels.pop()
     while levels:
         placed = _follow(levels.pop(), placed)
     places = placed.select(*keys, F.col("bin").alias("sequence_id"), "offset")
-    joined = pieces.join(places.hint("shuffle_hash"), keys)
+    joined = pieces.join(places, keys)
     return joined.select(pieces["*"], "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed `token_pieces`: its ids, and the doc_ids and lengths in it."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    """One row per sequence of packed `token_pieces`: its ids, and the doc_ids and lengths in it.
+
+    Rows that share a place are one piece.
+    """
+    part = F.struct("offset", "doc_id", "length", "ids")
+    places = packed.groupBy("sequence_id", "offset").agg(F.max(part).alias("part"))
+    gathered = places.groupBy("sequence_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     return gathered.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),

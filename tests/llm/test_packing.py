@@ -76,6 +76,32 @@ def test_the_tree_merges_what_many_small_tasks_leave_underfull(spark):
     assert rows_of(pack_pieces(shuffled, **options)) == rows_of(packed)
 
 
+def plain_best_fit(lengths, capacity):
+    fills = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= capacity), default=None)
+        if fullest is None:
+            fills.append(length)
+        else:
+            fills[fills.index(fullest)] += length
+    return sorted(fills)
+
+
+def test_one_task_equals_a_plain_best_fit_and_many_leave_no_two_bins_that_fit_together(spark):
+    chance = random.Random(1)
+    lengths = [min(100, int(chance.expovariate(1 / 30)) + 1) for _ in range(1500)]
+    pieces = frame(spark, PIECES, [(n, 0, length) for n, length in enumerate(lengths)])
+    expected = plain_best_fit(lengths, 100)
+    assert sorted(fills_of(pack_pieces(pieces, 100), 100)) == expected
+    fills = sorted(fills_of(pack_pieces(pieces, 100, items_per_task=10), 100))
+    assert fills[0] + fills[1] > 100 and len(fills) < 1.08 * len(expected)
+
+
+def test_a_repeated_piece_is_in_its_sequence_once(spark):
+    pieces = frame(spark, f"{PIECES}, ids binary", [(1, 0, 1, b"aaaa")] * 2 + [(2, 0, 1, b"bbbb")])
+    assert rows_of(sequences(pack_pieces(pieces, 2)), "ids", "doc_ids") == [(b"aaaabbbb", [1, 2])]
+
+
 def test_bins_that_cannot_merge_are_all_kept(spark):
     pieces = frame(spark, PIECES, [(n, 0, 6) for n in range(200)])
     assert fills_of(pack_pieces(pieces, 10, items_per_task=20), 10) == [6] * 200
