@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns that they were given. Rows without a `doc_id` go no
-further than the second stage, where rows that share an id also become one document.
+tables. All but the last return the columns that they were given. Every stage reads very long texts
+in full, and returns no rows for an empty table. Rows without a `doc_id` go no further than the second
+stage, where rows that share an id also become one document.
 """
 
 from __future__ import annotations
@@ -16,28 +17,45 @@ from cifrario.llm.near_duplicates import drop_near_duplicates
 from cifrario.llm.packing import pack_pieces
 from cifrario.llm.quality import fit_quality, quality_score
 from cifrario.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, training_pieces
-from cifrario.runtime import stage
+from cifrario.runtime import release, stage
+from cifrario.session import prefer_small_batches
 from cifrario.sources.inputs import Inputs
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the labelled texts rejects; without labels, nothing."""
+    """Drop what a classifier fitted on the labelled texts rejects; without labels, nothing.
+
+    A null text is scored like an empty one, and repeated rows alike.
+    """
+    prefer_small_batches(spark)
     model = fit_quality(docs, Inputs(spark, sf_dir).table("labels"))
     return docs.where(quality_score(model) >= MIN_QUALITY)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks of lines that earlier documents have, and the documents left blank by that."""
-    return without_common_blocks(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Delete blocks of lines that earlier documents have, and the documents left blank by that.
+
+    Null and empty texts stay. A column `n_chars` is brought up to date.
+    """
+    prefer_small_batches(spark)
+    lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return without_common_blocks(docs).withColumns(lengths)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies. Texts without words are copies of nothing."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Keep the first of each group of near copies. Texts without words are copies of nothing.
+
+    Texts are compared as they are now, and as `documents` has them, before their repeated lines
+    went. Otherwise a copy would survive as the few lines in which it was edited.
+    """
+    prefer_small_batches(spark)
+    originals = Inputs(spark, sf_dir).optional("documents")
+    return drop_near_duplicates(docs, originals, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item; with an empty benchmark, none."""
+    """Drop the documents that hold a benchmark item; null and empty texts hold none."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, Inputs(spark, sf_dir).table("benchmark"))
 
 
@@ -46,6 +64,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     `packing.sequences` turns the result into one row of ids per training sequence.
     """
+    prefer_small_batches(spark)
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -62,5 +81,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`; each result is written and read back."""
     docs = Inputs(spark, sf_dir).table("documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        given, docs = docs, stage(apply(spark, docs, sf_dir))
+        release(given)
     return docs
