@@ -70,6 +70,19 @@ def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path, monkeypatch
     ]
 
 
+def test_a_copy_with_a_few_edited_lines_goes_whole_and_a_quoting_text_stays(spark, tmp_path):
+    lines = [prose(n, 25) for n in range(30)]
+    # A made-up copy, deliberately changed in three lines.
+    copy = [f"{line} again" if n % 10 == 0 else line for n, line in enumerate(lines)]
+    texts = ["\n".join(own) for own in (lines, copy, [*lines[:5], prose(99, 300)], copy[1:])]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    # The last document is not the one that the folder has under its id.
+    docs = documents(spark, [*texts[:3], prose(98, 50)])
+    for name, kept in ("line_dedup", [0, 1, 2, 3]), ("near_dedup", [0, 2, 3]):
+        docs = stage(STAGES[name](spark, docs, str(tmp_path)))
+        assert [doc_id for doc_id, _ in rows_of(docs)] == kept
+
+
 @pytest.mark.parametrize("empty", [False, True], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_take_odd_rows_and_none(spark, unlabelled, overlapped, name, empty):
