@@ -72,7 +72,7 @@ def _cut_contexts(
     text_starts = np.repeat(offsets[:-1], positions.value_lengths().to_numpy())
     is_matched[text_starts + positions.flatten().to_numpy()] = True
     for election in elections(data, offsets, sampling):
-        core, first, last = (values[is_matched[election[0]]] for values in election)
+        core, first, last = (values[is_matched[election.elected]] for values in election)
         text = np.searchsorted(offsets, core, side="right") - 1
         yield pa.record_batch(
             {

@@ -58,7 +58,8 @@ def repeated_spans(index: SuffixIndex, texts: DataFrame, group_size: int = 512)
     in_order = Window.partitionBy("doc_id").orderBy("start")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return stage(
-        stretches.withColumn("apart", F.col("start") > covered_to)
+        stretches.union(index.periodic_runs())
+        .withColumn("apart", F.col("start") > covered_to)
         .withColumn("span", F.count_if("apart").over(in_order))
         .groupBy("doc_id", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))

@@ -45,6 +45,14 @@ class Sampling(NamedTuple):
         return self.min_length - self.depth
 
 
+class Election(NamedTuple):
+    """Elected positions, each with the starts of the first and the last window that elect it."""
+
+    elected: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
 class Level(NamedTuple):
     """One suffix array. Suffixes that are equal to the sorted depth share one of its `entries`.
 
@@ -69,26 +77,34 @@ class SuffixIndex:
         self.levels: list[Level] = []
         self._buckets = shuffle_partitions(spark)
         self._matches = [spark.range(0).selectExpr("id AS doc_id", "0 AS position")]
+        self._runs = [spark.range(0).selectExpr("id AS doc_id", "0 AS start", "0 AS end")]
 
     def add(self, texts: DataFrame, batches: int = 1) -> None:
         """Index `texts` (doc_id, text), whose ids must be new, in one scan and so many batches."""
-        suffixes = stage(_sampled_suffixes(texts, self.sampling))
+        sampled = stage(_sampled_suffixes(texts, self.sampling))
+        self._runs.append(stage(sampled.where("end IS NOT NULL").drop("suffix")))
+        suffixes = sampled.where("end IS NULL")
         for batch in range(batches):
             self._add_batch(suffixes.where(F.pmod(F.xxhash64("doc_id"), batches) == batch))
-        release(suffixes)
+        release(sampled)
 
     def matches(self) -> DataFrame:
         """Per doc_id, the `positions` of its suffixes that agree with another to the sorted depth.
 
-        Every repeated window elects one of them. A new batch can add matches to old documents.
+        Every repeated window elects one of them, or lies in one of the `periodic_runs`. A new batch
+        can add matches to old documents.
         """
         found = reduce(DataFrame.union, self._matches).groupBy("doc_id")
         return found.agg(F.sort_array(F.collect_set("position")).alias("positions"))
 
+    def periodic_runs(self) -> DataFrame:
+        """The doc_id, start and end of the stretches that repeat themselves, and need no search."""
+        return reduce(DataFrame.union, self._runs)
+
     def close(self) -> None:
         """Free the arrays and the matches."""
-        release(*self._matches, *(level.entries for level in self.levels))
-        del self.levels[:], self._matches[1:]
+        release(*self._matches, *self._runs, *(level.entries for level in self.levels))
+        del self.levels[:], self._matches[1:], self._runs[1:]
 
     def _add_batch(self, suffixes: DataFrame) -> None:
         place = F.struct(*(F.min(name).alias(name) for name in ("doc_id", "position")))
@@ -110,10 +126,8 @@ class SuffixIndex:
         return Level(stored, stored.count())
 
 
-def elections(
-    data: bytes, offsets: np.ndarray, sampling: Sampling
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The elected positions in `data`, each with the starts of its first and its last window.
+def elections(data: bytes, offsets: np.ndarray, sampling: Sampling) -> Iterator[Election]:
+    """What all the windows in `data` elect.
 
     Text `t` is `data[offsets[t]:offsets[t + 1]]`, and no window crosses its end. A window elects the
     leftmost position whose next eight bytes have the least hash, among those with `depth` bytes left
@@ -133,7 +147,7 @@ def elections(
             elected[max(0, end - sampling.min_length + 1) : end] = -1
         firsts = run_starts(elected)
         lasts, inside = np.append(firsts[1:], len(elected)) - 1, elected[firsts] >= 0
-        yield tuple(start + values[inside] for values in (elected[firsts], firsts, lasts))
+        yield Election(*(start + values[inside] for values in (elected[firsts], firsts, lasts)))
 
 
 def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -145,25 +159,46 @@ def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _sampled_suffixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
+    """The suffix, doc_id and position of each election; a row without suffix is a periodic run."""
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in slices(batch["text"]):
-                data, offsets = raw_bytes(part)
-                for elected, _, _ in elections(data, offsets, sampling):
-                    text = np.searchsorted(offsets, elected, side="right") - 1
-                    heads = [data[at : at + sampling.depth] for at in elected.tolist()]
-                    yield pa.record_batch(
-                        {
-                            "suffix": pa.array(heads, pa.binary()),
-                            "doc_id": batch["doc_id"][rows].take(text).cast(pa.int64()),
-                            "position": (elected - offsets[text]).astype(np.int32),
-                        }
-                    )
-
-    columns = "suffix binary, doc_id long, position int"
+                ids, (data, offsets) = batch["doc_id"][rows].cast(pa.int64()), raw_bytes(part)
+                for election in elections(data, offsets, sampling):
+                    yield _sample(ids, data, offsets, election, sampling)
+
+    columns = "suffix binary, doc_id long, position int, end int"
     return texts.select("doc_id", "text").mapInArrow(sample, columns)
 
 
+def _sample(
+    ids: pa.Array, data: bytes, offsets: np.ndarray, election: Election, sampling: Sampling
+) -> pa.RecordBatch:
+    """Periodic text elects a suffix in every period. All but its first just echo the one before."""
+    elected, first, last = election
+    text = np.searchsorted(offsets, elected, side="right") - 1
+    period, end = last - first + 1, last + sampling.min_length
+    is_echo = (np.diff(elected, prepend=-len(data)) == period) & (first - period >= offsets[text])
+    doubtful = zip(*(values[is_echo].tolist() for values in (first, end, period)))
+    is_echo[is_echo] = [data.startswith(data[at:to], at - back) for at, to, back in doubtful]
+
+    opening, closing = np.flatnonzero(np.diff(is_echo, prepend=False, append=False)).reshape(-1, 2).T
+    heads = [data[at : at + sampling.depth] for at in elected[~is_echo].tolist()]
+    run_firsts = np.minimum.reduceat(np.where(is_echo, first - period, len(data)), opening)
+    owner = np.append(text[~is_echo], text[opening])
+    starts = np.append(elected[~is_echo], run_firsts) - offsets[owner]
+    ends = (end - offsets[text])[closing - 1].astype(np.int32)
+    return pa.record_batch(
+        {
+            "suffix": pa.array(heads + [None] * len(opening), pa.binary()),
+            "doc_id": ids.take(owner),
+            "position": starts.astype(np.int32),
+            "end": pa.concat_arrays([pa.nulls(len(heads), pa.int32()), pa.array(ends)]),
+        }
+    )
+
+
 def _entry(occurrences: Column, place: Column) -> list[Column]:
     return [occurrences.alias("occurrences"), F.when(occurrences == 1, place).alias("place")]
 

@@ -106,6 +106,14 @@ def test_every_window_elects_one_suffix_and_few_are_elected():
     assert len(elected) < len(data) / 150
 
 
+def test_periodic_text_takes_few_suffixes_and_still_matches_other_texts(spark):
+    chant = prose(4, 9) + " "
+    texts = ["=" * 200_000, chant * 3000, (chant * 20)[7:407], chant * 3, "ab" * 250 + "abc" * 170]
+    docs = documents(spark, texts)
+    assert suffix_index._sampled_suffixes(docs, Sampling(400, 48)).count() < 50
+    assert found(remove_repeats(docs)) == brute_force(dict(enumerate(texts)), 400)
+
+
 def test_a_character_cut_in_two_leaves_its_bytes_and_a_mark(spark):
     passage = prose(3, 100)
     result = remove_repeats(documents(spark, [f"{passage}á", f"{passage}é"]))
