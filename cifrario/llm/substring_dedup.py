@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cifrario.llm.corpus import join_by_id, texts_by_id
+from cifrario.llm.corpus import texts_by_id
 from cifrario.llm.extension import repeated_stretches
 from cifrario.llm.suffix_index import SuffixIndex
-from cifrario.runtime import release, stage
+from cifrario.runtime import release, shuffle_partitions, stage, stage_sorted
 
 
 def remove_repeats(
@@ -30,14 +30,17 @@ def remove_repeats(
     searched in full, a bounded stretch at a time. Rows without an id are left out, and rows that
     share an id are one document, which is no repeat of itself. An empty table gives no rows.
     """
-    texts, index = texts_by_id(docs), SuffixIndex(docs.sparkSession, min_length)
+    # The texts meet their matches and later their spans. In buckets they move once for both.
+    buckets = shuffle_partitions(docs.sparkSession)
+    texts = stage_sorted(texts_by_id(docs).repartition(buckets, "doc_id"), "doc_id", buckets)
+    index = SuffixIndex(docs.sparkSession, min_length)
     index.add(texts, batches)
     spans = repeated_spans(index, texts, group_size)
     index.close()
 
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     return (
-        join_by_id(texts, spans, "left")
+        texts.join(spans, "doc_id", "left")
         .select(
             "doc_id",
             F.octet_length("text").cast("long").alias("n_bytes"),
@@ -51,7 +54,7 @@ def remove_repeats(
 def repeated_spans(index: SuffixIndex, texts: DataFrame, group_size: int = 512) -> DataFrame:
     """The doc_id and `spans` of each document with repeats; `texts` are all that `index` holds."""
     matches = stage(index.matches())
-    stretches = repeated_stretches(join_by_id(texts, matches), index.sampling, group_size)
+    stretches = repeated_stretches(texts.join(matches, "doc_id"), index.sampling, group_size)
     release(matches)
 
     # A document has fewer stretches than bytes, so its own length bounds these groups.
