@@ -21,6 +21,7 @@ from cifrario import filesystem
 T = TypeVar("T")
 
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
+MAX_PARALLEL_ACTIONS = 8
 
 # The scratch folder that was made for each staged table.
 _STAGED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
@@ -65,10 +66,8 @@ def stage_sorted(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     `rows` should be partitioned like the buckets, or every task leaves a file in each of them.
     """
     folder = scratch_folder(rows.sparkSession)
-    writer = rows.write.format("parquet").option("compression", "zstd")
-    staged = save_buckets(
-        rows.sparkSession, writer.bucketBy(buckets, key).sortBy(key), f"{folder}/rows"
-    )
+    writer = rows.write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    staged = save_buckets(rows.sparkSession, writer, f"{folder}/rows")
     _STAGED[staged] = folder
     return staged
 
@@ -130,6 +129,6 @@ def ship_with_tasks(module: str) -> None:
 def side_by_side(*actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     in_callers_job_group = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(in_callers_job_group(action)) for action in actions]
         return [future.result() for future in futures]
