@@ -22,6 +22,7 @@ from cifrario.plans.intake.workbook_folder import load_workbook_folder
 from cifrario.plans.job import Outcome, run_job
 from cifrario.plans.prices.inflation import EnteredRates
 from cifrario.plans.prices.release import stored_prices
+from cifrario.runtime import staging_scope
 from cifrario.session import build_session
 from cifrario.sinks.store import Store
 from cifrario.sinks.warehouse import Warehouse
@@ -59,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--master", help="Spark master, such as local[8]")
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("--store", required=True, help="folder of the stored tables")
-    writing.add_argument("--database", help="keep the stored tables in this database of the catalog")
+    writing.add_argument("--database", help="offer the stored tables to SQL in this database")
     loading = argparse.ArgumentParser(add_help=False, parents=[writing])
     loading.add_argument("--workbooks", help="folder of <kind>/*.xlsx to read instead of celdas")
     loading.add_argument("--reports", help="folder of text and PDF budget reports")
@@ -135,7 +136,8 @@ def _run(arguments: argparse.Namespace) -> None:
             inputs = inputs.replacing(ipc_valores=stored_prices(store, arguments.released_prices))
         job = registry.jobs()[name]
         taken = {key: options[key] for key in inspect.signature(job).parameters if key in options}
-        _print_outcome(name, run_job(partial(job, **taken), inputs, store, name))
+        with staging_scope():
+            _print_outcome(name, run_job(partial(job, **taken), inputs, store, name))
     _report_faulty_lines(inputs, store)
 
 

@@ -152,7 +152,8 @@ def rank_rows(
 
     `totals` maps new columns to the ones whose sum they hold; none of these, `keys` or `order` may
     be null. A group gets as many chunks as its own size calls for, so most are one and need nothing
-    from other tasks. Sizes are sampled from `rows`, or from a table `like` it that is cheaper to read.
+    from other tasks. Sizes are sampled from `rows`, or from a table `like` it that is cheaper to
+    read.
     """
     # Led by a hash, most comparisons of the sorts end at their first eight bytes.
     hashed = F.xxhash64(*keys)

@@ -51,19 +51,20 @@ def merge_factors(factors: DataFrame, keys: Sequence[str]) -> DataFrame:
     lanes = shuffle_partitions(factors.sparkSession)
     while True:
         lanes = -(-lanes // _FACTORS_PER_MERGE)
-        dealt = _condense_in_tasks(factors, keys).withColumn("_lane", F.spark_partition_id() % lanes)
+        condensed = _condense_in_tasks(factors, keys)
+        dealt = condensed.withColumn("_lane", F.spark_partition_id() % lanes)
         factors = dealt.repartition(*keys, "_lane").drop("_lane")
         if lanes == 1:
             return _condense_in_tasks(factors, keys)
 
 
 def regression_summary(factors: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-    """Regress `target` on the other columns of each group's `triangular_factors`, without intercept.
+    """Regress `target` on the other columns of `triangular_factors`, without intercept.
 
     One row per group and `predictor`, with n, rank, coefficient, standard_error, t, its two-sided
-    p_value, and the fit's uncentred r2, adjusted_r2 and f. Collinear predictors get the coefficients
-    of least length, and errors from the pseudo-inverse. A group with no more rows than its rank is
-    left out, and a zero divisor gives null.
+    p_value, and the fit's uncentred r2, adjusted_r2 and f. Collinear predictors get the
+    coefficients of least length, and errors from the pseudo-inverse. A group with no more rows than
+    its rank is left out, and a zero divisor gives null.
     """
     predictors = [name for name in factors.columns if name not in (*keys, "n", target)]
 
@@ -112,7 +113,7 @@ def _p_value(t: Column, freedom: Column) -> Column:
     @F.arrow_udf("double")
     def tails(values: pa.Array, degrees: pa.Array) -> pa.Array:
         pairs = zip(values.to_pylist(), degrees.to_pylist())
-        return pa.array([None if t is None else student_tails(t, n) for t, n in pairs], pa.float64())
+        return pa.array([None if t is None else student_tails(t, n) for t, n in pairs], "float64")
 
     return tails(t, freedom)
 

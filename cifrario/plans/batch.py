@@ -21,6 +21,7 @@ from cifrario.plans.transport.air import load_air_passengers
 from cifrario.plans.transport.registrations import refresh_registration_years
 from cifrario.plans.wages.files import load_minimum_wage, load_wage_index
 from cifrario.plans.wages.pensionable import load_pensionable_pay
+from cifrario.runtime import staging_scope
 from cifrario.sinks.store import Store, Table
 from cifrario.sources.inputs import Inputs
 
@@ -71,7 +72,8 @@ def run_batch(
         if name in finished:
             continue
         try:
-            rows = run_job(job, inputs, store, name).result.count()
+            with staging_scope():
+                rows = run_job(job, inputs, store, name).result.count()
             state = LOADED if rows else NO_DATA
         except Exception:
             logger.exception("Job %s failed; the run goes on.", name)

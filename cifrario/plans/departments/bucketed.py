@@ -1,4 +1,4 @@
-"""The department panel kept in buckets, so that a release is merged without moving what is stored."""
+"""The department panel in buckets, so that a release is merged without moving what is stored."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ DEFAULT_BUCKETS = 64
 
 
 def bucketed_panel(buckets: int = DEFAULT_BUCKETS) -> Table:
-    """Each key's newest figures. The number of buckets is part of the name, as it can never change."""
+    """Each key's newest figures. The number of buckets can never change, so it is in the name."""
     return Table(f"panel_vigente_{buckets}", REVISED.schema, tuple(KEY), buckets=buckets)
 
 
@@ -33,7 +33,7 @@ def upsert_bucketed_panel(inputs: Inputs, store: Store, buckets: int = DEFAULT_B
 
 
 def bucketed_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures in force, with their release, after the newest are merged into a bucketed panel."""
+    """The figures in force, and their release, after a merge into the bucketed panel."""
     panel, warehouse = Inputs(spark, data_dir).table("dp_empleo"), Warehouse.scratch(spark)
     is_new = F.col("entrega") >= FIRST_NEW_RELEASE
     for releases in panel.where(~is_new), panel.where(is_new):

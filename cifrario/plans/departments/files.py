@@ -1,7 +1,7 @@
 """The department release, straight from the CSV files as they are published.
 
-There is one file per measure and scope, such as `puestos_privado.csv`. Each is published whole every
-month, only ever grows at the end, and has no column that numbers its lines.
+There is one file per measure and scope, such as `puestos_privado.csv`. Each is published whole
+every month, only ever grows at the end, and has no column that numbers its lines.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from cifrario.operators.reshape import stack
 from cifrario.plans.departments.loads import scope_named, scope_table
 from cifrario.plans.departments.panel import loaded_jobs, loaded_wage
 from cifrario.plans.job import Outcome
-from cifrario.runtime import side_by_side
+from cifrario.runtime import side_by_side, staging_scope
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.csv_files import scan_csv
 from cifrario.sources.delimited import REJECTED_COLUMNS
@@ -52,6 +52,7 @@ def load_department_files(folder: str, store: Store, publication: int | None = N
     return Outcome(stack(store.read(load.table) for load in loads), loads)
 
 
+@staging_scope()
 def _append_tail(store: Store, path: str, publication: int | None) -> Load:
     measure, suffix = path.rsplit("/", 1)[1].removesuffix(".csv").split("_", 1)
     scope, (column, _) = scope_named(suffix), MEASURES[measure]

@@ -12,7 +12,7 @@ from cifrario.operators.reshape import stack
 from cifrario.plans.exchange.history import OFFICIAL_FILE
 from cifrario.plans.job import Outcome
 from cifrario.plans.wages.files import WAGE_INDEX_FILE
-from cifrario.runtime import side_by_side
+from cifrario.runtime import side_by_side, staging_scope
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.binary_files import file_id
 from cifrario.sources.delimited import REJECTED_COLUMNS, scan_delimited
@@ -47,6 +47,7 @@ def load_semicolon_files(folder: str, store: Store) -> Outcome:
     return Outcome(stack(_account(store, source) for source in sources), loads, rejected)
 
 
+@staging_scope()
 def _load(store: Store, folder: str, source: str) -> Load:
     scan = scan_delimited(store.spark, f"{folder}/{source}", LAYOUTS[source])
     store.replace(rejected_table(source), scan.rejected.withColumn("descarga_id", file_id()))

@@ -1,7 +1,7 @@
 """All jobs and queries by name, for the command line.
 
-A public function in this package is a job if it starts with the parameters `(inputs, store)`
-and returns an `Outcome`, a job over raw files if they are `(folder, store)`, and a query if it takes
+A public function in this package is a job if it starts with the parameters `(inputs, store)` and
+returns an `Outcome`, a job over raw files if they are `(folder, store)`, and a query if it takes
 `(spark, data_dir)`. A new one needs no entry here.
 """
 

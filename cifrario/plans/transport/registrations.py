@@ -110,7 +110,7 @@ def vehicle_registrations_year_refresh(spark: SparkSession, data_dir: str) -> Da
 
 
 def vehicle_registration_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each year's folder holds once the latest year has come in, and whether that rewrote it."""
+    """What each year's folder holds once the latest year is in, and whether that rewrote it."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     pages = of_kind(inputs.table("descargas"), "patentamientos").where(has_year())
     [latest] = pages.agg(F.max("anio")).first()

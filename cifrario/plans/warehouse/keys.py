@@ -93,7 +93,8 @@ def load_checked_panels(inputs: Inputs, store: Store, set_aside: bool = False) -
             done = _logged(refusal)
         found = done.findings
         totals = found.rows, found.breaching, done.changed, store.count(done.table)
-        return done, [(name, code, found.nulls[code], n, *totals) for code, n in found.unknown.items()]
+        counts = [(column, found.nulls[column], n) for column, n in found.unknown.items()]
+        return done, [(name, *own, *totals) for own in counts]
 
     dictionaries = load_dictionaries(inputs, store).loads
     loads, lines = zip(*side_by_side(*[partial(load, name) for name in CHECKED]))

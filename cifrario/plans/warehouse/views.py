@@ -34,7 +34,8 @@ class Panel(NamedTuple):
 
 
 LABELLED_CENSUS = """
-SELECT f.id_departamento, fecha, p.nombre AS provincia, nombre_departamento AS departamento, poblacion
+SELECT f.id_departamento, fecha, p.nombre AS provincia, nombre_departamento AS departamento,
+  poblacion
 FROM {facts} f
 JOIN {localities} l ON l.id_departamento = f.id_departamento AND l.id_departamento <> l.id_provincia
 JOIN {catalog} p ON p.dominio = 'provincia' AND p.codigo = l.id_provincia

@@ -7,8 +7,10 @@ import sys
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from urllib.parse import unquote
 
@@ -25,6 +27,8 @@ MAX_PARALLEL_ACTIONS = 8
 
 # The scratch folder that was made for each staged table.
 _STAGED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+# The tables staged within the innermost `staging_scope`.
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,21 +59,37 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(f"{folder}/rows")
-    staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-    _STAGED[staged] = folder
-    return staged
+    return _track(spark.read.schema(rows.schema).parquet(f"{folder}/rows"), folder)
+
+
+def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and free all that it staged on the way."""
+    with staging_scope():
+        result = stage(compute())
+        folder = _STAGED.pop(result)
+    return _track(result, folder)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """On leaving, free every table that was staged inside. Nothing may read one afterwards."""
+    tables: list[DataFrame] = []
+    outer = _SCOPE.set(tables)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        release(*tables)
 
 
-def stage_sorted(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+def stage_sorted(rows: DataFrame, key: str | list[str], buckets: int) -> DataFrame:
     """Stage `rows` in sorted buckets by `key`; two such tables are joined without a shuffle.
 
     `rows` should be partitioned like the buckets, or every task leaves a file in each of them.
     """
     folder = scratch_folder(rows.sparkSession)
     writer = rows.write.format("parquet").bucketBy(buckets, key).sortBy(key)
-    staged = save_buckets(rows.sparkSession, writer, f"{folder}/rows")
-    _STAGED[staged] = folder
-    return staged
+    return _track(save_buckets(rows.sparkSession, writer, f"{folder}/rows"), folder)
 
 
 def save_buckets(spark: SparkSession, writer: DataFrameWriter, path: str) -> DataFrame:
@@ -130,5 +150,11 @@ def side_by_side(*actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     in_callers_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(in_callers_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_callers_job_group(own)) for own in actions]
         return [future.result() for future in futures]
+
+
+def _track(staged: DataFrame, folder: str) -> DataFrame:
+    _STAGED[staged] = folder
+    _SCOPE.get([]).append(staged)
+    return staged

@@ -1,7 +1,7 @@
 """Keys that a stored table declares once, and that every load of it must then respect.
 
-Nulls and unknown codes are counted by the pass that writes the load, so a sound load reads its input
-once. The store commits the load only after looking at those counts.
+Nulls and unknown codes are counted by the pass that writes the load, so a sound load reads its
+input once. The store commits the load only after looking at those counts.
 """
 
 from __future__ import annotations
@@ -116,4 +116,5 @@ class Inspection:
         coded = rows.withColumn("_code", F.expr(reference.reading or f"`{reference.column}`"))
         is_unknown = F.isnotnull(reference.column) & F.isnull("_listed")
         joined = join_dictionary(coded, listed, "_code", "_row", "left")
-        return joined.withColumn(f"_unknown_{reference.column}", is_unknown).drop("_code", "_listed")
+        marked = joined.withColumn(f"_unknown_{reference.column}", is_unknown)
+        return marked.drop("_code", "_listed")

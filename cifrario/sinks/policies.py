@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cifrario.operators.keyed import differences, join_summary, without_keys_of
 from cifrario.operators.ordering import nth_smallest, number_rows
-from cifrario.runtime import release, stage
+from cifrario.runtime import stage, staging_scope
 from cifrario.sinks.store import Load, Store, Table
 
 
@@ -51,6 +51,7 @@ def upsert_changed(store: Store, table: Table, rows: DataFrame) -> Load:
     return append_new_keys(store, table, rows, table.columns)
 
 
+@staging_scope()
 def append_surplus(
     store: Store,
     table: Table,
@@ -77,6 +78,7 @@ def append_surplus(
     return store.add(table, new)
 
 
+@staging_scope()
 def append_editions(
     store: Store, table: Table, rows: DataFrame, group: str, edition: str, key: Sequence[str]
 ) -> Load:
@@ -133,6 +135,7 @@ def append_file_surplus(store: Store, table: Table, rows: DataFrame, line: str)
     return store.add(table, rows)
 
 
+@staging_scope()
 def reload_grown(
     store: Store, table: Table, rows: DataFrame, suspect: DataFrame | None = None
 ) -> Load:
@@ -149,6 +152,7 @@ def reload_grown(
     return store.add(table, join_summary(rows, chosen, key, "left_semi"))
 
 
+@staging_scope()
 def reload_resized(
     store: Store, table: Table, rows: DataFrame, published: DataFrame | None = None
 ) -> Load:
@@ -169,12 +173,14 @@ def reload_resized(
     return store.replace(table, kept.unionByName(resized))
 
 
+@staging_scope()
 def overwrite_groups(store: Store, table: Table, rows: DataFrame, group: Sequence[str]) -> Load:
     """Replace the stored rows of each `group` in `rows`, by overwriting the partitions they lie in.
 
     Other groups of those partitions are carried over, and no other partition is read or written.
     Spark's own dynamic overwrite deletes a partition before its successor is in place; here one
-    commit switches them all. Partitions should be periods, so that the calendar bounds their number.
+    commit switches them all. Partitions should be periods, so that the calendar bounds their
+    number.
     """
     if not table.overwrites_partitions:
         raise ValueError(f"The key of {table.name} must be its partition columns.")
@@ -187,11 +193,10 @@ def overwrite_groups(store: Store, table: Table, rows: DataFrame, group: Sequenc
     ]
     stored = store.read(table).where(reduce(operator.or_, touched, F.lit(False)))
     others = join_summary(stored, rows.select(*group).distinct(), group, "left_anti")
-    load = store.add(table, rows.unionByName(others)) if touched else Load(table)
-    release(rows)
-    return load
+    return store.add(table, rows.unionByName(others)) if touched else Load(table)
 
 
+@staging_scope()
 def replace_if_different(store: Store, table: Table, rows: DataFrame) -> Load:
     """Replace the table unless it holds the same rows, a null number counting as 0."""
     if store.has(table):

@@ -46,9 +46,9 @@ class Table:
     is given. A load into a table with a `key` supersedes all stored rows that have one of its
     key values. The key may name a single row or a group, such as a workbook, and is never null.
 
-    If the key is just `partition_by`, a load overwrites whole partitions, and reading needs no join.
-    A key that names single rows can be hashed into `buckets`, which a `Warehouse` joins in place.
-    Every load is checked against the `constraints`.
+    If the key is just `partition_by`, a load overwrites whole partitions, and reading needs no
+    join. A key that names single rows can be hashed into `buckets`, which a `Warehouse` joins in
+    place. Every load is checked against the `constraints`.
     """
 
     name: str

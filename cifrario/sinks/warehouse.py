@@ -2,8 +2,9 @@
 
 Each table is an external catalog table `<name>_cargas`, with a partition for every committed load,
 and a view `<name>` of its rows in force. An append adds a partition and a replacement repoints the
-view, each in one step of the catalog, so SQL never sees part of a load. The folders stay the record:
-a catalog that lags after a stop, or that is new, is brought up to date when a table is next read.
+view, each in one step of the catalog, so SQL never sees part of a load. The folders stay the
+record: a catalog that lags after a stop, or that is new, is brought up to date when a table is next
+read.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class Warehouse(Store):
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse, in a database of its own, whose files last as long as the application."""
+        """An empty warehouse with a new database, whose files last as long as the application."""
         return cls(spark, scratch_folder(spark), f"cifrario_{uuid.uuid4().hex}")
 
     def sql_name(self, name: str) -> str:
@@ -86,13 +87,13 @@ class Warehouse(Store):
 
     def _create(self, table: Table) -> None:
         columns = table.schema or super().read(table).schema.toDDL()
-        options = ", ".join(f"{key} {_text(text)}" for key, text in table.format.read_options.items())
+        options = [f"{name} {_text(value)}" for name, value in table.format.read_options.items()]
         key = _listed(table.key)
         buckets = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {table.buckets} BUCKETS"
         clauses = [
             f"CREATE TABLE {self._loads_name(table)} ({columns}, version int, load int)",
             f"USING {table.format.name}",
-            f"OPTIONS ({options})" if options else "",
+            f"OPTIONS ({', '.join(options)})" if options else "",
             f"PARTITIONED BY ({_listed(('version', 'load', *table.partition_by))})",
             buckets if table.buckets else "",
             f"LOCATION {_text(f'{self.root}/{table.name}')}",
@@ -108,12 +109,13 @@ class Warehouse(Store):
         if not table.key:
             return rows
         key = _listed(table.key)
-        later = f"SELECT {key}, max(load) AS load FROM ({loads} AND load > {first_load}) GROUP BY ALL"
+        later_loads = f"{loads} AND load > {first_load}"
+        later = f"SELECT {key}, max(load) AS load FROM ({later_loads}) GROUP BY {key}"
         same_key = " AND ".join(f"stored.`{name}` = later.`{name}`" for name in table.key)
         return f"{rows} ANTI JOIN ({later}) AS later ON {same_key} AND stored.load < later.load"
 
     def _committed(self, table: Table) -> list[tuple[int, int]]:
-        """The version and number of each load in force; for an empty table, of its first to come."""
+        """The version and number of each load in force; without any, of the first to come."""
         found = (re.search(r"version=(\d+)/load=(\d+)$", path) for path in self.paths(table))
         return [(int(numbers[1]), int(numbers[2])) for numbers in found] or [(1, 1)]
 

@@ -56,9 +56,9 @@ def scan_csv(
 ) -> LineScan:
     """Read CSV with one row per line, telling rows that fit `schema` from lines that do not.
 
-    `linea` numbers each file's data lines from 1, whether they fit or not; the header and blank lines
-    do not count. Only the lines beyond the first `after` are parsed. The declared column `optional`
-    is left out if the files lack it. An empty file has no rows.
+    `linea` numbers each file's data lines from 1, whether they fit or not; the header and blank
+    lines do not count. Only the lines beyond the first `after` are parsed. The declared column
+    `optional` is left out if the files lack it. An empty file has no rows.
     """
     if options.get("multiLine", "false") != "false":
         raise ValueError("Rows that span several lines cannot be numbered by line.")

@@ -24,7 +24,7 @@ class Inputs:
         self.spark = spark
         self._folder = folder
         self._given = tables
-        self._from_csv: dict[str, DataFrame] = {}
+        self._csv_paths: dict[str, str] = {}
 
     def table(self, name: str) -> DataFrame:
         """The table, read with its declared schema if it has one."""
@@ -32,9 +32,8 @@ class Inputs:
             return self._given[name]
         path, schema = self._path(name), SCHEMAS.get(name)
         if path.endswith(".csv"):
-            if name not in self._from_csv:
-                self._from_csv[name] = read_csv(self.spark, path, schema, ROW_IDS.get(name))
-            return self._from_csv[name]
+            self._csv_paths[name] = path
+            return read_csv(self.spark, path, schema, ROW_IDS.get(name))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
 
@@ -48,14 +47,14 @@ class Inputs:
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables exchanged."""
         exchanged = Inputs(self.spark, self._folder, **{**self._given, **tables})
-        exchanged._from_csv = self._from_csv
+        exchanged._csv_paths = self._csv_paths
         return exchanged
 
     def faulty_lines(self) -> dict[str, DataFrame]:
         """For each table read from CSV so far, the lines in which something turned null."""
         return {
             name: scan_csv(self.spark, path, SCHEMAS[name], optional=ROW_IDS.get(name)).rejected
-            for name, path in zip(self._from_csv, map(self._path, self._from_csv))
+            for name, path in self._csv_paths.items()
         }
 
     @cached_property

@@ -1,8 +1,8 @@
 """Line numbers for text files that are read in many splits at once.
 
 Published files carry no row id: their order is their only key. A task knows the order of the lines
-in its own split, and where in the file that split starts. Counting each split's lines then tells how
-many come before it, so no line is sorted or shuffled to be numbered.
+in its own split, and where in the file that split starts. Counting each split's lines then tells
+how many come before it, so no line is sorted or shuffled to be numbered.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def read_lines(
     Lines end at LF or CRLF, and are numbered as one sequential reading of each file would. With
     `skip_blank`, blank ones are neither returned nor counted.
 
-    Only a file's lines beyond the first `after` are returned. The splits before them are counted but
-    not kept, so following a growing file costs little more than its new lines.
+    Only a file's lines beyond the first `after` are returned. The splits before them are read, to
+    be counted, but neither staged nor parsed.
     """
     text = F.when(F.col("value").endswith("\r"), F.expr("left(value, length(value) - 1)"))
     lines = spark.read.text(path, lineSep="\n").select(
@@ -59,6 +59,7 @@ def read_lines(
 
 def number_through_files(lines: DataFrame, name: str) -> DataFrame:
     """Add a number that continues each file's `linea` from the file before it, by path."""
+    # This window has one row per file, which is no more than Spark's own listing of them.
     earlier = Window.orderBy("ruta").rowsBetween(Window.unboundedPreceding, -1)
     files = lines.groupBy("ruta").agg(F.max("linea").alias("_lines"))
     shifts = files.select("ruta", F.zeroifnull(F.sum("_lines").over(earlier)).alias("_shift"))

@@ -38,7 +38,8 @@ def read_workbooks(spark: SparkSession, folder: str) -> FolderScan:
     file name. Cells keep their stored text, so a date is its serial number. Workbooks in the old
     binary `.xls` format are listed among the damaged files.
     """
-    cells, damaged = decode_files(read_files(spark, folder, FILE_NAMES), workbook_cells, CELL_COLUMNS)
+    files = read_files(spark, folder, FILE_NAMES)
+    cells, damaged = decode_files(files, workbook_cells, CELL_COLUMNS)
     return FolderScan(as_grid(cells), damaged)
 
 

@@ -2,12 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given. Every stage reads very long texts
-in full, and returns no rows for an empty table. Rows without a `doc_id` go no further than the second
-stage, where rows that share an id also become one document.
+in full, and returns no rows for an empty table. Rows without a `doc_id` go no further than the
+second stage, where rows that share an id also become one document.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from cifrario.llm.near_duplicates import drop_near_duplicates
 from cifrario.llm.packing import pack_pieces
 from cifrario.llm.quality import fit_quality, quality_score
 from cifrario.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, training_pieces
-from cifrario.runtime import release, stage
+from cifrario.runtime import release, stage_result
 from cifrario.session import prefer_small_batches
 from cifrario.sources.inputs import Inputs
 
@@ -81,6 +83,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`; each result is written and read back."""
     docs = Inputs(spark, sf_dir).table("documents")
     for _, apply in STAGES:
-        given, docs = docs, stage(apply(spark, docs, sf_dir))
+        given, docs = docs, stage_result(partial(apply, spark, docs, sf_dir))
         release(given)
     return docs

@@ -13,6 +13,16 @@ from cifrario.operators.ordering import CHUNK_SIZE
 from tests.builders import day, frame, moment, rows_of
 
 
+def test_positions_follow_a_sort_of_the_whole_table(spark):
+    values = [None, None, *random.Random(0).choices(range(300), k=2000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = frame(session, "v int", [(value,) for value in values]).repartition(5)
+    placed = rows_of(ordering.sorted_positions(rows, ["v"], "at"), "at", "v")
+    assert placed == list(enumerate([None, None, *sorted(values[2:])]))
+    assert ordering.sorted_positions(rows.limit(0), ["v"], "at").isEmpty()
+
+
 def test_looking_back_across_chunks(spark):
     chance = random.Random(1)
     places = chance.sample(range(-5 * CHUNK_SIZE, 40 * CHUNK_SIZE), 600) + [2**62, -(2**62)]

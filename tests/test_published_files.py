@@ -32,7 +32,7 @@ def ragged_lines(count: int, seed: int) -> list[str]:
     """Equal, blank and non-ASCII lines, and some that are longer than a split."""
     chance = random.Random(seed)
     kinds = ["igual", "", "  ", "ñandú €", "a\rb"]
-    return [chance.choice([*kinds, f"{n}", "x" * (700 if n % 97 == 0 else 9)]) for n in range(count)]
+    return [chance.choice([*kinds, f"{n}", "x" * (9 if n % 13 else 700)]) for n in range(count)]
 
 
 def job_lines(first: int, last: int) -> str:
@@ -40,7 +40,7 @@ def job_lines(first: int, last: int) -> str:
 
 
 @pytest.mark.parametrize("broadcast_bytes", [runtime.MAX_BROADCAST_BYTES, 0])
-def test_many_splits_are_numbered_like_one_reading(splitting, tmp_path, monkeypatch, broadcast_bytes):
+def test_splits_are_numbered_like_one_reading(splitting, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_bytes)
     files = {name: [*ragged_lines(300, n), "fin"] for n, name in enumerate(["a", "b c", "d.gz"])}
     (tmp_path / "a").write_bytes("\n".join(files["a"]).encode("utf-8-sig"))

@@ -31,12 +31,8 @@ def dense_summary(rows: np.ndarray) -> np.ndarray:
     rss, tss = np.sum((target - predictors @ coefficients) ** 2), target @ target
     errors = np.sqrt(rss / freedom * np.sum(inverse**2, axis=1))
     fit = [1 - rss / tss, 1 - rss / tss * len(rows) / freedom, (tss - rss) / rank / (rss / freedom)]
-    return np.array(
-        [
-            [len(rows), rank, value, error, value / error, student_tails(value / error, freedom), *fit]
-            for value, error in zip(coefficients, errors)
-        ]
-    )
+    each = zip(coefficients, errors, coefficients / errors)
+    return np.array([[len(rows), rank, *own, student_tails(own[2], freedom), *fit] for own in each])
 
 
 def summary(spark, groups: dict, tasks: int = 7) -> dict:

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cifrario import runtime
+from cifrario import filesystem, runtime
 from cifrario.operators.keyed import join_dictionary, join_summary
 from cifrario.operators.ordering import rank_rows, top_rows
 from cifrario.operators.ranges import even_ranges, group_ranges
@@ -143,6 +143,28 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert runtime.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_staged_tables_are_freed_after_their_last_reader_and_no_others(spark, tmp_path):
+    files = []
+
+    def staged(rows):
+        rows = runtime.stage(rows.coalesce(1))
+        files.extend(rows.inputFiles())
+        return rows
+
+    def compute():
+        one, other = runtime.side_by_side(lambda: staged(given), lambda: staged(given))
+        return one.union(other)
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    with runtime.staging_scope():
+        result = runtime.stage_result(compute)
+        assert len(files) == 2 and not any(filesystem.exists(spark, file) for file in files)
+        runtime.release(given, result.where("id > 0"))
+        assert (given.count(), result.count()) == (3, 6)
+    assert not any(filesystem.exists(spark, file) for file in result.inputFiles())
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
