@@ -79,7 +79,8 @@ def plain_words(texts: pa.Array) -> Words:
     leads = np.flatnonzero(data & 0xF0 == 0xE0)
     first, second, third = (data[leads + ahead].astype(np.int32) for ahead in range(3))
     code = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
-    single = leads[np.any([(low <= code) & (code <= high) for low, high in UNSPACED_SCRIPTS], axis=0)]
+    in_script = [(low <= code) & (code <= high) for low, high in UNSPACED_SCRIPTS]
+    single = leads[np.any(in_script, axis=0)]
     if not len(single):
         return _split(data, offsets)
     blanked = data.copy()

@@ -16,8 +16,8 @@ from cifrario.runtime import fits_broadcast
 def one_per_id(docs: DataFrame, *tie_breakers: str) -> DataFrame:
     """The rows that have a `doc_id`; of several with the same, the one whose text sorts last.
 
-    Between equal texts the `tie_breakers` decide. Texts are shuffled only if a look at the ids alone
-    has found one twice.
+    Between equal texts the `tie_breakers` decide. Texts are shuffled only if a look at the ids
+    alone has found one twice.
     """
     known = docs.where(F.isnotnull("doc_id"))
     if known.groupBy("doc_id").count().where("count > 1").isEmpty():

@@ -1,8 +1,9 @@
 """Find test items in training texts, verbatim or edited, by seeding and local alignment.
 
-The rare word n-grams of the items (see `seeds`) are joined to those of the texts. Where seeds of one
-item meet a text close together, the passage around them is aligned with the item by Smith-Waterman,
-which scores through replaced, inserted and dropped words. A benchmark of any size takes the same way.
+The rare word n-grams of the items (see `seeds`) are joined to those of the texts. Where seeds of
+one item meet a text close together, the passage around them is aligned with the item by
+Smith-Waterman, which scores through replaced, inserted and dropped words. A benchmark of any size
+takes the same way.
 
 Case and punctuation are ignored, and in scripts without spaces each character is a word. Null and
 empty texts match nothing, and very long ones are searched in full. Equal items count once, under
@@ -36,8 +37,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The best match of each item of `benchmark` (item_id, text) in each document that has one.
 
     Returns doc_id, item_id, score, identity (the score's share of a verbatim copy's), and start and
-    end, counted in words. A passage that many items share gives a row for each of them, with at least
-    the score of the shared words. See `alignments` for the `options`.
+    end, counted in words. A passage that many items share gives a row for each of them, with at
+    least the score of the shared words. See `alignments` for the `options`.
     """
     found, items = alignments(docs, benchmark, **options)
     members = items.select(F.explode(F.array("item", "family")).alias("target"), "*")
@@ -54,10 +55,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     """
     found, items = alignments(docs, benchmark, **options)
     shortest = F.min(F.struct("n_words", "item_id")).alias("shortest")
-    families = items.dropna(subset="family").groupBy("family").agg(shortest, F.count("*").alias("n"))
-    stands_for = items.selectExpr("item AS target", "family", "n_words", "item_id", "1L AS n").union(
-        families.select("family", "family", "shortest.*", "n")
-    )
+    members = items.where(F.isnotnull("family")).groupBy("family")
+    families = members.agg(shortest, F.count("*").alias("n"))
+    singles = items.selectExpr("item AS target", "family", "n_words", "item_id", "1L AS n")
+    stands_for = singles.union(families.select("family", "family", "shortest.*", "n"))
 
     details, is_family = ["item_id", "identity", "start", "end"], F.expr("target <=> family")
     matched = found.join(broadcast_if_small(stage(stands_for)), "target").select("*", _identity())
@@ -91,8 +92,8 @@ def alignments(
     """Each document's best sufficient alignment with each `target`, an item or a family of them.
 
     Also returns the items with their `family`. Whatever an item says counts as its content, however
-    many items say it; instructions that are no leak by themselves can be named as `prompts`, and are
-    cut out of the items first.
+    many items say it; instructions that are no leak by themselves can be named as `prompts`, and
+    are cut out of the items first.
     """
     texts = texts_by_id(docs)
     items = seeded_items(benchmark, word_rarity(texts), sensitivity, prompts)
@@ -122,7 +123,8 @@ def _passages(texts: DataFrame, sought: DataFrame, seed_words: int) -> DataFrame
     """
     reach = F.array_max(F.transform("seeds", lambda seed: seed.place + seed.width))
     span = F.least(reach - F.array_min("seeds.place"), F.lit(seed_words + 1)).alias("span")
-    seeds = stage(sought.select("target", F.expr("length(words) DIV 8 AS n"), span, F.inline("seeds")))
+    n_words = F.expr("length(words) DIV 8 AS n")
+    seeds = stage(sought.select("target", n_words, span, F.inline("seeds")))
     hits = _sieved_grams(texts, seeds).join(broadcast_if_small(seeds), "seed")
 
     begin, slack = F.col("at") - F.col("place"), F.expr("n DIV 2 + 8")
@@ -145,7 +147,7 @@ def _passages(texts: DataFrame, sought: DataFrame, seed_words: int) -> DataFrame
 
 
 def _sieved_grams(texts: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The doc_id, hash (`seed`) and place (`at`) of the n-grams that a Bloom filter lets through."""
+    """The doc_id, hash (`seed`) and place (`at`) of the n-grams that pass a Bloom filter."""
     count, widths = seeds.agg(F.count("*"), F.collect_set("width")).first()
     size = min(count.bit_length() + _SIEVE_BITS_PER_SEED, _MAX_SIEVE_BITS)
     slots = F.array(F.shiftrightunsigned("seed", 64 - size), F.col("seed").bitwiseAND(2**size - 1))
@@ -184,7 +186,8 @@ def _cut_out(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in itertools.batched(_passage_rows(batches), 1000):
-            yield pa.record_batch(list(map(list, zip(*some))), ["doc_id", "target", "start", "passage"])
+            columns = list(map(list, zip(*some)))
+            yield pa.record_batch(columns, ["doc_id", "target", "start", "passage"])
 
     return texts.mapInArrow(cut, "doc_id long, target long, start long, passage binary")
 
@@ -200,12 +203,14 @@ def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int,
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
-    """The score, start and end of each pair of `words` and `passage` that reaches what is `needed`."""
+    """The score, start and end of the `words` in each `passage`, if that is what is `needed`."""
+
+    def hashes(column: pa.Array) -> Iterator[np.ndarray]:
+        return (np.frombuffer(words, np.uint64) for words in column.to_pylist())
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            sides = zip(batch["words"].to_pylist(), batch["passage"].to_pylist())
-            found = [local_alignment(*(np.frombuffer(own, np.uint64) for own in two)) for two in sides]
+            found = list(map(local_alignment, hashes(batch["words"]), hashes(batch["passage"])))
             (score, start, end), offset = np.array(found).T, batch["start"].to_numpy()
             columns = [batch["doc_id"], batch["target"], score, offset + start, offset + end]
             scored = pa.record_batch(columns, ["doc_id", "target", *_FOUND])

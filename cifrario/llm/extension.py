@@ -1,8 +1,9 @@
 """Extend matching suffixes to both sides, to tell exactly which windows around them repeat.
 
 A *context* stands for the windows that elect one suffix. All of them contain its `core`, and each
-takes some of the bytes `before` it (stored backwards) and the rest of its `reach` from those `after`
-it. Only contexts with the same core can have a window in common, so they are compared in one task.
+takes some of the bytes `before` it (stored backwards) and the rest of its `reach` from those
+`after` it. Only contexts with the same core can have a window in common, so they are compared in
+one task.
 
 A core with too many contexts for that lies in a much-copied passage. Its equal contexts repeat as a
 whole. The others are split into several with longer cores, which soon part company; at the latest,

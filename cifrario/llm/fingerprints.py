@@ -37,7 +37,8 @@ def with_fingerprint(
     Equal texts have equal fingerprints, and so have texts that differ only in their white space.
     The last words start shorter k-mers, so every word counts even in the shortest text. Null, empty
     and blank texts share one fingerprint. All other columns and all rows stay as they are, so an
-    empty table stays empty. A long text counts in full, up to the 2 ** 28 words that positions hold.
+    empty table stays empty. A long text counts in full, up to the 2 ** 28 words that positions
+    hold.
     """
     words, kmers, ranked = F.col("words"), F.col("kmers"), F.col("ranked")
 

@@ -5,8 +5,8 @@ Texts are dealt into blocks of a few megabytes, and n-grams into partitions by t
 1. Each block sends each partition a summary of its n-grams there, as packed 32-bit keys.
 2. A partition merges them into a Misra-Gries summary with more counters than its mass over the
    threshold, which every frequent key survives, and tells each block which of its keys did.
-3. The blocks spell out and count just those n-grams. N-grams that share a key only survive together,
-   and are told apart here.
+3. The blocks spell out and count just those n-grams. N-grams that share a key only survive
+   together, and are told apart here.
 
 The survivors grow with the corpus, so they are never broadcast: a block learns only about its own.
 """
@@ -68,8 +68,8 @@ def frequent_ngrams(
 
     A-Z are lower-cased. Texts are cut into pieces at `.,;:!?` and at line and page breaks, and
     pieces into words at spaces and tabs. A phrase lies within a piece, and overlapping occurrences
-    all count. A null `lang` is `und`. There are so many partitions that about `counters` suffice for
-    each; like `block_bytes`, that only divides the work.
+    all count. A null `lang` is `und`. There are so many partitions that about `counters` suffice
+    for each; like `block_bytes`, that only divides the work.
 
     Null and empty texts count nothing, and a very long text is counted whole, by one task. Rows
     without an id are left out, and rows that share an id are one document. An empty table gives no
@@ -181,7 +181,7 @@ def _surviving_counts(texts: pa.Table, survivors: pa.Table, max_words: int, part
 
 
 def _read_block(texts: pa.Table, max_words: int) -> _Block:
-    """Find a block's distinct n-grams exactly, by numbering pairs of (shorter n-gram, next word)."""
+    """Find a block's distinct n-grams exactly, by numbering each (shorter n-gram, next word)."""
     data, offsets = raw_bytes(pc.binary_join_element_wise("", texts["text"], "\n").combine_chunks())
     data = np.frombuffer(data.lower().translate(_SEPARATORS) + b"\n" * 8, np.uint8)
     is_break = data == ord("\n")
@@ -244,7 +244,7 @@ def _unpack_keys(packed: bytes) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on: small numbers then compress in a shuffle."""
+    """All first bytes, then all second ones and so on, so that small numbers compress well."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 

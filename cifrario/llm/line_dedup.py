@@ -147,7 +147,8 @@ def _shortest_blocks(hashed: DataFrame, min_chars: int) -> DataFrame:
             doc, top = doc[line], line - place[line]
             inside = (first >= top) & (last < top + n_lines[doc])
             doc, top, first, last = (values[inside] for values in (doc, top, first, last))
-            hashes = span_hashes(batch["hash"].flatten().to_numpy().view(np.uint64), first, last + 1)
+            line_hashes = batch["hash"].flatten().to_numpy().view(np.uint64)
+            hashes = span_hashes(line_hashes, first, last + 1)
             order, again = np.lexsort([first, hashes, doc]), np.zeros(len(doc), dtype=bool)
             again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(doc[order]) == 0)
             yield pa.record_batch(

@@ -4,7 +4,8 @@ Each language has a tree over its documents in the order of their ids, and one m
 languages' subroots. The manifest is an ordinary table of nodes that point to their parents, which
 can be stored beside the corpus. A recursive query climbs it from every leaf.
 
-Digests are SHA-256 in lower-case hexadecimal, and a node's is that of its children's, joined as text.
+Digests are SHA-256 in lower-case hexadecimal, and a node's is that of its children's, joined as
+text.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int
 
     A node has its number (`node`), `digest`, `parent` (null for the root), `place` among its
     siblings, its `children`'s digests, the positions of the `first` and `last` leaf below it, and
-    whether it `is_subroot`. Leaves have no children, but their doc_id and their `tree`'s number. The
-    last run of a level may be short, even a single node; a tree of one leaf is that leaf.
+    whether it `is_subroot`. Leaves have no children, but their doc_id and their `tree`'s number.
+    The last run of a level may be short, even a single node; a tree of one leaf is that leaf.
 
     Every row is a leaf, whatever it holds: null ids and languages sort first, rows that share an id
     sort by their digests, and repeated rows are separate leaves. A null text differs from an empty
@@ -103,13 +104,13 @@ def manifest_root(manifest: DataFrame) -> str | None:
 def audit(manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Check a copy of the corpus against its manifest, one row for each recorded document.
 
-    Returns doc_id, the recorded leaf, subroot and root, and the `proof`: for each level upwards, the
-    `place` of the path's node and its `siblings`' digests, joined. `folded_root` is what the
+    Returns doc_id, the recorded leaf, subroot and root, and the `proof`: for each level upwards,
+    the `place` of the path's node and its `siblings`' digests, joined. `folded_root` is what the
     document's row in `docs` gives with those siblings, and `verified` whether that is the root.
 
-    Rows are matched by doc_id, null with null. Where several share one, an unchanged row matches its
-    own leaf, and the others' leaves take the least of that id's digests. A document that is gone has
-    no folded root and is not verified. Added rows show only in the root of a new manifest.
+    Rows are matched by doc_id, null with null. Where several share one, an unchanged row matches
+    its own leaf, and the others' leaves take the least of that id's digests. A document that is
+    gone has no folded root and is not verified. Added rows show only in the root of a new manifest.
     """
     leaves = manifest.where("children IS NULL").withColumnRenamed("first", "position")
     subroots = manifest.where("is_subroot").selectExpr("first AS tree", "digest AS subroot")

@@ -20,7 +20,7 @@ class Summary(NamedTuple):
     def may_reach(self, threshold: int) -> np.ndarray:
         """The keys whose true count can be `threshold` or more."""
         if self.error >= threshold:
-            raise ValueError(f"The summary had too few counters to keep every count of {threshold}.")
+            raise ValueError(f"The summary was too small to keep every count of {threshold}.")
         return self.keys[self.counts + self.error >= threshold]
 
 
@@ -32,8 +32,8 @@ def capacity_for(mass: int, threshold: int) -> int:
 def merge(summaries: Iterable[Summary], capacity: int) -> Summary:
     """Fold any number of summaries into one of at most `capacity` keys, holding few at a time.
 
-    Each unit of error takes more than `capacity` occurrences out of the counters, so the error stays
-    below the total mass over `capacity`, however the summaries are ordered or nested.
+    Each unit of error takes more than `capacity` occurrences out of the counters, so the error
+    stays below the total mass over `capacity`, however the summaries are ordered or nested.
     """
     merged = Summary(np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64))
     waiting, waiting_keys = [], 0

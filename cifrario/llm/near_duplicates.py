@@ -36,7 +36,9 @@ _SHINGLES_PER_BLOCK = 500_000
 # A shingle that more documents of a tile hold is counted by a matrix product, not pair by pair.
 _FEW_HOLDERS = 16
 _COLUMNS_PER_PRODUCT, _ROWS_PER_TEST = 2048, 128
-_COMPARED = "doc_id long, lower_id long, group long, stray boolean, n_shingles long, own array<long>"
+_COMPARED = (
+    "doc_id long, lower_id long, group long, stray boolean, n_shingles long, own array<long>"
+)
 
 
 def near_duplicate_classes(
@@ -79,23 +81,29 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, originals: DataFrame | None = None, **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, originals: DataFrame | None = None, **options
+) -> DataFrame:
     """The first document of each of the `near_duplicate_classes`, with all its columns.
 
     Deleting repeated lines leaves of a near copy just its edited lines, which no longer resemble
-    anything. Given the `originals` (doc_id, text) as they were before that, a document that has only
-    lost lines also goes if an earlier one of its original's class is still among `docs`.
+    anything. Given the `originals` (doc_id, text) as they were before that, a document that has
+    only lost lines also goes if an earlier one of its original's class is still among `docs`.
     """
     docs = one_per_id(docs)
-    later = near_duplicate_classes(docs, **options).where("NOT kept").select("doc_id")
+    later = _later_copies(docs, options).select("doc_id")
     if originals is not None:
-        later = later.union(_remnants_of_copies(docs, originals, options))
-    return join_by_id(docs, stage(later), "left_anti").select(docs["*"])
+        later = later.union(stage_result(lambda: _remnants_of_copies(docs, originals, options)))
+    return join_by_id(docs, later, "left_anti").select(docs["*"])
+
+
+def _later_copies(docs: DataFrame, options: dict) -> DataFrame:
+    return stage_result(lambda: near_duplicate_classes(docs, **options).where("NOT kept"))
 
 
 def _remnants_of_copies(docs: DataFrame, originals: DataFrame, options: dict) -> DataFrame:
     originals = one_per_id(originals.select("doc_id", "text"))
-    classes = stage(near_duplicate_classes(originals, **options).where("NOT kept"))
+    classes = _later_copies(originals, options)
     both = F.explode(F.array("doc_id", "component_id")).alias("doc_id")
     members = stage(classes.select(both, "component_id").distinct())
 
@@ -166,7 +174,8 @@ def _compare_tiles(rows: DataFrame, shingle_words: int, threshold: Fraction) ->
         for tiles in whole_groups(batches, "tile"):
             yield _link_tiles(tiles, shingle_words, threshold)
 
-    tiles = rows.select(F.xxhash64("group", "tile").alias("tile"), "group", "doc_id", "anchor", "text")
+    tile = F.xxhash64("group", "tile").alias("tile")
+    tiles = rows.select(tile, "group", "doc_id", "anchor", "text")
     in_turn = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id")
     return stage(in_turn.mapInArrow(confirm, _COMPARED))
 

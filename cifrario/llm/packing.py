@@ -90,7 +90,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     """
     part = F.struct("offset", "doc_id", "length", "ids")
     places = packed.groupBy("sequence_id", "offset").agg(F.max(part).alias("part"))
-    gathered = places.groupBy("sequence_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    in_order = F.sort_array(F.collect_list("part")).alias("parts")
+    gathered = places.groupBy("sequence_id").agg(in_order)
     return gathered.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),

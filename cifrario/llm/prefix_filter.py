@@ -3,7 +3,8 @@
 Pages from one template resemble each other in every sketch, and yet may have no link. Order each
 set: first its own shingles, which the neighbourhood's anchor lacks, from the rarest on; then all of
 the anchor's. Two sets overlap by no more than what either has left at their first common shingle
-(Xiao and others, 2008). So a page whose own words stand nowhere else is ruled out without a comparison.
+(Xiao and others, 2008). So a page whose own words stand nowhere else is ruled out without a
+comparison.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def possible_partners(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     partner = F.when(F.col("stray"), F.col("of_all")).otherwise(F.col("of_strays"))
     hopeful = join_summary(entries, best, ["token"]).where(slack + partner >= 0)
-    company = hopeful.groupBy("token").agg(F.min("doc_id").alias("lower_id"), F.count("*").alias("n"))
+    lowest = F.min("doc_id").alias("lower_id")
+    company = hopeful.groupBy("token").agg(lowest, F.count("*").alias("n"))
     links = stage(join_summary(hopeful, company.where("n > 1"), ["token"]))
     release(entries)
 
@@ -51,21 +53,22 @@ def possible_partners(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The shingles (`token`) at which a set can first meet a similar one, and its `slack` there.
 
-    The slacks of two similar sets at that shingle add up to 0 or more. All the shingles of a group's
-    anchor count as one token.
+    The slacks of two similar sets at that shingle add up to 0 or more. All the shingles of a
+    group's anchor count as one token.
     """
     doc = ["doc_id", "stray", "n_shingles", F.size("own").alias("n_own")]
     own = members.select("doc_id", "group", F.explode("own").alias("shingle"))
     own = own.select("doc_id", F.xxhash64("group", "shingle").alias("token"))
     holders = own.groupBy("token").count().where("count > 1")
     from_last = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "token"))
-    shared = join_summary(own, holders, ["token"]).select("doc_id", "token", from_last.alias("back"))
+    shared = join_summary(own, holders, ["token"]).withColumn("back", from_last).drop("count")
     anchors = members.select(*doc, F.xxhash64("group").alias("token"), F.lit(0).alias("back"))
 
     size, (part, whole) = F.col("n_shingles"), threshold.as_integer_ratio()
     left = size - F.col("n_own") + F.col("back")
+    slack = (part + whole) * left - 2 * part * size
     return (
         anchors.unionByName(shared.join(members.select(doc), "doc_id"))
         .where(whole * left >= part * size)
-        .select("doc_id", "stray", "token", ((part + whole) * left - 2 * part * size).alias("slack"))
+        .select("doc_id", "stray", "token", slack.alias("slack"))
     )

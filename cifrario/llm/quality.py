@@ -83,8 +83,8 @@ def fit_quality(
 def quality_score(model: Weights, text: Column | str = "text") -> Column:
     """The probability, from all passages of a text, that it is good.
 
-    Every row is scored on its own, so an empty table stays empty. A null, empty or blank text is one
-    passage without words. A text of more than 2 ** 28 words is an error.
+    Every row is scored on its own, so an empty table stays empty. A null, empty or blank text is
+    one passage without words. A text of more than 2 ** 28 words is an error.
     """
 
     @F.arrow_udf("double")

@@ -4,8 +4,8 @@ An n-gram is rare if its words, counted over the whole corpus, would seldom meet
 count would be a poor measure: an item that leaked a thousand times has no infrequent n-gram.
 
 Items often share a passage or a prompt. With their own words blanked out, such items are equal, and
-form a *family* that is seeded and aligned once, like one more item. Each member keeps the seeds that
-touch its own words. So no seed leads to very many alignments, and none is given up.
+form a *family* that is seeded and aligned once, like one more item. Each member keeps the seeds
+that touch its own words. So no seed leads to very many alignments, and none is given up.
 """
 
 from __future__ import annotations
@@ -43,11 +43,12 @@ _ITEM_COLUMNS = (
 class Sensitivity(NamedTuple):
     """What seeds an alignment, and what makes one a match.
 
-    A seed has two to `seed_words` words whose chance to meet is at most `2 ** -seed_bits`. An item of
-    only common words takes the rarer half of its longest n-grams, and a shorter item is its own seed.
+    A seed has two to `seed_words` words whose chance to meet is at most `2 ** -seed_bits`. An item
+    of only common words takes the rarer half of its longest n-grams, and a shorter item is its own
+    seed.
 
-    A match scores as much as `share` of the item would verbatim, but no less than `fewest_words` (or
-    the whole item) and no more than `enough_words` would.
+    A match scores as much as `share` of the item would verbatim, but no less than `fewest_words`
+    (or the whole item) and no more than `enough_words` would.
     """
 
     seed_words: int = 3
@@ -72,8 +73,8 @@ def seeded_items(
 ) -> DataFrame:
     """One row for each distinct text of `benchmark` that has words besides the `prompts`.
 
-    It has its hash (`item`), lowest item_id, n_words, the score `needed` for a match, its `words` as
-    hashes and its own `seeds`; and, if it is in a `family`, that family's words and seeds.
+    It has its hash (`item`), lowest item_id, n_words, the score `needed` for a match, its `words`
+    as hashes and its own `seeds`; and, if it is in a `family`, that family's words and seeds.
     """
     text = F.col("text")
     for prompt in prompts:
@@ -156,7 +157,9 @@ def _seeds(words: np.ndarray, bits: np.ndarray, sensitivity: Sensitivity) -> lis
     return seeds
 
 
-def _shared_words(holders: dict[int, int], seeds: list[tuple], count: int, width: int) -> np.ndarray:
+def _shared_words(
+    holders: dict[int, int], seeds: list[tuple], count: int, width: int
+) -> np.ndarray:
     """Which words lie in n-grams that about as many items hold as the item's most shared seed."""
     most = max((holders.get(place, 0) for _, place, n in seeds if n == width), default=0)
     shared = np.zeros(count, dtype=bool)

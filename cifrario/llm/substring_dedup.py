@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cifrario.llm.corpus import texts_by_id
 from cifrario.llm.extension import repeated_stretches
 from cifrario.llm.suffix_index import SuffixIndex
-from cifrario.runtime import release, shuffle_partitions, stage, stage_sorted
+from cifrario.runtime import shuffle_partitions, stage_result, stage_sorted
 
 
 def remove_repeats(
@@ -35,7 +35,7 @@ def remove_repeats(
     texts = stage_sorted(texts_by_id(docs).repartition(buckets, "doc_id"), "doc_id", buckets)
     index = SuffixIndex(docs.sparkSession, min_length)
     index.add(texts, batches)
-    spans = repeated_spans(index, texts, group_size)
+    spans = stage_result(lambda: repeated_spans(index, texts, group_size))
     index.close()
 
     no_spans = F.array().cast(spans.schema["spans"].dataType)
@@ -53,14 +53,13 @@ def remove_repeats(
 
 def repeated_spans(index: SuffixIndex, texts: DataFrame, group_size: int = 512) -> DataFrame:
     """The doc_id and `spans` of each document with repeats; `texts` are all that `index` holds."""
-    matches = stage(index.matches())
-    stretches = repeated_stretches(texts.join(matches, "doc_id"), index.sampling, group_size)
-    release(matches)
+    matched = texts.join(index.matches(), "doc_id")
+    stretches = repeated_stretches(matched, index.sampling, group_size)
 
     # A document has fewer stretches than bytes, so its own length bounds these groups.
     in_order = Window.partitionBy("doc_id").orderBy("start")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return stage(
+    return (
         stretches.union(index.periodic_runs())
         .withColumn("apart", F.col("start") > covered_to)
         .withColumn("span", F.count_if("apart").over(in_order))

@@ -56,8 +56,8 @@ class Election(NamedTuple):
 class Level(NamedTuple):
     """One suffix array. Suffixes that are equal to the sorted depth share one of its `entries`.
 
-    An entry has `suffix`, `occurrences` and, if that is 1, the `place` (doc_id, position). A passage
-    that a third of the corpus holds thus takes no more room than any other.
+    An entry has `suffix`, `occurrences` and, if that is 1, the `place` (doc_id, position). A
+    passage that a third of the corpus holds thus takes no more room than any other.
     """
 
     entries: DataFrame
@@ -129,9 +129,10 @@ class SuffixIndex:
 def elections(data: bytes, offsets: np.ndarray, sampling: Sampling) -> Iterator[Election]:
     """What all the windows in `data` elect.
 
-    Text `t` is `data[offsets[t]:offsets[t + 1]]`, and no window crosses its end. A window elects the
-    leftmost position whose next eight bytes have the least hash, among those with `depth` bytes left
-    in it. Bounded runs of windows are handled in turn, so a position may come once in each of two.
+    Text `t` is `data[offsets[t]:offsets[t + 1]]`, and no window crosses its end. A window elects
+    the leftmost position whose next eight bytes have the least hash, among those with `depth` bytes
+    left in it. Bounded runs of windows are handled in turn, so a position may come once in each of
+    two.
     """
     eights = np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,))
     unread_bits = np.uint64(8 * max(0, 8 - sampling.depth))
@@ -183,7 +184,8 @@ def _sample(
     doubtful = zip(*(values[is_echo].tolist() for values in (first, end, period)))
     is_echo[is_echo] = [data.startswith(data[at:to], at - back) for at, to, back in doubtful]
 
-    opening, closing = np.flatnonzero(np.diff(is_echo, prepend=False, append=False)).reshape(-1, 2).T
+    edges = np.flatnonzero(np.diff(is_echo, prepend=False, append=False))
+    opening, closing = edges[::2], edges[1::2]
     heads = [data[at : at + sampling.depth] for at in elected[~is_echo].tolist()]
     run_firsts = np.minimum.reduceat(np.where(is_echo, first - period, len(data)), opening)
     owner = np.append(text[~is_echo], text[opening])
@@ -211,7 +213,7 @@ def _ties(array: Level, suffixes: DataFrame) -> DataFrame:
 
 
 def _merge_scan(newer: Level, older: Level) -> DataFrame:
-    """The places that match across two arrays. An entry without one was reported when it lost it."""
+    """The places that match across two arrays. Entries without one have been reported before."""
     places = F.array_compact(F.array("newer.place", "older.place"))
     return _in_step(newer, older, "inner").select(F.inline(places))
 

@@ -86,7 +86,8 @@ def test_unspaced_and_very_short_items_match(spark):
     # Random characters, not real Chinese.
     chance, characters = random.Random(0), [chr(0x4E00 + n) for n in range(999)]
     item, before, other = ("".join(chance.choices(characters, k=60)) for _ in range(3))
-    texts = [f"{before}{item}。", f"{item[:30]}abc{item[32:]}", other, "On Mount Doom.", "doom mount"]
+    texts = [f"{before}{item}。", f"{item[:30]}abc{item[32:]}", other]
+    texts += ["On Mount Doom.", "doom mount"]
     items = frame(spark, ITEMS, [(1, item), (2, "mount doom"), (3, "ON")])
     found = benchmark_matches(documents(spark, texts), items)
     assert rows_of(found, "doc_id", "item_id", "start", "end") == [

@@ -57,7 +57,8 @@ def test_cosines_equal_plain_tf_idf_but_for_hash_collisions(spark):
         counts = grams(text)
         return unit(idf * [1 + np.log(counts[gram]) if gram in counts else 0 for gram in known])
 
-    centroids = {lang: unit(sum(tf_idf(t) for _, t, own in rows if own == lang)) for lang, _ in kinds[:2]}
+    vectors = [tf_idf(text) for _, text, _ in rows]
+    centroids = {"north": unit(sum(vectors[::2])), "south": unit(sum(vectors[1::2]))}
     fitted = fit_languages(frame(spark, "doc_id long, text string, lang string", rows), 1)
     for text, (nearest, cosine, _) in zip(texts, identified(spark, fitted, texts)):
         best = max((tf_idf(text) @ centroid, lang) for lang, centroid in centroids.items())

@@ -113,7 +113,12 @@ def test_texts_of_few_short_lines_match_brute_force(spark):
 
 def test_a_book_with_a_running_header_sends_each_short_text_only_a_few_lines(spark, monkeypatch):
     cut, sent = line_dedup._stretches, []
-    monkeypatch.setattr(line_dedup, "_stretches", lambda *given: sent.append(cut(*given)) or sent[0])
+
+    def noted(*arguments):
+        sent.append(cut(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(line_dedup, "_stretches", noted)
     book = lines(*(0 if n % 50 == 0 else n for n in range(5001)))
     texts = [book, *(lines(0, 9000 + n, 1 + n % 49, 4999 - n % 49) for n in range(200))]
     cleaned = dedup_lines(documents(spark, texts)).where("doc_id > 0")

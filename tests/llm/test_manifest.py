@@ -46,8 +46,9 @@ def brute_force(rows, altered=lambda row: row, fan_out=8) -> list[tuple]:
     (root, upper), found = tree([subroot for subroot, _ in trees], fan_out), []
     for group, (subroot, lower), above in zip(groups, trees, upper):
         for row, below in zip(group, lower):
-            folded = fold(leaf_of(altered(row)), below + above)
-            found.append((row[0], leaf_of(row), subroot, root, below + above, folded, folded == root))
+            proof = below + above
+            folded = fold(leaf_of(altered(row)), proof)
+            found.append((row[0], leaf_of(row), subroot, root, proof, folded, folded == root))
     return sorted(found, key=repr)
 
 

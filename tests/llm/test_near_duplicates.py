@@ -74,14 +74,16 @@ def test_the_prefix_filter_keeps_every_link_of_a_stray(spark):
     chance, anchor = random.Random(0), set(range(30))
     sets = [
         set(chance.sample(range(30), chance.randint(26, 30)))
-        | set(chance.sample(range(100 + n // 6 * 20, 120 + n // 6 * 20), chance.choice([0, 3, 9, 18])))
+        | {100 + n // 6 * 20 + k for k in chance.sample(range(20), chance.choice([0, 3, 9, 18]))}
         for n in range(300)
     ]
     rows = [(n, 1, n % 3 == 0, len(own), list(own - anchor)) for n, own in enumerate(sets)]
-    members = frame(spark, "doc_id long, group long, stray boolean, n_shingles long, own array<long>", rows)
+    columns = "doc_id long, group long, stray boolean, n_shingles long, own array<long>"
+    members = frame(spark, columns, rows)
     kept = {n: rest for n, *rest in rows_of(possible_partners(members, Fraction(4, 5)))}
     pairs = itertools.combinations(enumerate(sets), 2)
-    links = [(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * len(a | b) and m * n % 3 == 0]
+    links = [(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
+    links = [(m, n) for m, n in links if m % 3 == 0 or n % 3 == 0]
     assert all(kept[m][0] == kept[n][0] and (kept[m][1] or kept[n][1]) for m, n in links)
     assert links and len(kept) < len(sets)
 

@@ -38,7 +38,7 @@ def test_scores_equal_a_plain_forward_pass_over_each_document(spark, model):
         passages = passage_features(pa.array([text], pa.large_string())).instances
         encoded = [np.tanh(passage @ model.encoder + model.encoder_bias) for passage in passages]
         gated = [np.tanh(own @ model.content) / (1 + np.exp(-own @ model.gate)) for own in encoded]
-        pooled = np.average(encoded, axis=0, weights=[np.exp(own @ model.attention) for own in gated])
+        pooled = np.average(encoded, axis=0, weights=np.exp(gated @ model.attention))
         return 1 / (1 + np.exp(-pooled @ model.output - model.output_bias[0]))
 
     texts = ["", "one", *(with_junk(n, 1 + n % 7, n % 9) for n in range(700, 740))]

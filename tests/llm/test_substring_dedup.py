@@ -49,7 +49,8 @@ def test_only_strings_of_the_full_length_go(spark):
 
 
 @pytest.mark.parametrize(
-    "length, letters, group_size", [(1, "abcdefgh", 4), (9, "ab\0", 3), (24, "ab", 500), (40, "añ", 2)]
+    "length, letters, group_size",
+    [(1, "abcdefgh", 4), (9, "ab\0", 3), (24, "ab", 500), (40, "añ", 2)],
 )
 def test_small_alphabets_match_brute_force(spark, overlapped, length, letters, group_size):
     def check(length, letters, group_size):
