@@ -30,7 +30,7 @@ from cifrario.llm.corpus import join_by_id, one_per_id, texts_by_id
 from cifrario.llm.prefix_filter import possible_partners
 from cifrario.llm.shingles import shingle_sets, sketches
 from cifrario.operators.keyed import join_summary
-from cifrario.runtime import release, stage
+from cifrario.runtime import release, stage, stage_result
 
 _SHINGLES_PER_BLOCK = 500_000
 # A shingle that more documents of a tile hold is counted by a matrix product, not pair by pair.
