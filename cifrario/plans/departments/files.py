@@ -15,11 +15,10 @@ from cifrario import filesystem
 from cifrario.operators.reshape import stack
 from cifrario.plans.departments.loads import scope_named, scope_table
 from cifrario.plans.departments.panel import loaded_jobs, loaded_wage
+from cifrario.plans.intake.growing_csv import append_csv_tail
 from cifrario.plans.job import Outcome
-from cifrario.runtime import side_by_side, staging_scope
+from cifrario.runtime import side_by_side
 from cifrario.sinks.store import Load, Store, Table
-from cifrario.sources.csv_files import scan_csv
-from cifrario.sources.delimited import REJECTED_COLUMNS
 
 PLACE = "fecha date, id_departamento bigint, id_provincia int, clae2 string"
 # Each measure's column in its files, and its value as the office stores it.
@@ -33,17 +32,10 @@ def file_table(measure: str, scope: str) -> Table:
     return scope_table(Table(f"publicados/{measure}", _STORED), scope)
 
 
-def rejected_table(table: Table) -> Table:
-    """The lines of a `file_table`'s file that could not be read, from all its publications."""
-    return Table(f"informes/{table.name}_lineas_rechazadas", REJECTED_COLUMNS, key=("linea",))
-
-
 def load_department_files(folder: str, store: Store, publication: int | None = None) -> Outcome:
     """Append to each job and wage file's table the lines by which it has grown.
 
-    They are marked with the number of the `publication`, by default the table's next. An equal or
-    shorter file appends nothing. An unreadable line is set aside but keeps its number, so the lines
-    after it keep theirs.
+    They are marked with the number of the `publication`, by default the table's next.
     """
     paths = filesystem.glob(store.spark, f"{folder}/{{{','.join(MEASURES)}}}_*.csv")
     if not paths:
@@ -52,21 +44,15 @@ def load_department_files(folder: str, store: Store, publication: int | None = N
     return Outcome(stack(store.read(load.table) for load in loads), loads)
 
 
-@staging_scope()
 def _append_tail(store: Store, path: str, publication: int | None) -> Load:
     measure, suffix = path.rsplit("/", 1)[1].removesuffix(".csv").split("_", 1)
-    scope, (column, _) = scope_named(suffix), MEASURES[measure]
+    scope, (column, value) = scope_named(suffix), MEASURES[measure]
     table = file_table(measure, scope)
-    reached = [F.zeroifnull(F.max(name)) for name in ("linea", "publicacion")]
-    last_line, previous = store.read(table).agg(*reached).first() if store.has(table) else (0, 0)
-
-    scan = scan_csv(store.spark, path, f"{PLACE}, {column} int", after=last_line)
-    # Rejected lines go first: once the tail is stored, no later run looks at it again.
-    store.add(rejected_table(table), scan.rejected)
-    return store.add(table, _as_stored(scan.rows, measure, scope, publication or previous + 1))
+    if publication is None:
+        [publication] = store.read(table).agg(F.zeroifnull(F.max("publicacion")) + 1).first()
+    origin = {"ambito": F.lit(scope), "medida": F.lit(measure), "publicacion": F.lit(publication)}
 
+    def as_stored(lines: DataFrame) -> DataFrame:
+        return lines.withColumns(origin).withColumn("valor", value())
 
-def _as_stored(lines: DataFrame, measure: str, scope: str, publication: int) -> DataFrame:
-    origin = {"ambito": F.lit(scope), "medida": F.lit(measure), "publicacion": F.lit(publication)}
-    _, value = MEASURES[measure]
-    return lines.withColumns(origin).withColumn("valor", value())
+    return append_csv_tail(store, table, path, f"{PLACE}, {column} int", as_stored)

@@ -28,6 +28,10 @@ SALES = Table(
 )
 
 
+def has_real_month() -> Column:
+    return month_start("anio", "mes").isNotNull()
+
+
 def has_plausible_month() -> Column:
     """A mistyped year would stretch a monthly series over millennia."""
     return F.col("anio").between(1900, 2100) & F.col("mes").between(1, 12)
@@ -46,6 +50,14 @@ def coded_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return tidy_lines(lines).join(provinces, "provincia", "left")
 
 
+def placed_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The `coded_lines` of a real month and some province, named if that is an unknown one."""
+    is_placed = F.isnull("provincia") | ~F.col("provincia").isin(*NO_PROVINCE)
+    return coded_lines(lines.where(has_real_month() & is_placed), catalog).withColumn(
+        "provincia_sin_codigo", F.when(F.isnull("id_provincia"), F.col("provincia"))
+    )
+
+
 def seller_months(lines: DataFrame) -> DataFrame:
     """Lines and amount per seller, unit and month, with zeros for the months in between."""
     keys = ["empresa", "unidad"]
@@ -71,14 +83,10 @@ def load_fuel_sales(inputs: Inputs, store: Store) -> Outcome:
     A line with an unknown province is kept, with that name in `provincia_sin_codigo`.
     """
     lines = inputs.table("ventas_combustible")
-    has_month = month_start("anio", "mes").isNotNull()
-    is_placed = F.isnull("provincia") | ~F.col("provincia").isin(*NO_PROVINCE)
-    sales = coded_lines(lines.where(has_month & is_placed), inputs.catalog).withColumn(
-        "provincia_sin_codigo", F.when(F.isnull("id_provincia"), F.col("provincia"))
-    )
+    sales = placed_sales(lines, inputs.catalog)
     load, _ = side_by_side(
         lambda: append_file_surplus(store, SALES, sales, "fila"),
-        lambda: store.report("combustible_sin_mes", lines.where(~has_month)),
+        lambda: store.report("combustible_sin_mes", lines.where(~has_real_month())),
     )
     return Outcome.of(store, load)
 

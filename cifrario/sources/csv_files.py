@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cifrario.sinks.formats import CSV
 from cifrario.sources.delimited import Field, LineScan, read_fields
-from cifrario.sources.lines import number_through_files, read_lines
+from cifrario.sources.lines import in_file_order, number_through_files, read_lines
 from cifrario.sources.schemas import columns_of
 
 # The dialect of our own exports, but with any line ending and with every file's header checked.
@@ -33,15 +33,13 @@ def read_csv(
     tasks, unless `multiLine="true"` is passed because values hold line breaks.
     """
     declared, header = StructType.fromDDL(schema), _header(spark, path, options)
-    names = _names(header)
+    names, layout = _names(header), StructType()
+    types = _types(path, declared, names, optional=row_id)
+    for written, name in zip(header, names):
+        layout.add(written, types.get(name, StringType()))
+    rows = spark.read.options(**_OPTIONS | options).schema(layout).csv(path).toDF(*names)
     if row_id and row_id not in names:
-        scan = scan_csv(spark, path, schema, optional=row_id, **options)
-        rows = number_through_files(scan.lines, row_id)
-    else:
-        types, layout = _types(path, declared, names), StructType()
-        for written, name in zip(header, names):
-            layout.add(written, types.get(name, StringType()))
-        rows = spark.read.options(**_OPTIONS | options).schema(layout).csv(path).toDF(*names)
+        rows = number_through_files(in_file_order(rows.select(*types)), row_id)
     lists = {f.name: F.lit(None).cast(f.dataType) for f in declared if _is_list(f.dataType)}
     return rows.withColumns(lists).select(*declared.names)
 
@@ -64,10 +62,9 @@ def scan_csv(
         raise ValueError("Rows that span several lines cannot be numbered by line.")
     declared = StructType.fromDDL(schema)
     names = _names(_header(spark, path, options)) or declared.names
-    expected = [field for field in declared if field.name in names or field.name != optional]
     fields = [
         Field(name, names.index(name), methodcaller("try_cast", kind), missing=[""])
-        for name, kind in _types(path, StructType(expected), names).items()
+        for name, kind in _types(path, declared, names, optional).items()
     ]
     lines = read_lines(spark, path, after and after + 1, skip_blank=True)
     if not after and lines.where("linea = 1").select("texto").distinct().count() > 1:
@@ -96,11 +93,13 @@ def _names(header: list[str]) -> list[str]:
     return [written.strip().lower() for written in header]
 
 
-def _types(path: str, declared: StructType, names: list[str]) -> dict[str, DataType]:
+def _types(
+    path: str, declared: StructType, names: list[str], optional: str | None
+) -> dict[str, DataType]:
     types = {field.name: field.dataType for field in declared if not _is_list(field.dataType)}
-    if missing := [name for name in types if name not in names]:
+    if missing := [name for name in types if name not in (*names, optional)]:
         raise ValueError(f"{path} lacks the columns {missing}.")
-    return types
+    return {name: kind for name, kind in types.items() if name in names}
 
 
 def _is_list(kind: DataType) -> bool:

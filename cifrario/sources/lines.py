@@ -1,8 +1,8 @@
-"""Line numbers for text files that are read in many splits at once.
+"""Row numbers in file order, for files that are read in many splits at once.
 
-Published files carry no row id: their order is their only key. A task knows the order of the lines
-in its own split, and where in the file that split starts. Counting each split's lines then tells
-how many come before it, so no line is sorted or shuffled to be numbered.
+Published files carry no row id: their order is their only key. A task knows the order of the rows
+in its own split, and where in the file that split starts. Counting each split's rows then tells how
+many come before it, so no row is sorted or shuffled to be numbered.
 """
 
 from __future__ import annotations
@@ -19,58 +19,64 @@ _SPLIT = ["ruta", "_start"]
 def read_lines(
     spark: SparkSession, path: str, after: int = 0, skip_blank: bool = False
 ) -> DataFrame:
-    """The `ruta`, `linea` (from 1) and `texto` of the lines of a UTF-8 file or folder of files.
+    """The lines of a UTF-8 file or folder of files as `texto`, numbered by `in_file_order`.
 
-    Lines end at LF or CRLF, and are numbered as one sequential reading of each file would. With
-    `skip_blank`, blank ones are neither returned nor counted.
-
-    Only a file's lines beyond the first `after` are returned. The splits before them are read, to
-    be counted, but neither staged nor parsed.
+    Lines end at LF or CRLF. With `skip_blank`, blank ones are neither returned nor counted.
     """
+    lines = spark.read.text(path, lineSep="\n")
+    if skip_blank:
+        lines = lines.where(trimmed("value") != "")
     text = F.when(F.col("value").endswith("\r"), F.expr("left(value, length(value) - 1)"))
-    lines = spark.read.text(path, lineSep="\n").select(
+    numbered = in_file_order(lines, after)
+    return numbered.select("ruta", "linea", text.otherwise(F.col("value")).alias("texto"))
+
+
+def in_file_order(scan: DataFrame, after: int = 0) -> DataFrame:
+    """Add to a scan of files each row's file (`ruta`) and its number there (`linea`, from 1).
+
+    The numbers are those of one sequential reading. Only a file's rows beyond the first `after` are
+    returned; the splits before them are read, to be counted, but are not staged.
+    """
+    rows = scan.select(
         F.col("_metadata.file_path").alias("ruta"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.col("_metadata.file_block_length").alias("_length"),
-        text.otherwise(F.col("value")).alias("texto"),
+        F.struct("*").alias("_row"),
     )
-    if skip_blank:
-        lines = lines.where(trimmed("texto") != "")
-    counted = lines.withColumn("_serial", F.monotonically_increasing_id())
+    counted = rows.withColumn("_serial", F.monotonically_increasing_id())
     if after:
-        counted = counted.join(_tails(lines, after), "ruta").where("_start + _length > _from")
+        counted = counted.join(_tails(rows, after), "ruta").where("_start + _length > _from")
 
-    # Spark may split a file differently in each scan, as executors come and go. So the lines are
+    # Spark may split a file differently in each scan, as executors come and go. So the rows are
     # staged with the splits they came in, and counted back from the file's end, which stays put.
     counted = stage(counted)
     file = Window.partitionBy("ruta")
-    total = F.col("_total") if after else F.sum("_lines").over(file)
-    from_here = F.sum("_lines").over(file.orderBy(F.desc("_start")))
+    total = F.col("_total") if after else F.sum("_rows").over(file)
+    from_here = F.sum("_rows").over(file.orderBy(F.desc("_start")))
     shifts = (
-        counted.groupBy(counted.drop("texto", "_serial").columns)
-        .agg(F.count("*").alias("_lines"), F.min("_serial").alias("_first"))
+        counted.groupBy(counted.drop("_row", "_serial").columns)
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select(*_SPLIT, (total - from_here + 1 - F.col("_first")).alias("_shift"))
     )
-    numbered = counted.join(broadcast_if_small(stage(shifts)), _SPLIT)
-    return numbered.selectExpr("ruta", "_serial + _shift AS linea", "texto").where(
-        F.col("linea") > after
-    )
+    number = F.col("_serial") + F.col("_shift")
+    numbered = counted.join(broadcast_if_small(stage(shifts)), _SPLIT).where(number > after)
+    return numbered.select("ruta", number.alias("linea"), "_row.*")
 
 
-def number_through_files(lines: DataFrame, name: str) -> DataFrame:
+def number_through_files(rows: DataFrame, name: str) -> DataFrame:
     """Add a number that continues each file's `linea` from the file before it, by path."""
     # This window has one row per file, which is no more than Spark's own listing of them.
     earlier = Window.orderBy("ruta").rowsBetween(Window.unboundedPreceding, -1)
-    files = lines.groupBy("ruta").agg(F.max("linea").alias("_lines"))
-    shifts = files.select("ruta", F.zeroifnull(F.sum("_lines").over(earlier)).alias("_shift"))
-    shifted = lines.join(broadcast_if_small(stage(shifts)), "ruta")
+    files = rows.groupBy("ruta").agg(F.max("linea").alias("_rows"))
+    shifts = files.select("ruta", F.zeroifnull(F.sum("_rows").over(earlier)).alias("_shift"))
+    shifted = rows.join(broadcast_if_small(stage(shifts)), "ruta")
     return shifted.withColumn(name, F.col("linea") + F.col("_shift")).drop("_shift")
 
 
-def _tails(lines: DataFrame, after: int) -> DataFrame:
-    """For each file with more than `after` lines: how many, and the split where the rest begins."""
+def _tails(rows: DataFrame, after: int) -> DataFrame:
+    """For each file with more than `after` rows: how many, and the split where the rest begins."""
     so_far = F.sum("count").over(Window.partitionBy("ruta").orderBy("_start"))
-    splits = lines.groupBy(_SPLIT).count().withColumn("_so_far", so_far)
+    splits = rows.groupBy(_SPLIT).count().withColumn("_so_far", so_far)
     beyond = splits.where(F.col("_so_far") > after).groupBy("ruta")
     tails = beyond.agg(F.min("_start").alias("_from"), F.max("_so_far").alias("_total"))
     return broadcast_if_small(stage(tails))

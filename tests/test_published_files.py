@@ -7,9 +7,12 @@ import random
 import pytest
 
 from cifrario import cli, filesystem, runtime
-from cifrario.plans.departments.files import file_table, load_department_files, rejected_table
+from cifrario.plans.departments.files import file_table, load_department_files
+from cifrario.plans.fuel import file as fuel_file
 from cifrario.plans.fuel.sales import SALES
 from cifrario.plans.intake import semicolon_files
+from cifrario.plans.intake.growing_csv import rejected_table
+from cifrario.plans.warehouse.keys import CATALOG
 from cifrario.sources import lines as line_source
 from cifrario.sources.csv_files import read_csv, scan_csv
 from cifrario.sources.lines import read_lines
@@ -17,6 +20,8 @@ from tests.builders import day, rows_of, table
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 HEADER = "fecha,id_departamento,id_provincia,clae2,puestos\n"
+FUEL_HEADER = "anio,mes,cantidad,empresa,tipodecomercializacion,subtipodecomercializacion,producto"
+FUEL_HEADER += ",unidad,provincia,pais,indice_tiempo"
 
 
 @pytest.fixture
@@ -104,7 +109,13 @@ def test_a_missing_row_id_counts_through_the_files_of_a_folder(splitting, tmp_pa
 
     (tmp_path / "c.csv").write_text("m\n1\n")
     with pytest.raises(ValueError):
-        read_csv(splitting, str(tmp_path), "fila bigint, n int", row_id="fila")
+        scan_csv(splitting, str(tmp_path), "n int")
+
+
+def test_rows_with_line_breaks_are_numbered_too(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('ruta,nota\nx,"uno\ndos"\ny,tres\n')
+    rows = read_csv(spark, str(tmp_path), "fila bigint, nota string", "fila", multiLine="true")
+    assert rows_of(rows) == [(1, "uno\ndos"), (2, "tres")]
 
 
 def test_a_grown_department_file_appends_exactly_its_tail(splitting, store, tmp_path):
@@ -150,8 +161,7 @@ def test_a_release_stopped_after_its_rejects_is_finished_by_the_next(store, tmp_
 
 def test_the_fuel_file_needs_no_line_numbers_and_its_faults_are_reported(spark, store, tmp_path):
     table(spark, "catalogo", []).write.parquet(str(tmp_path / "catalogo.parquet"))
-    header = "anio,mes,cantidad,empresa,tipodecomercializacion,subtipodecomercializacion,producto"
-    lines = [f"{header},unidad,provincia,pais,indice_tiempo"]
+    lines = [FUEL_HEADER]
     for amounts in ["1.5", "1.5"], ["n/d", "4"]:
         lines += [f"2024,1,{amount},,,,,,,," for amount in amounts]
         (tmp_path / "ventas_combustible.csv").write_text("\n".join(lines))
@@ -161,6 +171,21 @@ def test_the_fuel_file_needs_no_line_numbers_and_its_faults_are_reported(spark,
     assert rows_of(faults, "linea", "motivo", "campo") == [(3, "numero", "cantidad")]
 
 
+def test_fuel_lines_that_are_not_stored_do_not_shift_the_next_tail(spark, store, tmp_path):
+    with pytest.raises(LookupError, match="load_dictionaries"):
+        fuel_file.load_fuel_file(str(tmp_path), store)
+    store.replace(CATALOG, table(spark, "catalogo", [("Río", "provincia", 18)]))
+    lines, appended = [FUEL_HEADER], []
+    for more in [(1, "S/D"), (1, "Río"), (13, "Río")], [], [(2, "Otra")]:
+        lines += [f"2024,{month},NaN,,,,,,{province},," for month, province in more]
+        (tmp_path / fuel_file.FILE_NAME).write_text("\n".join(lines), encoding="utf-8")
+        outcome = fuel_file.load_fuel_file(str(tmp_path), store)
+        appended += outcome.rows_written.values()
+    stored = rows_of(outcome.result, "linea", "id_provincia", "provincia_sin_codigo", "cantidad")
+    assert (appended, stored) == ([1, 0, 1], [(2, 18, None, None), (4, None, "Otra", None)])
+    assert rows_of(store.read(fuel_file.UNDATED_LINES), "linea") == [(3,)]
+
+
 def test_semicolon_lines_are_stored_or_set_aside_with_their_first_fault(store, tmp_path, capsys):
     folder = tmp_path / "in" / "dolar_csv"
     folder.mkdir(parents=True)
