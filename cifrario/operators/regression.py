@@ -9,14 +9,14 @@ summed normal equations, this does not square the condition number of nearly col
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cifrario.runtime import ship_with_tasks, shuffle_partitions
+from cifrario.runtime import broadcast_if_small, ship_with_tasks, shuffle_partitions, stage
 
 ship_with_tasks(__name__)
 
@@ -29,8 +29,9 @@ _FACTORS_PER_MERGE = 256
 _OPEN_GROUPS = 10_000
 _SOLUTION = (
     "predictor string, n long, rank int, coefficient double, inverse_diagonal double,"
-    " rss double, tss double"
+    " rss double, tss double, condition double"
 )
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(96)
 
 
 def triangular_factors(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -58,13 +59,17 @@ def merge_factors(factors: DataFrame, keys: Sequence[str]) -> DataFrame:
             return _condense_in_tasks(factors, keys)
 
 
-def regression_summary(factors: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+def regression_summary(
+    factors: DataFrame, keys: Sequence[str], target: str, confidence: float = 0.95
+) -> DataFrame:
     """Regress `target` on the other columns of `triangular_factors`, without intercept.
 
     One row per group and `predictor`, with n, rank, coefficient, standard_error, t, its two-sided
-    p_value, and the fit's uncentred r2, adjusted_r2 and f. Collinear predictors get the
-    coefficients of least length, and errors from the pseudo-inverse. A group with no more rows than
-    its rank is left out, and a zero divisor gives null.
+    p_value, the fit's uncentred r2, adjusted_r2 and f, the `margin` on either side of the
+    coefficient at that `confidence`, and the `condition` number within the rank.
+
+    Collinear predictors get the coefficients of least length, and errors from the pseudo-inverse. A
+    group with no more rows than its rank is left out, and a zero divisor gives null.
     """
     predictors = [name for name in factors.columns if name not in (*keys, "n", target)]
 
@@ -85,10 +90,58 @@ def regression_summary(factors: DataFrame, keys: Sequence[str], target: str) ->
         "coefficient",
         error.alias("standard_error"),
         t.alias("t"),
-        _p_value(t, freedom).alias("p_value"),
+        _by_freedom(student_tails, t, freedom).alias("p_value"),
         (1 - unexplained).alias("r2"),
         (1 - unexplained * F.col("n") / freedom).alias("adjusted_r2"),
         F.try_divide(F.try_divide(tss - rss, "rank"), rss / freedom).alias("f"),
+        (error * _by_freedom(student_bound, F.lit(1 - confidence), freedom)).alias("margin"),
+        "condition",
+    )
+
+
+def residual_checks(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    series: Sequence[str],
+    order: str,
+) -> DataFrame:
+    """Whether the residuals of each fit in a `regression_summary` are as its tests assume.
+
+    `columns` are the target and then the predictors. Returns per fit: n, log_likelihood, aic, bic,
+    the residuals' skew and kurtosis (3 if normal), jarque_bera with its p_value, durbin_watson and
+    the `condition` number. Durbin-Watson compares neighbours in `order` within each of the pooled
+    `series`, which must be short, as monthly ones are.
+    """
+    coefficients = F.map_from_entries(F.collect_list(F.struct("predictor", "coefficient")))
+    fit = [*keys, "n", "rank", "condition"]
+    fits = stage(summary.groupBy(*fit).agg(coefficients.alias("_weights")))
+    target, *predictors = columns
+    residual = F.col(target) - sum(F.col(name) * F.col("_weights")[name] for name in predictors)
+    previous = F.lag("_residual").over(Window.partitionBy(*keys, *series).orderBy(order))
+
+    n, rss = F.col("n"), F.sum(F.col("_residual") ** 2)
+    likelihood = -n / 2 * (F.ln(2 * math.pi * rss / n) + 1)
+    skew, excess = F.skewness("_residual"), F.kurtosis("_residual")
+    normality = n / 6 * (skew**2 + excess**2 / 4)
+    return (
+        rows.dropna(subset=columns)
+        .join(broadcast_if_small(fits), list(keys))
+        .withColumn("_residual", residual)
+        .withColumn("_step", F.col("_residual") - previous)
+        .groupBy(*fit)
+        .agg(
+            likelihood.alias("log_likelihood"),
+            (2 * F.col("rank") - 2 * likelihood).alias("aic"),
+            (F.ln(n) * F.col("rank") - 2 * likelihood).alias("bic"),
+            skew.alias("skew"),
+            (excess + 3).alias("kurtosis"),
+            normality.alias("jarque_bera"),
+            F.exp(-normality / 2).alias("p_value"),
+            F.try_divide(F.sum(F.col("_step") ** 2), rss).alias("durbin_watson"),
+        )
+        .drop("rank")
     )
 
 
@@ -98,24 +151,34 @@ def student_tails(t: float, freedom: int) -> float:
     The angle atan(t / sqrt(freedom)) has a density in proportion to cos ** (freedom - 1). That is
     smooth and negligible beyond a dozen standard deviations, so one quadrature suits any `freedom`.
     """
-    nodes, weights = np.polynomial.legendre.leggauss(96)
     widest = min(math.pi / 2, 12 / math.sqrt(freedom))
 
     def beyond(angle: float) -> float:
-        angles = angle + (widest - angle) * (nodes + 1) / 2
+        angles = angle + (widest - angle) * (_NODES + 1) / 2
         density = np.exp((1 - freedom) / 2 * np.log1p(np.tan(angles) ** 2))
-        return (widest - angle) * float(weights @ density)
+        return (widest - angle) * float(_WEIGHTS @ density)
 
     return beyond(min(widest, math.atan(abs(t) / math.sqrt(freedom)))) / beyond(0)
 
 
-def _p_value(t: Column, freedom: Column) -> Column:
+def student_bound(tails: float, freedom: int) -> float:
+    """The t whose `student_tails` are `tails`, by halving the range of its angle."""
+    low, high = 0.0, math.pi / 2
+    for _ in range(64):
+        middle = (low + high) / 2
+        t = math.sqrt(freedom) * math.tan(middle)
+        low, high = (middle, high) if student_tails(t, freedom) > tails else (low, middle)
+    return t
+
+
+def _by_freedom(function: Callable[[float, int], float], value: Column, freedom: Column) -> Column:
     @F.arrow_udf("double")
-    def tails(values: pa.Array, degrees: pa.Array) -> pa.Array:
-        pairs = zip(values.to_pylist(), degrees.to_pylist())
-        return pa.array([None if t is None else student_tails(t, n) for t, n in pairs], "float64")
+    def apply(values: pa.Array, degrees: pa.Array) -> pa.Array:
+        pairs = list(zip(values.to_pylist(), degrees.to_pylist()))
+        results = {pair: function(*pair) for pair in set(pairs) if pair[0] is not None}
+        return pa.array(map(results.get, pairs), pa.float64())
 
-    return tails(t, freedom)
+    return apply(value, freedom)
 
 
 def _condense_in_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -168,6 +231,7 @@ def _solution(factor: pa.Table, predictors: Sequence[str], target: str) -> dict[
         "rank": np.int32(rank),
         "rss": rss if rss > EXACT_FIT**2 * tss else 0.0,
         "tss": tss,
+        "condition": singular[0] / singular[rank - 1] if rank else math.inf,
     }
     return {
         "predictor": np.array(predictors),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.functions.numbers import change
-from cifrario.operators.regression import merge_factors, regression_summary, triangular_factors
+from cifrario.operators import regression
 from cifrario.operators.reshape import stack, to_long
 from cifrario.operators.series import MonthlySeries, Series
 from cifrario.operators.statistics import column_correlations, least_squares
@@ -52,15 +52,8 @@ def item_regression(deflated: DataFrame) -> DataFrame:
 
 
 def pooled_regression(deflated: DataFrame) -> DataFrame:
-    """Total turnover on the items, pooled over chains and months: per province, and over all.
-
-    The overall fit merges the provinces' factors, so the rows are read once for both.
-    """
-    province = ["id_provincia"]
-    both = F.explode(F.array_distinct(F.array("id_provincia", F.lit(ALL_PROVINCES))))
-    by_province = triangular_factors(deflated, province, SUPERMARKET_AMOUNTS)
-    factors = merge_factors(by_province.withColumn("id_provincia", both), province)
-    return regression_summary(factors, province, "total_facturacion").selectExpr(
+    """Total turnover on the items, pooled over chains and months: per province, and over all."""
+    return _pooled_fits(deflated).selectExpr(
         "id_provincia",
         "predictor AS rubro",
         "n AS observaciones",
@@ -75,6 +68,24 @@ def pooled_regression(deflated: DataFrame) -> DataFrame:
     )
 
 
+def pooled_residual_checks(deflated: DataFrame) -> DataFrame:
+    """For each fit of `pooled_regression`, how far its residuals are normal and independent."""
+    rows = deflated.withColumn("serie", F.struct(*SERIES)).withColumn("id_provincia", _both_fits())
+    checks = regression.residual_checks(
+        rows, _pooled_fits(deflated), ["id_provincia"], SUPERMARKET_AMOUNTS, ["serie"], "fecha"
+    )
+    return checks.withColumnsRenamed(
+        {
+            "n": "observaciones",
+            "condition": "condicion",
+            "log_likelihood": "log_verosimilitud",
+            "skew": "asimetria",
+            "kurtosis": "curtosis",
+            "p_value": "p_valor",
+        }
+    )
+
+
 def cost_of_living_links(turnover: DataFrame, series: DataFrame, prices: DataFrame) -> DataFrame:
     """How monthly turnover growth in the north-east follows its baskets and its inflation.
 
@@ -135,12 +146,29 @@ def supermarket_regression_summary(spark: SparkSession, data_dir: str) -> DataFr
     return pooled_regression(_deflated(Inputs(spark, data_dir)))
 
 
+def supermarket_residual_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood, normality and serial correlation of the pooled regressions' residuals."""
+    return pooled_residual_checks(_deflated(Inputs(spark, data_dir)))
+
+
 def supermarket_cost_of_living_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether north-eastern supermarket turnover moves with the baskets and with inflation."""
     names = ["supermercado_encuesta", "series_mensuales", "ipc_valores"]
     return cost_of_living_links(*map(Inputs(spark, data_dir).table, names))
 
 
+def _pooled_fits(deflated: DataFrame) -> DataFrame:
+    """The overall fit merges the provinces' factors, so the rows are read once for both."""
+    province = ["id_provincia"]
+    factors = regression.triangular_factors(deflated, province, SUPERMARKET_AMOUNTS)
+    merged = regression.merge_factors(factors.withColumn("id_provincia", _both_fits()), province)
+    return regression.regression_summary(merged, province, "total_facturacion")
+
+
+def _both_fits() -> Column:
+    return F.explode(F.array_distinct(F.array("id_provincia", F.lit(ALL_PROVINCES))))
+
+
 def _spread(rate: str) -> Column:
     """The standard deviation of a rate, or null if it is negligible."""
     deviation = F.stddev_pop(rate)

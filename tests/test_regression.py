@@ -9,10 +9,15 @@ from cifrario.operators import regression
 from cifrario.operators.regression import (
     merge_factors,
     regression_summary,
+    student_bound,
     student_tails,
     triangular_factors,
 )
-from cifrario.plans.supermarkets.analysis import supermarket_regression_summary
+from cifrario.plans.supermarkets.analysis import (
+    supermarket_regression_summary,
+    supermarket_residual_checks,
+)
+from cifrario.plans.supermarkets.deflation import SERIES
 from cifrario.sources.schemas import SUPERMARKET_AMOUNTS, SUPERMARKET_ITEMS
 from cifrario.specification import expected_sql
 from tests.builders import frame, rows_of
@@ -39,7 +44,7 @@ def summary(spark, groups: dict, tasks: int = 7) -> dict:
     rows = [(key, *row) for key, own in groups.items() for row in np.asarray(own).tolist()]
     factors = triangular_factors(frame(spark, SCHEMA, rows).repartition(tasks), ["k"], COLUMNS)
     found: dict = {}
-    for key, _, *figures in rows_of(regression_summary(factors, ["k"], "y")):
+    for key, _, *figures, _, _ in rows_of(regression_summary(factors, ["k"], "y")):
         found.setdefault(key, []).append(figures)
     return found
 
@@ -61,6 +66,14 @@ def test_student_probabilities_match_closed_forms_and_tables(t, freedom, expecte
     assert student_tails(t, freedom) == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_margin_of_a_mean_is_the_textbook_one(spark):
+    assert student_bound(0.05, 10**12) == pytest.approx(1.959963985)
+    values = np.arange(11.0) ** 2
+    rows = frame(spark, SCHEMA, [(0, value, 1, 0, 0) for value in values])
+    fit = regression_summary(triangular_factors(rows, ["k"], ["y", "a"]), ["k"], "y").first()
+    assert fit.margin == pytest.approx(2.228138852 * values.std(ddof=1) / math.sqrt(11))
+
+
 def test_fits_across_tasks_equal_a_dense_solver_even_for_collinear_columns(spark, monkeypatch):
     chance = np.random.default_rng(1)
     plain = chance.normal(size=(30_000, 4)) * [1, 1e3, 1, 1e-3]
@@ -106,15 +119,42 @@ def test_a_group_of_any_size_is_a_few_rows_that_later_batches_extend(spark):
     assert merged[:, 1:].T @ merged[:, 1:] == pytest.approx(whole.T @ whole)
 
 
-def test_the_supermarket_summary_equals_dense_fits(spark, tables):
+@pytest.fixture(scope="module")
+def pooled_rows(tables):
+    """The complete deflated rows of each fit, in the order of their months."""
     with connect(tables) as connection:
         rows = connection.sql(expected_sql("supermarket_deflation")).df().dropna()
+    rows = rows.sort_values("fecha")
+    return [(0, rows), *rows.groupby("id_provincia")]
+
+
+def test_the_supermarket_summary_equals_dense_fits(spark, tables, pooled_rows):
     found = {row[:2]: row[2:] for row in rows_of(supermarket_regression_summary(spark, tables))}
     expected = {}
-    for province, own in [(0, rows), *rows.groupby("id_provincia")]:
+    for province, own in pooled_rows:
         matrix = own[list(SUPERMARKET_AMOUNTS)].to_numpy()
         if len(matrix) > np.linalg.matrix_rank(matrix[:, 1:], rtol=1e-10):
             for item, figures in zip(SUPERMARKET_ITEMS, dense_summary(matrix)):
                 figures[5] = round(figures[5], 3)
                 expected[province, item] = pytest.approx(tuple(figures), rel=1e-7)
     assert found == expected and len(found) > 100
+
+
+def test_the_residual_checks_equal_those_of_dense_fits(spark, tables, pooled_rows):
+    found = {row[0]: row[1:] for row in rows_of(supermarket_residual_checks(spark, tables))}
+    for province, own in pooled_rows:
+        matrix, n = own[list(SUPERMARKET_ITEMS)].to_numpy(), len(own)
+        weights, _, rank, singular = np.linalg.lstsq(matrix, own["total_facturacion"], rcond=1e-10)
+        if n == rank:
+            continue
+        residuals = own["total_facturacion"] - matrix @ weights
+        rss, standard = residuals @ residuals, (residuals - residuals.mean()) / np.std(residuals)
+        likelihood = -n / 2 * (math.log(2 * math.pi * rss / n) + 1)
+        skew, kurtosis = np.mean(standard**3), np.mean(standard**4)
+        normality = n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4)
+        steps = residuals.groupby([own[key] for key in SERIES]).diff()
+        criteria = [penalty * rank - 2 * likelihood for penalty in (2, math.log(n))]
+        shape = [skew, kurtosis, normality, math.exp(-normality / 2), np.sum(steps**2) / rss]
+        expected = (n, singular[0] / singular[rank - 1], likelihood, *criteria, *shape)
+        assert found.pop(province) == pytest.approx(expected, rel=1e-6)
+    assert not found
