@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--store", required=True, help="folder of the stored tables")
     writing.add_argument("--database", help="offer the stored tables to SQL in this database")
     loading = argparse.ArgumentParser(add_help=False, parents=[writing])
+    loading.add_argument("--from-database", help="catalog database with input tables or views")
     loading.add_argument("--workbooks", help="folder of <kind>/*.xlsx to read instead of celdas")
     loading.add_argument("--reports", help="folder of text and PDF budget reports")
 
@@ -183,6 +184,8 @@ def _entered_rates(text: str) -> tuple[str, EnteredRates]:
 def _open(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Inputs, Store]:
     """The inputs and the store. New raw files are decoded, and damaged ones reported."""
     inputs, store = Inputs(spark, arguments.data), _store(spark, arguments)
+    if arguments.from_database:
+        inputs = Inputs.of_database(spark, arguments.from_database, arguments.data)
     if arguments.workbooks:
         inputs = inputs.replacing(celdas=load_workbook_folder(arguments.workbooks, store).result)
     if arguments.reports:

@@ -102,7 +102,8 @@ def load_warehouse(inputs: Inputs, store: Store, only: Column | str = "true") ->
     """Append to the seven panels the rows that they lack; in a warehouse, offer their views too.
 
     A row is lacking if none with its identity is stored, so late rows are taken and copies come
-    together. `only` restricts the rows on offer.
+    together. `only` restricts the rows on offer. Of the department files, just the private and the
+    total one have panels.
     """
     dictionaries = load_dictionaries(inputs, store)
     appends = [

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cifrario import filesystem
 from cifrario.runtime import fits_broadcast
@@ -26,6 +27,16 @@ class Inputs:
         self._given = tables
         self._csv_paths: dict[str, str] = {}
 
+    @classmethod
+    def of_database(cls, spark: SparkSession, database: str, folder: str | None = None) -> Inputs:
+        """The tables and views of a catalog `database` that have an input's name, then `folder`."""
+        found = {own.name for own in spark.catalog.listTables(database) if not own.isTemporary}
+        tables = {
+            name: spark.table(f"`{database}`.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+            for name in found & SCHEMAS.keys()
+        }
+        return cls(spark, folder, **tables)
+
     def table(self, name: str) -> DataFrame:
         """The table, read with its declared schema if it has one."""
         if name in self._given:

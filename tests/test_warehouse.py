@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cifrario import cli, filesystem
+from cifrario.plans.census.population import DICTIONARY
 from cifrario.plans.transport.registrations import BY_YEAR, refresh_registration_years
 from cifrario.plans.warehouse.views import PANELS, define_views, load_warehouse, view_summary
 from cifrario.sinks import policies
@@ -14,6 +15,7 @@ from cifrario.sinks.formats import CSV, JSON_LINES, PARQUET
 from cifrario.sinks.store import Store, Table
 from cifrario.sinks.warehouse import Warehouse
 from cifrario.sources.inputs import Inputs
+from cifrario.sources.schemas import SCHEMAS
 from cifrario.specification import expected_sql
 from tests.builders import download, frame, inputs_of, page, rows_of
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -116,6 +118,19 @@ def test_a_database_serves_one_store(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path / "other"), warehouse.database)
 
 
+def test_a_job_reads_its_inputs_from_the_catalog(spark, warehouse, store):
+    given = inputs_of(
+        warehouse.spark,
+        catalogo=[{"nombre": "Río", "dominio": "provincia", "codigo": 18}],
+        localidades=[{"id_departamento": 7, "id_provincia": 18}],
+    )
+    for name in "catalogo", "localidades":
+        warehouse.replace(Table(name, SCHEMAS[name]), given.table(name))
+    source = ["--from-database", warehouse.database]
+    cli.main(["run", "load_department_dictionary", *source, "--store", store.root])
+    assert rows_of(store.read(DICTIONARY), "id_departamento", "provincia") == [(7, "Río")]
+
+
 def test_the_seven_views_are_defined_once_and_follow_later_loads(spark, small_tables, tmp_path):
     warehouse, inputs = Warehouse(spark, str(tmp_path), new_name()), Inputs(spark, small_tables)
     load_warehouse(inputs, warehouse, "fecha < '2024-03-01'")
