@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cifrario.llm.frequent_ngrams import frequent_ngrams
 from cifrario.operators.ranges import parts_for
-from cifrario.runtime import stage
+from cifrario.runtime import broadcast_if_small, stage
 
 # The score of a phrase whose two parts never occur apart.
 FULL_SCORE = 1_000_000
@@ -30,15 +30,16 @@ def collocations(
     rounded down. Of equally weak cuts the first counts. All arithmetic is exact.
 
     A phrase is dropped as a fragment if it lies inside a longer one that also occurs `min_count`
-    times and has at least `absorbing_percent` of its count. See `frequent_ngrams` for the `options`,
-    for what a word is, and for null, long and repeated texts; an empty table gives no rows.
+    times and has at least `absorbing_percent` of its count. See `frequent_ngrams` for the
+    `options`, for what a word is, and for null, long and repeated texts; an empty table gives no
+    rows.
     """
     counts = stage(frequent_ngrams(docs, min_count, max_words, **options))
     phrases = counts.withColumn("words", F.size(F.split("phrase", " "))).where("words > 1")
     totals = counts.where("phrase = ''").select("lang", F.col("count").alias("total"))
     scored = _weakest_cuts(_without_fragments(phrases, absorbing_percent), counts)
     columns = [*_PHRASE, "count", "left", "right", "total", "score"]
-    return scored.join(totals, "lang").select(columns)
+    return scored.join(broadcast_if_small(stage(totals)), "lang").select(columns)
 
 
 def best_per_language(scored: DataFrame, top: int) -> DataFrame:
@@ -49,8 +50,10 @@ def best_per_language(scored: DataFrame, top: int) -> DataFrame:
     order = [F.desc("score"), F.desc("count"), "phrase"]
     lists = parts_for(scored)
     while True:
-        share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), lists)).orderBy(*order)
-        ranked = scored.withColumn("rank", F.row_number().over(share))
+        dealt = scored.withColumn("list", F.pmod(F.xxhash64("phrase"), lists))
+        rank = F.row_number().over(Window.partitionBy("lang", "list").orderBy(*order))
+        # Left to itself, a window is content with rows that are partitioned by language alone.
+        ranked = dealt.repartition("lang", "list").withColumn("rank", rank).drop("list")
         scored = ranked.where(F.col("rank") <= top)
         if lists == 1:
             return scored.withColumn("rank", F.col("rank").cast("long"))
