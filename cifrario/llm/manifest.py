@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cifrario.operators.keyed import join_summary
 from cifrario.operators.ordering import sorted_positions
 from cifrario.operators.reshape import stack
-from cifrario.runtime import release, stage
+from cifrario.runtime import release, shuffle_partitions, stage, stage_sorted
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -75,8 +75,14 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int
     extents = placed.groupBy("lang").agg(F.min("first").alias("tree"), F.count("*").alias("width"))
     leaves = join_summary(placed, extents, ["lang"]).selectExpr(
         f"first * {_LEVELS} AS node",
-        *("doc_id", "digest", "CAST(NULL AS STRING) AS children", "first", "first AS last"),
-        *("tree", "first - tree AS index", "width"),
+        "doc_id",
+        "digest",
+        "CAST(NULL AS STRING) AS children",
+        "first",
+        "first AS last",
+        "tree",
+        "first - tree AS index",
+        "width",
     )
     below, subroots = _grow(leaves, fan_out)
 
@@ -86,13 +92,8 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int
     above, root = _grow(ranked.withColumns(joint), fan_out)
     is_subroot = F.coalesce("is_subroot", F.lit(False))
     tree = F.when(F.isnull("children"), F.when(is_subroot, F.col("first")).otherwise(F.col("tree")))
-    return stage(
-        stack([below, above, root]).select(
-            *("node", "parent", "place", "digest", "children", "first", "last", "doc_id"),
-            is_subroot.alias("is_subroot"),
-            tree.alias("tree"),
-        )
-    )
+    nodes = stack([below, above, root]).withColumns({"is_subroot": is_subroot, "tree": tree})
+    return stage(nodes.drop("index", "width"))
 
 
 def manifest_root(manifest: DataFrame) -> str | None:
@@ -115,16 +116,16 @@ def audit(manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = FIELDS)
     leaves = manifest.where("children IS NULL").withColumnRenamed("first", "position")
     subroots = manifest.where("is_subroot").selectExpr("first AS tree", "digest AS subroot")
     claims = _claims(leaves.join(subroots, "tree"), docs, fields)
-    lanes = F.sequence(*(F.expr(f"{end} DIV {_LANE}") for end in ("first", "last")))
-    nodes = manifest.where("children IS NOT NULL").select(
-        *("node", "parent", "place"),
-        F.unhex("children").alias("children"),
-        F.explode(lanes).alias("lane"),
-    )
-    steps = docs.sparkSession.sql(_CLIMB, claims=claims, nodes=stage(nodes), lane=_LANE)
-
-    paths = steps.groupBy("position").agg(
-        F.sort_array(F.collect_list(F.struct("step", "place", "siblings"))).alias("path"),
+    steps = docs.sparkSession.sql(_CLIMB, claims=claims, nodes=_by_lane(manifest), lane=_LANE)
+
+    # Neighbours have most siblings in common, so side by side their steps compress in the shuffle.
+    recorded = claims.select("position", F.struct("doc_id", "digest", "subroot").alias("record"))
+    rows = stack([steps.sortWithinPartitions("step", "position"), recorded])
+    in_lanes = rows.withColumn("lane", F.expr(f"position DIV {_LANE}")).repartition("lane")
+    level = F.when(F.isnotnull("step"), F.struct("step", "place", "siblings"))
+    paths = in_lanes.groupBy("lane", "position").agg(
+        F.max("record").alias("record"),
+        F.sort_array(F.collect_list(level)).alias("path"),
         F.lower(F.hex(F.max("folded"))).alias("folded_root"),
     )
     proof = F.transform(
@@ -135,10 +136,10 @@ def audit(manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = FIELDS)
         ),
     )
     root = F.lit(manifest_root(manifest)).cast("string")
-    return claims.join(paths, "position").select(
-        "doc_id",
-        F.col("digest").alias("leaf"),
-        "subroot",
+    return paths.select(
+        "record.doc_id",
+        F.col("record.digest").alias("leaf"),
+        "record.subroot",
         root.alias("root"),
         proof.alias("proof"),
         "folded_root",
@@ -175,6 +176,20 @@ def _grow(level: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
     return stack(linked), stack(tops)
 
 
+def _by_lane(manifest: DataFrame) -> DataFrame:
+    """Each inner node once for every lane below it, in buckets that no step has to shuffle."""
+    lanes = F.sequence(*(F.expr(f"{end} DIV {_LANE}") for end in ("first", "last")))
+    nodes = manifest.where("children IS NOT NULL").select(
+        "node",
+        "parent",
+        "place",
+        F.unhex("children").alias("children"),
+        F.explode(lanes).alias("lane"),
+    )
+    key, buckets = ["node", "lane"], shuffle_partitions(manifest.sparkSession)
+    return stage_sorted(nodes.repartition(buckets, *key), key, buckets)
+
+
 def _claims(leaves: DataFrame, docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each leaf with the digest that its document has in `docs`, as `claimed`."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
@@ -182,11 +197,8 @@ def _claims(leaves: DataFrame, docs: DataFrame, fields: Sequence[str]) -> DataFr
     least = present.groupBy("key").agg(F.min("digest").alias("least"))
     same = present.select("digest", F.col("digest").alias("same"))
     matched = join_summary(leaves.withColumn("key", key), least, ["key"], "left")
-    claims = stage(
-        matched.join(same, "digest", "left").select(
-            *("position", "parent", "place", "doc_id", "digest", "subroot"),
-            F.coalesce("same", "least").alias("claimed"),
-        )
-    )
+    kept = ["position", "parent", "place", "doc_id", "digest", "subroot"]
+    claimed = F.coalesce("same", "least").alias("claimed")
+    claims = stage(matched.join(same, "digest", "left").select(*kept, claimed))
     release(present)
     return claims
