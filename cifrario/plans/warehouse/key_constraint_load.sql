@@ -17,7 +17,8 @@ WITH codes AS (
 ),
 judged AS (
   SELECT tabla, fecha, [one IS NULL, other IS NULL] AS is_null,
-    [one IS NOT NULL AND one_known IS NOT TRUE, other IS NOT NULL AND other_known IS NOT TRUE] AS bad
+    [one IS NOT NULL AND one_known IS NOT TRUE,
+      other IS NOT NULL AND other_known IS NOT TRUE] AS bad
   FROM codes
 ),
 lines AS (

@@ -1,8 +1,10 @@
 WITH shown AS (
   SELECT 'censo' AS vista, provincia AS zona, fecha, poblacion::DOUBLE AS measure
   FROM census_labelled_view
-  UNION ALL SELECT 'sipa', provincia, fecha, cantidad_con_estacionalidad FROM employment_labelled_view
-  UNION ALL SELECT 'ipc_valores', region, fecha, valor FROM price_labelled_view
+  UNION ALL
+  SELECT 'sipa', provincia, fecha, cantidad_con_estacionalidad FROM employment_labelled_view
+  UNION ALL
+  SELECT 'ipc_valores', region, fecha, valor FROM price_labelled_view
   UNION ALL
   SELECT unnest(['puestos_', 'salario_']) || ambito, provincia, fecha, unnest([puestos, salario])
   FROM department_labelled_views WHERE ambito IN ('privado', 'total')

@@ -50,15 +50,19 @@ class Warehouse(Store):
         return f"`{self.database}`.`{re.sub('[^0-9A-Za-z_]', '__', name)}`"
 
     def read(self, table: Table) -> DataFrame:
-        if (table.buckets or self.has(table)) and self._shown.get(table.name) != self.state(table):
+        is_stored = self.has(table)
+        if is_stored and self._shown.get(table.name) != self.state(table):
             self.register(table)
-        if not table.buckets:
+        if not (is_stored and table.buckets):
             return super().read(table)
         *_, (_, last_load) = self._committed(table)
         return self.spark.sql(self._rows_in_force(table, f"load <= {last_load}"))
 
     def register(self, table: Table) -> None:
-        """Make the catalog show `table` as it is committed now, be that empty."""
+        """Make the catalog show `table` as it is committed now, be that empty.
+
+        A table without a declared schema may change its columns, so it is created anew each time.
+        """
         loads = self._loads_name(table)
         if table.schema is None:
             self.spark.sql(f"DROP TABLE IF EXISTS {loads}")
