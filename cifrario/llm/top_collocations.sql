@@ -17,7 +17,9 @@ counted AS (
   )
   GROUP BY ALL HAVING a >= 30
 ),
-candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM counted WHERE contains(phrase, ' ')),
+candidates AS (
+  SELECT *, string_split(phrase, ' ') AS words FROM counted WHERE contains(phrase, ' ')
+),
 inside AS (
   SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(a) AS longer
   FROM (SELECT *, unnest(range(i + 1, len(words) + 1)) AS j
