@@ -17,7 +17,7 @@ from cifrario.llm.arrays import enumerate_runs, run_bounds, slices
 from cifrario.llm.corpus import texts_by_id
 from cifrario.llm.vocabularies import read_vocabulary
 
-_MAX_CACHED_BYTES = 48 << 20
+_MAX_CACHED_BYTES = 16 << 20
 _SLICE_BYTES, _JOINED_BYTES = 5 << 20, 64 << 10
 # A word that is seldom part of another; it separates words that are encoded in one go.
 _MARK = "~"
