@@ -25,7 +25,7 @@ from cifrario.llm.alignment import MATCH, local_alignment
 from cifrario.llm.arrays import ngram_hashes, plain_words, slices
 from cifrario.llm.corpus import join_by_id, one_per_id, texts_by_id
 from cifrario.llm.seeds import Sensitivity, seeded_items, targets, word_rarity
-from cifrario.runtime import broadcast_if_small, release, stage
+from cifrario.runtime import broadcast_if_small, release, shuffle_partitions, stage
 
 # The sieve has at least 2 ** 8 bits per seed, of which each sets two, so that about one n-gram in
 # 20,000 passes by chance. At its largest, 32 MB, it does that for a million seeds.
@@ -100,7 +100,10 @@ def alignments(
     sought = stage(targets(items))
     passages = stage(_passages(texts, sought, sensitivity.seed_words))
     wording = broadcast_if_small(sought.select("target", "needed", "words"))
-    aligned = _aligned(_cut_out(join_by_id(texts, passages)).join(wording, "target"))
+    # Dealt out anew, the alignments spread evenly, and no task needs two Python workers at once.
+    tasks = shuffle_partitions(docs.sparkSession)
+    excerpts = _cut_out(join_by_id(texts, passages)).repartition(tasks, "doc_id", "target")
+    aligned = _aligned(excerpts.join(wording, "target"))
     best = F.min(F.struct(-F.col("score"), *_FOUND)).alias("best")
     found = stage(
         aligned.groupBy("doc_id", "target")
