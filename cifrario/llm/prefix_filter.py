@@ -31,11 +31,12 @@ def possible_partners(members: DataFrame, threshold: Fraction) -> DataFrame:
         F.max(slack).alias("of_all"), F.max(F.when(F.col("stray"), slack)).alias("of_strays")
     )
     partner = F.when(F.col("stray"), F.col("of_all")).otherwise(F.col("of_strays"))
-    hopeful = join_summary(entries, best, ["token"]).where(slack + partner >= 0)
+    # Staged, or the next steps would reuse this join's partitions, with all of a hot token in one.
+    hopeful = stage(join_summary(entries, best, ["token"]).where(slack + partner >= 0))
     lowest = F.min("doc_id").alias("lower_id")
     company = hopeful.groupBy("token").agg(lowest, F.count("*").alias("n"))
     links = stage(join_summary(hopeful, company.where("n > 1"), ["token"]))
-    release(entries)
+    release(entries, hopeful)
 
     placed = (
         links.groupBy("doc_id", "stray")
