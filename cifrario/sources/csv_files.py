@@ -7,15 +7,17 @@ folder whose files have different headers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from cifrario.sinks.formats import CSV
-from cifrario.sources.delimited import Field, LineScan, read_fields
-from cifrario.sources.lines import in_file_order, number_through_files, read_lines
+from cifrario.sources.delimited import REJECTED_COLUMNS, Field, LineScan, read_fields
+from cifrario.sources.lines import in_file_order, is_utf8, number_through_files, read_lines
+from cifrario.sources.records import UNCLOSED, has_open_quotes, read_records
 from cifrario.sources.schemas import columns_of
 
 # The dialect of our own exports, but with any line ending and with every file's header checked.
@@ -30,7 +32,7 @@ def read_csv(
 
     A value that does not fit its type is null; `scan_csv` tells which. If the files lack the column
     `row_id`, it numbers their rows from 1, file after file by path. Large files are split over
-    tasks, unless `multiLine="true"` is passed because values hold line breaks.
+    tasks, unless `multiLine="true"` is passed; `read_standard_csv` splits those too.
     """
     declared, header = StructType.fromDDL(schema), _header(spark, path, options)
     names, layout = _names(header), StructType()
@@ -40,8 +42,23 @@ def read_csv(
     rows = spark.read.options(**_OPTIONS | options).schema(layout).csv(path).toDF(*names)
     if row_id and row_id not in names:
         rows = number_through_files(in_file_order(rows.select(*types)), row_id)
-    lists = {f.name: F.lit(None).cast(f.dataType) for f in declared if _is_list(f.dataType)}
-    return rows.withColumns(lists).select(*declared.names)
+    return _as_declared(rows, declared)
+
+
+def read_standard_csv(
+    spark: SparkSession, path: str, schema: str, row_id: str | None = None
+) -> DataFrame:
+    """Like `read_csv`, but quoted values may hold line breaks, and large files are still split.
+
+    Lines whose quotes are never closed make no row; `scan_csv` lists them.
+    """
+    if not has_open_quotes(spark, path):
+        return read_csv(spark, path, schema, row_id)
+    rows = scan_csv(spark, path, schema, optional=row_id, multiLine="true").lines
+    if row_id and row_id not in rows.columns:
+        rows = number_through_files(rows, row_id)
+    closed = rows.where(~F.col("motivo").eqNullSafe(UNCLOSED))
+    return _as_declared(closed, StructType.fromDDL(schema), _own_name)
 
 
 def scan_csv(
@@ -52,27 +69,57 @@ def scan_csv(
     optional: str | None = None,
     **options: str,
 ) -> LineScan:
-    """Read CSV with one row per line, telling rows that fit `schema` from lines that do not.
+    """Read CSV in splits, telling rows that fit `schema` from lines that do not.
 
     `linea` numbers each file's data lines from 1, whether they fit or not; the header and blank
     lines do not count. Only the lines beyond the first `after` are parsed. The declared column
-    `optional` is left out if the files lack it. An empty file has no rows.
+    `optional` is left out if the files lack it, and one that is named like a column of the scan
+    itself, such as `ruta`, gets the ending `_leido`. An empty file has no rows.
+
+    With `multiLine="true"` quoted values may hold line breaks, and `linea` counts records; without
+    it, a stray quote spoils no line but its own. For `encoding`, see `read_lines`.
     """
-    if options.get("multiLine", "false") != "false":
-        raise ValueError("Rows that span several lines cannot be numbered by line.")
-    declared = StructType.fromDDL(schema)
+    declared, encoding = StructType.fromDDL(schema), options.get("encoding", "UTF-8")
+    # Spark itself decodes just the header, and of the single-byte encodings it knows only Latin-1.
+    options |= {"encoding": "UTF-8" if is_utf8(encoding) else "ISO-8859-1"}
     names = _names(_header(spark, path, options)) or declared.names
     fields = [
-        Field(name, names.index(name), methodcaller("try_cast", kind), missing=[""])
+        Field(_own_name(name), names.index(name), methodcaller("try_cast", kind), missing=[""])
         for name, kind in _types(path, declared, names, optional).items()
     ]
-    lines = read_lines(spark, path, after and after + 1, skip_blank=True)
+    separator = options.get("sep", options.get("delimiter", ","))
+    if _allows_line_breaks(options) and has_open_quotes(spark, path, separator):
+        lines = read_records(spark, path, separator, encoding)
+    else:
+        lines = read_lines(spark, path, after and after + 1, skip_blank=True, encoding=encoding)
     if not after and lines.where("linea = 1").select("texto").distinct().count() > 1:
         raise ValueError(f"The files of {path} have different headers.")
-    data = lines.where("linea > 1").withColumn("linea", F.col("linea") - 1)
+    data = lines.withColumn("linea", F.col("linea") - 1).where(F.col("linea") > after)
     return read_fields(data, _split(len(names), options), len(names), fields)
 
 
+def _allows_line_breaks(options: dict[str, str]) -> bool:
+    if options.get("multiLine", "false") == "false":
+        return False
+    if {options.get("quote", '"'), options.get("escape", '"')} != {'"'}:
+        raise ValueError("Values over several lines must be quoted in the standard way.")
+    return True
+
+
+def _own_name(name: str) -> str:
+    return f"{name}_leido" if name in StructType.fromDDL(REJECTED_COLUMNS).names else name
+
+
+def _as_declared(
+    rows: DataFrame, declared: StructType, found_as: Callable[[str], str] = str
+) -> DataFrame:
+    def column(field: StructField) -> Column:
+        value = F.lit(None) if _is_list(field.dataType) else F.col(found_as(field.name))
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(column, declared))
+
+
 def _split(width: int, options: dict[str, str]) -> Column:
     """The unquoted texts of a line; null unless there are `width` of them."""
     names = [f"c{number}" for number in range(width)]

@@ -53,7 +53,11 @@ class LineScan:
 
 
 def scan_delimited(
-    spark: SparkSession, path: str, layout: LineLayout, missing: Sequence[str] = ("", "NA")
+    spark: SparkSession,
+    path: str,
+    layout: LineLayout,
+    missing: Sequence[str] = ("", "NA"),
+    encoding: str = "UTF-8",
 ) -> LineScan:
     """Read an unquoted file, or a folder of them, in one scan that splits large files.
 
@@ -61,7 +65,7 @@ def scan_delimited(
     number an editor shows. The first field must have a value; the others may be `missing`. An empty
     or header-only file has no rows.
     """
-    lines = read_lines(spark, path).withColumn("texto", trimmed("texto"))
+    lines = read_lines(spark, path, encoding=encoding).withColumn("texto", trimmed("texto"))
     fields = [
         Field(name, position, read, missing if position else ())
         for position, (name, read) in enumerate(layout.fields.items())
@@ -72,15 +76,19 @@ def scan_delimited(
 
 
 def read_fields(lines: DataFrame, texts: Column, width: int, fields: Sequence[Field]) -> LineScan:
-    """Read `fields` from the list of `texts` of each line, which should have `width` of them."""
+    """Read `fields` from the list of `texts` of each line, which should have `width` of them.
+
+    A line that comes with a `motivo` keeps it.
+    """
     typed = lines.withColumn("_texts", once(texts)).withColumns(
         {field.name: field.read(F.get("_texts", field.position)) for field in fields}
     )
 
-    def fault(reason: str, field: str | None) -> Column:
+    def fault(reason: Column | str, field: str | None) -> Column:
         return F.struct(F.lit(reason).alias("motivo"), F.lit(field).cast("string").alias("campo"))
 
-    first = F.when(~F.array_size("_texts").eqNullSafe(width), fault(WRONG_FIELDS, None))
+    first = F.when(F.isnotnull("motivo"), fault(F.col("motivo"), None))
+    first = first.when(~F.array_size("_texts").eqNullSafe(width), fault(WRONG_FIELDS, None))
     for name, position, _, missing in fields:
         text = trimmed(F.coalesce(F.get("_texts", position), F.lit("")))
         reason = BAD_NUMBER if isinstance(typed.schema[name].dataType, NumericType) else BAD_DATE

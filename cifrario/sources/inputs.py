@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cifrario import filesystem
 from cifrario.runtime import fits_broadcast
-from cifrario.sources.csv_files import read_csv, scan_csv
+from cifrario.sources.csv_files import read_standard_csv, scan_csv
 from cifrario.sources.schemas import ROW_IDS, SCHEMAS
 
 
@@ -44,7 +44,7 @@ class Inputs:
         path, schema = self._path(name), SCHEMAS.get(name)
         if path.endswith(".csv"):
             self._csv_paths[name] = path
-            return read_csv(self.spark, path, schema, ROW_IDS.get(name))
+            return read_standard_csv(self.spark, path, schema, ROW_IDS.get(name))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
 
@@ -63,8 +63,9 @@ class Inputs:
 
     def faulty_lines(self) -> dict[str, DataFrame]:
         """For each table read from CSV so far, the lines in which something turned null."""
+        scan = partial(scan_csv, self.spark, multiLine="true")
         return {
-            name: scan_csv(self.spark, path, SCHEMAS[name], optional=ROW_IDS.get(name)).rejected
+            name: scan(path, SCHEMAS[name], optional=ROW_IDS.get(name)).rejected
             for name, path in self._csv_paths.items()
         }
 

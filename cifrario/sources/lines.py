@@ -7,28 +7,63 @@ many come before it, so no row is sorted or shuffled to be numbered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import codecs
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cifrario.functions.text import trimmed
 from cifrario.runtime import broadcast_if_small, stage
 
+LINE_COLUMNS = ["ruta", "linea", "texto", "motivo"]
+# Why a line is rejected: its bytes are not text in the file's encoding.
+UNDECODABLE = "codificacion"
+
+_SINGLE_BYTE_ENCODINGS = ("iso8859-1", "iso8859-15", "cp1252")
 _SPLIT = ["ruta", "_start"]
 
 
 def read_lines(
-    spark: SparkSession, path: str, after: int = 0, skip_blank: bool = False
+    spark: SparkSession,
+    path: str,
+    after: int = 0,
+    skip_blank: bool = False,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
-    """The lines of a UTF-8 file or folder of files as `texto`, numbered by `in_file_order`.
+    """The lines of a file or folder of files as `texto`, numbered by `in_file_order`.
 
-    Lines end at LF or CRLF. With `skip_blank`, blank ones are neither returned nor counted.
+    Lines end at LF or CRLF. With `skip_blank`, blank ones are neither returned nor counted. The
+    `encoding` is UTF-8, Latin-1, Latin-9 or Windows-1252. Bytes that do not fit it become U+FFFD,
+    and their line has the `motivo` `UNDECODABLE`; in all others that is null.
     """
+    lines = raw_lines(spark, path, after, skip_blank, encoding)
+    return lines.withColumn("texto", without_return("texto"))
+
+
+def raw_lines(
+    spark: SparkSession,
+    path: str,
+    after: int = 0,
+    skip_blank: bool = False,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Like `read_lines`, but a line that ended at CRLF keeps its carriage return."""
+    text, is_decodable = _decoded(F.col("value"), encoding)
     lines = spark.read.text(path, lineSep="\n")
     if skip_blank:
-        lines = lines.where(trimmed("value") != "")
-    text = F.when(F.col("value").endswith("\r"), F.expr("left(value, length(value) - 1)"))
-    numbered = in_file_order(lines, after)
-    return numbered.select("ruta", "linea", text.otherwise(F.col("value")).alias("texto"))
+        lines = lines.where(trimmed(text) != "")
+    decoded = {"texto": text, "motivo": F.when(~is_decodable, UNDECODABLE)}
+    return in_file_order(lines, after).withColumns(decoded).select(*LINE_COLUMNS)
+
+
+def without_return(text: str) -> Column:
+    """The column `text` without the carriage return that ends it, if one does."""
+    shortened = F.left(text, F.length(text) - 1)
+    return F.when(F.col(text).endswith("\r"), shortened).otherwise(F.col(text))
+
+
+def is_utf8(encoding: str) -> bool:
+    return codecs.lookup(encoding).name in ("utf-8", "utf-8-sig")
 
 
 def in_file_order(scan: DataFrame, after: int = 0) -> DataFrame:
@@ -73,6 +108,18 @@ def number_through_files(rows: DataFrame, name: str) -> DataFrame:
     return shifted.withColumn(name, F.col("linea") + F.col("_shift")).drop("_shift")
 
 
+def _decoded(line: Column, encoding: str) -> tuple[Column, Column]:
+    """A scanned line, which holds the file's own bytes, as text; and whether it lost none."""
+    if is_utf8(encoding):
+        return F.make_valid_utf8(line), F.is_valid_utf8(line)
+    if codecs.lookup(encoding).name not in _SINGLE_BYTE_ENCODINGS:
+        raise ValueError(f"Files in {encoding} cannot be read in splits.")
+    high = bytes(range(128, 256))
+    latin = F.decode(line.cast("binary"), "ISO-8859-1")
+    text = F.translate(latin, high.decode("latin-1"), high.decode(encoding, "replace"))
+    return text, ~text.contains("\ufffd")
+
+
 def _tails(rows: DataFrame, after: int) -> DataFrame:
     """For each file with more than `after` rows: how many, and the split where the rest begins."""
     so_far = F.sum("count").over(Window.partitionBy("ruta").orderBy("_start"))
