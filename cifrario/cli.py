@@ -7,7 +7,7 @@ import datetime
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command(_ingest, writing)
     ingest.add_argument("name", choices=registry.folder_jobs(), metavar="JOB")
     ingest.add_argument("folder", help="folder of the published files")
+    ingest.add_argument("--encoding", default="UTF-8", help="of text files, such as windows-1252")
     command(_batch, loading).add_argument(
         "--run-id", default=str(datetime.date.today()), help="reuse it to resume; default: today"
     )
@@ -135,17 +136,17 @@ def _run(arguments: argparse.Namespace) -> None:
     for name in arguments.names:
         if arguments.released_prices is not None:
             inputs = inputs.replacing(ipc_valores=stored_prices(store, arguments.released_prices))
-        job = registry.jobs()[name]
-        taken = {key: options[key] for key in inspect.signature(job).parameters if key in options}
+        job = _with_options(registry.jobs()[name], **options)
         with staging_scope():
-            _print_outcome(name, run_job(partial(job, **taken), inputs, store, name))
+            _print_outcome(name, run_job(job, inputs, store, name))
     _report_faulty_lines(inputs, store)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """load a folder of files as they were published, printing a JSON line"""
     store = _store(build_session(arguments.master), arguments)
-    _print_outcome(arguments.name, registry.folder_jobs()[arguments.name](arguments.folder, store))
+    job = _with_options(registry.folder_jobs()[arguments.name], encoding=arguments.encoding)
+    _print_outcome(arguments.name, job(arguments.folder, store))
 
 
 def _batch(arguments: argparse.Namespace) -> int:
@@ -175,6 +176,12 @@ def _stream(arguments: argparse.Namespace) -> None:
     arrivals.await_all(queries)
 
 
+def _with_options(job: Callable[..., Outcome], **options) -> Callable[..., Outcome]:
+    """`job` with those of the `options` that it takes."""
+    taken = options.keys() & inspect.signature(job).parameters.keys()
+    return partial(job, **{name: options[name] for name in taken})
+
+
 def _entered_rates(text: str) -> tuple[str, EnteredRates]:
     source, month, rates = text.split(":")
     start = datetime.date.fromisoformat(f"{month}-01")

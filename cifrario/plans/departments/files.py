@@ -7,24 +7,51 @@ every month, only ever grows at the end, and has no column that numbers its line
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cifrario import filesystem
 from cifrario.operators.reshape import stack
 from cifrario.plans.departments.loads import scope_named, scope_table
 from cifrario.plans.departments.panel import loaded_jobs, loaded_wage
-from cifrario.plans.intake.growing_csv import append_csv_tail
+from cifrario.plans.intake.growing_csv import append_csv_tail, revised_lines
 from cifrario.plans.job import Outcome
-from cifrario.runtime import side_by_side
+from cifrario.runtime import side_by_side, staging_scope
 from cifrario.sinks.store import Load, Store, Table
 
 PLACE = "fecha date, id_departamento bigint, id_provincia int, clae2 string"
 # Each measure's column in its files, and its value as the office stores it.
 MEASURES = {"puestos": ("puestos", loaded_jobs), "salario": ("w_mean", loaded_wage)}
 
-_STORED = f"ambito string, medida string, linea bigint, publicacion int, {PLACE}, valor int"
+# What became of a loaded line: it has another figure, it is about another month, department or
+# sector, it is gone or unreadable, or it was rejected and is readable now.
+REVISED, DISPLACED, ABSENT, MENDED = "revisada", "desplazada", "ausente", "corregida"
+
+_LINE = "ambito string, medida string, linea bigint"
+_STORED = f"{_LINE}, publicacion int, {PLACE}, valor int"
+_REVISION = f"{_LINE}, cambio string, {PLACE}, valor_anterior int, valor int"
+
+
+class _File(NamedTuple):
+    path: str
+    measure: str
+    scope: str
+
+    @property
+    def table(self) -> Table:
+        return file_table(self.measure, self.scope)
+
+    @property
+    def schema(self) -> str:
+        return f"{PLACE}, {MEASURES[self.measure][0]} int"
+
+    def as_stored(self, lines: DataFrame, publication: int | None = None) -> DataFrame:
+        origin = {"ambito": self.scope, "medida": self.measure, "publicacion": publication}
+        marked = lines.withColumns({name: F.lit(value) for name, value in origin.items()})
+        return marked.withColumn("valor", MEASURES[self.measure][1]())
 
 
 def file_table(measure: str, scope: str) -> Table:
@@ -37,22 +64,60 @@ def load_department_files(folder: str, store: Store, publication: int | None = N
 
     They are marked with the number of the `publication`, by default the table's next.
     """
+    files = _files_in(folder, store)
+    loads = side_by_side(*[partial(_append_tail, store, file, publication) for file in files])
+    return Outcome(stack(store.read(load.table) for load in loads), loads)
+
+
+def audit_department_files(folder: str, store: Store) -> Outcome:
+    """Report the loaded lines that the department files have changed since; load nothing.
+
+    Appending by line order trusts that a file only grows. Here `cambio` says where it did not. Many
+    displaced lines mean that one was inserted or removed above them, and that the next tail would
+    start at the wrong line. A line's place is the one that the file gives it, if any.
+    """
+    reports = side_by_side(*[partial(_audit, store, file) for file in _files_in(folder, store)])
+    counts = {"lineas_cambiadas": sum(report.rows for report in reports)}
+    return Outcome(stack(map(store.read_load, reports)), [], counts)
+
+
+def _files_in(folder: str, store: Store) -> list[_File]:
+    def named(path: str) -> _File:
+        measure, suffix = path.rsplit("/", 1)[1].removesuffix(".csv").split("_", 1)
+        return _File(path, measure, scope_named(suffix))
+
     paths = filesystem.glob(store.spark, f"{folder}/{{{','.join(MEASURES)}}}_*.csv")
     if not paths:
         raise LookupError(f"{folder} has no department files.")
-    loads = side_by_side(*[partial(_append_tail, store, path, publication) for path in paths])
-    return Outcome(stack(store.read(load.table) for load in loads), loads)
+    return list(map(named, paths))
 
 
-def _append_tail(store: Store, path: str, publication: int | None) -> Load:
-    measure, suffix = path.rsplit("/", 1)[1].removesuffix(".csv").split("_", 1)
-    scope, (column, value) = scope_named(suffix), MEASURES[measure]
-    table = file_table(measure, scope)
+def _append_tail(store: Store, file: _File, publication: int | None) -> Load:
     if publication is None:
-        [publication] = store.read(table).agg(F.zeroifnull(F.max("publicacion")) + 1).first()
-    origin = {"ambito": F.lit(scope), "medida": F.lit(measure), "publicacion": F.lit(publication)}
-
-    def as_stored(lines: DataFrame) -> DataFrame:
-        return lines.withColumns(origin).withColumn("valor", value())
-
-    return append_csv_tail(store, table, path, f"{PLACE}, {column} int", as_stored)
+        [publication] = store.read(file.table).agg(F.zeroifnull(F.max("publicacion")) + 1).first()
+    prepare = partial(file.as_stored, publication=publication)
+    return append_csv_tail(store, file.table, file.path, file.schema, prepare)
+
+
+@staging_scope()
+def _audit(store: Store, file: _File) -> Load:
+    place = StructType.fromDDL(PLACE).names
+    compared = [*place, "valor"]
+    lines = revised_lines(store, file.table, file.path, file.schema, file.as_stored, compared)
+    stored, published = F.col("anterior"), F.col("nueva")
+    change = (
+        F.when(published.isNull(), ABSENT)
+        .when(stored.isNull(), MENDED)
+        .when(stored.dropFields("valor").eqNullSafe(published.dropFields("valor")), REVISED)
+        .otherwise(DISPLACED)
+    )
+    found = lines.select(
+        F.lit(file.scope).alias("ambito"),
+        F.lit(file.measure).alias("medida"),
+        "linea",
+        change.alias("cambio"),
+        *[F.coalesce(published, stored)[name].alias(name) for name in place],
+        stored["valor"].alias("valor_anterior"),
+        "nueva.valor",
+    )
+    return store.replace(Table(f"informes/{file.table.name}_lineas_cambiadas", _REVISION), found)

@@ -20,11 +20,11 @@ UNDATED_LINES = Table(
 )
 
 
-def load_fuel_file(folder: str, store: Store) -> Outcome:
+def load_fuel_file(folder: str, store: Store, encoding: str = "UTF-8") -> Outcome:
     """Append the sales among the lines by which the folder's fuel file has grown.
 
     Provinces are coded by the stored dictionary. Lines without a real month are reported, and like
-    those of no province they leave a gap in `linea`.
+    those of no province they leave a gap in `linea`. A quoted name may hold line breaks.
     """
     if not store.has(CATALOG):
         raise LookupError("The store has no dictionaries yet; run load_dictionaries first.")
@@ -33,5 +33,6 @@ def load_fuel_file(folder: str, store: Store) -> Outcome:
         store.add(UNDATED_LINES, lines.where(~has_real_month()))
         return placed_sales(lines, store.read(CATALOG))
 
-    load = append_csv_tail(store, PUBLISHED_SALES, f"{folder}/{FILE_NAME}", FILE_COLUMNS, sales)
+    path, dialect = f"{folder}/{FILE_NAME}", {"multiLine": "true", "encoding": encoding}
+    load = append_csv_tail(store, PUBLISHED_SALES, path, FILE_COLUMNS, sales, **dialect)
     return Outcome.of(store, load)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cifrario.runtime import staging_scope
+from cifrario.operators.reconcile import changed_rows
+from cifrario.runtime import stage, staging_scope
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.csv_files import scan_csv
 from cifrario.sources.delimited import REJECTED_COLUMNS
 
+# Turns a file's typed rows into those of its table.
+Prepare = Callable[[DataFrame], DataFrame]
+
 
 def rejected_table(table: Table) -> Table:
     """The lines of a table's file that could not be read, from all its publications."""
@@ -20,15 +24,41 @@ def rejected_table(table: Table) -> Table:
 
 @staging_scope()
 def append_csv_tail(
-    store: Store, table: Table, path: str, schema: str, prepare: Callable[[DataFrame], DataFrame]
+    store: Store, table: Table, path: str, schema: str, prepare: Prepare, **options: str
 ) -> Load:
     """Append what `prepare` makes of the file's lines beyond the table's highest `linea`.
 
     An equal or shorter file appends nothing, whatever its earlier lines now say. A line that does
-    not fit `schema` is set aside but keeps its number, so the lines after it keep theirs.
+    not fit `schema` is set aside but keeps its number, so the lines after it keep theirs. The
+    `options` are those of `scan_csv`.
     """
-    [last_line] = store.read(table).agg(F.max("linea")).first() if store.has(table) else [0]
-    scan = scan_csv(store.spark, path, schema, after=last_line or 0)
+    scan = scan_csv(store.spark, path, schema, after=_last_line(store, table), **options)
     # Rejected lines go first: once the tail is stored, no later run looks at it again.
     store.add(rejected_table(table), scan.rejected)
     return store.add(table, prepare(scan.rows))
+
+
+def revised_lines(
+    store: Store,
+    table: Table,
+    path: str,
+    schema: str,
+    prepare: Prepare,
+    columns: Sequence[str],
+    **options: str,
+) -> DataFrame:
+    """The lines that were loaded earlier, and whose `columns` the file now has otherwise.
+
+    Returns `linea`, what is stored (`anterior`) and what a load would store now (`nueva`). Either
+    is null where the line gives no row. The tail that is not loaded yet is no revision.
+    """
+    rows = scan_csv(store.spark, path, schema, **options).rows
+    loaded = rows.where(F.col("linea") <= _last_line(store, table))
+    # Parsing is the costly part, and the comparison reads its sides twice.
+    published = stage(table.conform(prepare(loaded)).select("linea", *columns))
+    return changed_rows(store.read(table), published, "linea", columns)
+
+
+def _last_line(store: Store, table: Table) -> int:
+    [last] = store.read(table).agg(F.max("linea")).first() if store.has(table) else [0]
+    return last or 0

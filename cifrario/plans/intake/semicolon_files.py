@@ -33,7 +33,7 @@ def rejected_table(source: str) -> Table:
     return Table(f"informes/publicados/{source}_lineas_rechazadas", columns)
 
 
-def load_semicolon_files(folder: str, store: Store) -> Outcome:
+def load_semicolon_files(folder: str, store: Store, encoding: str = "UTF-8") -> Outcome:
     """Replace each source's table with the lines of all files in `<folder>/<source>`.
 
     A source without a folder keeps its table. The result has every stored line, either with its
@@ -42,14 +42,14 @@ def load_semicolon_files(folder: str, store: Store) -> Outcome:
     sources = [name for name in LAYOUTS if filesystem.exists(store.spark, f"{folder}/{name}")]
     if not sources:
         raise LookupError(f"{folder} has none of the folders {list(LAYOUTS)}.")
-    loads = side_by_side(*[partial(_load, store, folder, source) for source in sources])
+    loads = side_by_side(*[partial(_load, store, folder, source, encoding) for source in sources])
     rejected = {f"{source}_rechazadas": store.count(rejected_table(source)) for source in sources}
     return Outcome(stack(_account(store, source) for source in sources), loads, rejected)
 
 
 @staging_scope()
-def _load(store: Store, folder: str, source: str) -> Load:
-    scan = scan_delimited(store.spark, f"{folder}/{source}", LAYOUTS[source])
+def _load(store: Store, folder: str, source: str, encoding: str) -> Load:
+    scan = scan_delimited(store.spark, f"{folder}/{source}", LAYOUTS[source], encoding=encoding)
     store.replace(rejected_table(source), scan.rejected.withColumn("descarga_id", file_id()))
     return store.replace(accepted_table(source), scan.rows.withColumn("descarga_id", file_id()))
 

@@ -44,6 +44,15 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def splitting(spark):
+    """A session that reads files a few hundred bytes at a time."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 331)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
 @pytest.fixture(scope="module")
 def background():
     """A pool of threads, and the work that was given to it."""

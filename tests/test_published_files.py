@@ -24,15 +24,6 @@ FUEL_HEADER = "anio,mes,cantidad,empresa,tipodecomercializacion,subtipodecomerci
 FUEL_HEADER += ",unidad,provincia,pais,indice_tiempo"
 
 
-@pytest.fixture
-def splitting(spark):
-    """A session that reads files a few hundred bytes at a time."""
-    session = spark.newSession()
-    session.conf.set(SPLIT, 331)
-    session.conf.set("spark.sql.files.openCostInBytes", 1)
-    return session
-
-
 def ragged_lines(count: int, seed: int) -> list[str]:
     """Equal, blank and non-ASCII lines, and some that are longer than a split."""
     chance = random.Random(seed)
