@@ -31,9 +31,15 @@ RECORDS = Table("exportes/puestos_json", "registro string", format=TEXT_LINES)
 RECORD_FIELDS = ("ambito", "clae2", "fecha", "id_departamento", "id_provincia", "puestos")
 
 
-def scopes_of(panel: DataFrame) -> list[str]:
-    """The usual scopes and any other that the panel has; each is a published file."""
-    found = panel.where(~F.col("ambito").isin(*SCOPES)).select("ambito").distinct().collect()
+def scopes_of(panel: DataFrame, max_others: int = 100) -> list[str]:
+    """The usual scopes and any other that the panel has; each is a published file.
+
+    A panel with more than `max_others` is refused: its `ambito` holds something else.
+    """
+    others = panel.where(~F.col("ambito").isin(*SCOPES)).select("ambito").distinct()
+    found = others.take(max_others + 1)
+    if len(found) > max_others:
+        raise ValueError(f"The panel has more than {max_others} scopes besides {SCOPES}.")
     return [*SCOPES, *sorted(scope for (scope,) in found)]
 
 

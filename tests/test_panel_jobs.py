@@ -72,6 +72,8 @@ def test_an_unusual_scope_gets_a_table_of_its_own(spark, store):
     outcome = loads.load_department_jobs(inputs_of(spark, dp_empleo=rows), store)
     assert rows_of(outcome.result, "fila", "ambito") == [(1, "privado"), (2, "../Público")]
     assert all(name.isidentifier() for name in outcome.rows_written)
+    with pytest.raises(ValueError, match="scopes"):
+        loads.scopes_of(table(spark, "dp_empleo", rows), max_others=0)
 
 
 def test_a_snapshot_that_only_turns_null_into_zero_is_not_reloaded(spark, store):
