@@ -106,6 +106,17 @@ def save_buckets(spark: SparkSession, writer: DataFrameWriter, path: str) -> Dat
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def read_buckets(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """Scan a folder that `save_buckets` filled, in any application, with its buckets known."""
+    name, columns = f"cifrario_{uuid.uuid4().hex}", spark.read.parquet(path).schema.toDDL()
+    layout = f"USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+    try:
+        spark.sql(f"CREATE TABLE {name} ({columns}) {layout} LOCATION {{path}}", path=path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of staged tables that nothing will read again; others are left alone."""
     for table in tables:
