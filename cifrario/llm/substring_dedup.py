@@ -14,9 +14,12 @@ from cifrario.llm.extension import repeated_stretches
 from cifrario.llm.suffix_index import SuffixIndex
 from cifrario.runtime import shuffle_partitions, stage_result, stage_sorted
 
+# So many contexts of one suffix are compared in one task.
+GROUP_SIZE = 512
+
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, batches: int = 4, group_size: int = 512
+    docs: DataFrame, min_length: int = 400, batches: int = 4, group_size: int = GROUP_SIZE
 ) -> DataFrame:
     """Cut out each byte covered by a string of `min_length` bytes that also starts anywhere else.
 
@@ -37,7 +40,11 @@ def remove_repeats(
     index.add(texts, batches)
     spans = stage_result(lambda: repeated_spans(index, texts, group_size))
     index.close()
+    return cut_spans(texts, spans)
+
 
+def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The result of `remove_repeats`, from the texts and the `spans` of those that have any."""
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     return (
         texts.join(spans, "doc_id", "left")
@@ -51,17 +58,20 @@ def remove_repeats(
     )
 
 
-def repeated_spans(index: SuffixIndex, texts: DataFrame, group_size: int = 512) -> DataFrame:
+def repeated_spans(index: SuffixIndex, texts: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
     """The doc_id and `spans` of each document with repeats; `texts` are all that `index` holds."""
     matched = texts.join(index.matches(), "doc_id")
     stretches = repeated_stretches(matched, index.sampling, group_size)
+    return merged_spans(stretches.union(index.periodic_runs()))
+
 
+def merged_spans(stretches: DataFrame) -> DataFrame:
+    """Per doc_id, the maximal `spans` that its byte ranges (start, end) cover, ascending."""
     # A document has fewer stretches than bytes, so its own length bounds these groups.
     in_order = Window.partitionBy("doc_id").orderBy("start")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stretches.union(index.periodic_runs())
-        .withColumn("apart", F.col("start") > covered_to)
+        stretches.withColumn("apart", F.col("start") > covered_to)
         .withColumn("span", F.count_if("apart").over(in_order))
         .groupBy("doc_id", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))

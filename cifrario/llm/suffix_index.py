@@ -67,15 +67,18 @@ class Level(NamedTuple):
 class SuffixIndex:
     """Takes in batches of texts and notes which of their suffixes match any other so far.
 
-    The arrays lie in the shared scratch space until `close` or the end of the application.
+    The arrays lie in the shared scratch space until `close` or the end of the application. They
+    have one bucket per shuffle partition, unless `buckets` is given.
     """
 
-    def __init__(self, spark: SparkSession, min_length: int = 400, depth: int = 48):
+    def __init__(
+        self, spark: SparkSession, min_length: int = 400, depth: int = 48, buckets: int = 0
+    ):
         if min_length < 1 or depth < 1:
             raise ValueError("The length of a match and the sorted depth must be positive.")
         self.sampling = Sampling(min_length, min(depth, (min_length + 1) // 2))
         self.levels: list[Level] = []
-        self._buckets = shuffle_partitions(spark)
+        self._buckets = buckets or shuffle_partitions(spark)
         self._matches = [spark.range(0).selectExpr("id AS doc_id", "0 AS position")]
         self._runs = [spark.range(0).selectExpr("id AS doc_id", "0 AS start", "0 AS end")]
 
