@@ -7,6 +7,9 @@ agreeing slots fall with the edit distance.
 
 Each k-mer is hashed once. Slot `s` ranks the hashes as seen from the `s`-th of evenly spaced points
 on their circle, so its minimal k-mers are the next ones from there, and one sort serves all slots.
+That order holds only within a short arc, and each slot ranks the rest of the circle by a hash of
+its own. Long texts never get that far. In short ones it keeps the slots from all choosing among the
+same few pairs of neighbours.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from cifrario.llm.corpus import text_or_empty
 # A k-mer is one long: its hash, and in these low bits its position. Longs sort fastest.
 _POSITION_BITS = 28
 _POSITION = (1 << _POSITION_BITS) - 1
+# The number of different hashes, and how many of them lie in a slot's arc.
+_CIRCLE = 1 << (64 - _POSITION_BITS)
+_ARC = _CIRCLE // 16
 # Scripts without spaces count each character as a word: Thai to Myanmar, Khmer, and CJK.
 _UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF"
 _WORD = f"[^\\s{_UNSPACED}]+|\\S"
@@ -37,8 +43,8 @@ def with_fingerprint(
     Equal texts have equal fingerprints, and so have texts that differ only in their white space.
     The last words start shorter k-mers, so every word counts even in the shortest text. Null, empty
     and blank texts share one fingerprint. All other columns and all rows stay as they are, so an
-    empty table stays empty. A long text counts in full, up to the 2 ** 28 words that positions
-    hold.
+    empty table stays empty. A long text counts in full; one beyond the 2 ** 28 words that positions
+    hold is an error.
     """
     words, kmers, ranked = F.col("words"), F.col("kmers"), F.col("ranked")
 
@@ -53,8 +59,29 @@ def with_fingerprint(
         return _packed(F.xxhash64(content, earlier.otherwise(0)), kmer.bitwiseAND(_POSITION))
 
     def slot(first: Column, number: Column) -> Column:
-        places = [F.try_mod(first + step, F.size(ranked)) for step in range(tuple_size)]
-        minimal = [F.get(ranked, place) for place in places]
+        def distance(kmer: Column) -> Column:
+            start = F.shiftright(F.get(points, number), _POSITION_BITS)
+            return (F.shiftright(kmer, _POSITION_BITS) - start).bitwiseAND(_CIRCLE - 1)
+
+        def rank(kmer: Column, place: Column) -> Column:
+            own = F.xxhash64(kmer.bitwiseAND(~_POSITION), number)
+            far = _ARC + F.shiftrightunsigned(own, _POSITION_BITS + 2)
+            order = F.when(distance(kmer) < _ARC, distance(kmer)).otherwise(far)
+            return _packed(F.shiftleft(order, _POSITION_BITS), place)
+
+        def by_own_order(order: Column) -> Column:
+            places = [own.bitwiseAND(_POSITION).cast("int") for own in following(order, F.lit(0))]
+            return hashed([F.get(ranked, place) for place in places], number)
+
+        nearest = following(ranked, first)
+        in_arc = (F.size(ranked) >= tuple_size) & (distance(nearest[-1]) < _ARC)
+        beyond = F.transform(F.array(F.sort_array(F.transform(ranked, rank))), by_own_order)[0]
+        return F.when(in_arc, hashed(nearest, number)).otherwise(beyond)
+
+    def following(ring: Column, first: Column) -> list[Column]:
+        return [F.get(ring, F.try_mod(first + step, F.size(ring))) for step in range(tuple_size)]
+
+    def hashed(minimal: list[Column], number: Column) -> Column:
         by_position = [
             F.struct(
                 kmer.bitwiseAND(_POSITION).alias("position"),
@@ -64,8 +91,11 @@ def with_fingerprint(
         ]
         return F.hash(number, F.sort_array(F.array(by_position))["content"])
 
-    points = F.lit([(number << 64) // slots - (1 << 63) for number in range(slots)])
-    halvings = F.sequence(F.length(F.bin(F.size(words))) - 1, F.lit(0))
+    starts = [number * _CIRCLE // slots - _CIRCLE // 2 for number in range(slots)]
+    points = F.lit([start << _POSITION_BITS for start in starts])
+    too_long = F.raise_error("A text has too many words for a fingerprint.")
+    count = F.when(F.size(words) <= _POSITION + 1, F.size(words)).otherwise(too_long)
+    halvings = F.sequence(F.length(F.bin(count)) - 1, F.lit(0))
     steps = F.transform(halvings, lambda bit: F.call_function("shiftleft", F.lit(1), bit))
     firsts = F.transform(points, lambda point: _count_below(ranked, point))
     return (

@@ -1,6 +1,8 @@
 import re
 from collections import Counter
+from functools import partial, reduce
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -15,29 +17,46 @@ def likenesses(spark, text, others, **options):
     return [share for _, share in rows_of(both.select("n", likeness("a", "b")))]
 
 
-def chosen_tuples(text, slots, size):
-    """Each slot's minimal numbered words in text order, by a full ranking for every slot."""
-    seen, hashes = Counter(), []
-    for word in text.split():
-        content = (xxhash.xxh64_intdigest(word, 42) >> 28 << 28).to_bytes(8, "little")
-        number = seen[word].to_bytes(4, "little")
-        hashes.append(xxhash.xxh64_intdigest(number, xxhash.xxh64_intdigest(content, 42)))
-        seen[word] += 1
-    points = [(slot << 64) // slots + (1 << 63) for slot in range(slots)]
-    minimal = [sorted(hashes, key=lambda h: (h - point) % (1 << 64))[:size] for point in points]
+def rehashed(hashed: int, number: int) -> int:
+    content = xxhash.xxh64_intdigest((hashed >> 28 << 28).to_bytes(8, "little"), 42)
+    return xxhash.xxh64_intdigest(number.to_bytes(4, "little"), content)
+
+
+def chosen_tuples(text, kmer_words, size, slots):
+    """Each slot's minimal numbered k-mers in text order, by a full ranking for every slot."""
+    words, seen, hashes = text.split(), Counter(), []
+    for at in range(len(words)):
+        kmer = tuple(words[at : at + kmer_words])
+        content = reduce(lambda seed, word: xxhash.xxh64_intdigest(word, seed), kmer, 42)
+        hashes.append(rehashed(content, seen[kmer]))
+        seen[kmer] += 1
+
+    def rank(slot, hashed):
+        distance = (hashed - (slot << 64) // slots - (1 << 63)) % (1 << 64)
+        return (0, distance) if distance < 1 << 60 else (1, rehashed(hashed, slot))
+
+    minimal = [sorted(hashes, key=partial(rank, slot))[:size] for slot in range(slots)]
     return [tuple(sorted(own, key=hashes.index)) for own in minimal]
 
 
-def test_slots_agree_exactly_where_the_ordered_minimal_kmers_do(spark):
+@pytest.mark.parametrize("shape", [(1, 3, 16), (2, 2, 128)])
+def test_slots_agree_exactly_where_the_ordered_minimal_kmers_do(spark, shape):
     texts = [prose(n, 3 + n, syllables="a") for n in range(60)]
-    printed = with_fingerprint(documents(spark, texts), kmer_words=1, tuple_size=3, slots=16)
+    printed = with_fingerprint(documents(spark, texts), "text", "fingerprint", *shape)
     pairs = {
-        (value, (slot, chosen))
+        (value, chosen)
         for text, values in rows_of(printed, "text", "fingerprint")
-        for slot, (value, chosen) in enumerate(zip(values, chosen_tuples(text, 16, 3), strict=True))
+        for chosen, value in zip(enumerate(chosen_tuples(text, *shape)), values, strict=True)
     }
     assert len(pairs) == len({value for value, _ in pairs}) == len({chosen for _, chosen in pairs})
-    assert 100 < len(pairs) < 60 * 16
+    assert 100 < len(pairs) < 60 * shape[-1]
+
+
+def test_short_texts_with_the_same_first_half_nearly_always_share_a_slot(spark):
+    rows = [[f"{prose(n, 6)} {prose(n + own, 6)}" for own in (1000, 2000)] for n in range(300)]
+    pairs = frame(spark, "a string, b string", rows)
+    both = with_fingerprint(with_fingerprint(pairs, "a", "a"), "b", "b")
+    assert rows_of(both.select(likeness("a", "b"))).count((0,)) <= 9
 
 
 def test_likeness_falls_with_the_edit_distance(spark):
