@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifrario.plans.departments.panel import FIRST_NEW_RELEASE, KEY, current_rows
-from cifrario.plans.departments.revisions import REVISED
+from cifrario.plans.departments.revisions import RELEASED_FIGURES
 from cifrario.plans.job import Outcome
 from cifrario.runtime import shuffle_partitions
 from cifrario.sinks.policies import upsert_newer
@@ -19,7 +19,7 @@ DEFAULT_BUCKETS = 64
 
 def bucketed_panel(buckets: int = DEFAULT_BUCKETS) -> Table:
     """Each key's newest figures. The number of buckets can never change, so it is in the name."""
-    return Table(f"panel_vigente_{buckets}", REVISED.schema, tuple(KEY), buckets=buckets)
+    return Table(f"panel_vigente_{buckets}", RELEASED_FIGURES, tuple(KEY), buckets=buckets)
 
 
 def upsert_bucketed_panel(inputs: Inputs, store: Store, buckets: int = DEFAULT_BUCKETS) -> Outcome:

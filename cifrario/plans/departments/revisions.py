@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cifrario.operators.keyed import first_per_key, pair_latest, without_keys_of
 from cifrario.operators.ranges import in_turn
-from cifrario.operators.reshape import to_long
+from cifrario.operators.reshape import stack, to_long
 from cifrario.plans.departments.panel import (
     FIRST_NEW_RELEASE,
     KEY,
@@ -25,10 +25,12 @@ MEASURES = ["puestos", "w_mean"]
 _FIGURES = (
     "ambito string, fecha date, id_departamento bigint, clae2 string, puestos int, w_mean int"
 )
+RELEASED_FIGURES = f"fila bigint, entrega date, {_FIGURES}"
 
-# A release touches few months, and with a folder per month a load reads only those.
+# A release touches few months, and with a folder per month a load reads only those. A stored row's
+# `accion` is what it did to its key when it came.
 REVISED = Table(
-    "panel_revisado", f"fila bigint, entrega date, {_FIGURES}", tuple(KEY), partition_by=("fecha",)
+    "panel_revisado", f"{RELEASED_FIGURES}, accion string", tuple(KEY), partition_by=("fecha",)
 )
 FIRST_PUBLISHED = Table(
     "panel_primera_entrega", f"fila bigint, {_FIGURES}", partition_by=("fecha",)
@@ -37,22 +39,13 @@ SNAPSHOT = Table("panel_instantanea", f"fila bigint, {_FIGURES}")
 SNAPSHOT_CHANGES = Table("informes/panel_diferencias", f"lado string, {_FIGURES}")
 
 
-def merge_actions(stored: DataFrame, incoming: DataFrame, touched: Column) -> DataFrame:
-    """The merged table, with `accion` for each key; only `touched` stored rows need pairing."""
-    is_incoming = F.isnotnull("fila")
-    action = (
-        F.when(F.isnull("fila_anterior"), INSERTED)
-        .when(~is_incoming, KEPT)
-        .when(_same_figures(), UNCHANGED)
-        .otherwise(UPDATED)
-    )
-    merged = [
-        F.when(is_incoming, F.col(name)).otherwise(F.col(f"{name}_anterior")).alias(name)
-        for name in MEASURES
-    ]
-    pairs = pair_latest(stored.where(touched), incoming, KEY, "fila", MEASURES)
-    untouched = stored.where(~touched).select(*KEY, *MEASURES, F.lit(KEPT).alias("accion"))
-    return pairs.select(*KEY, *merged, action.alias("accion")).unionByName(untouched)
+def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each key's last incoming row, if it is newer than the stored one, with its `accion`."""
+    pairs = pair_latest(stored, incoming, KEY, "fila", ["entrega", *MEASURES])
+    # The side that lacks a key has nulls, which sort first.
+    is_newer = in_turn("entrega", "fila") > in_turn("entrega_anterior", "fila_anterior")
+    action = F.when(F.isnull("fila_anterior"), INSERTED).when(_same_figures(), UNCHANGED)
+    return pairs.where(is_newer).withColumn("accion", action.otherwise(UPDATED))
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -75,15 +68,14 @@ def merge_revisions(inputs: Inputs, store: Store) -> Outcome:
     """
     batch, before = inputs.table("dp_empleo"), store.read(REVISED)
     touched = in_months_of(batch)
-    keyed = batch.where(has_key())
-    pairs = pair_latest(before.where(touched), keyed, KEY, "fila", ["entrega", *MEASURES])
-    # The side that lacks a key has nulls, which sort first.
-    is_newer = in_turn("entrega", "fila") > in_turn("entrega_anterior", "fila_anterior")
     load, _ = side_by_side(
-        lambda: store.add(REVISED, pairs.where(is_newer)),
+        lambda: store.add(REVISED, merge_actions(before.where(touched), batch.where(has_key()))),
         lambda: store.report("panel_sin_clave", batch.where(~has_key())),
     )
-    return Outcome(merge_actions(before, store.read_load(load), touched), [load])
+    written, kept = store.read_load(load), before.withColumn("accion", F.lit(KEPT))
+    passed_over = kept.where(touched).join(written, KEY, "left_anti")
+    merged = stack([written, passed_over, kept.where(~touched)])
+    return Outcome(merged.select(*KEY, *MEASURES, "accion"), [load])
 
 
 def append_first_publications(inputs: Inputs, store: Store) -> Outcome:
@@ -113,7 +105,8 @@ def refresh_snapshot(inputs: Inputs, store: Store) -> Outcome:
 def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel after its newest releases are merged into the earlier ones."""
     store, (earlier, newest) = Store.scratch(spark), _releases(spark, data_dir)
-    store.replace(REVISED, current_rows(earlier.table("dp_empleo")))
+    first_load = current_rows(earlier.table("dp_empleo")).withColumn("accion", F.lit(INSERTED))
+    store.replace(REVISED, first_load)
     return merge_revisions(newest, store).result
 
 

@@ -64,7 +64,8 @@ def test_a_merge_names_what_happened_to_each_key(spark, store):
     assert rows_of(store.read_report("panel_sin_clave"), "fila") == [(9,)]
     assert not revisions.merge_revisions(inputs_of(spark, dp_empleo=stored), store).loaded
     revised = store.read(revisions.REVISED).drop("fila", "entrega")
-    assert rows_of(revised) == rows_of(merged.drop("accion"))
+    assert rows_of(revised.drop("accion")) == rows_of(merged.drop("accion"))
+    assert rows_of(revised.where("id_departamento = 1"), "accion") == [("insertada",)]
 
 
 def test_an_unusual_scope_gets_a_table_of_its_own(spark, store):
