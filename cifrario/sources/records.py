@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cifrario.functions.text import trimmed
+from cifrario.functions.text import WHITE_SPACE
 from cifrario.operators.keyed import join_summary
 from cifrario.operators.ordering import id_range
 from cifrario.runtime import broadcast_if_small, stage, stage_result
@@ -57,12 +57,13 @@ def read_records(
         (F.col("_earlier") + _records_from(entry) + 1).alias("linea"),
         "texto",
         "motivo",
+        "_filled",
         F.col("linea").alias("_line"),
         _begins_inside(entry).alias("_continues"),
         _ends_inside(entry).alias("_goes_on"),
     )
     is_part = F.col("_continues") | F.col("_goes_on")
-    whole = lines.where(~is_part & (trimmed("texto") != "")).select(*LINE_COLUMNS)
+    whole = lines.where(~is_part & F.col("_filled")).select(*LINE_COLUMNS)
     records = whole.unionByName(_joined(lines.where(is_part), max_bytes))
     return records.withColumn("texto", without_return("texto"))
 
@@ -70,10 +71,12 @@ def read_records(
 def _follow_chunks(lines: DataFrame, separator: str) -> DataFrame:
     """Each line's state, and the records ended before it in its chunk, from either entry state."""
     earlier = _before(Window.partitionBy(*_CHUNK).orderBy("linea"))
+    has_quote = F.col("texto").contains('"')
     steps = {
         "_chunk": id_range("linea"),
-        "_from_outside": _leaves_open(F.col("texto"), separator),
-        "_from_inside": _leaves_open(F.concat(F.lit('"'), "texto"), separator),
+        "_filled": F.ltrim("texto", F.lit(WHITE_SPACE)) != "",
+        "_from_outside": has_quote & _leaves_open(F.col("texto"), separator),
+        "_from_inside": ~has_quote | _leaves_open(F.concat(F.lit('"'), "texto"), separator),
     }
     ended = {name: count.over(earlier) for name, count in _record_counts().items()}
     return _with_states(lines.withColumns(steps), earlier).withColumns(ended)
@@ -133,7 +136,7 @@ def _ends_inside(entry: Column) -> Column:
 
 def _record_counts() -> dict[str, Column]:
     return {
-        f"_records_{name}": F.count_if(~_ends_inside(F.lit(state)) & (trimmed("texto") != ""))
+        f"_records_{name}": F.count_if(~_ends_inside(F.lit(state)) & F.col("_filled"))
         for name, state in _STATES.items()
     }
 
