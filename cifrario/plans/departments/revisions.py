@@ -16,7 +16,7 @@ from cifrario.plans.departments.panel import (
     in_months_of,
 )
 from cifrario.plans.job import Outcome
-from cifrario.runtime import side_by_side
+from cifrario.runtime import shuffle_if_long, side_by_side
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.inputs import Inputs
 
@@ -73,7 +73,7 @@ def merge_revisions(inputs: Inputs, store: Store) -> Outcome:
         lambda: store.report("panel_sin_clave", batch.where(~has_key())),
     )
     written, kept = store.read_load(load), before.withColumn("accion", F.lit(KEPT))
-    passed_over = kept.where(touched).join(written, KEY, "left_anti")
+    passed_over = kept.where(touched).join(shuffle_if_long(written), KEY, "left_anti")
     merged = stack([written, passed_over, kept.where(~touched)])
     return Outcome(merged.select(*KEY, *MEASURES, "accion"), [load])
 

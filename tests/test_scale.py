@@ -12,6 +12,8 @@ from cifrario.operators.keyed import join_dictionary, join_summary
 from cifrario.operators.ordering import rank_rows, top_rows
 from cifrario.operators.ranges import even_ranges, group_ranges
 from cifrario.plans import registry
+from cifrario.sinks.policies import unstored_rows
+from cifrario.sinks.store import Table
 from tests.builders import rows_of
 
 QUERIES = registry.queries()
@@ -67,6 +69,15 @@ def test_a_dictionary_is_broadcast_while_small_and_salted_beyond(
     assert max(tasks.values()) < tasks.total() / 4
 
 
+def test_many_stored_keys_are_not_broadcast_however_small_their_files(spark, store, plan_of):
+    table = Table("keys", "id bigint")
+    store.replace(table, spark.range(200_000))
+    assert runtime.fits_broadcast(store.read(table))
+    lacking = unstored_rows(store, table, spark.range(199_990, 200_002), ["id"])
+    assert sorted(lacking.collect()) == [(200_000,), (200_001,)]
+    assert "Broadcast" not in plan_of(lacking)
+
+
 def test_a_hot_group_of_ties_is_ranked_across_partitions(tiny_limits):
     rows = with_hot_key(tiny_limits, 3_000).withColumn("size", F.lit(7))
     order = [-F.col("size"), F.col("id")]
