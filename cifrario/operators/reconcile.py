@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cifrario.operators.keyed import differences
+from cifrario.operators.reshape import stack
 from cifrario.runtime import broadcast_if_small, stage
 
 BLOCK_ROWS = 1024
+# The runs of a block that disagree are the bits of one number.
+_RUNS = 64
 
 
 def changed_rows(
@@ -19,17 +21,26 @@ def changed_rows(
     """Each `number` whose `columns` differ, with the structs `anterior` and `nueva` of them.
 
     A struct is null if its side lacks the number, which must be unique and never null. Null values
-    equal each other. Each side is first summed up in one 64-bit checksum per `block` consecutive
-    numbers, and only the rows of blocks that disagree are joined. Both sides are read twice.
+    equal each other. Each `block` of consecutive numbers is cut into 64 runs, and both sides are
+    summed up in one 64-bit checksum per run. Only the rows of runs that disagree are joined, so
+    changes that are strewn over all blocks leave most rows in place. Both sides are read twice.
     """
-    row, place = F.struct(*columns), F.expr(f"`{number}` DIV {block}")
+    row = F.struct(*columns)
+    place = {
+        "_block": F.expr(f"`{number}` DIV {block}"),
+        "_run": F.expr(f"int(pmod(`{number}`, {block}) * {_RUNS} DIV {block})"),
+    }
     # A hash skips nulls, so it is also told where they are.
-    hashed = F.xxhash64(number, *columns, *map(F.isnull, columns))
-    sides = [side.withColumn("_block", place) for side in (old, new)]
-    checksums = [side.groupBy("_block").agg(F.bit_xor(hashed).alias("sum")) for side in sides]
-    suspect = broadcast_if_small(stage(differences(*checksums).select("_block").distinct()))
+    hashed = F.xxhash64(number, *columns, *map(F.isnull, columns)).alias("_hash")
+    sides = [side.withColumns(place) for side in (old, new)]
+    # A row that both sides have cancels out.
+    runs = stack(side.select(*place, hashed) for side in sides).groupBy(*place)
+    unequal = runs.agg(F.bit_xor("_hash").alias("_hash")).where("_hash <> 0")
+    mask = F.expr("bit_or(shiftleft(1L, _run)) AS _mask")
+    suspect = broadcast_if_small(stage(unequal.groupBy(F.expr("_block AS _suspect")).agg(mask)))
+    is_suspect = F.expr("_block = _suspect AND getbit(_mask, _run) = 1")
     before, after = (
-        side.join(suspect, "_block", "semi").select(number, row.alias(name))
+        side.join(suspect, is_suspect, "semi").select(number, row.alias(name))
         for side, name in zip(sides, ["anterior", "nueva"])
     )
     return before.join(after, number, "full").where("NOT anterior <=> nueva")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cifrario.operators.reconcile import changed_rows
-from cifrario.runtime import stage, staging_scope
+from cifrario.runtime import stage, staging_scope, tight_staging
 from cifrario.sinks.store import Load, Store, Table
 from cifrario.sources.csv_files import scan_csv
 from cifrario.sources.delimited import REJECTED_COLUMNS
@@ -23,6 +23,7 @@ def rejected_table(table: Table) -> Table:
 
 
 @staging_scope()
+@tight_staging()
 def append_csv_tail(
     store: Store, table: Table, path: str, schema: str, prepare: Prepare, **options: str
 ) -> Load:
@@ -38,6 +39,7 @@ def append_csv_tail(
     return store.add(table, prepare(scan.rows))
 
 
+@tight_staging()
 def revised_lines(
     store: Store,
     table: Table,

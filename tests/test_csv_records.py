@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from cifrario import cli, runtime
+from cifrario import cli, filesystem, runtime
 from cifrario.operators import ordering, reconcile
 from cifrario.plans.departments.files import audit_department_files, load_department_files
 from cifrario.plans.fuel import file as fuel_file
@@ -132,6 +132,38 @@ def test_only_blocks_that_differ_are_compared_and_nothing_is_missed(
     assert [suspect.count() for suspect in staged] == [4]
 
 
+def test_a_change_in_every_block_leaves_most_rows_out_of_the_join(spark, monkeypatch):
+    old = spark.range(20 * reconcile.BLOCK_ROWS).selectExpr("id AS n", "0 AS a")
+    new = old.selectExpr("n", "int(n % 1023 = 0) AS a")
+    join, joined = type(old).join, []
+
+    def join_and_note(left, right, on, how):
+        if how == "full":
+            joined.extend([left.count(), right.count()])
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(old), "join", join_and_note)
+    changed = reconcile.changed_rows(old, new, "n", ["a"])
+    assert rows_of(changed) == [(1023 * n, (0,), (1,)) for n in range(21)]
+    assert joined == [21 * 16] * 2
+
+
+def test_an_audit_stages_a_fraction_of_its_file(spark, store, tmp_path, monkeypatch):
+    (tmp_path / "files").mkdir()
+    size = (tmp_path / "files/puestos_privado.csv").write_text(HEADER + job_lines(1, 20_000))
+    load_department_files(str(tmp_path / "files"), store)
+    release, staged = runtime.release, []
+
+    def weigh_and_release(*tables):
+        files = [file for rows in tables for file in rows.inputFiles()]
+        staged.extend(filesystem.size_in_bytes(spark, file) for file in files)
+        release(*tables)
+
+    monkeypatch.setattr(runtime, "release", weigh_and_release)
+    assert audit_department_files(str(tmp_path / "files"), store).result.isEmpty()
+    assert 0 < sum(staged) < size / 10
+
+
 def test_an_audit_names_what_became_of_each_loaded_line(store, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
