@@ -26,7 +26,7 @@ def has_key() -> Column:
 
 def current_rows(panel: DataFrame) -> DataFrame:
     """The row that arrived last for each complete key."""
-    return latest_per_key(panel.where(has_key()), KEY, ["fila"])
+    return latest_per_key(panel.where(has_key()), KEY, ["fila"], many_keys=True)
 
 
 def in_months_of(incoming: DataFrame) -> Column:

@@ -82,7 +82,7 @@ def append_first_publications(inputs: Inputs, store: Store) -> Outcome:
     """Append the first row of each key that is not stored. The result is what was appended."""
     batch = inputs.table("dp_empleo")
     stored = store.read(FIRST_PUBLISHED).where(in_months_of(batch))
-    new_rows = without_keys_of(first_per_key(batch, KEY, ["fila"]), stored, KEY)
+    new_rows = without_keys_of(first_per_key(batch, KEY, ["fila"], many_keys=True), stored, KEY)
     load = store.add(FIRST_PUBLISHED, new_rows)
     return Outcome(store.read_load(load), [load])
 

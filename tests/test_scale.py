@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cifrario import filesystem, runtime
+from cifrario.operators import ranges
 from cifrario.operators.keyed import join_dictionary, join_summary
 from cifrario.operators.ordering import rank_rows, top_rows
 from cifrario.operators.ranges import even_ranges, group_ranges
 from cifrario.plans import registry
+from cifrario.plans.departments.panel import current_rows
 from cifrario.sinks.policies import unstored_rows
 from cifrario.sinks.store import Table
 from tests.builders import rows_of
@@ -78,6 +80,36 @@ def test_many_stored_keys_are_not_broadcast_however_small_their_files(spark, sto
     assert "Broadcast" not in plan_of(lacking)
 
 
+def panel_of(session, rows: int, department: str = "id"):
+    key = "'total' AS ambito", "DATE'2024-01-01' AS fecha", f"{department} AS id_departamento"
+    figures = "'47' AS clae2", "int(id) AS puestos", "0 AS w_mean"
+    panel = session.range(rows, numPartitions=1).selectExpr("id AS fila", *key, *figures)
+    # Read from a file, the constant columns are not folded out of the key.
+    return runtime.stage(panel)
+
+
+def most_in_a_task(rows) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
+@pytest.mark.parametrize("size", [4_000, 16_000])
+def test_a_larger_panel_takes_more_tasks_and_not_larger_ones(spark, plan_of, monkeypatch, size):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 500)
+    latest = current_rows(panel_of(spark, size))
+    _, before_the_shuffle = plan_of(latest).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    assert most_in_a_task(latest) < 600
+    assert rows_of(latest, "id_departamento", "puestos") == [(n, n) for n in range(size)]
+
+
+def test_a_hot_key_of_a_large_panel_is_combined_where_it_is_read(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 500)
+    latest = current_rows(panel_of(spark, 6_000, "if(id % 3 = 0, 0, id)"))
+    assert re.search(r"Exchange.*\n.*partial_max_by", plan_of(latest))
+    others = [(n, n) for n in range(6_000) if n % 3]
+    assert rows_of(latest, "id_departamento", "puestos") == [(0, 5_997), *others]
+
+
 def test_a_hot_group_of_ties_is_ranked_across_partitions(tiny_limits):
     rows = with_hot_key(tiny_limits, 3_000).withColumn("size", F.lit(7))
     order = [-F.col("size"), F.col("id")]
