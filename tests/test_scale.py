@@ -14,6 +14,7 @@ from cifrario.operators.ordering import rank_rows, top_rows
 from cifrario.operators.ranges import even_ranges, group_ranges
 from cifrario.plans import registry
 from cifrario.plans.departments.panel import current_rows
+from cifrario.plans.departments.revisions import snapshot_changes
 from cifrario.sinks.policies import unstored_rows
 from cifrario.sinks.store import Table
 from tests.builders import rows_of
@@ -110,6 +111,16 @@ def test_a_hot_key_of_a_large_panel_is_combined_where_it_is_read(spark, plan_of,
     assert rows_of(latest, "id_departamento", "puestos") == [(0, 5_997), *others]
 
 
+def test_large_snapshots_are_compared_in_tasks_of_bounded_size(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 500)
+    old, new = panel_of(spark, 4_000), panel_of(spark, 4_001).withColumn("w_mean", F.lit(1))
+    changes = snapshot_changes(old, new)
+    assert "Aggregate" not in plan_of(changes).split("Exchange")[-1]
+    assert most_in_a_task(changes) < 650
+    expected = [("anterior", n, 0) for n in range(4_000)] + [("nueva", n, 1) for n in range(4_001)]
+    assert rows_of(changes, "lado", "id_departamento", "w_mean") == expected
+
+
 def test_a_hot_group_of_ties_is_ranked_across_partitions(tiny_limits):
     rows = with_hot_key(tiny_limits, 3_000).withColumn("size", F.lit(7))
     order = [-F.col("size"), F.col("id")]
